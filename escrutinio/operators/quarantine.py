@@ -1,0 +1,53 @@
+"""Set aside what a job cannot use, with its raw content, in one table of a common layout."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from escrutinio.sinks.exports import write_table
+
+# Each quarantine column with its type and the input columns that can fill it, best first.
+_LAYOUT = {
+    "reason": ("string", ["reason"]),
+    "ronda": ("string", ["ronda"]),
+    "kind": ("string", ["kind", "election"]),
+    "origin": ("string", ["url", "file_name", "comision_id", "chosen"]),
+    "item_id": ("bigint", ["fetch_id", "page_id"]),
+    "landed_at": ("timestamp", ["fetched_at", "written_at"]),
+    "pos": ("int", ["pos"]),
+    "content": ("string", ["content", "body", "csv_text"]),
+}
+QUARANTINE_SCHEMA = "source string, " + ", ".join(f"{name} {kind}" for name, (kind, _) in _LAYOUT.items())
+
+
+def rejects(rows: DataFrame, source: str, reason: str | None = None) -> DataFrame:
+    """Bring rows from the table `source` into the quarantine layout.
+
+    Without `reason`, the rows' own is used. Labelled rows are kept as JSON.
+    """
+    if reason:
+        rows = rows.withColumn("reason", F.lit(reason))
+    if "cells" in rows.columns:
+        rows = rows.withColumn("content", F.to_json(F.struct("labels", "cells")))
+    present = set(rows.columns)
+    columns = [
+        f"cast({next((c for c in candidates if c in present), 'null')} AS {kind}) AS {name}"
+        for name, (kind, candidates) in _LAYOUT.items()
+    ]
+    return rows.withColumn("source", F.lit(source)).selectExpr("source", *columns)
+
+
+def unreadable_fetches(fetches: DataFrame, source: str) -> DataFrame:
+    """The screened fetches that are not readable, each once."""
+    return rejects(fetches.where("NOT readable"), source).distinct()
+
+
+def damaged_files(parsed_files: DataFrame) -> DataFrame:
+    """The unit files that cannot be split into records."""
+    return rejects(parsed_files.where("status = 'damaged'"), "unit_files", "damaged")
+
+
+def write_quarantine(output: str, *rejected: DataFrame) -> DataFrame:
+    """Write all of a job's rejects to `<output>/quarantine`."""
+    return write_table(reduce(DataFrame.union, rejected).hint("rebalance"), f"{output}/quarantine")

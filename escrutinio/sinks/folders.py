@@ -1,0 +1,63 @@
+"""The cluster's shared folder, and the few file system calls that the sinks need."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
+
+    Only a session on one machine may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="escrutinio-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder a job writes below: the one given, else a new one in the shared folder."""
+    return str(output) if output else f"{shared_folder(spark)}/escrutinio-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whichever file system the path names."""
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names inside a folder; none if it does not exist."""
+    if not exists(spark, folder):
+        return []
+    entries = _file_system(spark, folder).listStatus(_hadoop_path(spark, folder))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def publish_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that was just written its final name, in place of any earlier version."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(_file_system(spark, target).getUri(), spark._jsc.hadoopConfiguration())
+    files.rename(_hadoop_path(spark, source), _hadoop_path(spark, target), options)
