@@ -32,7 +32,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=purpose.splitlines()[0], description=purpose, formatter_class=argparse.RawDescriptionHelpFormatter
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of landed tables")

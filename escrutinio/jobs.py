@@ -8,16 +8,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from escrutinio import plans, streaming
-from escrutinio.plans import inputs
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` whose first parameters are `spark, data_dir`."""
+    """The public functions of `plans` and `streaming` that take `spark, data_dir`, readers aside."""
     found = {}
     for package in (plans, streaming):
-        for _, module, _ in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module), inspect.isfunction):
-                is_own = function.__module__ == module != inputs.__name__ and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(import_module(module.name), _is_job))
     return found

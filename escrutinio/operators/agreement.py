@@ -7,10 +7,10 @@ mask per option. Two members' shared and equal ballots in a block are then two p
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import total
 from escrutinio.operators.assembly import CAST_OPTIONS
 from escrutinio.operators.groups import with_group_totals
-from escrutinio.sinks.folders import materialize
 
 _BLOCK = ["comision_id", "block"]
 _MASKS = [option.lower() for option in CAST_OPTIONS]
@@ -39,7 +39,10 @@ def _possible_pairs(masks: DataFrame, min_shared: int, tile_size: int) -> DataFr
     crowded, cast = F.col("crowd") > tile_size, F.bit_count("voted")
     seats = with_group_totals(masks, ["name"], n_ballots=F.sum(cast), n_crowded=total(F.when(crowded, cast)))
     seats = seats.where(F.when(crowded, F.col("n_crowded")).otherwise(F.col("n_ballots")) >= min_shared).select(
-        *_BLOCK, "voted", F.struct("n_ballots", "name").alias("member"), F.ceil(F.col("crowd") / tile_size).alias("n_tiles")
+        *_BLOCK,
+        "voted",
+        F.struct("n_ballots", "name").alias("member"),
+        F.ceil(F.col("crowd") / tile_size).alias("n_tiles"),
     )
     lesser = seats.selectExpr(*_BLOCK, "pmod(xxhash64(member), n_tiles) AS tile", "member", "voted")
     greater = seats.selectExpr(*_BLOCK, "explode(sequence(0, n_tiles - 1)) AS tile", "member AS other", "voted AS also")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.text import region_number, table_type
-from escrutinio.operators.labelled import with_fields
 from escrutinio.vocabulary import PRESIDENT, TOTAL, TURNOUT, TURNOUT_TOTAL, VALID
 
 
@@ -36,11 +35,9 @@ def rules_for(election: str) -> CleaningRules:
 def clean(rows: DataFrame, election: str) -> DataFrame:
     """Drop subtotal lines, so that sums count each vote once, and add `tipo_mesa` and `reg_cod`.
 
-    Takes labelled rows or rows with the fields as columns. Lines without a label stay.
+    Labels compare exactly, and lines without a label stay.
     """
     rules = rules_for(election)
-    if "cells" in rows.columns:
-        rows = with_fields(rows, rules.line_label)
     missing = sorted({rules.line_label, rules.table_label, "regiones_c"} - set(rows.columns))
     if missing:
         raise ValueError(f"Cannot clean {election!r} rows without the column {', '.join(missing)}")

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize
 from escrutinio.operators.groups import in_slabs, join_summary
-from escrutinio.sinks.folders import materialize
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -54,7 +54,9 @@ def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
 
 def _star_steps(edges: DataFrame) -> DataFrame:
     large = _with_lowest_parent(edges, "parent").selectExpr("child", "coalesce(lowest, parent) AS parent").distinct()
-    small = _with_lowest_parent(large, "child").selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
+    small = _with_lowest_parent(large, "child").selectExpr(
+        "if(parent = lowest, child, parent) AS child", "lowest AS parent"
+    )
     return small.distinct()
 
 

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from escrutinio.functions.addresses import address_of, result_address_parts
 from escrutinio.functions.text import count_of, is_candidate
 from escrutinio.operators.hierarchy import NODE_KEY
-from escrutinio.operators.labelled import field
-from escrutinio.operators.quarantine import rejects
-from escrutinio.operators.versions import Triage
+from escrutinio.operators.labelled import labelled_rows, position_of
 from escrutinio.sources.json_documents import RESULT, screen_json
 from escrutinio.vocabulary import PRESIDENT, TABLE
 
@@ -48,25 +46,24 @@ def is_line(cells: Column) -> Column:
     return F.size(cells) <= F.size("labels")
 
 
-def _entries(documents: DataFrame) -> DataFrame:
-    return documents.select("*", F.posexplode("entries").alias("pos", "cells")).drop("entries")
+def lines(documents: DataFrame, *fields: str) -> DataFrame:
+    """One labelled row per line, with its `pos` in the document, `is_summary` and the `fields` as text."""
+    fitting = labelled_rows(documents, "entries", fields).where(is_line(F.col("cells")))
+    return fitting.withColumn("is_summary", F.expr("pos >= n_data")).drop("n_data")
 
 
-def lines(documents: DataFrame) -> DataFrame:
-    """One labelled row per line, with its `pos` in the document and whether it `is_summary`."""
-    fitting = _entries(documents).where(is_line(F.col("cells")))
-    return fitting.withColumn("is_summary", F.expr("pos >= n_data")).drop("n_data")
+def overlong_entries(documents: DataFrame) -> DataFrame:
+    """The entries that `lines` leaves out."""
+    return labelled_rows(documents, "entries").where(~is_line(F.col("cells")))
 
 
 def with_documents(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Attach each node's current document, still in one piece; nodes without one are dropped."""
-    return nodes.join(documents.select(*NODE_KEY, "labels", "entries", "n_data"), list(reversed(NODE_KEY)))
+    """Attach each node's current document, still in one piece; nodes without one are dropped.
 
-
-def document_rejects(fetches: Triage) -> DataFrame:
-    """The unreadable fetches and the current documents' overlong entries, ready for quarantine."""
-    overlong = _entries(fetches.current).where(~is_line(F.col("cells")))
-    return rejects(fetches.unreadable, "result_docs").union(rejects(overlong, "result_docs", "overlong"))
+    Parsed documents are many times larger than Spark estimates, so it is told never to broadcast them.
+    """
+    contents = documents.select(*NODE_KEY, "labels", "entries", "n_data")
+    return nodes.join(contents.hint("merge"), list(NODE_KEY[::-1]))
 
 
 def with_tally(fetches: DataFrame) -> DataFrame:
@@ -76,11 +73,12 @@ def with_tally(fetches: DataFrame) -> DataFrame:
     """
 
     def figure(cells: Column) -> Column:
-        return F.struct(field("opcion", cells).alias("opcion"), count_of(field("votos", cells)).alias("votos"))
+        opcion = F.when(is_line(cells), F.get(cells, "opcion_at"))
+        return F.struct(opcion.alias("opcion"), count_of(F.get(cells, "votos_at")).alias("votos"))
 
-    figures = F.transform(F.filter("entries", is_line), figure)
-    tally = F.filter(figures, lambda line: line["opcion"].isNotNull())
-    return fetches.withColumn("tally", tally).drop("labels", "entries", "n_data")
+    positions = {"opcion_at": position_of("opcion"), "votos_at": position_of("votos")}
+    tally = F.filter(F.transform("entries", figure), lambda line: line["opcion"].isNotNull())
+    return fetches.withColumns(positions).withColumn("tally", tally).drop("labels", "entries", "n_data", *positions)
 
 
 def table_tallies(result_docs: DataFrame) -> DataFrame:

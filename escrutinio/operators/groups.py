@@ -37,8 +37,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], band: Column, order: Sequenc
     `band` cuts a group into ranges of `order`: it must never fall as the order rises. Rows are
     sorted only within a band, and offset by the sizes of the bands before it.
     """
-    rows, group = rows.withColumn("band", band), Window.partitionBy(*keys)
-    bands = rows.groupBy(*keys, "band").count()
+    banded, group = rows.withColumn("band", band), Window.partitionBy(*keys)
+    bands = banded.groupBy(*keys, "band").count()
     bands = bands.select(
         *keys,
         "band",
@@ -46,8 +46,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], band: Column, order: Sequenc
         F.sum("count").over(group).alias("group_size"),
     )
     within_band = F.row_number().over(Window.partitionBy(*keys, "band").orderBy(*order))
-    ranked = rows.join(bands, [*keys, "band"]).withColumn("rank", F.col("rows_before") + within_band)
-    return ranked.drop("band", "rows_before")
+    rank = F.col("rows_before") + within_band
+    return banded.join(bands, [*keys, "band"]).select(*rows.columns, rank.alias("rank"), "group_size")
 
 
 def lower_median(rows: DataFrame, column: str, bins: int = 4_096) -> int | None:

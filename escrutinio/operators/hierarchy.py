@@ -1,13 +1,13 @@
 """Turn list documents into nodes, and walk them from any level down to any other by joins."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize
 from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts
-from escrutinio.sinks.folders import materialize
 from escrutinio.sources.json_documents import LIST, screen_json
 from escrutinio.vocabulary import (
     COUNTRY,
@@ -26,6 +26,10 @@ from escrutinio.vocabulary import (
 TREE_KEY = ("ronda", "election")
 NODE_KEY = (*TREE_KEY, "level", "code")
 
+# A level whose nodes measure no more than this is broadcast in a walk; larger ones are shuffled.
+BROADCAST_BYTES = 8 * 2**20
+_ROW_OVERHEAD = 64
+
 
 def list_fetches(list_docs: DataFrame) -> DataFrame:
     """Screen list downloads and add their `address`, `election`, `level` and `parent_code`.
@@ -75,11 +79,17 @@ class Hierarchy:
     """
 
     nodes: DataFrame
+    small_levels: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, fetches: DataFrame) -> "Hierarchy":
-        """Parse `list_fetches` once; every level of every walk then reads the materialized nodes."""
-        return cls(materialize(list_nodes(fetches).select(*NODE_KEY, "name", "parent_code")))
+        """Parse `list_fetches` once; every level of every walk then reads the materialized nodes.
+
+        Each level is measured, since Spark cannot estimate what a parsed document grows into.
+        """
+        nodes = materialize(list_nodes(fetches).select(*NODE_KEY, "name", "parent_code"))
+        sizes = nodes.groupBy("level").agg(F.sum(_ROW_OVERHEAD + F.expr("octet_length(concat_ws('', *))")))
+        return cls(nodes, frozenset(level for level, size in sizes.collect() if size <= BROADCAST_BYTES))
 
     def listed(self, level: str = REGION, parent_code: str | None = None) -> DataFrame:
         """The nodes of a level under one parent, or else in its root list, as paths of one step."""
@@ -92,7 +102,8 @@ class Hierarchy:
             children = self.nodes.where(f"level = '{level}'").selectExpr(
                 *TREE_KEY, f"parent_code AS {parent}_c", f"code AS {level}_c", f"name AS {level}_d"
             )
-            paths = paths.join(children, [f"{parent}_c", *TREE_KEY], how)
+            strategy = "broadcast" if level in self.small_levels else "merge"
+            paths = paths.join(children.hint(strategy), [f"{parent}_c", *TREE_KEY], how)
         return paths
 
     def paths(self, leaf: str, top: str = REGION) -> DataFrame:
@@ -107,7 +118,7 @@ class Hierarchy:
         """
         if leaf:
             return self.descend(paths, top, leaf).withColumns({"level": F.lit(leaf), "code": F.col(f"{leaf}_c")})
-        by_table = Hierarchy(self.nodes.where(leaf_level() == TABLE))
+        by_table = replace(self, nodes=self.nodes.where(leaf_level() == TABLE))
         paths = by_table.descend(self.descend(paths, top, PLACE), PLACE, TABLE, "left")
         code = F.when(leaf_level() == TABLE, F.col(f"{TABLE}_c")).otherwise(F.col(f"{PLACE}_c"))
         return paths.withColumns({"level": leaf_level(), "code": code}).where("code IS NOT NULL")

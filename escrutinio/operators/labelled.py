@@ -34,21 +34,28 @@ def occurrences(labels: ColumnOrName = "labels") -> Column:
     return F.transform(labels, so_far)
 
 
-def cell(label: str, occurrence: int = 1, cells: ColumnOrName = "cells") -> Column:
-    """A row's value under a label; null if its header lacks the label or the row ends before it."""
-    if occurrence == 1:
-        return F.get(cells, F.array_position("labels", label).cast("int") - 1)
-    return F.get(F.filter(cells, lambda _, index: F.get("labels", index) == label), occurrence - 1)
+def position_of(name: str) -> Column:
+    """Where a known field such as `votos`, or else the label `name`, first stands in `labels`; -1 if nowhere."""
+    return F.expr(f"int(array_position(labels, '{FIELD_LABELS.get(name, name)}')) - 1")
+
 
+def labelled_rows(parents: DataFrame, array: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Explode the `array` of a document's or file's rows into `pos` and `cells`, and `fields` as columns.
 
-def field(name: str, cells: ColumnOrName = "cells") -> Column:
-    """A row's value of a known field such as `votos`, or of the label `name` itself."""
-    return cell(FIELD_LABELS.get(name, name), cells=cells)
+    A field is looked up in the header once per parent. It is null where the header lacks it or the
+    row ends before it.
+    """
+    carried = [name for name in parents.columns if name != array]
+    located = parents.select("*", *(position_of(name).alias(name) for name in fields))
+    rows = located.select("*", F.posexplode(array).alias("pos", "cells"))
+    return rows.selectExpr(*carried, "pos", "cells", *(f"get(cells, {name}) AS {name}" for name in fields))
 
 
-def with_fields(rows: DataFrame, *names: str) -> DataFrame:
-    """Add fields as text columns."""
-    return rows.withColumns({name: field(name) for name in names})
+def cell(label: str, occurrence: int = 1) -> Column:
+    """A labelled row's value under any label."""
+    if occurrence == 1:
+        return F.get("cells", F.array_position("labels", label).cast("int") - 1)
+    return F.get(F.filter("cells", lambda _, index: F.get("labels", index) == label), occurrence - 1)
 
 
 def discover_labels(rows: DataFrame, named_only: bool = True) -> list[Label]:
@@ -82,5 +89,8 @@ def widen(rows: DataFrame, labels: Sequence[Label], leading: Sequence[str], trai
 
     A repeated label, or one that collides with another column, is suffixed `_2`, `_3` and so on.
     """
+    present = set(rows.columns)
+    fields = {(label, 1): name for name, label in FIELD_LABELS.items() if name in present}
+    values = (F.col(fields[label]) if label in fields else cell(*label) for label in labels)
     names = unique_names((label for label, _ in labels), [*leading, *trailing])
-    return rows.select(*leading, *(cell(*label).alias(name) for label, name in zip(labels, names)), *trailing)
+    return rows.select(*leading, *(value.alias(name) for value, name in zip(values, names)), *trailing)

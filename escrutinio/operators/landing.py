@@ -1,33 +1,27 @@
-"""The landing store: uncleaned rows, kept unit by unit so that a run can stop and go on."""
+"""Landed rows: the uncleaned lines of a unit, from its documents or from its CSV file.
+
+Each has its path, the known fields as text, and all its `labels` and `cells`.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.text import count_of
 from escrutinio.operators.documents import lines, with_documents
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy
-from escrutinio.operators.labelled import field, is_named, with_fields
-from escrutinio.sinks.stored_table import StoredTable
-from escrutinio.sources.csv_files import csv_records
+from escrutinio.operators.labelled import is_named, labelled_rows
 from escrutinio.sources.tables import text_columns
-from escrutinio.vocabulary import TABLE, TURNOUT, UNIT, path_columns
+from escrutinio.vocabulary import FIELD_LABELS, TABLE, TURNOUT, UNIT, path_columns
 
 # A unit is addressed by its file name, which changes when it is renamed, or by its code.
 FILE_KEY = (*TREE_KEY, "file_name")
 UNIT_KEY = (*TREE_KEY, f"{UNIT}_c")
 
 PATH = path_columns(TABLE)
-LANDED_SCHEMA = f"{text_columns(*FILE_KEY, *PATH)}, pos int, labels array<string>, cells array<string>"
-
-
-def landing_store(spark: SparkSession, output: str, key: Sequence[str] = FILE_KEY) -> StoredTable:
-    """The store in `<output>/landing`, in which a commit replaces whole units.
-
-    Many units share each Parquet file; a file per unit would mean millions of tiny files.
-    """
-    return StoredTable(spark, f"{output}/landing", LANDED_SCHEMA, key)
+_TEXTS = (*FILE_KEY, *PATH, *FIELD_LABELS)
+LANDED_SCHEMA = f"{text_columns(*_TEXTS)}, pos int, labels array<string>, cells array<string>"
 
 
 def unit_rows(units: DataFrame, hierarchy: Hierarchy, documents: DataFrame, leaf: str | None = None) -> DataFrame:
@@ -39,15 +33,22 @@ def unit_rows(units: DataFrame, hierarchy: Hierarchy, documents: DataFrame, leaf
     leaves = hierarchy.leaves(units, UNIT, leaf)
     leaves = leaves.withColumns({name: F.lit(None).cast("string") for name in PATH if name not in leaves.columns})
     by_unit = with_documents(leaves, documents).hint("rebalance", *UNIT_KEY).sortWithinPartitions(*UNIT_KEY)
-    return lines(by_unit).select(*FILE_KEY, *PATH, "pos", "labels", "cells")
+    return lines(by_unit, *FIELD_LABELS).select(*_TEXTS, "pos", "labels", "cells")
+
+
+def file_records(parsed_files: DataFrame, *fields: str) -> DataFrame:
+    """One labelled row per record of some parsed CSV files, with the `fields` as columns."""
+    return labelled_rows(parsed_files.drop("csv_text", "status"), "records", fields)
 
 
 def file_rows(parsed_files: DataFrame) -> DataFrame:
     """The records of unit files as landed rows. Only named columns beside the path stay in `cells`."""
     positions = F.transform("labels", lambda label, index: F.when(is_named(label) & ~label.isin(PATH), index))
-    records = with_fields(csv_records(parsed_files.withColumn("kept", F.array_compact(positions))), *PATH)
-    picked = (F.expr(f"transform(kept, index -> get({array}, index)) AS {array}") for array in ("labels", "cells"))
-    return records.select(*FILE_KEY, *PATH, "pos", *picked)
+    files = parsed_files.withColumn("kept", F.array_compact(positions))
+    files = files.withColumn("kept_labels", F.expr("transform(kept, index -> labels[index])"))
+    return file_records(files, *PATH, *FIELD_LABELS).selectExpr(
+        *_TEXTS, "pos", "kept_labels AS labels", "transform(kept, index -> get(cells, index)) AS cells"
+    )
 
 
 def without_units(units: DataFrame, landed: DataFrame, key: Sequence[str] = FILE_KEY) -> DataFrame:
@@ -56,5 +57,5 @@ def without_units(units: DataFrame, landed: DataFrame, key: Sequence[str] = FILE
 
 
 def votes_or_voters() -> Column:
-    """The figure that a labelled row is about: its voters in the turnout, else its votes."""
-    return count_of(F.when(F.col("election") == TURNOUT, field("total_votantes")).otherwise(field("votos")))
+    """The figure that a landed row is about: its voters in the turnout, else its votes."""
+    return count_of(F.when(F.col("election") == TURNOUT, F.col("total_votantes")).otherwise(F.col("votos")))

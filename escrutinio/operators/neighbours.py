@@ -38,7 +38,8 @@ def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
             interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(matrix), -1), axis=1)
             by_curve.append(np.insert(interleaved, 0, curve, axis=1))
         packed = np.stack(by_curve, axis=1)
-        flat = pa.Array.from_buffers(pa.binary(packed.shape[2]), len(matrix) * curves, [None, pa.py_buffer(packed.tobytes())])
+        buffers = [None, pa.py_buffer(packed.tobytes())]
+        flat = pa.Array.from_buffers(pa.binary(packed.shape[2]), len(matrix) * curves, buffers)
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * curves, flat.cast(pa.binary()))
 
     return F.arrow_udf(keys, "array<binary>")("point")

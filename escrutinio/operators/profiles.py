@@ -68,20 +68,25 @@ def vector_totals(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     return totals
 
 
-def cross_products(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
-    """The sum over all rows of a vector's outer product with itself.
+def cross_products_by(rows: DataFrame, condition: Column, vector: Column, size: int) -> np.ndarray:
+    """A vector's outer product with itself, summed over the rows without and with a condition.
 
     Null elements add nothing, and a cell to which nothing was added is NaN.
     """
     cells = (
-        rows.select(vector.alias("vector"))
-        .select("vector", F.posexplode("vector").alias("i", "a"))
-        .select("i", "a", F.posexplode("vector").alias("j", "b"))
+        rows.select(condition.cast("int").alias("side"), vector.alias("vector"))
+        .select("*", F.posexplode("vector").alias("i", "a"))
+        .select("side", "i", "a", F.posexplode("vector").alias("j", "b"))
         .where("i <= j")
-        .groupBy("i", "j")
+        .groupBy("side", "i", "j")
         .agg(F.sum(F.col("a") * F.col("b")))
     )
-    products = np.full((size, size), np.nan)
-    for i, j, value in cells.collect():
-        products[i, j] = products[j, i] = value
+    products = np.full((2, size, size), np.nan)
+    for side, i, j, value in cells.collect():
+        products[side, i, j] = products[side, j, i] = value
     return products
+
+
+def cross_products(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
+    """`cross_products_by` over all rows."""
+    return cross_products_by(rows, F.lit(True), vector, size)[1]

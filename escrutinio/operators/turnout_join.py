@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.numbers import total
-from escrutinio.sinks.exports import write_table
 
 # Turnout is published without table codes, so tables are matched by place and exact label.
 TABLE_KEY = ("locales_c", "mesa", "circ_electoral_c", "ronda")
 
 
-class JoinMismatch(ValueError):
-    """Some result row has no turnout row, or several."""
-
-
 def join_turnout(results: DataFrame, turnout: DataFrame, *columns: str) -> DataFrame:
     """Attach `mesa` and the turnout `columns` to results; one row per matching pair."""
     return results.withColumn("mesa", F.col("mesas_d")).join(turnout.select(*TABLE_KEY, *columns), list(TABLE_KEY))
@@ -58,18 +53,3 @@ def join_verdicts(counts: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "n_joined = n_results AS rows_equal", "unmatched_tables + multiplied_tables = 0 AS passed")
     )
-
-
-def write_join_check(results: DataFrame, turnout: DataFrame, output: str, strict: bool = False) -> DataFrame:
-    """Write `table_matches` and `join_verdict` below `output`, and return the former.
-
-    With `strict`, a ronda whose verdict is a failure raises `JoinMismatch`.
-    """
-    counts = write_table(match_counts(results, turnout), f"{output}/table_matches")
-    verdicts = write_table(join_verdicts(counts), f"{output}/join_verdict")
-    if strict and (failed := verdicts.where("NOT passed").orderBy("ronda").first()):
-        raise JoinMismatch(
-            f"In ronda {failed.ronda!r}, {failed.unmatched_tables} tables have no turnout row "
-            f"and {failed.multiplied_tables} have several"
-        )
-    return counts

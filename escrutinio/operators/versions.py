@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from escrutinio.sinks.folders import materialize
+from escrutinio.cluster import materialize
 
 DOCUMENT_KEY = ("ronda", "address")
 FETCH_ORDER = ("fetched_at", "fetch_id")

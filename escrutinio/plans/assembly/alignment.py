@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import share
 from escrutinio.operators.agreement import agreement_counts, ballot_masks
 from escrutinio.operators.assembly import NO, YES, ballots
 from escrutinio.operators.components import connected_components
 from escrutinio.operators.groups import join_summary, with_group_totals
-from escrutinio.sinks.folders import materialize
 from escrutinio.sources.tables import read_documents
 
 # Keeps a roll call among members of nearly one position from getting an enormous slope.
@@ -39,7 +39,8 @@ def voting_blocs(spark: SparkSession, data_dir: str, min_shared: int = 10, min_p
     blocs = members.join(connected_components(links), "node", "left").selectExpr(
         "node AS convencional", "coalesce(component, node) AS bloc", "n_links"
     )
-    return with_group_totals(blocs, ["bloc"], bloc_size=F.count("*")).select("convencional", "bloc", "bloc_size", "n_links")
+    sized = with_group_totals(blocs, ["bloc"], bloc_size=F.count("*"))
+    return sized.select("convencional", "bloc", "bloc_size", "n_links")
 
 
 def ideal_points(votes: DataFrame, steps: int = 8, seed: int = 1) -> DataFrame:

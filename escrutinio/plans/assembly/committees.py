@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder
 from escrutinio.functions.numbers import share
 from escrutinio.functions.text import count_of
 from escrutinio.operators.assembly import (
@@ -15,9 +16,8 @@ from escrutinio.operators.assembly import (
     ballots,
     committee_rows,
 )
-from escrutinio.operators.quarantine import rejects, write_quarantine
 from escrutinio.operators.versions import triage
-from escrutinio.sinks.folders import output_folder
+from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.sources.tables import read_documents
 from escrutinio.sources.xml_documents import flat_cells, screen_xml
 

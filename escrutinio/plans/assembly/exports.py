@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import total
 from escrutinio.functions.text import count_of, display_name
 from escrutinio.operators.assembly import (
@@ -19,10 +20,9 @@ from escrutinio.operators.assembly import (
     listed,
 )
 from escrutinio.operators.labelled import discover_labels, unique_names
-from escrutinio.operators.quarantine import rejects, unreadable_fetches, write_quarantine
 from escrutinio.operators.versions import FETCH_ORDER, triage
-from escrutinio.sinks.exports import together, write_csv
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import write_csv
+from escrutinio.sinks.quarantine import rejects, unreadable_fetches, write_quarantine
 from escrutinio.sources.tables import read_documents, read_table
 from escrutinio.sources.xml_documents import flat_rows, screen_xml
 
@@ -66,7 +66,9 @@ def _read_assembly(
 
     downloads = read_documents(spark, data_dir, "committee_docs").where(F.col("kind").isin(kinds))
     (pages, committees), fetches = together(
-        spark, read_lists, lambda: triage(screen_xml(downloads, list_tags=True), COMMITTEE_DOCUMENT_KEY, keep_bodies=True)
+        spark,
+        read_lists,
+        lambda: triage(screen_xml(downloads, list_tags=True), COMMITTEE_DOCUMENT_KEY, keep_bodies=True),
     )
     rejected = unreadable_fetches(pages, "assembly_lists").union(rejects(fetches.unreadable, "committee_docs"))
     return pages, fetches.current.join(committees, "comision_id", "left_semi"), rejected
@@ -86,7 +88,8 @@ def assembly_export(spark: SparkSession, data_dir: str, output: str | None = Non
     identifiers = {COMMITTEES: "ComisionID", MEMBERS: "ConvencionalId", VOTES: "comision_id", ATTENDANCE: "comision_id"}
 
     def export(kind: str) -> DataFrame:
-        written = _write_flat(documents, kind, output) if kind in (VOTES, ATTENDANCE) else _write_list(pages, kind, output)
+        is_list = kind in (COMMITTEES, MEMBERS)
+        written = _write_list(pages, kind, output) if is_list else _write_flat(documents, kind, output)
         n_values = F.expr(" + ".join(f"count(`{column}`)" for column in written.columns))
         by_id = written.groupBy(identifiers[kind]).agg(F.count("*").alias("n_rows"), n_values.alias("n_values"))
         return by_id.select(

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, together
 from escrutinio.functions.text import fold
 from escrutinio.operators.assembly import CAST_OPTIONS, ballots, listed_members
 from escrutinio.operators.groups import join_summary, with_group_totals
 from escrutinio.operators.spelling import within_one_edit
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import materialize
 from escrutinio.sources.tables import read_documents, read_table
 
 
@@ -41,11 +40,13 @@ def voter_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     def read_members() -> DataFrame:
         letters = fold(F.concat_ws("", "apellido_paterno", "apellido_materno", "nombres"), "A-Za-z")
         found = listed_members(read_table(spark, data_dir, "assembly_lists"))
-        return materialize(found.select("convencional_id", F.col("nombre").alias("convencional"), letters.alias("known")))
+        names = F.col("nombre").alias("convencional"), letters.alias("known")
+        return materialize(found.select("convencional_id", *names))
 
     def read_voters() -> DataFrame:
         found = ballots(read_documents(spark, data_dir, "committee_docs")).groupBy("convencional")
-        return materialize(found.agg(F.count("*").alias("n_ballots")).withColumn("name", fold("convencional", "A-Za-z")))
+        counted = found.agg(F.count("*").alias("n_ballots"))
+        return materialize(counted.withColumn("name", fold("convencional", "A-Za-z")))
 
     members, voters = together(spark, read_members, read_voters)
     strangers = voters.join(members.select("convencional").distinct(), "convencional", "left_anti")

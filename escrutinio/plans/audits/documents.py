@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, together
 from escrutinio.functions.addresses import leaf_level
 from escrutinio.functions.numbers import total
 from escrutinio.operators.documents import candidate_lines, table_tallies, votes_in, with_tally
@@ -10,8 +11,6 @@ from escrutinio.operators.hierarchy import NODE_KEY, areas
 from escrutinio.operators.landing import UNIT_KEY
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_results
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import materialize
 from escrutinio.sources.tables import read_documents
 from escrutinio.vocabulary import BLANK, COUNTRY, LEVELS, PRESIDENT, REGION, SPOILT, TABLE, TOTAL, UNIT, VALID
 
@@ -51,7 +50,9 @@ def published_totals_check(spark: SparkSession, data_dir: str, election: str = P
     fetches = with_tally(read_results(spark, data_dir, scope & F.col("level").isin(COUNTRY, *LEVELS)))
     area = ["ronda", "level", "code"]
     hierarchy, documents = together(
-        spark, lambda: read_hierarchy(spark, data_dir, scope), lambda: materialize(current(fetches).select(*area, "tally"))
+        spark,
+        lambda: read_hierarchy(spark, data_dir, scope),
+        lambda: materialize(current(fetches).select(*area, "tally")),
     )
     of_tables, of_areas = documents.where(F.col("level") == TABLE), documents.where(F.col("level") != TABLE)
 
@@ -61,7 +62,8 @@ def published_totals_check(spark: SparkSession, data_dir: str, election: str = P
         .select(*area, F.inline("tally"))
         .selectExpr(*area, "opcion", "0L AS published", "votos AS summed")
     )
-    published = of_areas.select(*area, F.inline("tally")).selectExpr(*area, "opcion", "votos AS published", "0L AS summed")
+    published = of_areas.select(*area, F.inline("tally"))
+    published = published.selectExpr(*area, "opcion", "votos AS published", "0L AS summed")
     figures = (
         published.union(summed)
         .groupBy(*area, "opcion")
@@ -91,5 +93,6 @@ def tally_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("candidates", candidate_lines())
         .withColumns({"candidate_sum": votes_in(F.col("candidates")), "uncounted": uncounted, **figures})
     )
-    tables = current(fetches).select("ronda", F.col("code").alias("mesas_c"), problem.alias("problem"), "candidate_sum", *figures)
+    tables = current(fetches).withColumnRenamed("code", "mesas_c")
+    tables = tables.select("ronda", "mesas_c", problem.alias("problem"), "candidate_sum", *figures)
     return tables.where("problem IS NOT NULL")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import share, total
 from escrutinio.functions.text import is_candidate
 from escrutinio.operators.groups import join_summary
-from escrutinio.operators.turnout_join import join_turnout
+from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.plans.inputs import read_candidate_votes, read_turnout, read_votes
-from escrutinio.sinks.folders import materialize
 from escrutinio.vocabulary import TOTAL, VALID
 
 # The 99th percentile of the chi-square distribution with nine degrees of freedom.
@@ -20,9 +20,11 @@ def turnout_vote_check(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ["ronda", "circ_electoral_c", "locales_c", "mesas_c", "mesas_d"]
     ballots = F.when(~F.col("opcion").isin(VALID, TOTAL), F.col("votos"))
     cast = read_votes(spark, data_dir).groupBy(*table).agg(total(ballots).alias("cast_votes"))
+    cast = cast.withColumn("mesa", F.col("mesas_d"))
     problem = F.when(F.expr("cast_votes > electors"), "over_roll").when(F.expr("cast_votes != voters"), "voters_differ")
-    tables = join_turnout(cast, read_turnout(spark, data_dir), "electors", "voters")
-    return tables.select(*table, problem.alias("problem"), "cast_votes", "electors", "voters").where("problem IS NOT NULL")
+    tables = join_summary(cast, read_turnout(spark, data_dir).select(*TABLE_KEY, "electors", "voters"), TABLE_KEY)
+    judged = tables.select(*table, problem.alias("problem"), "cast_votes", "electors", "voters")
+    return judged.where("problem IS NOT NULL")
 
 
 def outlier_tables(spark: SparkSession, data_dir: str, limit: float = 5.0, min_votes: int = 50) -> DataFrame:

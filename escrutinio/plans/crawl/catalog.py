@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.addresses import address_of
-from escrutinio.operators.labelled import discover_labels, widen, with_fields
-from escrutinio.operators.quarantine import rejects, write_quarantine
+from escrutinio.operators.labelled import cell, discover_labels, widen
 from escrutinio.operators.versions import triage
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import output_folder
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.sources.json_documents import MENU, screen_json
 from escrutinio.sources.tables import read_table
 
@@ -35,4 +35,4 @@ def election_catalog(spark: SparkSession, data_dir: str, output: str | None = No
         lambda: write_table(widen(entries, discover_labels(entries, named_only=False), _POSITION), f"{output}/catalog"),
         lambda: write_quarantine(output, rejects(menus.unreadable, "menu_docs")),
     )
-    return with_fields(entries, *_SUMMARY_KEYS).select(*_POSITION, *_SUMMARY_KEYS)
+    return entries.select(*_POSITION, *(cell(key).alias(key) for key in _SUMMARY_KEYS))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder
 from escrutinio.functions.addresses import (
     address_class,
     address_of,
@@ -19,7 +20,6 @@ from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import read_hierarchy, read_lists, read_results
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.folders import output_folder
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import LEVELS, TABLE
 
@@ -51,16 +51,18 @@ def fetch_frontier(
         .withColumn("address", F.when(is_leaf, result_address(*node)).otherwise(child_list_address(*node)))
     )
     key = ["address", "ronda", "wanted"]
+    downloads = {"list": read_lists(spark, data_dir), "result": read_results(spark, data_dir, is_leaf)}
     lists, results = (
         fetches.withColumn("wanted", F.lit(wanted)).selectExpr(*key, "if(readable, null, fetch_id) AS failure")
-        for wanted, fetches in (("list", read_lists(spark, data_dir)), ("result", read_results(spark, data_dir, is_leaf)))
+        for wanted, fetches in downloads.items()
     )
     outcomes = lists.union(results).distinct()
     tried = outcomes.groupBy(*key).agg(F.count("failure").alias("attempts"), F.expr("any(failure IS NULL) AS landed"))
     frontier = (
         needed.join(tried, key, "left")
         .where("landed IS NOT TRUE")
-        .select("ronda", "address", *node, "wanted", F.zeroifnull("attempts").alias("attempts"), url_of(host).alias("url"))
+        .withColumns({"attempts": F.zeroifnull("attempts"), "url": url_of(host)})
+        .select("ronda", "address", *node, "wanted", "attempts", "url")
     )
     return write_table(frontier, f"{output_folder(spark, output)}/frontier").drop("url")
 
@@ -103,7 +105,10 @@ def distinct_documents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("ronda").orderBy("hour_start"))
     return hours.select(
-        "ronda", "hour_start", F.hll_sketch_estimate("sketch").alias("in_hour"), F.hll_sketch_estimate(so_far).alias("so_far")
+        "ronda",
+        "hour_start",
+        F.hll_sketch_estimate("sketch").alias("in_hour"),
+        F.hll_sketch_estimate(so_far).alias("so_far"),
     )
 
 

@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder
 from escrutinio.functions.addresses import address_of
 from escrutinio.operators.groups import join_summary
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.folders import output_folder
 from escrutinio.sources.json_documents import LEGACY_RESULT, LIST, MENU, RESULT, screen_json
 from escrutinio.sources.tables import read_table
 from escrutinio.sources.xml_documents import screen_xml

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, together
 from escrutinio.functions.text import ColumnOrName, booths, fold, null_as_empty
 from escrutinio.operators.components import connected_components
 from escrutinio.operators.groups import join_summary, with_group_totals
@@ -10,8 +11,6 @@ from escrutinio.operators.spelling import closest_spelling
 from escrutinio.operators.standing import LANDING_ORDER
 from escrutinio.operators.versions import newest
 from escrutinio.plans.inputs import of_election, read_hierarchy
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import materialize
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import COMUNA, FIRST_BALLOT, OLD_SITE, PLACE, PRESIDENT, REGION, TABLE
 

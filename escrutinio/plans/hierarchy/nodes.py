@@ -6,12 +6,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.text import slug
 from escrutinio.operators.groups import with_group_totals
 from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes
-from escrutinio.operators.quarantine import unreadable_fetches, write_quarantine
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_lists
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.quarantine import unreadable_fetches, write_quarantine
 from escrutinio.vocabulary import FIRST_BALLOT, LEVELS, PRESIDENT, REGION, RUNOFF, TABLE, levels_between
 
 
@@ -19,7 +19,8 @@ def division_nodes(spark: SparkSession, data_dir: str, output: str | None = None
     """Turn all root and child lists into one table of nodes, whether or not a walk reaches them."""
     lists = read_lists(spark, data_dir)
     write_quarantine(output_folder(spark, output), unreadable_fetches(lists, "list_docs"))
-    return list_nodes(lists).select("ronda", "address", "code", "election", "level", "parent_code", "name", "first_seen")
+    nodes = list_nodes(lists)
+    return nodes.select("ronda", "address", "code", "election", "level", "parent_code", "name", "first_seen")
 
 
 def hierarchy_paths(spark: SparkSession, data_dir: str, leaf: str = TABLE, top: str = REGION) -> DataFrame:
@@ -79,16 +80,21 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     top, a level's ancestors are its parents and theirs, so each level is joined only once.
     """
     nodes = read_hierarchy(spark, data_dir, F.col("parent_code").isNotNull()).nodes
-    pair = [*TREE_KEY, "ancestor_level", "ancestor_code", "level", "code", "distance"]
+    ancestor = ["ancestor_level", "ancestor_code"]
+    pair = [*TREE_KEY, *ancestor, "level", "code", "distance"]
     by_level: list[DataFrame] = []
     for parent, level in pairwise(LEVELS):
         links = nodes.where(f"level = '{level}'").select(*NODE_KEY, "parent_code")
         chains = links.selectExpr(
-            *NODE_KEY, f"'{parent}' AS ancestor_level", "parent_code AS ancestor_code", "1 AS distance", "1L AS n_chains"
+            *NODE_KEY,
+            f"'{parent}' AS ancestor_level",
+            "parent_code AS ancestor_code",
+            "1 AS distance",
+            "1L AS n_chains",
         )
         if by_level:
             above = by_level[-1].selectExpr(
-                *TREE_KEY, "code AS parent_code", "ancestor_level", "ancestor_code", "distance + 1 AS distance", "n_chains"
+                *TREE_KEY, *ancestor, "code AS parent_code", "distance + 1 AS distance", "n_chains"
             )
             longer = links.join(above, ["parent_code", *TREE_KEY])
             chains = chains.unionByName(longer.groupBy(*pair).agg(F.sum("n_chains").alias("n_chains")))

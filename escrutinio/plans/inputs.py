@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import together
 from escrutinio.functions.addresses import leaf_level, unit_file_name
-from escrutinio.operators.documents import document_rejects, result_fetches
+from escrutinio.operators.documents import result_fetches
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_paths, list_fetches
-from escrutinio.operators.quarantine import unreadable_fetches
 from escrutinio.operators.standing import standing_candidates, standing_turnout, standing_votes
 from escrutinio.operators.versions import triage
-from escrutinio.sinks.exports import together
+from escrutinio.sinks.quarantine import document_rejects, unreadable_fetches
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_documents, read_table
 

@@ -5,24 +5,24 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import share
 from escrutinio.functions.text import count_of, is_candidate
 from escrutinio.operators.cleaning import RULES, clean, rules_for
 from escrutinio.operators.documents import first_lines, table_tallies
 from escrutinio.operators.hierarchy import TREE_KEY
-from escrutinio.operators.labelled import discover_labels, is_named, widen, with_fields
-from escrutinio.operators.landing import FILE_KEY, PATH
-from escrutinio.operators.quarantine import damaged_files, write_quarantine
+from escrutinio.operators.labelled import discover_labels, is_named, widen
+from escrutinio.operators.landing import FILE_KEY, PATH, file_records
 from escrutinio.operators.versions import current
 from escrutinio.plans.hierarchy.nodes import hierarchy_paths
 from escrutinio.plans.inputs import of_election, read_unit_files
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
-from escrutinio.sources.csv_files import csv_records, parse_csv_files
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.quarantine import damaged_files, write_quarantine
+from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.folders import read_csv_folder
 from escrutinio.sources.tables import read_documents
-from escrutinio.vocabulary import PRESIDENT, UNIT
+from escrutinio.vocabulary import FIELD_LABELS, PRESIDENT, UNIT
 
 
 def gather(files: DataFrame, output: str) -> DataFrame:
@@ -34,7 +34,7 @@ def gather(files: DataFrame, output: str) -> DataFrame:
     parsed = materialize(parse_csv_files(files.where(F.col("election").isin(*RULES))))
     fields = ("opcion", "partido", "votos", "mesa", "total_electores")
     leading, derived = [*FILE_KEY, "pos", *PATH], ["tipo_mesa", "reg_cod"]
-    records = with_fields(csv_records(parsed), *PATH, *fields)
+    records = file_records(parsed, *PATH, *FIELD_LABELS)
 
     def export(election: str) -> DataFrame:
         cleaned = clean(records.where(of_election(election)), election)
@@ -48,7 +48,8 @@ def gather(files: DataFrame, output: str) -> DataFrame:
         *(partial(export, election) for election in RULES),
         lambda: write_quarantine(output, damaged_files(parsed)),
     )
-    return reduce(DataFrame.union, elections).withColumns({name: count_of(name) for name in ("votos", "total_electores")})
+    counts = {name: count_of(name) for name in ("votos", "total_electores")}
+    return reduce(DataFrame.union, elections).withColumns(counts)
 
 
 def gather_unit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +57,9 @@ def gather_unit_files(spark: SparkSession, data_dir: str, output: str | None = N
     return gather(read_documents(spark, data_dir, "unit_files"), output_folder(spark, output))
 
 
-def gather_folder(spark: SparkSession, data_dir: str, ronda: str, election: str, output: str | None = None) -> DataFrame:
+def gather_folder(
+    spark: SparkSession, data_dir: str, ronda: str, election: str, output: str | None = None
+) -> DataFrame:
     """Stack, clean and export a plain folder of one election's unit CSV files."""
     rules_for(election)
     return gather(read_csv_folder(spark, data_dir, ronda, election), output_folder(spark, output))
@@ -83,7 +86,8 @@ def landing_completeness(spark: SparkSession, data_dir: str, output: str | None
     """
     paths = hierarchy_paths(spark, data_dir, UNIT)
     expected = paths.select(*TREE_KEY, "regiones_c", unit_file_name().alias("file_name")).distinct()
-    found = read_unit_files(spark, data_dir).selectExpr(*FILE_KEY, "if(size(records) > 0, 'landed', 'unusable') AS state")
+    state = F.when(F.size("records") > 0, "landed").otherwise("unusable")
+    found = read_unit_files(spark, data_dir).select(*FILE_KEY, state.alias("state"))
     files = materialize(expected.join(found, list(FILE_KEY), "left").fillna({"state": "missing"}))
     write_table(files.where("state != 'landed'"), f"{output_folder(spark, output)}/outstanding_files")
     states = (F.count_if(F.col("state") == state).alias(f"n_{state}") for state in ("landed", "unusable", "missing"))
@@ -93,8 +97,8 @@ def landing_completeness(spark: SparkSession, data_dir: str, output: str | None
 
 def stale_unit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the presidential unit files whose counts were corrected later, to land only those again."""
-    records = with_fields(csv_records(read_unit_files(spark, data_dir, of_election(PRESIDENT))), "mesas_c", "opcion", "votos")
-    landed = records.where(is_candidate()).select("ronda", "file_name", "mesas_c", "opcion", count_of("votos").alias("landed"))
+    records = file_records(read_unit_files(spark, data_dir, of_election(PRESIDENT)), "mesas_c", "opcion", "votos")
+    landed = records.where(is_candidate()).withColumn("landed", count_of("votos")).drop("votos")
     documents = current(table_tallies(read_documents(spark, data_dir, "result_docs")))
     published = documents.select("ronda", F.col("code").alias("mesas_c"), F.inline(first_lines()))
     tables = (

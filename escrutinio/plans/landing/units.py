@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import total
-from escrutinio.operators.labelled import field
 from escrutinio.operators.landing import (
     FILE_KEY,
     UNIT_KEY,
+    file_records,
     file_rows,
-    landing_store,
     unit_rows,
     votes_or_voters,
     without_units,
 )
-from escrutinio.operators.quarantine import damaged_files, rejects, write_quarantine
 from escrutinio.plans.inputs import read_saved_units, read_site, read_unit_files
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
-from escrutinio.sources.csv_files import csv_records
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.quarantine import damaged_files, rejects, write_quarantine
 from escrutinio.vocabulary import UNIT
 
 
@@ -73,7 +72,7 @@ def overwrite_landing(spark: SparkSession, data_dir: str, output: str | None = N
         files = materialize(read_unit_files(spark, data_dir))
         if not store.commits():
             store.commit(file_rows(files).where(f"{UNIT}_c IS NOT NULL"))
-        homeless = csv_records(files).where(field(f"{UNIT}_c").isNull())
+        homeless = file_records(files, f"{UNIT}_c").where(f"{UNIT}_c IS NULL")
         return damaged_files(files).union(rejects(homeless, "unit_files", "no_unit"))
 
     site, file_rejects = together(spark, lambda: read_site(spark, data_dir), load_files)

@@ -26,7 +26,10 @@ def _runner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*_COMUNA, F.inline("runners"))
         .dropna(subset=["pacto", "nombre"])
         .groupBy(*_COMUNA, "pacto", "nombre")
-        .agg(total(count_of("votos")).alias("votos"), F.bool_or(F.col("mark").eqNullSafe(_ELECTED_MARK)).alias("marked"))
+        .agg(
+            total(count_of("votos")).alias("votos"),
+            F.bool_or(F.col("mark").eqNullSafe(_ELECTED_MARK)).alias("marked"),
+        )
     )
 
 

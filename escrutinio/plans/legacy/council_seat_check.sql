@@ -7,6 +7,7 @@ WITH bids AS (
 SELECT ronda, cod_com, pacto, nombre, votos, marked, seats > (
     SELECT count(*) FROM bids rival
     WHERE rival.ronda = own.ronda AND rival.cod_com = own.cod_com
-        AND (rival.total * own.k, rival.total, own.pacto, own.k) > (own.total * rival.k, own.total, rival.pacto, rival.k)
+        AND (rival.total * own.k, rival.total, own.pacto, own.k)
+            > (own.total * rival.k, own.total, rival.pacto, rival.k)
 ) AS wins
 FROM bids own

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.text import count_of
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy
 from escrutinio.operators.legacy import legacy_fetches, pact_runners, runner, sole_runners
-from escrutinio.operators.quarantine import rejects, unreadable_fetches, write_quarantine
 from escrutinio.operators.versions import triage
 from escrutinio.plans.inputs import of_election, read_lists
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import output_folder
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.quarantine import rejects, unreadable_fetches, write_quarantine
 from escrutinio.sources.tables import read_documents
 from escrutinio.vocabulary import COMUNA, COUNCIL, PRESIDENT, TABLE
 

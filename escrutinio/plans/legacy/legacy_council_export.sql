@@ -5,4 +5,5 @@ WITH summaries AS (
 )
 SELECT * EXCLUDE (ronda, mesas_c, mark), mark IS DISTINCT FROM '' AS electo FROM council_runners
 UNION ALL BY NAME
-SELECT * REPLACE (try_cast(regexp_extract(translate(votos, '. ', ''), '^[0-9]{1,12}$') AS BIGINT) AS votos) FROM summaries
+SELECT * REPLACE (try_cast(regexp_extract(translate(votos, '. ', ''), '^[0-9]{1,12}$') AS BIGINT) AS votos)
+FROM summaries

@@ -9,4 +9,5 @@ WITH presidential AS (
     UNION ALL SELECT * EXCLUDE (doc), 'Votos Nulos', NULL, doc ->> '$.resumen[1].c', NULL FROM presidential
     UNION ALL SELECT * EXCLUDE (doc), 'Votos en Blancos', NULL, doc ->> '$.resumen[2].c', NULL FROM presidential
 )
-SELECT * REPLACE (try_cast(regexp_extract(translate(votos, '. ', ''), '^[0-9]{1,12}$') AS BIGINT) AS votos) FROM exported
+SELECT * REPLACE (try_cast(regexp_extract(translate(votos, '. ', ''), '^[0-9]{1,12}$') AS BIGINT) AS votos)
+FROM exported

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.numbers import total
 from escrutinio.functions.text import count_of, is_placeholder, null_as_empty
-from escrutinio.operators.quarantine import rejects, write_quarantine
 from escrutinio.operators.versions import current, triage
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import output_folder
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.sources.html_pages import screen_pages
 from escrutinio.sources.tables import read_documents
 

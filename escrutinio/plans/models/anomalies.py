@@ -1,149 +1,149 @@
 """Learn what a normal polling table looks like, and rank tables by how far they depart from it.
 
-A table's traits are each candidate's share, its share of invalid ballots, its turnout, and the gap
-between its ballots and its voters. Each trait is regressed on the traits of the place's other
-tables and of the whole place in the other ronda, so that neither a partisan neighbourhood nor a
-nationwide swing looks odd. The fit is repeated without the tables that stood out.
+A table's traits are predicted twice by linear regression: from the other tables of its place, which
+shows a single table gone wrong, and from its place in the other ronda, which also shows a whole place
+gone wrong. Neither a partisan neighbourhood nor a nationwide swing looks odd that way.
 """
 
-from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.functions.numbers import total
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.operators.groups import join_summary, with_rank
-from escrutinio.operators.profiles import ballot_papers, cross_products, dot, literal_array
-from escrutinio.operators.turnout_join import TABLE_KEY
+from escrutinio.operators.profiles import ballot_papers, cross_products_by, dot, literal_array
+from escrutinio.operators.traits import (
+    EXTRA_PREDICTORS,
+    ROLL_TRAITS,
+    place_figures,
+    predictors_from,
+    table_figures,
+    trait_names,
+    traits_of,
+)
 from escrutinio.plans.inputs import read_turnout, read_votes
-from escrutinio.sinks.exports import small_table, together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
-from escrutinio.vocabulary import BLANK, FIRST_BALLOT, RUNOFF, SPOILT, TOTAL, VALID
+from escrutinio.vocabulary import FIRST_BALLOT, RUNOFF
 
 _OTHER_RONDA = {FIRST_BALLOT: RUNOFF, RUNOFF: FIRST_BALLOT}
-_COMMON_TRAITS = ["invalid ballots", "turnout", "ballots against voters"]
-_N_ROLL_TRAITS = 2
+_TABLE = ("ronda", "locales_c", "mesas_c", "ballots")
 
 # A table with this many ballots varies as much by chance as by its true difference from the others.
 _TYPICAL_BALLOTS = 400
 # Most tables have exactly as many ballots as voters, and a spread of 0 would make any gap infinite.
 _LEAST_SPREAD = 0.005
+# Tables that miss a first fit by this many spreads are left out of the second.
 _OUTLYING = 4.0
-
-
-def _tables(spark: SparkSession, data_dir: str, ronda: str, candidates: Sequence[str]) -> DataFrame:
-    """Per table, the numerator `part_<n>` and denominator `whole_<n>` of each trait; both can be summed."""
-    votes = [total(F.when(F.col("opcion").isin(*names), F.col("votos"))) for names in [*zip(candidates), (SPOILT, BLANK)]]
-    tables = (
-        read_votes(spark, data_dir)
-        .where((F.col("ronda") == ronda) & ~F.col("opcion").isin(VALID, TOTAL))
-        .groupBy("mesas_c", "ronda")
-        .agg(
-            *(F.max(column).alias(column) for column in ("circ_electoral_c", "locales_c")),
-            F.max("mesas_d").alias("mesa"),
-            total("votos").alias("ballots"),
-            *(part.alias(f"part_{n}") for n, part in enumerate(votes)),
+_RIDGE = 0.01
+
+
+class _Model(NamedTuple):
+    """For each trait, its coefficients on the predictors in the column `against`, and its usual miss."""
+
+    against: str
+    coefficients: np.ndarray
+    spreads: np.ndarray
+
+    def departures(self) -> Column:
+        """By how many spreads each trait misses its prediction; 0 where the trait is unknown."""
+        coefficients, spreads = literal_array(self.coefficients), literal_array(self.spreads)
+        misses = F.zip_with("traits", coefficients, lambda trait, weights: F.abs(trait - dot(self.against, weights)))
+        return F.zip_with(misses, spreads, lambda miss, spread: F.zeroifnull(miss) * F.col("precision") / spread)
+
+    def verdict(self, names: list[str]) -> Column:
+        """A struct of the overall `score`, the trait furthest off as its `reason`, and `against`."""
+        departures = F.col(f"{self.against}_departures")
+        worst = F.array_position(departures, F.array_max(departures)).cast("int") - 1
+        return F.struct(
+            F.round(F.sqrt(dot(departures, departures)), 6).alias("score"),
+            F.get(F.lit(names), worst).alias("reason"),
+            F.lit(self.against).alias("against"),
         )
-        .join(read_turnout(spark, data_dir).select(*TABLE_KEY, "electors", "voters"), list(TABLE_KEY), "left")
-    )
-    has_roll, n = "electors > 0 AND voters IS NOT NULL", len(votes)
-    ratios = [f"part_{i}" for i in range(n)] + [f"ballots AS whole_{i}" for i in range(n)]
-    for i, part in enumerate(("ballots", "ballots - voters"), n):
-        ratios += [f"if({has_roll}, {part}, 0) AS part_{i}", f"if({has_roll}, electors, 0) AS whole_{i}"]
-    return materialize(tables.selectExpr("ronda", "locales_c", "mesas_c", "ballots", *ratios))
-
 
-def _traits(n_traits: int, figure: str = "{}") -> list[str]:
-    """SQL for each trait, from the sums that `figure` picks. Roots even out the variance of shares."""
-    ratios = [f"try_divide({figure.format(f'part_{n}')}, {figure.format(f'whole_{n}')})" for n in range(n_traits)]
-    return [f"asin(sqrt({ratio}))" for ratio in ratios[:-_N_ROLL_TRAITS]] + ratios[-_N_ROLL_TRAITS:]
 
-
-def _predictors(traits: list[str]) -> list[str]:
-    """Shares and turnout of the surroundings, as 0 where unknown, with two flags that say so."""
-    *shares, turnout, _ = traits
-    known = [*shares, f"if({turnout} > 1, 1, {turnout})"]
-    return [f"ifnull({trait}, 0)" for trait in known] + [f"double({trait} IS NULL)" for trait in (shares[0], turnout)]
-
-
-def _place_sums(tables: DataFrame, name: str) -> DataFrame:
-    sums = (F.sum(column).alias(column) for column in tables.columns if column.startswith(("part_", "whole_")))
-    return tables.groupBy("locales_c").agg(F.struct(*sums).alias(name))
+def _examples(tables: DataFrame, n_traits: int, others: DataFrame, n_other_traits: int) -> DataFrame:
+    """One ronda's tables with their `traits` and the predictors `other_tables` and `other_ronda`."""
+    here, there = place_figures(tables, n_traits, "here"), place_figures(others, n_other_traits, "there")
+    places = here.join(there, "locales_c", "left")
+    rest = (F.zip_with(f"here.{of}", of, lambda place, own: place - own) for of in ("parts", "wholes"))
+    examples = join_summary(tables, places, ["locales_c"]).select(
+        *_TABLE,
+        traits_of("parts", "wholes", n_traits).alias("traits"),
+        predictors_from(traits_of(*rest, n_traits)).alias("other_tables"),
+        predictors_from(traits_of("there.parts", "there.wholes", n_other_traits)).alias("other_ronda"),
+        F.sqrt((F.col("ballots") + 1) / (F.col("ballots") + _TYPICAL_BALLOTS)).alias("precision"),
+    )
+    return materialize(examples)
 
 
-def _fit(examples: DataFrame, n_predictors: int, n_traits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each trait's weighted least-squares coefficients, and the spread of what they leave unexplained."""
-    weighted = F.transform(F.concat("predictors", "traits"), lambda value: value * F.col("precision"))
-    vector, size = F.array_append(weighted, 1.0), n_predictors + n_traits + 1
-    has_roll = F.try_element_at("traits", F.lit(-1)).isNotNull()
-    parts = (partial(cross_products, examples.where(condition), vector, size) for condition in (has_roll, ~has_roll))
-    with_roll, without_roll = map(np.nan_to_num, together(examples.sparkSession, *parts))
+def _fit(examples: DataFrame, against: str, n_predictors: int, n_traits: int) -> _Model:
+    """Weighted least squares for all traits at once; those of the roll use only tables that have one."""
+    weighted = F.transform(F.concat(against, "traits"), lambda value: value * F.col("precision"))
+    has_roll = F.get("traits", n_traits - 1).isNotNull()
+    by_roll = cross_products_by(examples, has_roll, F.array_append(weighted, 1.0), n_predictors + n_traits + 1)
+    without_roll, with_roll = np.nan_to_num(by_roll)
     coefficients, spreads = [], []
     for trait in range(n_traits):
-        products = with_roll if trait >= n_traits - _N_ROLL_TRAITS else with_roll + without_roll
-        y = n_predictors + trait
+        products = with_roll if trait >= n_traits - len(ROLL_TRAITS) else with_roll + without_roll
+        y, n_tables = n_predictors + trait, max(products[-1, -1], 1)
         xx, xy = products[:n_predictors, :n_predictors], products[:n_predictors, y]
-        weights = np.linalg.solve(xx + np.diag([1e-9] + [1e-2] * (n_predictors - 1)), xy)
+        weights = np.linalg.solve(xx + _RIDGE * np.eye(n_predictors), xy)
         unexplained = products[y, y] - 2 * weights @ xy + weights @ xx @ weights
         coefficients.append(weights)
-        spreads.append(np.sqrt(max(unexplained / max(products[-1, -1], 1), _LEAST_SPREAD**2)))
-    return np.array(coefficients), np.array(spreads)
+        spreads.append(np.sqrt(max(unexplained / n_tables, _LEAST_SPREAD**2)))
+    return _Model(against, np.array(coefficients), np.array(spreads))
 
 
-def _departures(coefficients: np.ndarray, spreads: np.ndarray) -> Column:
-    """By how many spreads each trait misses its expectation; 0 where the trait is unknown."""
-    residuals = F.zip_with("traits", literal_array(coefficients), lambda trait, weights: trait - dot("predictors", weights))
-    return F.zip_with(residuals, literal_array(spreads), lambda miss, spread: F.zeroifnull(F.abs(miss) * F.col("precision") / spread))
+def _robust_fit(examples: DataFrame, against: str, n_predictors: int, n_traits: int) -> _Model:
+    rough = _fit(examples, against, n_predictors, n_traits)
+    return _fit(examples.where(F.array_max(rough.departures()) < _OUTLYING), against, n_predictors, n_traits)
 
 
-def _score(tables: DataFrame, traits: list[str], others: DataFrame, n_other_traits: int) -> tuple[DataFrame, list[tuple]]:
-    """One ronda's tables with their `score` and `reason`, and the model as rows to be saved."""
-    predictors = [
-        "1D",
-        *_predictors(_traits(len(traits), "place.{0} - {0}")),
-        *_predictors(_traits(n_other_traits, "other_ronda.{}")),
-    ]
-    surroundings = _place_sums(tables, "place").join(_place_sums(others, "other_ronda"), "locales_c", "left")
-    identity = ["ronda", "locales_c", "mesas_c", "ballots"]
-    examples = materialize(
-        join_summary(tables, surroundings, ["locales_c"]).selectExpr(
-            *identity,
-            f"array({', '.join(_traits(len(traits)))}) AS traits",
-            f"array({', '.join(predictors)}) AS predictors",
-            f"sqrt((ballots + 1) / (ballots + {_TYPICAL_BALLOTS})) AS precision",
-        )
+def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]) -> tuple[DataFrame, list[tuple]]:
+    """One ronda's tables with the worse of their two verdicts, and the models as rows to be saved."""
+    other = _OTHER_RONDA[ronda]
+    n_traits, n_other_traits = len(names[ronda]), len(names[other])
+    examples = _examples(tables[ronda], n_traits, tables[other], n_other_traits)
+    models = together(
+        examples.sparkSession,
+        lambda: _robust_fit(examples, "other_tables", n_traits + EXTRA_PREDICTORS, n_traits),
+        lambda: _robust_fit(examples, "other_ronda", n_other_traits + EXTRA_PREDICTORS, n_traits),
     )
-    rough = _fit(examples, len(predictors), len(traits))
-    coefficients, spreads = _fit(examples.where(F.array_max(_departures(*rough)) < _OUTLYING), len(predictors), len(traits))
-    worst = F.array_position("departures", F.array_max("departures")).cast("int") - 1
-    scored = examples.withColumn("departures", _departures(coefficients, spreads)).select(
-        *identity,
-        F.round(F.sqrt(dot("departures", "departures")), 6).alias("score"),
-        F.get(F.lit(traits), worst).alias("reason"),
-    )
-    return materialize(scored), list(zip(traits, spreads, coefficients.tolist()))
+    judged = examples.withColumns({f"{model.against}_departures": model.departures() for model in models})
+    worse = F.greatest(*(model.verdict(names[ronda]) for model in models))
+    saved = [
+        (ronda, model.against, *row)
+        for model in models
+        for row in zip(names[ronda], model.spreads, model.coefficients.tolist())
+    ]
+    return materialize(judged.select(*_TABLE, F.inline(F.array(worse)))), saved
 
 
 def table_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank each ronda's polling tables for recount; `priority` 1 is the least normal.
 
-    `score` is the table's distance from what the model expects, in spreads, and `reason` the trait
-    or candidate that is furthest off. The model is saved in `<output>/model`.
+    `score` is the table's distance from what was predicted, in spreads. `reason` is the trait or
+    candidate furthest off, and `against` says which prediction it was. The models are saved in
+    `<output>/model`.
     """
     papers = ballot_papers(read_table(spark, data_dir, "vote_rows").where(F.col("ronda").isin(*_OTHER_RONDA)))
-    traits = {ronda: papers.get(ronda, []) + _COMMON_TRAITS for ronda in _OTHER_RONDA}
-    reads = (partial(_tables, spark, data_dir, ronda, papers.get(ronda, [])) for ronda in _OTHER_RONDA)
-    tables = dict(zip(_OTHER_RONDA, together(spark, *reads)))
-    fits = (partial(_score, tables[own], traits[own], tables[other], len(traits[other])) for own, other in _OTHER_RONDA.items())
-    scored, models = zip(*together(spark, *fits))
-
-    saved = [(ronda, *row) for ronda, model in zip(_OTHER_RONDA, models) for row in model]
-    schema = "ronda string, trait string, spread double, coefficients array<double>"
-    write_table(small_table(spark, saved, schema), f"{output_folder(spark, output)}/model")
-    ranked = with_rank(
-        reduce(DataFrame.union, scored), ["ronda"], -F.floor(1_000 * F.log1p("score")), [F.desc("score"), "mesas_c"]
-    )
+    votes, turnout = read_votes(spark, data_dir), read_turnout(spark, data_dir)
+
+    def figures(ronda: str) -> DataFrame:
+        of_ronda = F.col("ronda") == ronda
+        return materialize(table_figures(votes.where(of_ronda), turnout.where(of_ronda), papers.get(ronda, [])))
+
+    names = {ronda: trait_names(papers.get(ronda, [])) for ronda in _OTHER_RONDA}
+    tables = dict(zip(names, together(spark, *(partial(figures, ronda) for ronda in names))))
+    scored, models = zip(*together(spark, *(partial(_score, ronda, tables, names) for ronda in names)))
+
+    schema = "ronda string, against string, trait string, spread double, coefficients array<double>"
+    saved = small_table(spark, [row for rows in models for row in rows], schema)
+    write_table(saved, f"{output_folder(spark, output)}/model")
+    band = -F.floor(1_000 * F.log1p("score"))
+    ranked = with_rank(reduce(DataFrame.union, scored), ["ronda"], band, [F.desc("score"), "mesas_c"])
     return ranked.withColumnRenamed("rank", "priority").drop("group_size")

@@ -6,12 +6,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.numbers import total
 from escrutinio.operators.neighbours import nearest_in_other_groups
 from escrutinio.operators.profiles import ballot_papers, distance, filled, literal_array, scaled, votes_vector
 from escrutinio.operators.standing import standing_candidates
 from escrutinio.sinks.exports import small_table, write_table
-from escrutinio.sinks.folders import materialize, output_folder
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT
 
@@ -50,7 +50,7 @@ def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
     arranged = materialize(arranged.withColumn("features", array_to_vector("profile")))
 
     def fit(seeding_steps: int):
-        return KMeans(k=k, seed=seed, initSteps=seeding_steps, maxIter=100, tol=1e-4, predictionCol="cluster").fit(arranged)
+        return KMeans(k=k, seed=seed, initSteps=seeding_steps, maxIter=100, predictionCol="cluster").fit(arranged)
 
     model = fit(3)
     for seeding_steps in (8, 20, 50):
@@ -61,7 +61,9 @@ def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
     return model.transform(arranged).drop("features")
 
 
-def place_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6, seed: int = 1) -> DataFrame:
+def place_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 6, seed: int = 1
+) -> DataFrame:
     """Learn `k` electoral profiles by k-means, and give each place its cluster and `distance` from it.
 
     The clusters' mean profiles are saved in `<output>/profiles`.
@@ -73,6 +75,7 @@ def place_clusters(spark: SparkSession, data_dir: str, output: str | None = None
     for cluster, position, mean in cells:
         means[cluster, position] = mean
     saved = [(cluster, candidates[position], mean) for cluster, position, mean in sorted(cells)]
-    write_table(small_table(spark, saved, "cluster int, opcion string, share double"), f"{output_folder(spark, output)}/profiles")
+    table = small_table(spark, saved, "cluster int, opcion string, share double")
+    write_table(table, f"{output_folder(spark, output)}/profiles")
     from_mean = distance("profile", F.get(literal_array(means), "cluster"))
     return clustered.select("locales_c", "valid_votes", "cluster", from_mean.alias("distance"))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import share
 from escrutinio.operators.groups import lower_median
 from escrutinio.operators.profiles import (
@@ -19,8 +20,7 @@ from escrutinio.operators.profiles import (
     votes_vector,
 )
 from escrutinio.operators.standing import standing_candidates
-from escrutinio.sinks.exports import small_table, together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT, RUNOFF
 
@@ -99,7 +99,9 @@ def vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "source string, target string, rate double, n_places bigint")
 
 
-def runoff_share_model(spark: SparkSession, data_dir: str, output: str | None = None, penalty: float = 1e-4) -> DataFrame:
+def runoff_share_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, penalty: float = 1e-4
+) -> DataFrame:
     """Set each place's `actual` share for the runoff's leader beside the one `predicted` for it.
 
     The prediction is a ridge regression on the first-ballot shares, so a large difference marks a
@@ -117,7 +119,8 @@ def runoff_share_model(spark: SparkSession, data_dir: str, output: str | None =
         leader = int(votes.argmax())
         shrinkage = np.diag([0.0] + [penalty * n_places] * len(places.sources))
         weights = np.linalg.solve(products[:terms, :terms] + shrinkage, products[:terms, terms + leader])
-        saved = [(places.targets[leader], name, name is None, weight) for name, weight in zip([None, *places.sources], weights)]
+        named = zip([None, *places.sources], weights)
+        saved = [(places.targets[leader], name, name is None, weight) for name, weight in named]
     coefficients = small_table(spark, saved, "leader string, opcion string, is_intercept boolean, coefficient double")
     write_table(coefficients, f"{output_folder(spark, output)}/coefficients")
     return places.voted_twice().select(
@@ -131,7 +134,9 @@ def _shares(votes: np.ndarray) -> list[float | None]:
     return list(votes / votes.sum()) if votes.sum() > 0 else [None] * len(votes)
 
 
-def _late_votes(early: DataFrame, late: DataFrame, n_sources: int, n_targets: int) -> tuple[int, np.ndarray, np.ndarray]:
+def _late_votes(
+    early: DataFrame, late: DataFrame, n_sources: int, n_targets: int
+) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of early places, their runoff votes, and the runoff votes expected of the late ones."""
     # Dividing by the root of a place's size weights it in proportion to its voters.
     weighted = scaled(F.concat("first", "runoff"), F.sqrt("first_votes"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.numbers import share, total
 from escrutinio.operators.groups import with_rank
 from escrutinio.plans.inputs import read_candidate_votes
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.folders import materialize, output_folder
 
 # Tickets are ranked in 2^12 bands, so no task sorts more than a sliver of a region.
 _BAND_BITS = 12

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean, rules_for
-from escrutinio.operators.labelled import discover_labels, field, widen
-from escrutinio.operators.landing import UNIT_KEY, landing_store, unit_rows, without_units
-from escrutinio.operators.quarantine import write_quarantine
+from escrutinio.operators.labelled import discover_labels, widen
+from escrutinio.operators.landing import UNIT_KEY, unit_rows, without_units
 from escrutinio.plans.inputs import of_election, read_site
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.quarantine import write_quarantine
 from escrutinio.vocabulary import PLACE, PRESIDENT, TABLE, TURNOUT, UNIT, levels_between, path_columns
 
 _DERIVED = ("tipo_mesa", "reg_cod")
@@ -27,7 +28,7 @@ def export_election(
     output: str | None = None,
     ronda: str | None = None,
 ) -> DataFrame:
-    """Land an election unit by unit, clean it and export it; returns the cleaned labelled rows.
+    """Land an election unit by unit, clean it and export it; returns the cleaned landed rows.
 
     Documents are read at the level `leaf`. Units that an earlier run of the same name has landed
     are skipped, unless `overwrite` is set. Below `<output>/<run_name>` the job leaves
@@ -64,7 +65,7 @@ def export_election(
 
 
 def _typed(cleaned: DataFrame, leaf: str, *fields: str) -> DataFrame:
-    columns = ((count_of(field(name)) if name in _COUNTED else field(name)).alias(name) for name in fields)
+    columns = (count_of(name).alias(name) if name in _COUNTED else name for name in fields)
     return cleaned.select("ronda", *path_columns(leaf), "pos", *columns, *_DERIVED)
 
 
@@ -76,7 +77,9 @@ def president_results(
     return _typed(cleaned, TABLE, "opcion", "partido", "votos", "porcentaje", "electo")
 
 
-def turnout_results(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def turnout_results(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Export the turnout: a row per polling table, taken from the document of its polling place."""
     cleaned = export_election(spark, data_dir, TURNOUT, "turnout", PLACE, overwrite, output)
     return _typed(cleaned, PLACE, "mesa", "total_electores", "total_votantes", "participacion")

@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
-from escrutinio.operators.documents import document_rejects, lines, with_documents
+from escrutinio.operators.documents import lines, with_documents
 from escrutinio.operators.hierarchy import NODE_KEY
-from escrutinio.operators.labelled import discover_labels, is_named, occurrences, widen, with_fields
-from escrutinio.operators.quarantine import write_quarantine
+from escrutinio.operators.labelled import discover_labels, is_named, occurrences, widen
 from escrutinio.operators.versions import current, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_results, read_saved_units
-from escrutinio.sinks.exports import together, write_csv_file, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import write_csv_file, write_table
+from escrutinio.sinks.quarantine import document_rejects, write_quarantine
 from escrutinio.sources.tables import text_columns
 from escrutinio.vocabulary import (
     COMUNA,
+    FIELD_LABELS,
     FIRST_BALLOT,
     LEVELS,
     PLACE,
@@ -47,7 +48,7 @@ def results_at_level(spark: SparkSession, data_dir: str, level: str = COMUNA, el
     """Give the results that the site publishes for each node of a level, summary lines included."""
     nodes, documents = _nodes_at(spark, data_dir, election, level), _documents_at(spark, data_dir, election, level)
     fields = ("opcion", "partido", "votos", "porcentaje")
-    rows = with_fields(lines(with_documents(nodes, documents)), *fields).withColumn("votos", count_of("votos"))
+    rows = lines(with_documents(nodes, documents), *fields).withColumn("votos", count_of("votos"))
     return rows.select("ronda", *path_columns(level), "pos", "is_summary", *fields)
 
 
@@ -72,7 +73,7 @@ def raw_election_export(
     nodes, (documents, labels) = together(
         spark, lambda: _nodes_at(spark, data_dir, election, leaf), read_labelled_documents
     )
-    rows = lines(with_documents(nodes, documents))
+    rows = lines(with_documents(nodes, documents), *FIELD_LABELS)
     table = widen(rows, labels, ["ronda", "election", *path_columns(leaf), "pos", "is_summary"])
     return write_table(table, f"{output_folder(spark, output)}/{election}/raw", ["ronda"])
 
@@ -127,8 +128,8 @@ def export_subtree(
     wanted = read_results(spark, data_dir, scope).join(leaves, list(NODE_KEY), "left_semi")
 
     file_name = unit_file_name() if start in (PLACE, TABLE) else F.lit(f"{parent}-{code}.csv")
-    rows = lines(with_documents(leaves, current(wanted))).withColumn("file_name", file_name)
-    rows = materialize(rows.select("file_name", *path_columns(leaf), "pos", "labels", "cells"))
+    rows = lines(with_documents(leaves, current(wanted)), *FIELD_LABELS).withColumn("file_name", file_name)
+    rows = materialize(rows.select("file_name", *path_columns(leaf), "pos", *FIELD_LABELS, "labels", "cells"))
     if first := rows.select("file_name").first():
         ordered = rows.orderBy(*(f"{level}_c" for level in walked), "pos")
         table = widen(ordered, discover_labels(rows, named_only=False), path_columns(leaf))
@@ -157,4 +158,4 @@ def single_unit_export(
         schema = f"{text_columns('file_name', *path_columns(PLACE))}, pos int, {text_columns(*fields)}"
         return spark.createDataFrame([], schema)
     rows = export_subtree(spark, data_dir, ronda, TURNOUT, PLACE, chosen[f"{UNIT}_c"], chosen, PLACE, output)
-    return with_fields(rows, *fields).drop("labels", "cells")
+    return rows.select("file_name", *path_columns(PLACE), "pos", *fields)

@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean
 from escrutinio.operators.hierarchy import as_unit_list
-from escrutinio.operators.labelled import with_fields
-from escrutinio.operators.landing import PATH, file_rows, landing_store, unit_rows, without_units
-from escrutinio.operators.quarantine import damaged_files, write_quarantine
-from escrutinio.operators.turnout_join import join_turnout, write_join_check
+from escrutinio.operators.landing import PATH, file_rows, unit_rows, without_units
+from escrutinio.operators.turnout_join import join_turnout
 from escrutinio.plans.hierarchy.levels import save_levels
 from escrutinio.plans.inputs import read_saved_units, read_site, read_unit_files
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.join_report import write_join_check
+from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.quarantine import damaged_files, write_quarantine
 from escrutinio.vocabulary import FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT, UNIT
 
 _RESULT_FIELDS = ("opcion", "partido", "votos", "porcentaje", "electo")
@@ -53,7 +54,7 @@ def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str
 
 def _cleaned(landed: DataFrame, election: str, fields: tuple[str, ...]) -> DataFrame:
     """A unit file cannot tell empty text from null, so fresh rows give up the difference too."""
-    rows = with_fields(landed.where(F.col("election") == election), *fields)
+    rows = landed.where(F.col("election") == election)
     return clean(rows.selectExpr("ronda", *(f"nullif({name}, '') AS {name}" for name in (*PATH, *fields))), election)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.numbers import period_start, share, total
 from escrutinio.functions.text import ColumnOrName
 from escrutinio.operators.documents import candidate_lines, first_lines, table_tallies
 from escrutinio.operators.versions import FETCH_ORDER, newest
-from escrutinio.sinks.folders import materialize, output_folder
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_documents
 

@@ -7,6 +7,6 @@ WITH sums AS (
     FROM sums QUALIFY valid_votes >= 100
 )
 SELECT ronda, regiones_c, opcion,
-    (row_number() OVER (PARTITION BY ronda, regiones_c, opcion ORDER BY share DESC, votos DESC, locales_c))::INT AS place,
+    row_number() OVER (PARTITION BY ronda, regiones_c, opcion ORDER BY share DESC, votos DESC, locales_c)::INT AS place,
     locales_c, votos, valid_votes, share
 FROM places QUALIFY place <= 10

@@ -1,16 +1,17 @@
 """Results by polling table, in the layouts in which others read them."""
 
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.text import first_booth, region_number
 from escrutinio.operators.labelled import unique_names
 from escrutinio.operators.profiles import ballot_papers
 from escrutinio.plans.inputs import read_votes
-from escrutinio.sinks.exports import safe_file_name, together, write_table
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.exports import write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
 
@@ -78,7 +79,7 @@ def table_vote_matrix(spark: SparkSession, data_dir: str, output: str | None = N
         names = unique_names(ballots[ronda], ["ronda", "mesas_c", "spoilt", "blank"])
         columns = (votes(candidate).alias(name) for candidate, name in zip(ballots[ronda], names))
         wide = tables.where(F.col("ronda") == ronda).select("mesas_c", *columns, *others)
-        write_table(wide, f"{output}/matrix/ronda={safe_file_name(ronda)}")
+        write_table(wide, f"{output}/matrix/ronda={quote(ronda, safe='')}")
 
     together(spark, *(partial(export, ronda) for ronda in ballots))
     in_ballot_order = F.lit(None).cast("array<bigint>")

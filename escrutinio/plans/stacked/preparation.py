@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean
-from escrutinio.operators.turnout_join import join_turnout, write_join_check
-from escrutinio.sinks.exports import together, write_table
-from escrutinio.sinks.folders import output_folder
+from escrutinio.operators.turnout_join import join_turnout
+from escrutinio.sinks.exports import write_table
+from escrutinio.sinks.join_report import write_join_check
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import PRESIDENT, TURNOUT
 
@@ -32,11 +33,15 @@ def clean_stacked_rows(spark: SparkSession, data_dir: str, output: str | None =
     results, turnout = together(spark, *writes)
     layout = ["election", "row_id", "ronda", "locales_c", "mesa", "opcion", "amount", "tipo_mesa", "reg_cod"]
     results = results.withColumns({"election": F.lit(PRESIDENT), "mesa": F.col("mesas_d"), "amount": count_of("votos")})
-    turnout = turnout.withColumns({"election": F.lit(TURNOUT), "opcion": F.lit(None), "amount": count_of("total_electores")})
+    turnout = turnout.withColumns(
+        {"election": F.lit(TURNOUT), "opcion": F.lit(None), "amount": count_of("total_electores")}
+    )
     return results.select(*layout).union(turnout.select(*layout))
 
 
-def stacked_turnout_join(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def stacked_turnout_join(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Attach each table's number of electors to its results, and write them to `<output>/joined`.
 
     The verdict of `join_check` is written beside them.

@@ -35,7 +35,8 @@ def comuna_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give winner, runner-up and the margin between them in every comuna; ties go by name."""
     comuna = Window.partitionBy("ronda", "comunas_c")
     ranking = comuna.orderBy(F.desc("votos"), "opcion")
-    sums = read_candidate_votes(spark, data_dir).groupBy("ronda", "comunas_c", "opcion").agg(total("votos").alias("votos"))
+    votes = read_candidate_votes(spark, data_dir)
+    sums = votes.groupBy("ronda", "comunas_c", "opcion").agg(total("votos").alias("votos"))
     ranked = sums.select(
         "ronda",
         "comunas_c",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder
 from escrutinio.functions.numbers import share, total
 from escrutinio.functions.text import table_type
 from escrutinio.operators.hierarchy import areas
 from escrutinio.plans.inputs import read_candidate_votes, read_turnout, read_votes
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.folders import output_folder
 from escrutinio.vocabulary import COMUNA, COUNTRY, PLACE, REGION, levels_between
 
 _PERCENTS = (5, 25, 50, 75, 95)

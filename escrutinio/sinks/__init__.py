@@ -1 +1 @@
-"""Where jobs put things: the shared work folder, exports and tables that are updated by key."""
+"""What jobs write: exports, quarantines, join reports and tables that are updated by key."""

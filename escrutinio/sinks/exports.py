@@ -1,13 +1,10 @@
 """Write Parquet and CSV data sets. Writing one again replaces it."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from hashlib import sha256
-from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,14 +71,7 @@ def safe_file_name(name: str) -> str:
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
     """Write rows that are already computed as one named CSV file, and return its path."""
     spark, staging, target = rows.sparkSession, f"{folder}/_staging", f"{folder}/{safe_file_name(name)}"
-    write_csv(rows.coalesce(1), staging)
+    rows.coalesce(1).write.options(**_CSV).csv(staging, mode="overwrite")
     (part,) = (child for child in children(spark, staging) if child.endswith(".csv"))
     publish_file(spark, f"{staging}/{part}", target)
     return target
-
-
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

@@ -1,36 +1,6 @@
-"""The cluster's shared folder, and the few file system calls that the sinks need."""
+"""The few file system calls that the sinks need, on whichever file system a path names."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a session on one machine may go without the setting; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="escrutinio-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder a job writes below: the one given, else a new one in the shared folder."""
-    return str(output) if output else f"{shared_folder(spark)}/escrutinio-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+from pyspark.sql import SparkSession
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -42,7 +12,7 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whichever file system the path names."""
+    """Whether a file or folder exists."""
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 

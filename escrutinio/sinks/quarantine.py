@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.operators.documents import overlong_entries
+from escrutinio.operators.versions import Triage
 from escrutinio.sinks.exports import write_table
 
 # Each quarantine column with its type and the input columns that can fill it, best first.
@@ -43,6 +45,12 @@ def unreadable_fetches(fetches: DataFrame, source: str) -> DataFrame:
     return rejects(fetches.where("NOT readable"), source).distinct()
 
 
+def document_rejects(fetches: Triage) -> DataFrame:
+    """The unreadable result downloads, and the overlong entries of the current documents."""
+    overlong = rejects(overlong_entries(fetches.current), "result_docs", "overlong")
+    return rejects(fetches.unreadable, "result_docs").union(overlong)
+
+
 def damaged_files(parsed_files: DataFrame) -> DataFrame:
     """The unit files that cannot be split into records."""
     return rejects(parsed_files.where("status = 'damaged'"), "unit_files", "damaged")

@@ -1,11 +1,12 @@
 """Parquet tables that take atomic appends and upserts without rewriting what they hold."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from escrutinio.operators.versions import newest
 from escrutinio.sinks.folders import children, exists
@@ -43,12 +44,10 @@ class StoredTable:
     def commits(self, before: int | None = None) -> list[str]:
         """The finished commits from the latest snapshot on, now or before a commit number."""
         live = []
-        for commit in reversed(children(self.spark, self.folder)):
-            in_time = commit.startswith(_PREFIX) and (before is None or _number(commit) < before)
-            if in_time and exists(self.spark, f"{self.folder}/{commit}/_SUCCESS"):
-                live.append(commit)
-                if _SNAPSHOT in commit:
-                    break
+        for commit in self._finished(before):
+            live.append(commit)
+            if _SNAPSHOT in commit:
+                break
         return live[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -58,9 +57,10 @@ class StoredTable:
         if self.newest_by and len(commits) > 1:
             rows = newest(rows, self.key, self.newest_by)
         elif self.key and len(commits) > 1:
-            later = self._scan(commits[1:]).groupBy(*self.key, "commit").agg(F.struct(*self.key).alias("replaced"))
-            is_replaced = (F.struct(*self.key) == F.col("replaced")) & (F.col("commit") < F.col("replaced_in"))
-            rows = rows.join(later.selectExpr("replaced", "commit AS replaced_in"), is_replaced, "left_anti")
+            later = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in self.key)
+            is_replaced = F.expr(f"{same_key} AND earlier.commit < later.commit")
+            rows = rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
         return rows.drop("commit")
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
@@ -74,28 +74,39 @@ class StoredTable:
         """Like `commit`, but the rows become the table's whole content."""
         return self._commit(rows, number, _SNAPSHOT)
 
+    def _finished(self, before: int | None) -> Iterator[str]:
+        """The finished commits, latest first."""
+        for commit in reversed(children(self.spark, self.folder)):
+            in_time = commit.startswith(_PREFIX) and (before is None or _number(commit) < before)
+            if in_time and exists(self.spark, f"{self.folder}/{commit}/_SUCCESS"):
+                yield commit
+
     def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
         commits = self.commits()
         following = _number(commits[-1]) + 1 if commits else 0
         number = following if number is None else number
-        rows = rows.select(self._scan([]).drop("commit").columns)
-        if number < following:
-            return rows
-        written = self._write(rows, number, kind)
-        if self.key and kind == _CHANGE and len(commits) >= self.compact_after:
-            self._write(self.read(), number, _SNAPSHOT)
+        if number >= following:
+            written = self._write(rows, number, kind)
+            if self.key and kind == _CHANGE and len(commits) >= self.compact_after:
+                self._write(self.read(), number, _SNAPSHOT)
+        elif number == following - 1:
+            written = next(commit for commit in self._finished(following) if kind in commit)
+        else:
+            raise ValueError(f"{self.folder} is ahead of batch {number}; it belongs to another stream's progress")
         return self._scan([written]).drop("commit")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
+        rows = rows.select(StructType.fromDDL(self.schema).names)
         commit = f"{_PREFIX}{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{commit}", partitionBy=list(self.partition_by))
         return commit
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        schema = f"{self.schema}, commit string"
         if not commits:
             # The limit tells the optimizer that the table is empty, so that joins with it vanish.
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.folder).parquet(*(f"{self.folder}/{commit}" for commit in commits))
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        rows = reader.parquet(*(f"{self.folder}/{commit}" for commit in commits))
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows

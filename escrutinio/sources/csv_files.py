@@ -19,10 +19,10 @@ _BYTE_ORDER_MARK = "\ufeff"
 
 
 def _unquote(value: Column) -> Column:
-    inside = F.regexp_replace(value, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    inside, after = (F.regexp_extract(value, rf'\A"({_INSIDE_QUOTES})"({_PLAIN})', group) for group in (1, 2))
     return (
         F.when((value == "") | (value == '""'), None)
-        .when(value.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .when(value.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(value)
     )
 
@@ -61,9 +61,3 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         "csv_text": F.when(damaged, F.col("csv_text")),
     }
     return split.withColumn("status", status).withColumns(contents).drop("lines", "rows")
-
-
-def csv_records(parsed_files: DataFrame) -> DataFrame:
-    """One labelled row (`pos`, `labels`, `cells`) per record of `parse_csv_files`."""
-    records = parsed_files.select("*", F.posexplode("records").alias("pos", "cells"))
-    return records.drop("records", "csv_text", "status")

@@ -71,6 +71,10 @@ class _Page(HTMLParser):
             if pieces is not None and self.cdata_elem not in ("script", "style"):
                 pieces.append(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take `<![...>` for a comment, where the base class would raise."""
+        return self.parse_bogus_comment(start, report)
+
 
 def _texts(groups: list[list[Pieces]] | None) -> list[list[str]] | None:
     return groups and [["".join(pieces).strip() for pieces in group] for group in groups]

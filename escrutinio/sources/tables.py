@@ -1,6 +1,7 @@
 """The landed tables: `<data_dir>/<name>.parquet`, each one Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escrutinio.vocabulary import PLACE, TABLE, UNIT_LIST_COLUMNS, path_columns
 
@@ -37,13 +38,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(texts: DataFrame) -> DataFrame:
     """Prepare texts for parsing, which costs far more than reading them.
 
-    An input that is small and lies in a few files is dealt out over all cores. Larger ones are
-    parsed where they are read, without a shuffle.
+    An input with too few row groups to keep half of the cores busy is dealt out over all of them, by
+    the id in its first column. Any other is parsed where it is read, without a shuffle.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    if texts.rdd.getNumPartitions() <= cores and 2 * len(texts.inputFiles()) <= cores:
-        return texts.repartition(cores)
-    return texts
+    cores, splits = texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        splits = texts.select(F.spark_partition_id()).distinct().count()
+    return texts.repartition(cores, texts.columns[0]) if splits <= cores / 2 else texts
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

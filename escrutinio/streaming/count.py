@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import total
 from escrutinio.operators.documents import candidate_lines, table_tallies, votes_in
-from escrutinio.operators.quarantine import rejects
 from escrutinio.operators.versions import FETCH_ORDER, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_stream, spread
 from escrutinio.streaming.runner import quarantine_store, run_stream
@@ -42,7 +41,8 @@ def _corrected(totals: DataFrame, corrections: DataFrame) -> DataFrame:
             "if(array_position(lines.opcion, col.opcion) = pos + 1, sign, 0) AS n_tables",
         )
     )
-    sums = movements.unionByName(totals).groupBy(*line).agg(total("votos").alias("votos"), total("n_tables").alias("n_tables"))
+    figures = (total(figure).alias(figure) for figure in ("votos", "n_tables"))
+    sums = movements.unionByName(totals).groupBy(*line).agg(*figures)
     return sums.where("n_tables > 0")
 
 
@@ -64,7 +64,8 @@ def stream_live_totals(
     table_schema = f"""ronda string, regiones_c string, mesas_c string, fetched_at timestamp, fetch_id bigint,
         tally {_TALLY}, replaced {_TALLY}"""
     tables = StoredTable(spark, f"{output}/tables", table_schema, _TABLE_IN_REGION)
-    totals = StoredTable(spark, f"{output}/totals", "ronda string, regiones_c string, opcion string, votos bigint, n_tables bigint")
+    totals_schema = "ronda string, regiones_c string, opcion string, votos bigint, n_tables bigint"
+    totals = StoredTable(spark, f"{output}/totals", totals_schema)
     quarantine = quarantine_store(spark, output)
 
     def update(batch: DataFrame, number: int) -> None:
@@ -76,7 +77,8 @@ def stream_live_totals(
         )
         totals.replace(_corrected(totals.read(number), corrections), number)
 
-    run_stream(read_stream(spark, data_dir, "result_docs", files_per_batch).writeStream.foreachBatch(update), output, every)
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    run_stream(downloads.writeStream.foreachBatch(update), output, every)
     return totals.read()
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.numbers import share
 from escrutinio.operators.documents import is_line, result_fetches
-from escrutinio.operators.quarantine import rejects
 from escrutinio.operators.versions import DOCUMENT_KEY, FETCH_ORDER, triage
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import output_folder
+from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_stream, spread
 from escrutinio.streaming.runner import quarantine_store, run_stream
@@ -44,7 +43,8 @@ def stream_current_documents(
             lambda: quarantine.commit(rejects(fetches.unreadable, "result_docs"), number),
         )
 
-    run_stream(read_stream(spark, data_dir, "result_docs", files_per_batch).writeStream.foreachBatch(upsert), output, every)
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    run_stream(downloads.writeStream.foreachBatch(upsert), output, every)
     return documents.read().drop("body")
 
 

@@ -5,15 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import total
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import RULES, clean
 from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.landing import LANDED_SCHEMA, file_rows, votes_or_voters
-from escrutinio.operators.quarantine import damaged_files
 from escrutinio.operators.turnout_join import TABLE_KEY
-from escrutinio.sinks.exports import together
-from escrutinio.sinks.folders import materialize, output_folder
+from escrutinio.sinks.quarantine import damaged_files
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_stream, spread
@@ -23,7 +22,8 @@ from escrutinio.vocabulary import PRESIDENT, TURNOUT
 
 def records_store(spark: SparkSession, output: str) -> StoredTable:
     """The cleaned records of unit files, by ronda and election, in `<output>/records`."""
-    return StoredTable(spark, f"{output}/records", f"{LANDED_SCHEMA}, tipo_mesa string, reg_cod int", partition_by=TREE_KEY)
+    schema = f"{LANDED_SCHEMA}, tipo_mesa string, reg_cod int"
+    return StoredTable(spark, f"{output}/records", schema, partition_by=TREE_KEY)
 
 
 def stream_unit_files(
@@ -43,14 +43,15 @@ def stream_unit_files(
     def append(batch: DataFrame, number: int) -> None:
         files = materialize(parse_csv_files(spread(batch).where(F.col("election").isin(*RULES))))
         rows = file_rows(files)
-        cleaned = (clean(rows.where(F.col("election") == name), name).drop(rules.line_label) for name, rules in RULES.items())
+        cleaned = (clean(rows.where(F.col("election") == election), election) for election in RULES)
         together(
             spark,
             lambda: records.commit(reduce(DataFrame.union, cleaned), number),
             lambda: quarantine.commit(damaged_files(files), number),
         )
 
-    run_stream(read_stream(spark, data_dir, "unit_files", files_per_batch).writeStream.foreachBatch(append), output, every)
+    arrivals = read_stream(spark, data_dir, "unit_files", files_per_batch)
+    run_stream(arrivals.writeStream.foreachBatch(append), output, every)
     comuna = [*TREE_KEY, "comunas_c"]
     return (
         records.read()

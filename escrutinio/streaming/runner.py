@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from escrutinio.operators.quarantine import QUARANTINE_SCHEMA
+from escrutinio.sinks.quarantine import QUARANTINE_SCHEMA
 from escrutinio.sinks.stored_table import StoredTable
 
 

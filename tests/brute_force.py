@@ -46,7 +46,7 @@ def fold(name, keep="a-zA-Z0-9"):
     return "".join(re.findall(f"[{keep}]", unicodedata.normalize("NFKD", name or ""))).lower()
 
 
-def slug(name):
+def plain_slug(name):
     return re.sub(r"[-\s]+", "-", fold(name, r"a-zA-Z0-9_ \t\r\n-").strip())
 
 
@@ -110,7 +110,8 @@ def documents(data_dir):
 
 
 def flat_rows(data_dir, kind):
-    return [(key[1], pos, row) for key, rows in documents(data_dir).items() if key[0] == kind for pos, (_, row) in enumerate(rows)]
+    of_kind = {committee: rows for (of, committee), rows in documents(data_dir).items() if of == kind}
+    return [(committee, pos, row) for committee, rows in of_kind.items() for pos, (_, row) in enumerate(rows)]
 
 
 def listed(data_dir, kind, identifier):
@@ -133,7 +134,8 @@ def listed_rows(data_dir, kind):
 
 
 def last_rows(data_dir, kind, occasion):
-    keyed = (((committee, row.get(occasion), row.get("Convencional")), row) for committee, _, row in flat_rows(data_dir, kind))
+    rows = flat_rows(data_dir, kind)
+    keyed = (((committee, row.get(occasion), row.get("Convencional")), row) for committee, _, row in rows)
     return {key: row for key, row in keyed if None not in key}
 
 
@@ -143,13 +145,14 @@ def ballots(data_dir):
 
 def roll_calls(data_dir, options=CAST):
     """The (name, option) ballots of each roll call."""
-    return grouped((key[:2], (key[2], row["Opcion"])) for key, row in ballots(data_dir).items() if row.get("Opcion") in options)
+    chosen = {key: row.get("Opcion") for key, row in ballots(data_dir).items()}
+    return grouped((key[:2], (key[2], option)) for key, option in chosen.items() if option in options)
 
 
 def assembly_export(data_dir):
     sets = {"committees": listed(data_dir, "committees", "ComisionID").items(), "members": members(data_dir).items()}
     for kind in ("votes", "attendance"):
-        sets[kind] = [(committee, row | {"comision_id": committee}) for committee, _, row in listed_rows(data_dir, kind)]
+        sets[kind] = [(code, row | {"comision_id": code}) for code, _, row in listed_rows(data_dir, kind)]
     for name, rows in sets.items():
         yield name, len(rows), len(dict(rows)), sum(value is not None for _, row in rows for value in row.values())
 
@@ -201,7 +204,9 @@ def voter_name_repair(data_dir):
     for name, n_ballots in Counter(name for _, _, name in ballots(data_dir)).items():
         if all(member["Nombre"] != name for member in known.values()):
             letters = fold(name, "a-zA-Z")
-            possible = {key: form for key, form in forms.items() if form and letters and len(set(form) ^ set(letters)) < 3}
+            # One edit adds and removes at most one kind of letter each.
+            alike = {key: form for key, form in forms.items() if len(set(form) ^ set(letters)) <= 2}
+            possible = {key: form for key, form in alike.items() if form and letters}
             by_distance = grouped((edits(letters, form), key) for key, form in possible.items())
             distance = next((near for near in (0, 1) if near in by_distance), None)
             matches = by_distance[distance]
@@ -281,7 +286,8 @@ def pages(data_dir):
         markup = re.sub(r"(?is)<script.*?</script>|<!--.*?-->", "", page["html"] or "")
         if bodies := contents("tbody", markup.partition('id="basic-table"')[2]):
             rows = [texts("td", row) for row in contents("tr", bodies[0])]
-            found[tuple(page["chosen"])] = page["page_id"], rows, [texts("option", s) for s in contents("select", markup)]
+            options = [texts("option", content) for content in contents("select", markup)]
+            found[tuple(page["chosen"])] = page["page_id"], rows, options
     return found
 
 
@@ -325,7 +331,8 @@ def dropdown_paths(data_dir):
 
 
 def node_slugs(data_dir):
-    slugs = {name: slug(name) for (name,) in select(data_dir, "SELECT name FROM listed_nodes WHERE name IS NOT NULL")}
+    names = select(data_dir, "SELECT name FROM listed_nodes WHERE name IS NOT NULL")
+    slugs = {name: plain_slug(name) for (name,) in names}
     bearers = Counter(slugs.values())
     return [(name, text, bearers[text]) for name, text in slugs.items()]
 

@@ -110,9 +110,10 @@ class Tables:
 
     def votes(self, mesas_c: str, tally: dict, **values) -> list[dict]:
         """A table's stacked rows; its label is its code unless given."""
-        values = {"mesas_d": mesas_c, **values}
+        values = {"mesas_c": mesas_c, "mesas_d": mesas_c, **values}
         texts = {opcion: None if votes is None else str(votes) for opcion, votes in tally.items()}
-        return [self._stacked("vote_rows", mesas_c=mesas_c, opcion=name, votos=text, **values) for name, text in texts.items()]
+        return [self._stacked("vote_rows", opcion=name, votos=text, **values) for name, text in texts.items()]
 
     def turnout(self, mesa, electors, voters, **values) -> dict:
-        return self._stacked("turnout_rows", mesa=mesa, total_electores=str(electors), total_votantes=str(voters), **values)
+        figures = {"total_electores": str(electors), "total_votantes": str(voters)}
+        return self._stacked("turnout_rows", mesa=mesa, **figures, **values)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from escrutinio.sources.tables import SCHEMAS
@@ -27,6 +28,11 @@ def rows_of(result, *columns: str) -> list[tuple]:
     return sorted(map(_plain, result), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
 
 
+def quarantined(output: str, *columns: str) -> list[tuple]:
+    """Some columns of the quarantine that a batch job wrote below `output`."""
+    return rows_of(pq.read_table(f"{output}/quarantine", columns=list(columns)))
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)

@@ -74,7 +74,8 @@ def night_projection(rows, data_dir, realistic):
 def turnout_quantiles(rows, data_dir, realistic):
     tables = "SELECT ronda, regiones_c, voters / electors FROM standing_turnout WHERE voters >= 0 AND electors > 0"
     regions = grouped((row[:2], row[2]) for row in select(data_dir, tables))
-    assert sorted(row[:3] for row in rows) == [(*key, percent) for key in sorted(regions) for percent in (5, 25, 50, 75, 95)]
+    expected = [(*region, percent) for region in sorted(regions) for percent in (5, 25, 50, 75, 95)]
+    assert sorted(row[:3] for row in rows) == expected
     for ronda, region, percent, n_tables, turnout in rows:
         ranks = [rank for rank, value in enumerate(sorted(regions[ronda, region]), 1) if value == turnout]
         assert n_tables == len(regions[ronda, region])
@@ -150,7 +151,8 @@ def misjudged_share(calls, positions) -> float:
     """The ballots that the best cut of each roll call gets wrong, as a share of those in the minority."""
     misjudged = minority = 0
     for votes in calls:
-        places, said_yes = np.array([positions[name] for name, _ in votes]), np.array([vote == "Si" for _, vote in votes])
+        places = np.array([positions[name] for name, _ in votes])
+        said_yes = np.array([vote == "Si" for _, vote in votes])
         wrong = ((places >= places[:, None]) != said_yes).sum(axis=1)
         misjudged += min(wrong.min(), len(votes) - wrong.max())
         minority += min(said_yes.sum(), (~said_yes).sum())
