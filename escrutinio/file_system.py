@@ -1,8 +1,17 @@
-"""The few file system calls that the sinks need, on whichever file system a path names."""
+"""The few file system calls that readers and writers need, on whichever file system a path names."""
+
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """How much lies at or below a path."""
+
+    n_bytes: int
+    n_files: int
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
@@ -24,6 +33,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
+def extent(spark: SparkSession, path: str) -> Extent:
+    """The size of a file, or of everything in a folder."""
+    summary = _file_system(spark, path).getContentSummary(_hadoop_path(spark, path))
+    return Extent(summary.getLength(), summary.getFileCount())
+
+
 def publish_file(spark: SparkSession, source: str, target: str) -> None:
     """Give a file that was just written its final name, in place of any earlier version."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -8,7 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from escrutinio.functions.text import ColumnOrName, as_column, empty_as_null, null_as_empty
+from escrutinio.functions.columns import ColumnOrName, as_column
+from escrutinio.functions.text import empty_as_null, null_as_empty
 from escrutinio.vocabulary import COMUNA, LEVELS, PARENT_WORDS, PLACE, REGION, TABLE, TURNOUT, UNIT
 
 _CHILD_FOLDERS = {parent: f"{child}/{PARENT_WORDS[parent]}" for parent, child in pairwise(LEVELS)}
@@ -25,7 +26,7 @@ _ANY_RESULT = rf"\A/data/([^/]+)/computo(?:(?={TABLE}/)|/)([^/]+)/[^/]+\.json\z"
 
 def address_of(url: ColumnOrName = "url") -> Column:
     """A url from its third slash on; empty if it has none."""
-    return F.regexp_extract(url, r"(?s)\A[^/]*/[^/]*/[^/]*(/.*)", 1)
+    return F.substr(url, F.length(F.substring_index(url, "/", 3)) + 1)
 
 
 def url_of(host: str, address: ColumnOrName = "address") -> Column:
@@ -33,6 +34,11 @@ def url_of(host: str, address: ColumnOrName = "address") -> Column:
     return F.concat(F.lit(f"https://{host}"), address)
 
 
+def root_list_address(election: ColumnOrName, level: ColumnOrName) -> Column:
+    """Where all nodes of the top level are listed: the regions, or on the older site the comunas."""
+    return F.concat(F.lit("/data/"), election, F.lit("/filters/"), level, F.lit("/all.json"))
+
+
 def child_list_address(election: ColumnOrName, level: ColumnOrName, code: ColumnOrName) -> Column:
     """Where a node's children are listed; null for polling tables, which have none."""
     folders = F.create_map(*(F.lit(text) for pair in _CHILD_FOLDERS.items() for text in pair))
@@ -74,7 +80,7 @@ def address_class(address: ColumnOrName = "address") -> dict[str, Column]:
 
 
 def leaf_level(election: ColumnOrName = "election") -> Column:
-    """The lowest level at which an election is published: places for turnout, else tables."""
+    """`vocabulary.lowest_level` of each row's election."""
     return F.when(as_column(election) == TURNOUT, PLACE).otherwise(TABLE)
 
 

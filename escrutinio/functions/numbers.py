@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from escrutinio.functions.text import ColumnOrName
+from escrutinio.functions.columns import ColumnOrName
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -13,6 +13,11 @@ def total(counts: ColumnOrName) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
+def array_total(counts: ColumnOrName) -> Column:
+    """The sum of an array of counts, to which nulls add 0."""
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + F.zeroifnull(count))
+
+
 def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` divided by `whole`; null where `whole` is 0."""
     return F.try_divide(part, whole)

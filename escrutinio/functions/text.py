@@ -6,15 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from escrutinio.functions.columns import ColumnOrName, as_column
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
 
 def count_of(text: ColumnOrName) -> Column:
     """The number in a published figure: `1.204` is 1204, while `-`, `-1` and `12,5` are null."""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
-from escrutinio.operators.groups import in_slabs, join_summary
+from escrutinio.operators.batches import in_slabs
+from escrutinio.operators.groups import join_summary
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:

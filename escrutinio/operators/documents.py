@@ -9,23 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.addresses import address_of, result_address_parts
+from escrutinio.functions.columns import computed_once
+from escrutinio.functions.numbers import array_total
 from escrutinio.functions.text import count_of, is_candidate
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.labelled import labelled_rows, position_of
 from escrutinio.sources.json_documents import RESULT, screen_json
 from escrutinio.vocabulary import PRESIDENT, TABLE
 
+# The columns that hold a parsed document's contents.
+SHEET_COLUMNS = ("labels", "entries", "n_data", "n_lines")
+
 
 def with_result_address(downloads: DataFrame) -> DataFrame:
     """Add the `address` of each download, and the `election`, `level` and `code` that it names."""
-    return downloads.withColumn("address", address_of()).withColumns(result_address_parts())
+    return computed_once(downloads.withColumn("address", address_of()), **result_address_parts())
 
 
 def result_fetches(result_docs: DataFrame) -> DataFrame:
     """Screen result downloads and add their address, header (`labels`) and `entries`.
 
-    The first `n_data` entries come from `data`. Filters on the address and its parts are applied
-    before any body is parsed.
+    The first `n_data` entries come from `data`, and `n_lines` of all are lines. Filters on the
+    address and its parts are applied before any body is parsed.
     """
     data, summary = (F.coalesce(f"doc.{part}", F.array()) for part in ("data", "resumen"))
     contents = {
@@ -33,7 +38,8 @@ def result_fetches(result_docs: DataFrame) -> DataFrame:
         "entries": F.transform(F.concat(data, summary), lambda entry: F.map_values(entry)),
         "n_data": F.size(data),
     }
-    return screen_json(with_result_address(result_docs), RESULT).withColumns(contents).drop("doc")
+    fetches = screen_json(with_result_address(result_docs), RESULT).withColumns(contents).drop("doc")
+    return fetches.withColumn("n_lines", F.size(F.filter("entries", is_line)))
 
 
 def is_table_document() -> Column:
@@ -52,9 +58,14 @@ def lines(documents: DataFrame, *fields: str) -> DataFrame:
     return fitting.withColumn("is_summary", F.expr("pos >= n_data")).drop("n_data")
 
 
+def has_overlong_entries() -> Column:
+    """Whether some entry of a document is not a line."""
+    return F.col("n_lines") < F.size("entries")
+
+
 def overlong_entries(documents: DataFrame) -> DataFrame:
     """The entries that `lines` leaves out."""
-    return labelled_rows(documents, "entries").where(~is_line(F.col("cells")))
+    return labelled_rows(documents.where(has_overlong_entries()), "entries").where(~is_line(F.col("cells")))
 
 
 def with_documents(nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -62,7 +73,7 @@ def with_documents(nodes: DataFrame, documents: DataFrame) -> DataFrame:
 
     Parsed documents are many times larger than Spark estimates, so it is told never to broadcast them.
     """
-    contents = documents.select(*NODE_KEY, "labels", "entries", "n_data")
+    contents = documents.select(*NODE_KEY, *SHEET_COLUMNS)
     return nodes.join(contents.hint("merge"), list(NODE_KEY[::-1]))
 
 
@@ -78,7 +89,7 @@ def with_tally(fetches: DataFrame) -> DataFrame:
 
     positions = {"opcion_at": position_of("opcion"), "votos_at": position_of("votos")}
     tally = F.filter(F.transform("entries", figure), lambda line: line["opcion"].isNotNull())
-    return fetches.withColumns(positions).withColumn("tally", tally).drop("labels", "entries", "n_data", *positions)
+    return fetches.withColumns(positions).withColumn("tally", tally).drop(*SHEET_COLUMNS, *positions)
 
 
 def table_tallies(result_docs: DataFrame) -> DataFrame:
@@ -96,6 +107,6 @@ def first_lines() -> Column:
     return F.filter("tally", lambda line, index: F.array_position("tally.opcion", line["opcion"]) == index + 1)
 
 
-def votes_in(tally: Column) -> Column:
-    """The sum of a tally's votes, to which null counts add 0."""
-    return F.aggregate(tally, F.lit(0).cast("bigint"), lambda votes, line: votes + F.zeroifnull(line["votos"]))
+def candidate_votes() -> Column:
+    """The sum of the candidates' votes in a `tally`."""
+    return array_total(candidate_lines()["votos"])

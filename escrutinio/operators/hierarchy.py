@@ -1,6 +1,6 @@
 """Turn list documents into nodes, and walk them from any level down to any other by joins."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
 from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts
+from escrutinio.functions.columns import computed_once
+from escrutinio.operators.versions import Triage
 from escrutinio.sources.json_documents import LIST, screen_json
 from escrutinio.vocabulary import (
     COUNTRY,
@@ -36,7 +38,24 @@ def list_fetches(list_docs: DataFrame) -> DataFrame:
 
     Filters on these columns are applied before any body is parsed.
     """
-    return screen_json(list_docs.withColumn("address", address_of()).withColumns(list_address_parts()), LIST)
+    return screen_json(computed_once(list_docs.withColumn("address", address_of()), **list_address_parts()), LIST)
+
+
+def _merge_pieces(fetches: DataFrame) -> DataFrame:
+    """Group the entries of all fetches by list and code. An unreadable fetch is a group of its own: a `failure`."""
+    failure = F.when(~F.col("readable"), F.struct("fetch_id", "url", "fetched_at", "body", "reason"))
+    recency = F.struct("fetched_at", "fetch_id", -F.col("pos"))
+    return (
+        fetches.withColumn("failure", failure)
+        .select("*", F.posexplode_outer("doc").alias("pos", "entry"))
+        .where("NOT readable OR (level IS NOT NULL AND entry.c IS NOT NULL)")
+        .groupBy(F.col("entry.c").alias("code"), *TREE_KEY, "level", "parent_code", "failure")
+        .agg(
+            F.max_by("entry.d", recency).alias("name"),
+            F.any_value("address").alias("address"),
+            F.min("fetched_at").alias("first_seen"),
+        )
+    )
 
 
 def list_nodes(fetches: DataFrame) -> DataFrame:
@@ -44,13 +63,14 @@ def list_nodes(fetches: DataFrame) -> DataFrame:
 
     The site serves long lists in pieces, so all readable fetches of a list count, not just the last.
     """
-    entries = fetches.where("level IS NOT NULL").select("*", F.posexplode("doc").alias("pos", "entry"))
-    recency = F.struct("fetched_at", "fetch_id", -F.col("pos"))
-    return (
-        entries.where("entry.c IS NOT NULL")
-        .groupBy(F.col("entry.c").alias("code"), "ronda", "address", "election", "level", "parent_code")
-        .agg(F.max_by("entry.d", recency).alias("name"), F.min("fetched_at").alias("first_seen"))
-    )
+    return _merge_pieces(fetches.where("readable")).drop("failure")
+
+
+def triage_lists(fetches: DataFrame, *columns: str) -> Triage:
+    """Materialize some `columns` of `list_nodes` and the distinct unreadable fetches, with one parse."""
+    merged = materialize(_merge_pieces(fetches).select(*columns, "failure"))
+    unreadable = merged.where("failure IS NOT NULL").select(*TREE_KEY, "failure.*")
+    return Triage(merged.where("code IS NOT NULL").drop("failure"), unreadable)
 
 
 def areas(*levels: str) -> Column:
@@ -79,7 +99,8 @@ class Hierarchy:
     """
 
     nodes: DataFrame
-    small_levels: frozenset[str] = frozenset()
+    unreadable: DataFrame
+    small_levels: frozenset[str]
 
     @classmethod
     def of(cls, fetches: DataFrame) -> "Hierarchy":
@@ -87,23 +108,33 @@ class Hierarchy:
 
         Each level is measured, since Spark cannot estimate what a parsed document grows into.
         """
-        nodes = materialize(list_nodes(fetches).select(*NODE_KEY, "name", "parent_code"))
+        nodes, unreadable = triage_lists(fetches, *NODE_KEY, "name", "parent_code")
         sizes = nodes.groupBy("level").agg(F.sum(_ROW_OVERHEAD + F.expr("octet_length(concat_ws('', *))")))
-        return cls(nodes, frozenset(level for level, size in sizes.collect() if size <= BROADCAST_BYTES))
+        return cls(nodes, unreadable, frozenset(level for level, size in sizes.collect() if size <= BROADCAST_BYTES))
 
     def listed(self, level: str = REGION, parent_code: str | None = None) -> DataFrame:
         """The nodes of a level under one parent, or else in its root list, as paths of one step."""
         nodes = self.nodes.where((F.col("level") == level) & F.col("parent_code").eqNullSafe(parent_code))
         return nodes.selectExpr(*TREE_KEY, f"code AS {level}_c", f"name AS {level}_d")
 
+    def _step(self, paths: DataFrame, parent_code: Column, level: str, how: str) -> DataFrame:
+        """Extend paths by the nodes of `level` that are listed under `parent_code`.
+
+        Lists are looked up by a key that holds their level, so one broadcast serves all small levels.
+        """
+        is_small = level in self.small_levels
+        nodes = self.nodes.where(F.col("level").isin(sorted(self.small_levels) if is_small else [level]))
+        children = nodes.selectExpr(
+            *TREE_KEY, "concat(parent_code, '/', level) AS list", f"code AS {level}_c", f"name AS {level}_d"
+        )
+        # Unlike `concat`, this is never null, so no inferred filter makes the levels' broadcasts differ.
+        parents = paths.withColumn("list", F.concat_ws("/", parent_code, F.lit(level)))
+        return parents.join(children.hint("broadcast" if is_small else "merge"), ["list", *TREE_KEY], how).drop("list")
+
     def descend(self, paths: DataFrame, top: str, leaf: str, how: str = "inner") -> DataFrame:
         """Extend paths that end at `top` down to `leaf`. Dead ends stay only in a `left` walk."""
         for parent, level in pairwise(levels_between(top, leaf)):
-            children = self.nodes.where(f"level = '{level}'").selectExpr(
-                *TREE_KEY, f"parent_code AS {parent}_c", f"code AS {level}_c", f"name AS {level}_d"
-            )
-            strategy = "broadcast" if level in self.small_levels else "merge"
-            paths = paths.join(children.hint(strategy), [f"{parent}_c", *TREE_KEY], how)
+            paths = self._step(paths, F.col(f"{parent}_c"), level, how)
         return paths
 
     def paths(self, leaf: str, top: str = REGION) -> DataFrame:
@@ -118,9 +149,9 @@ class Hierarchy:
         """
         if leaf:
             return self.descend(paths, top, leaf).withColumns({"level": F.lit(leaf), "code": F.col(f"{leaf}_c")})
-        by_table = replace(self, nodes=self.nodes.where(leaf_level() == TABLE))
-        paths = by_table.descend(self.descend(paths, top, PLACE), PLACE, TABLE, "left")
-        code = F.when(leaf_level() == TABLE, F.col(f"{TABLE}_c")).otherwise(F.col(f"{PLACE}_c"))
+        by_table, place = leaf_level() == TABLE, F.col(f"{PLACE}_c")
+        paths = self._step(self.descend(paths, top, PLACE), F.when(by_table, place), TABLE, "left")
+        code = F.when(by_table, F.col(f"{TABLE}_c")).otherwise(place)
         return paths.withColumns({"level": leaf_level(), "code": code}).where("code IS NOT NULL")
 
     def reached(self) -> DataFrame:

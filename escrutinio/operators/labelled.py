@@ -1,23 +1,24 @@
-"""Labelled rows: values in `cells` beside their own document's or file's header in `labels`.
+"""Sheets and their rows, whose columns are known only from the data.
 
-Rows of any layout can be stacked in this form. Columns are picked from it by label, and only an
-export needs to know which labels there are.
+A sheet is a document or file in one row: its header in `labels`, and an array of its rows. Exploded,
+each row has its values in `cells` beside that header. Sheets of any layout can be stacked in this
+form. Columns are picked from it by label, and only an export needs to know which labels there are.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.functions.text import ColumnOrName, null_as_empty
+from escrutinio.functions.columns import ColumnOrName
+from escrutinio.functions.text import null_as_empty
 from escrutinio.operators.groups import collect_bounded
 from escrutinio.vocabulary import FIELD_LABELS
 
 MAX_COLUMNS = 2_000
 
-# A label, and which of its occurrences in a header is meant, counting from 1.
-Label = tuple[str, int]
-
 
 def is_named(label: ColumnOrName) -> Column:
     """False for empty labels and for the `Unnamed: 0` kind that spreadsheet tools leave behind."""
@@ -35,42 +36,22 @@ def occurrences(labels: ColumnOrName = "labels") -> Column:
 
 
 def position_of(name: str) -> Column:
-    """Where a known field such as `votos`, or else the label `name`, first stands in `labels`; -1 if nowhere."""
+    """Where a known field such as `votos`, or a path column, first stands in `labels`; -1 if nowhere."""
     return F.expr(f"int(array_position(labels, '{FIELD_LABELS.get(name, name)}')) - 1")
 
 
-def labelled_rows(parents: DataFrame, array: str, fields: Sequence[str] = ()) -> DataFrame:
-    """Explode the `array` of a document's or file's rows into `pos` and `cells`, and `fields` as columns.
+def labelled_rows(sheets: DataFrame, array: str, fields: Sequence[str] = ()) -> DataFrame:
+    """Explode the `array` of each sheet's rows into `pos` and `cells`, and `fields` as columns.
 
-    A field is looked up in the header once per parent. It is null where the header lacks it or the
+    A field is looked up in the header once per sheet. It is null where the header lacks it or the
     row ends before it.
     """
-    carried = [name for name in parents.columns if name != array]
-    located = parents.select("*", *(position_of(name).alias(name) for name in fields))
+    carried = [name for name in sheets.columns if name != array]
+    located = sheets.select("*", *(position_of(name).alias(name) for name in fields))
     rows = located.select("*", F.posexplode(array).alias("pos", "cells"))
     return rows.selectExpr(*carried, "pos", "cells", *(f"get(cells, {name}) AS {name}" for name in fields))
 
 
-def cell(label: str, occurrence: int = 1) -> Column:
-    """A labelled row's value under any label."""
-    if occurrence == 1:
-        return F.get("cells", F.array_position("labels", label).cast("int") - 1)
-    return F.get(F.filter("cells", lambda _, index: F.get("labels", index) == label), occurrence - 1)
-
-
-def discover_labels(rows: DataFrame, named_only: bool = True) -> list[Label]:
-    """The labels of all headers, ordered by the leftmost position in which each is found."""
-    headers = rows.select("labels").distinct().withColumn("occurrence", occurrences())
-    labels = (
-        headers.select("occurrence", F.posexplode("labels").alias("position", "label"))
-        .where(is_named("label") if named_only else F.col("label") != "")
-        .groupBy("label", F.get("occurrence", "position").alias("occurrence"))
-        .agg(F.min("position").alias("position"))
-    )
-    found = collect_bounded(labels.select("position", "label", "occurrence"), MAX_COLUMNS, "column labels")
-    return [(label, occurrence) for _, label, occurrence in sorted(found)]
-
-
 def unique_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Column names that differ from each other and from `taken` even when case is ignored."""
     used, names = {name.lower() for name in taken}, []
@@ -84,13 +65,60 @@ def unique_names(wanted: Iterable[str], taken: Iterable[str]) -> list[str]:
     return names
 
 
-def widen(rows: DataFrame, labels: Sequence[Label], leading: Sequence[str], trailing: Sequence[str] = ()) -> DataFrame:
-    """Give each label a column of its own, between the `leading` and the `trailing` columns.
-
-    A repeated label, or one that collides with another column, is suffixed `_2`, `_3` and so on.
-    """
-    present = set(rows.columns)
-    fields = {(label, 1): name for name, label in FIELD_LABELS.items() if name in present}
-    values = (F.col(fields[label]) if label in fields else cell(*label) for label in labels)
-    names = unique_names((label for label, _ in labels), [*leading, *trailing])
-    return rows.select(*leading, *(value.alias(name) for value, name in zip(values, names)), *trailing)
+class Label(NamedTuple):
+    """A label's text, and which of its occurrences in a header is meant, counting from 1."""
+
+    text: str
+    occurrence: int = 1
+
+    def position(self) -> Column:
+        """Where the label stands in `labels`; null or -1 if nowhere."""
+        if self.occurrence == 1:
+            return F.array_position("labels", self.text).cast("int") - 1
+        matches = F.transform("labels", lambda label, index: F.when(label == self.text, index))
+        return F.get(F.array_compact(matches), self.occurrence - 1)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The columns of a wide export. `locate` them in the sheets, explode those, and `widen` the rows."""
+
+    labels: Sequence[Label]
+
+    @classmethod
+    def of(cls, sheets: DataFrame, named_only: bool = True) -> "Layout":
+        """The labels of all headers, ordered by the leftmost position in which each is found."""
+        headers = sheets.select("labels").distinct().withColumn("occurrence", occurrences())
+        labels = (
+            headers.select("occurrence", F.posexplode("labels").alias("position", "label"))
+            .where(is_named("label") if named_only else F.col("label") != "")
+            .groupBy("label", F.get("occurrence", "position").alias("occurrence"))
+            .agg(F.min("position").alias("position"))
+        )
+        found = collect_bounded(labels.select("position", "label", "occurrence"), MAX_COLUMNS, "column labels")
+        return cls([Label(text, occurrence) for _, text, occurrence in sorted(found)])
+
+    def without(self, texts: Iterable[str]) -> "Layout":
+        """The layout less the first occurrence of some labels."""
+        unwanted = set(map(Label, texts))
+        return Layout([label for label in self.labels if label not in unwanted])
+
+    def locate(self, sheets: DataFrame) -> DataFrame:
+        """Add the `positions` of the labels in each sheet's header."""
+        positions = F.array(*(label.position() for label in self.labels))
+        return sheets.withColumn("positions", positions.cast("array<int>"))
+
+    def widen(
+        self,
+        rows: DataFrame,
+        leading: Sequence[str],
+        trailing: Sequence[str] = (),
+        convert: Callable[[Column], Column] = lambda value: value,
+    ) -> DataFrame:
+        """Give each label a column of its own, between the `leading` and the `trailing` columns.
+
+        A repeated label, or one that collides with another column, is suffixed `_2`, `_3` and so on.
+        """
+        names = unique_names((label.text for label in self.labels), [*leading, *trailing])
+        values = (convert(F.expr(f"get(cells, get(positions, {n}))")).alias(name) for n, name in enumerate(names))
+        return rows.select(*leading, *values, *trailing)

@@ -1,6 +1,7 @@
-"""Landed rows: the uncleaned lines of a unit, from its documents or from its CSV file.
+"""What is landed for a unit: its uncleaned lines, from its documents or from its CSV file.
 
-Each has its path, the known fields as text, and all its `labels` and `cells`.
+Lines are landed as sheets, so a path of fourteen columns and a header are stored once per document
+and not once per line. `documents.lines` turns the sheets into rows.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.text import count_of
-from escrutinio.operators.documents import lines, with_documents
+from escrutinio.operators.documents import SHEET_COLUMNS, with_documents
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy
 from escrutinio.operators.labelled import is_named, labelled_rows
 from escrutinio.sources.tables import text_columns
@@ -20,34 +21,53 @@ FILE_KEY = (*TREE_KEY, "file_name")
 UNIT_KEY = (*TREE_KEY, f"{UNIT}_c")
 
 PATH = path_columns(TABLE)
-_TEXTS = (*FILE_KEY, *PATH, *FIELD_LABELS)
-LANDED_SCHEMA = f"{text_columns(*_TEXTS)}, pos int, labels array<string>, cells array<string>"
+LANDED_SCHEMA = f"""{text_columns(*FILE_KEY, *PATH)},
+    labels array<string>, entries array<array<string>>, n_data int, n_lines int"""
 
 
-def unit_rows(units: DataFrame, hierarchy: Hierarchy, documents: DataFrame, leaf: str | None = None) -> DataFrame:
-    """The rows to land for some units: a row per path to a leaf and line of the leaf's document.
+def unit_sheets(units: DataFrame, hierarchy: Hierarchy, documents: DataFrame, leaf: str | None = None) -> DataFrame:
+    """The sheets to land for some units: one per path to a leaf whose document has lines.
 
-    Documents are brought together by unit before they are cut into lines; the rebalance splits a
-    unit that is too large for one task.
+    They are brought together by unit; the rebalance splits a unit that is too large for one task.
     """
     leaves = hierarchy.leaves(units, UNIT, leaf)
     leaves = leaves.withColumns({name: F.lit(None).cast("string") for name in PATH if name not in leaves.columns})
-    by_unit = with_documents(leaves, documents).hint("rebalance", *UNIT_KEY).sortWithinPartitions(*UNIT_KEY)
-    return lines(by_unit, *FIELD_LABELS).select(*_TEXTS, "pos", "labels", "cells")
+    sheets = with_documents(leaves, documents.where("n_lines > 0")).select(*FILE_KEY, *PATH, *SHEET_COLUMNS)
+    return sheets.hint("rebalance", *UNIT_KEY).sortWithinPartitions(*UNIT_KEY)
+
+
+def without_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Make empty text null, as a unit file does, which cannot tell the two apart."""
+    return rows.selectExpr(
+        *(f"if({name} = '', null, {name}) AS {name}" if name in columns else name for name in rows.columns)
+    )
 
 
 def file_records(parsed_files: DataFrame, *fields: str) -> DataFrame:
     """One labelled row per record of some parsed CSV files, with the `fields` as columns."""
-    return labelled_rows(parsed_files.drop("csv_text", "status"), "records", fields)
+    return without_empty_text(labelled_rows(parsed_files.drop("csv_text", "status"), "records", fields), fields)
+
+
+def file_rows(parsed_files: DataFrame, *fields: str) -> DataFrame:
+    """Like `file_records`, but `labels` and `cells` keep only the named columns that are not `fields`."""
+    taken = [FIELD_LABELS.get(field, field) for field in fields]
+
+    def position_if_other(label: Column, index: Column) -> Column:
+        is_field = label.isin(taken) & (F.array_position("labels", label) == index + 1)
+        return F.when(is_named(label) & ~is_field, index)
+
+    files = parsed_files.withColumn("others", F.array_compact(F.transform("labels", position_if_other)))
+    files = files.withColumn("other_labels", F.expr("transform(others, index -> labels[index])"))
+    other_cells = "transform(others, index -> nullif(get(cells, index), ''))"
+    return file_records(files, *fields).selectExpr(
+        *FILE_KEY, "pos", *fields, "other_labels AS labels", f"{other_cells} AS cells"
+    )
 
 
-def file_rows(parsed_files: DataFrame) -> DataFrame:
-    """The records of unit files as landed rows. Only named columns beside the path stay in `cells`."""
-    positions = F.transform("labels", lambda label, index: F.when(is_named(label) & ~label.isin(PATH), index))
-    files = parsed_files.withColumn("kept", F.array_compact(positions))
-    files = files.withColumn("kept_labels", F.expr("transform(kept, index -> labels[index])"))
-    return file_records(files, *PATH, *FIELD_LABELS).selectExpr(
-        *_TEXTS, "pos", "kept_labels AS labels", "transform(kept, index -> get(cells, index)) AS cells"
+def file_sheets(parsed_files: DataFrame) -> DataFrame:
+    """The records of unit files as sheets to land. Each record names its own path, so it is a sheet of one line."""
+    return file_rows(parsed_files, *PATH).selectExpr(
+        *FILE_KEY, *PATH, "labels", "array(cells) AS entries", "int(null) AS n_data", "1 AS n_lines"
     )
 
 

@@ -35,14 +35,16 @@ def sole_runners() -> Column:
     return F.transform("doc.data", lambda entry: runner(entry))
 
 
-def pact_runners() -> Column:
-    """The runners of a document whose entries are pacts. A pact's child without `sd` runs alone."""
+def runners_of(pact: Column) -> Column:
+    """The runners of one pact. Its child without `sd` runs alone, and any other is a subpact."""
+
+    def of_child(child: Column) -> Column:
+        in_subpact = F.transform(child["sd"], lambda entry: runner(entry, pact, child))
+        return F.coalesce(in_subpact, F.array(runner(child, pact)))
 
-    def of_pact(pact: Column) -> Column:
-        def of_child(child: Column) -> Column:
-            in_subpact = F.transform(child["sd"], lambda entry: runner(entry, pact, child))
-            return F.coalesce(in_subpact, F.array(runner(child, pact)))
+    return F.coalesce(F.flatten(F.transform(pact["sd"], of_child)), F.array())
 
-        return F.flatten(F.transform(pact["sd"], of_child))
 
-    return F.flatten(F.array_compact(F.transform("doc.data", of_pact)))
+def pact_runners() -> Column:
+    """The runners of a document whose entries are pacts."""
+    return F.flatten(F.transform("doc.data", runners_of))

@@ -9,21 +9,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from escrutinio.operators.groups import in_slabs
+from escrutinio.operators.batches import as_matrix, in_slabs
 
 _MAX_AXES = 16
 _QUERIES_PER_STEP = 128
 _POINT_COLUMNS = ["id", "group", "point"]
 
 
-def _matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(points).to_numpy().reshape(len(points), -1)
-
-
 def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
     """For each curve, bytes that sort a `point` of the unit ball by the curve's number and along it."""
     random = np.random.default_rng(seed)
@@ -31,7 +26,7 @@ def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
     shifts = random.uniform(1, 3, size=(curves, axes[0].shape[1]))
 
     def keys(points: pa.Array) -> pa.Array:
-        matrix, by_curve = _matrix(points), []
+        matrix, by_curve = as_matrix(points), []
         for curve in range(curves):
             cells = ((matrix @ axes[curve] + shifts[curve]) / 4 * 2**32).astype(">u4")
             bits = np.unpackbits(cells.view(np.uint8).reshape(*cells.shape, 4)[:, :, :3], axis=2)
@@ -48,7 +43,7 @@ def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
 def _search(slab: pa.Table, reserve: pa.Table, k: int, reach: int) -> pa.Table:
     """The `k` nearest for each point of a sorted slab, among `reach` points on either side and the reserve."""
     points = pa.concat_tables([slab, reserve.cast(slab.schema)]).combine_chunks()
-    matrix = _matrix(points["point"])
+    matrix = as_matrix(points["point"])
     ids, groups = (points[name].chunk(0).dictionary_encode().indices.to_numpy() for name in ("id", "group"))
     # Beyond k, more equal points of one group are of no use and would only fill the reach.
     useful = np.ones(len(slab), bool)

@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.functions.columns import ColumnOrName
 from escrutinio.functions.numbers import share, total
-from escrutinio.functions.text import ColumnOrName, is_candidate
+from escrutinio.functions.text import is_candidate
 from escrutinio.operators.groups import collect_bounded
 
 MAX_CANDIDATES = 1_000
@@ -68,25 +69,14 @@ def vector_totals(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     return totals
 
 
-def cross_products_by(rows: DataFrame, condition: Column, vector: Column, size: int) -> np.ndarray:
-    """A vector's outer product with itself, summed over the rows without and with a condition.
+def cross_products(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
+    """A vector's outer product with itself, summed over all rows.
 
     Null elements add nothing, and a cell to which nothing was added is NaN.
     """
-    cells = (
-        rows.select(condition.cast("int").alias("side"), vector.alias("vector"))
-        .select("*", F.posexplode("vector").alias("i", "a"))
-        .select("side", "i", "a", F.posexplode("vector").alias("j", "b"))
-        .where("i <= j")
-        .groupBy("side", "i", "j")
-        .agg(F.sum(F.col("a") * F.col("b")))
-    )
-    products = np.full((2, size, size), np.nan)
-    for side, i, j, value in cells.collect():
-        products[side, i, j] = products[side, j, i] = value
+    sums = F.array(*(F.expr(f"sum(col * vector[{n}])") for n in range(size)))
+    elements = rows.select(vector.alias("vector")).select("vector", F.posexplode("vector"))
+    products = np.full((size, size), np.nan)
+    for position, values in elements.groupBy("pos").agg(sums).collect():
+        products[position] = values
     return products
-
-
-def cross_products(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
-    """`cross_products_by` over all rows."""
-    return cross_products_by(rows, F.lit(True), vector, size)[1]

@@ -43,15 +43,12 @@ def closest_spelling(names: DataFrame, known: DataFrame, block: Sequence[str], t
     targets = join_summary(known, sizes, block).withColumn("tile", F.pmod(F.xxhash64("known"), "n_tiles"))
     unsettled = join_summary(looked_up.where("code IS NULL").drop("code"), sizes, block)
     probes = unsettled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-
-    def tolerated(edits: Column) -> Column:
-        return 3 * edits <= F.greatest(F.length("name"), F.length("known"))
-
-    distance = F.when(tolerated(F.abs(F.length("name") - F.length("known"))), F.levenshtein("name", "known"))
+    # Given a threshold, the measurement gives up early and returns -1.
+    distance = F.expr("levenshtein(name, known, int(greatest(length(name), length(known)) DIV 3))")
     nearest = (
         probes.join(targets, [*block, "tile"])
-        .withColumn("distance", F.explode(F.array(distance)))
-        .where(tolerated(F.col("distance")))
+        .withColumn("distance", distance)
+        .where("distance >= 0")
         .groupBy(*block, "name")
         .agg(F.min(F.struct("distance", "code")).alias("best"))
         .select(*block, "name", "best.*")

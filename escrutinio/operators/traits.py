@@ -1,19 +1,18 @@
 """Describe a polling table, and its surroundings, by a few ratios called traits.
 
 They are each candidate's share, the share of invalid ballots, and two that need the electoral roll:
-the turnout, and the gap between ballots and voters. A trait is held as `parts` over `wholes`, so that
-the traits of any set of tables follow from sums.
+the turnout, and the gap between ballots and voters. Tables carry the `figures` behind these ratios,
+so that the traits of any set of tables follow from sums.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.functions.numbers import share, total
-from escrutinio.functions.text import ColumnOrName
+from escrutinio.functions.numbers import total
 from escrutinio.operators.groups import join_summary
-from escrutinio.operators.profiles import filled
 from escrutinio.operators.standing import LANDING_ORDER
 from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
@@ -30,7 +29,11 @@ def trait_names(candidates: Sequence[str]) -> list[str]:
 
 
 def table_figures(votes: DataFrame, turnout: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """The `ballots`, `parts` and `wholes` of each table in one ronda's standing rows."""
+    """The `ballots` and `figures` of each table in one ronda's standing rows.
+
+    The figures are the numerator of each trait, followed by the electors. Those that need the roll
+    are 0 for a table without one.
+    """
     lines = [[name] for name in candidates] + [[SPOILT, BLANK]]
     sums = F.array(*(total(F.when(F.col("opcion").isin(names), F.col("votos"))) for names in lines))
     location = F.struct("circ_electoral_c", "locales_c", F.col("mesas_d").alias("mesa"))
@@ -47,25 +50,27 @@ def table_figures(votes: DataFrame, turnout: DataFrame, candidates: Sequence[str
         "locales_c",
         "mesas_c",
         "ballots",
-        "concat(votes, if(electors > 0, array(ballots, ballots - voters), array(0, 0))) AS parts",
-        "concat(array_repeat(ballots, size(votes)), array_repeat(ifnull(electors, 0), 2)) AS wholes",
+        "concat(votes, if(electors > 0, array(ballots, ballots - voters, electors), array(0, 0, 0))) AS figures",
     )
 
 
 def place_figures(tables: DataFrame, n_traits: int, name: str) -> DataFrame:
-    """The summed `parts` and `wholes` of each place, in a struct called `name`."""
-    sums = (F.array(*(F.expr(f"sum({of}[{n}])") for n in range(n_traits))).alias(of) for of in ("parts", "wholes"))
-    return tables.groupBy("locales_c").agg(F.struct(*sums).alias(name))
+    """The summed `figures` of each place, in a column called `name`."""
+    sums = (F.expr(f"sum(figures[{n}])") for n in range(n_traits + 1))
+    return tables.groupBy("locales_c").agg(F.array(*sums).alias(name))
+
 
+def traits_of(figures: np.ndarray) -> np.ndarray:
+    """The traits for each row of figures, NaN where unknown.
 
-def traits_of(parts: ColumnOrName, wholes: ColumnOrName, n_traits: int) -> Column:
-    """The traits, null where unknown. Shares are taken as arcsines of roots, which evens out their variance."""
-    ratios, n_shares = F.zip_with(parts, wholes, share), n_traits - len(ROLL_TRAITS)
-    return F.transform(ratios, lambda ratio, n: F.when(n < n_shares, F.asin(F.sqrt(ratio))).otherwise(ratio))
+    Shares are taken as the arcsines of their roots, which evens out their variance.
+    """
+    votes, of_roll, electors = np.split(figures, [-len(ROLL_TRAITS) - 1, -1], axis=1)
+    with np.errstate(invalid="ignore"):
+        return np.hstack([np.arcsin(np.sqrt(votes / votes.sum(axis=1, keepdims=True))), of_roll / electors])
 
 
-def predictors_from(traits: Column) -> Column:
+def predictors_from(traits: np.ndarray) -> np.ndarray:
     """The inputs of a regression: the extra predictors, then the traits, 0 if unknown and held within 2."""
-    unknown = (F.try_element_at(traits, F.lit(position)).isNull().cast("double") for position in (1, -1))
-    bounded = F.transform(filled(traits), lambda trait: F.greatest(F.lit(-2.0), F.least(trait, F.lit(2.0))))
-    return F.concat(F.array(F.lit(1.0), *unknown), bounded)
+    unknown = np.isnan(traits[:, [0, -1]])
+    return np.column_stack([np.ones(len(traits)), unknown, np.nan_to_num(traits).clip(-2, 2)])

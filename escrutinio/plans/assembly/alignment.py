@@ -1,20 +1,17 @@
 """Who votes with whom: agreement of pairs, blocs, and positions on one axis."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import share
 from escrutinio.operators.agreement import agreement_counts, ballot_masks
-from escrutinio.operators.assembly import NO, YES, ballots
+from escrutinio.operators.assembly import ballots
 from escrutinio.operators.components import connected_components
-from escrutinio.operators.groups import join_summary, with_group_totals
+from escrutinio.operators.groups import with_group_totals
+from escrutinio.operators.ideal_points import ideal_points
 from escrutinio.sources.tables import read_documents
 
-# Keeps a roll call among members of nearly one position from getting an enormous slope.
-_SLOPE_PENALTY = 0.1
-_STEPS_PER_CHECKPOINT = 4
-
 
 def _ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     return ballots(read_documents(spark, data_dir, "committee_docs"))
@@ -43,40 +40,6 @@ def voting_blocs(spark: SparkSession, data_dir: str, min_shared: int = 10, min_p
     return sized.select("convencional", "bloc", "bloc_size", "n_links")
 
 
-def ideal_points(votes: DataFrame, steps: int = 8, seed: int = 1) -> DataFrame:
-    """Place each `convencional` of some ballots on one axis, by alternating two estimates.
-
-    A roll call's slope is the regression of its votes on its voters' positions. A member's position
-    is the mean of their votes' departures from each roll call's average, signed and weighted by those
-    slopes. Ballots travel packed by seat, and each step leaves one row per member.
-    """
-    roll_call, seat = Window.partitionBy("comision_id", "votacion_id"), ["comision_id", "convencional"]
-    vote = F.when(F.col("opcion") == YES, 1.0).otherwise(-1.0)
-    seats = materialize(
-        votes.where(F.col("opcion").isin(YES, NO))
-        .withColumn("departure", vote - F.avg(vote).over(roll_call))
-        .groupBy(*seat)
-        .agg(F.collect_list(F.struct("votacion_id", "departure")).alias("record"))
-    )
-    spread = F.count("*").over(roll_call) * F.var_pop("position").over(roll_call)
-    slope = F.sum(F.expr("position * departure")).over(roll_call) / (spread + _SLOPE_PENALTY)
-    # Rounding hides the order in which tasks add their parts, so a seed always gives the same result.
-    position = F.round(F.sum(F.expr("slope * departure")) / (F.sum(F.abs("slope")) + 1e-3), 6)
-
-    placed = seats.withColumn("position", F.xxhash64("convencional", F.lit(seed)) / 2.0**63)
-    for step in range(1, max(steps, 1) + 1):
-        members = (
-            placed.select(*seat, "position", F.inline("record"))
-            .withColumn("slope", slope)
-            .groupBy("convencional")
-            .agg(F.count("*").alias("n_ballots"), position.alias("position"))
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            members = materialize(members)
-        placed = join_summary(seats, members, ["convencional"]).repartition("comision_id")
-    return members
-
-
-def member_ideal_points(spark: SparkSession, data_dir: str, steps: int = 8, seed: int = 1) -> DataFrame:
+def member_ideal_points(spark: SparkSession, data_dir: str, steps: int = 3, seed: int = 1) -> DataFrame:
     """Learn one position per member such that most roll calls split into `Si` and `No` along the axis."""
     return ideal_points(_ballots(spark, data_dir), steps, seed)

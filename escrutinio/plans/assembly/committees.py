@@ -1,6 +1,6 @@
-"""What the committees' documents record, whether or not the committee is listed."""
+"""The committees, and what their documents record whether or not they are listed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder
@@ -8,13 +8,16 @@ from escrutinio.functions.numbers import share
 from escrutinio.functions.text import count_of
 from escrutinio.operators.assembly import (
     ABSENT,
+    ATTENDANCE,
     CAST_OPTIONS,
     COMMITTEE_DOCUMENT_KEY,
+    COMMITTEES,
     PRESENT,
     VOTES,
     attendance_marks,
     ballots,
     committee_rows,
+    listed,
 )
 from escrutinio.operators.versions import triage
 from escrutinio.sinks.quarantine import rejects, write_quarantine
@@ -22,6 +25,22 @@ from escrutinio.sources.tables import read_documents
 from escrutinio.sources.xml_documents import flat_cells, screen_xml
 
 
+def assembly_committees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the committees, and whether their votes and attendance are `landed`, `unreadable` or `missing`.
+
+    A committee without a readable document adds no rows to the exports, and would go unnoticed there.
+    """
+    committees = listed(screen_xml(read_documents(spark, data_dir, "assembly_lists")), COMMITTEES)
+    kinds = (VOTES, ATTENDANCE)
+
+    def state(kind: str) -> Column:
+        any_readable = F.bool_or(F.when(F.col("kind") == kind, F.col("readable")))
+        return F.when(any_readable, "landed").when(~any_readable, "unreadable").alias(kind)
+
+    states = screen_xml(read_documents(spark, data_dir, "committee_docs")).groupBy("comision_id").agg(*map(state, kinds))
+    return committees.join(states, "comision_id", "left").fillna("missing", kinds)
+
+
 def xml_flat_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten every current committee document into tagged cells, whatever its tags and depth."""
     screened = screen_xml(read_documents(spark, data_dir, "committee_docs"))

@@ -19,11 +19,11 @@ from escrutinio.operators.assembly import (
     VOTES,
     listed,
 )
-from escrutinio.operators.labelled import discover_labels, unique_names
+from escrutinio.operators.labelled import Layout, unique_names
 from escrutinio.operators.versions import FETCH_ORDER, triage
 from escrutinio.sinks.exports import write_csv
 from escrutinio.sinks.quarantine import rejects, unreadable_fetches, write_quarantine
-from escrutinio.sources.tables import read_documents, read_table
+from escrutinio.sources.tables import read_documents
 from escrutinio.sources.xml_documents import flat_rows, screen_xml
 
 _DISPLAY_NAME = "Nombre"
@@ -32,13 +32,14 @@ _ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _list_pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "assembly_lists").where(F.col("kind").isin(*kinds))
+    pages = read_documents(spark, data_dir, "assembly_lists").where(F.col("kind").isin(*kinds))
     return materialize(screen_xml(pages, list_tags=True))
 
 
 def _columns(documents: DataFrame, kind: str, always: Iterable[str] = ()) -> dict[str, str]:
     """A column for every scalar tag of the documents of a kind, named after it, known tags first."""
-    found = [*always, *(tag for tag, _ in discover_labels(documents.where(F.col("kind") == kind), named_only=False))]
+    layout = Layout.of(documents.where(F.col("kind") == kind), named_only=False)
+    found = [*always, *(label.text for label in layout.labels)]
     tags = list(dict.fromkeys([tag for tag in TAGS[kind].values() if tag in found] + found))
     return dict(zip(unique_names(tags, _WORKING_COLUMNS), tags))
 

@@ -8,7 +8,7 @@ from escrutinio.functions.text import fold
 from escrutinio.operators.assembly import CAST_OPTIONS, ballots, listed_members
 from escrutinio.operators.groups import join_summary, with_group_totals
 from escrutinio.operators.spelling import within_one_edit
-from escrutinio.sources.tables import read_documents, read_table
+from escrutinio.sources.tables import read_documents
 
 
 def member_vote_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def member_vote_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Namesakes cannot be told apart: each is marked `ambiguous` and gets all ballots under the name.
     """
-    members = listed_members(read_table(spark, data_dir, "assembly_lists")).select("convencional_id", "nombre")
+    members = listed_members(read_documents(spark, data_dir, "assembly_lists")).select("convencional_id", "nombre")
     members = with_group_totals(materialize(members), ["nombre"], ambiguous=F.count("nombre") > 1)
     counts = {f"n_{option.lower()}": F.count_if(F.col("opcion") == option) for option in CAST_OPTIONS}
     counts["n_other"] = F.count("*") - F.count_if(F.col("opcion").isin(*CAST_OPTIONS))
@@ -39,7 +39,7 @@ def voter_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def read_members() -> DataFrame:
         letters = fold(F.concat_ws("", "apellido_paterno", "apellido_materno", "nombres"), "A-Za-z")
-        found = listed_members(read_table(spark, data_dir, "assembly_lists"))
+        found = listed_members(read_documents(spark, data_dir, "assembly_lists"))
         names = F.col("nombre").alias("convencional"), letters.alias("known")
         return materialize(found.select("convencional_id", *names))
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, together
 from escrutinio.functions.addresses import leaf_level
-from escrutinio.functions.numbers import total
-from escrutinio.operators.documents import candidate_lines, table_tallies, votes_in, with_tally
+from escrutinio.functions.numbers import array_total, total
+from escrutinio.operators.documents import candidate_lines, table_tallies, with_tally
 from escrutinio.operators.hierarchy import NODE_KEY, areas
 from escrutinio.operators.landing import UNIT_KEY
 from escrutinio.operators.versions import current
@@ -91,7 +91,7 @@ def tally_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = (
         table_tallies(read_documents(spark, data_dir, "result_docs"))
         .withColumn("candidates", candidate_lines())
-        .withColumns({"candidate_sum": votes_in(F.col("candidates")), "uncounted": uncounted, **figures})
+        .withColumns({"candidate_sum": array_total("candidates.votos"), "uncounted": uncounted, **figures})
     )
     tables = current(fetches).withColumnRenamed("code", "mesas_c")
     tables = tables.select("ronda", "mesas_c", problem.alias("problem"), "candidate_sum", *figures)

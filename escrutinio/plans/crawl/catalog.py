@@ -4,35 +4,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder, together
-from escrutinio.functions.addresses import address_of
-from escrutinio.operators.labelled import cell, discover_labels, widen
-from escrutinio.operators.versions import triage
+from escrutinio.functions.addresses import address_of, root_list_address
+from escrutinio.functions.numbers import total
+from escrutinio.operators.hierarchy import TREE_KEY
+from escrutinio.operators.labelled import Layout
+from escrutinio.operators.versions import current, triage
+from escrutinio.plans.crawl.coverage import landing_inventory
+from escrutinio.plans.inputs import read_lists
 from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.sources.json_documents import MENU, screen_json
 from escrutinio.sources.tables import read_table
+from escrutinio.vocabulary import COMUNA, OLD_SITE, REGION
 
 _POSITION = ("fetch_id", "ronda", "group_pos", "entry_pos")
 _SUMMARY_KEYS = ("id", "nombre", "ruta", "tipo")
 
 
+def _menus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screen_json(read_table(spark, data_dir, "menu_docs").withColumn("address", address_of()), MENU)
+
+
+def _active_entries(menus: DataFrame) -> DataFrame:
+    """Each `entry`, as a map, of the groups whose own `activo` is the JSON boolean true."""
+    return (
+        menus.select("fetch_id", "ronda", F.posexplode("doc").alias("group_pos", "group"))
+        .where(F.to_json("group.activo") == "true")
+        .select("fetch_id", "ronda", "group_pos", F.posexplode("group.data").alias("entry_pos", "entry"))
+    )
+
+
 def election_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the elections in the active groups of each current menu.
 
     A group is active only if its own `activo` is the JSON boolean true. The result has the four main
     keys of each entry; `<output>/catalog` has a column for every key that any entry uses.
     """
-    output = output_folder(spark, output)
-    menus = triage(screen_json(read_table(spark, data_dir, "menu_docs").withColumn("address", address_of()), MENU))
-    entries = (
-        menus.current.select("fetch_id", "ronda", F.posexplode("doc").alias("group_pos", "group"))
-        .where(F.to_json("group.activo") == "true")
-        .select("fetch_id", "ronda", "group_pos", F.posexplode("group.data").alias("entry_pos", "entry"))
-        .select(*_POSITION, F.map_keys("entry").alias("labels"), F.map_values("entry").alias("cells"))
+    output, menus = output_folder(spark, output), triage(_menus(spark, data_dir))
+    entries = _active_entries(menus.current)
+
+    def write_catalog() -> None:
+        rows = entries.withColumns({"labels": F.map_keys("entry"), "cells": F.map_values("entry")})
+        layout = Layout.of(rows, named_only=False)
+        write_table(layout.widen(layout.locate(rows), _POSITION), f"{output}/catalog")
+
+    together(spark, write_catalog, lambda: write_quarantine(output, rejects(menus.unreadable, "menu_docs")))
+    return entries.select(*_POSITION, *(F.try_element_at("entry", F.lit(key)).alias(key) for key in _SUMMARY_KEYS))
+
+
+def election_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the elections that the menu offers beside those that were downloaded, to see which to crawl next.
+
+    `n_lists` and `n_results` count the addresses that were requested. An election without a readable
+    root list cannot be walked at all, and has that list as its `start_address`.
+    """
+    offered = _active_entries(current(_menus(spark, data_dir))).select(
+        "ronda", F.try_element_at("entry", F.lit("id")).alias("election"), F.lit("offered").alias("action")
+    )
+    roots = read_lists(spark, data_dir, F.expr("level IS NOT NULL AND parent_code IS NULL")).where("readable")
+    facts = (
+        landing_inventory(spark, data_dir)
+        .select(*TREE_KEY, "action", "n_addresses")
+        .unionByName(offered.union(roots.select(*TREE_KEY, F.lit("started"))), allowMissingColumns=True)
+        .where("election != ''")
     )
-    together(
-        spark,
-        lambda: write_table(widen(entries, discover_labels(entries, named_only=False), _POSITION), f"{output}/catalog"),
-        lambda: write_quarantine(output, rejects(menus.unreadable, "menu_docs")),
+    action, top = F.col("action"), F.when(F.col("ronda") == OLD_SITE, COMUNA).otherwise(REGION)
+    return facts.groupBy(*TREE_KEY).agg(
+        F.bool_or(action == "offered").alias("offered"),
+        total(F.when(action == "filtro", F.col("n_addresses"))).alias("n_lists"),
+        total(F.when(action == "computo", F.col("n_addresses"))).alias("n_results"),
+        F.when(~F.bool_or(action == "started"), root_list_address("election", top)).alias("start_address"),
     )
-    return entries.select(*_POSITION, *(cell(key).alias(key) for key in _SUMMARY_KEYS))

@@ -15,7 +15,7 @@ from escrutinio.functions.addresses import (
     url_of,
 )
 from escrutinio.functions.numbers import period_start, total
-from escrutinio.operators.documents import candidate_lines, votes_in, with_tally
+from escrutinio.operators.documents import candidate_votes, with_tally
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import read_hierarchy, read_lists, read_results
@@ -115,6 +115,6 @@ def distinct_documents_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find current result documents that no walk reaches, and the votes that exports leave out."""
     fetches = with_tally(read_results(spark, data_dir, F.col("level").isin(*LEVELS)))
-    documents = current(fetches.withColumn("votos", votes_in(candidate_lines())), NODE_KEY[::-1])
+    documents = current(fetches.withColumn("votos", candidate_votes()), NODE_KEY[::-1])
     orphans = documents.join(read_hierarchy(spark, data_dir).reached(), list(NODE_KEY[::-1]), "left_anti")
     return orphans.select(*NODE_KEY, "fetch_id", "votos")

@@ -10,7 +10,7 @@ from escrutinio.functions.addresses import address_of
 from escrutinio.operators.groups import join_summary
 from escrutinio.sinks.exports import write_table
 from escrutinio.sources.json_documents import LEGACY_RESULT, LIST, MENU, RESULT, screen_json
-from escrutinio.sources.tables import read_table
+from escrutinio.sources.tables import read_documents
 from escrutinio.sources.xml_documents import screen_xml
 
 _JSON_TABLES = {"menu_docs": MENU, "list_docs": LIST, "result_docs": RESULT, "legacy_docs": LEGACY_RESULT}
@@ -18,7 +18,7 @@ _XML_TABLES = ("assembly_lists", "committee_docs")
 
 
 def _screened(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    fetches = read_table(spark, data_dir, table)
+    fetches = read_documents(spark, data_dir, table)
     screened = screen_json(fetches, _JSON_TABLES[table]) if table in _JSON_TABLES else screen_xml(fetches)
     verdict = F.when(F.col("readable"), "readable").otherwise("quarantined")
     return screened.select(*fetches.columns, "reason", verdict.alias("verdict"), F.lit(table).alias("source"))
@@ -27,9 +27,9 @@ def _screened(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def document_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the unreadable downloads, why they are, and whether a readable one `replaced` them.
 
-    All downloads are copied with their bodies, in one pass without a shuffle, to either
-    `verdict=readable` or `verdict=quarantined` in `<output>/fetches`. The pages of the assembly's
-    lists have no identity, so `replaced` is null for them.
+    All downloads are copied with their bodies, in one pass, to either `verdict=readable` or
+    `verdict=quarantined` in `<output>/fetches`. The pages of the assembly's lists have no identity,
+    so `replaced` is null for them.
     """
     tables = (_screened(spark, data_dir, table) for table in (*_JSON_TABLES, *_XML_TABLES))
     fetches = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.file_system import exists
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_unit_list
 from escrutinio.plans.inputs import read_lists
 from escrutinio.sinks.exports import read_csv, write_csv
-from escrutinio.sinks.folders import exists
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import SCHEMAS, read_table
 from escrutinio.vocabulary import REGION, UNIT, UNIT_LIST_COLUMNS, levels_between

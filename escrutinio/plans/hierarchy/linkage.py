@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, together
-from escrutinio.functions.text import ColumnOrName, booths, fold, null_as_empty
+from escrutinio.functions.columns import ColumnOrName
+from escrutinio.functions.text import booths, fold, null_as_empty
 from escrutinio.operators.components import connected_components
 from escrutinio.operators.groups import join_summary, with_group_totals
 from escrutinio.operators.spelling import closest_spelling

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.text import slug
 from escrutinio.operators.groups import with_group_totals
-from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes
+from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes, triage_lists
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_lists
-from escrutinio.sinks.quarantine import unreadable_fetches, write_quarantine
+from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.vocabulary import FIRST_BALLOT, LEVELS, PRESIDENT, REGION, RUNOFF, TABLE, levels_between
 
 
 def division_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all root and child lists into one table of nodes, whether or not a walk reaches them."""
-    lists = read_lists(spark, data_dir)
-    write_quarantine(output_folder(spark, output), unreadable_fetches(lists, "list_docs"))
-    nodes = list_nodes(lists)
-    return nodes.select("ronda", "address", "code", "election", "level", "parent_code", "name", "first_seen")
+    columns = ("ronda", "address", "code", "election", "level", "parent_code", "name", "first_seen")
+    nodes, unreadable = triage_lists(read_lists(spark, data_dir), *columns)
+    write_quarantine(output_folder(spark, output), rejects(unreadable, "list_docs"))
+    return nodes
 
 
 def hierarchy_paths(spark: SparkSession, data_dir: str, leaf: str = TABLE, top: str = REGION) -> DataFrame:

@@ -11,7 +11,7 @@ from escrutinio.operators.documents import result_fetches
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_paths, list_fetches
 from escrutinio.operators.standing import standing_candidates, standing_turnout, standing_votes
 from escrutinio.operators.versions import triage
-from escrutinio.sinks.quarantine import document_rejects, unreadable_fetches
+from escrutinio.sinks.quarantine import document_rejects, rejects
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_documents, read_table
 
@@ -83,14 +83,9 @@ class Site:
 
 def read_site(spark: SparkSession, data_dir: str, scope: Scope = None, leaf: str | None = None) -> Site:
     """Parse the lists, and the documents at `leaf` or else at each election's own lowest level."""
-
-    def parse_lists() -> tuple[Hierarchy, DataFrame]:
-        lists = read_lists(spark, data_dir, scope)
-        return Hierarchy.of(lists), unreadable_fetches(lists, "list_docs")
-
-    def parse_results() -> tuple[DataFrame, DataFrame]:
-        results = triage(read_results(spark, data_dir, scope).where(F.col("level") == (leaf or leaf_level())))
-        return results.current, document_rejects(results)
-
-    (hierarchy, bad_lists), (documents, bad_documents) = together(spark, parse_lists, parse_results)
-    return Site(hierarchy, documents, bad_lists.union(bad_documents))
+    hierarchy, results = together(
+        spark,
+        lambda: read_hierarchy(spark, data_dir, scope),
+        lambda: triage(read_results(spark, data_dir, scope).where(F.col("level") == (leaf or leaf_level()))),
+    )
+    return Site(hierarchy, results.current, rejects(hierarchy.unreadable, "list_docs").union(document_rejects(results)))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import share
-from escrutinio.functions.text import count_of, is_candidate
+from escrutinio.functions.text import count_of, empty_as_null, is_candidate
 from escrutinio.operators.cleaning import RULES, clean, rules_for
 from escrutinio.operators.documents import first_lines, table_tallies
 from escrutinio.operators.hierarchy import TREE_KEY
-from escrutinio.operators.labelled import discover_labels, is_named, widen
+from escrutinio.operators.labelled import Layout, is_named
 from escrutinio.operators.landing import FILE_KEY, PATH, file_records
 from escrutinio.operators.versions import current
 from escrutinio.plans.hierarchy.nodes import hierarchy_paths
@@ -22,7 +22,7 @@ from escrutinio.sinks.quarantine import damaged_files, write_quarantine
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.folders import read_csv_folder
 from escrutinio.sources.tables import read_documents
-from escrutinio.vocabulary import FIELD_LABELS, PRESIDENT, UNIT
+from escrutinio.vocabulary import PRESIDENT, UNIT
 
 
 def gather(files: DataFrame, output: str) -> DataFrame:
@@ -34,13 +34,12 @@ def gather(files: DataFrame, output: str) -> DataFrame:
     parsed = materialize(parse_csv_files(files.where(F.col("election").isin(*RULES))))
     fields = ("opcion", "partido", "votos", "mesa", "total_electores")
     leading, derived = [*FILE_KEY, "pos", *PATH], ["tipo_mesa", "reg_cod"]
-    records = file_records(parsed, *PATH, *FIELD_LABELS)
 
     def export(election: str) -> DataFrame:
-        cleaned = clean(records.where(of_election(election)), election)
-        labels = discover_labels(parsed.where(of_election(election)))
-        others = [(label, occurrence) for label, occurrence in labels if label not in PATH or occurrence > 1]
-        write_table(widen(cleaned, others, leading, derived), f"{output}/gathered/{election}", ["ronda"])
+        sheets = parsed.where(of_election(election))
+        layout = Layout.of(sheets).without(PATH)
+        cleaned = clean(file_records(layout.locate(sheets), *PATH, *fields), election)
+        write_table(layout.widen(cleaned, leading, derived, empty_as_null), f"{output}/gathered/{election}", ["ronda"])
         return cleaned.select(*leading, *fields, *derived)
 
     *elections, _ = together(

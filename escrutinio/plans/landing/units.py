@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import total
+from escrutinio.operators.documents import lines
 from escrutinio.operators.landing import (
     FILE_KEY,
     UNIT_KEY,
     file_records,
-    file_rows,
-    unit_rows,
+    file_sheets,
+    unit_sheets,
     votes_or_voters,
     without_units,
 )
@@ -34,21 +35,21 @@ def resume_landing(spark: SparkSession, data_dir: str, output: str | None = None
 
     def count_kept() -> DataFrame:
         files = read_unit_files(spark, data_dir, wanted).selectExpr(*FILE_KEY, "bigint(size(records)) AS n_rows")
-        stored = store.read().groupBy(*FILE_KEY).agg(F.count("*").alias("n_rows"))
+        stored = store.read().groupBy(*FILE_KEY).agg(F.sum("n_lines").alias("n_rows"))
         files = materialize(files)
         return files.unionByName(without_units(stored, files))
 
     site, kept = together(spark, lambda: read_site(spark, data_dir, wanted), count_kept)
     landed, _ = together(
         spark,
-        lambda: store.commit(unit_rows(without_units(wanted, kept), site.hierarchy, site.documents)),
+        lambda: store.commit(unit_sheets(without_units(wanted, kept), site.hierarchy, site.documents)),
         lambda: write_quarantine(output, site.rejects),
     )
     account = (
         wanted.select(*FILE_KEY)
         .distinct()
         .join(kept.withColumnRenamed("n_rows", "kept"), list(FILE_KEY), "left")
-        .join(landed.groupBy(*FILE_KEY).agg(F.count("*").alias("landed")), list(FILE_KEY), "left")
+        .join(landed.groupBy(*FILE_KEY).agg(F.sum("n_lines").alias("landed")), list(FILE_KEY), "left")
         .selectExpr(
             *FILE_KEY,
             "CASE WHEN kept IS NOT NULL THEN 'kept' WHEN landed > 0 THEN 'landed' ELSE 'nothing' END AS action",
@@ -71,7 +72,7 @@ def overwrite_landing(spark: SparkSession, data_dir: str, output: str | None = N
     def load_files() -> DataFrame:
         files = materialize(read_unit_files(spark, data_dir))
         if not store.commits():
-            store.commit(file_rows(files).where(f"{UNIT}_c IS NOT NULL"))
+            store.commit(file_sheets(files).where(f"{UNIT}_c IS NOT NULL"))
         homeless = file_records(files, f"{UNIT}_c").where(f"{UNIT}_c IS NULL")
         return damaged_files(files).union(rejects(homeless, "unit_files", "no_unit"))
 
@@ -80,11 +81,12 @@ def overwrite_landing(spark: SparkSession, data_dir: str, output: str | None = N
     old = store.read()
     new, _ = together(
         spark,
-        lambda: store.commit(unit_rows(units, site.hierarchy, site.documents)),
+        lambda: store.commit(unit_sheets(units, site.hierarchy, site.documents)),
         lambda: write_quarantine(output, site.rejects, file_rejects),
     )
 
-    def size(rows: DataFrame, side: str) -> DataFrame:
+    def size(sheets: DataFrame, side: str) -> DataFrame:
+        rows = lines(sheets, "votos", "total_votantes")
         return rows.groupBy(*UNIT_KEY).agg(F.count("*").alias(side), total(votes_or_voters()).alias(f"{side}_total"))
 
     return (

@@ -1,11 +1,11 @@
-"""Council results by comuna, added up from the runners' votes at each table."""
+"""Council results, added up from the runners' votes at each table and checked against what is printed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escrutinio.functions.numbers import share, total
+from escrutinio.functions.numbers import array_total, share, total
 from escrutinio.functions.text import count_of
-from escrutinio.operators.legacy import legacy_fetches, pact_runners
+from escrutinio.operators.legacy import legacy_fetches, pact_runners, runners_of
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.sources.tables import read_documents
@@ -44,6 +44,30 @@ def council_pact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pacts.withColumn("share", share("votos", F.sum("votos").over(Window.partitionBy(*_COMUNA))))
 
 
+def council_pact_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the figure printed for each pact at each table against the sum of its runners.
+
+    The exports hold only the runners, so a pact that does not agree marks votes that they leave out.
+    """
+
+    def figures(pact: Column, pos: Column) -> Column:
+        return F.struct(
+            pos.alias("pos"),
+            pact["a"].alias("pacto"),
+            count_of(pact["c"]).alias("printed"),
+            F.transform(runners_of(pact), lambda runner: count_of(runner["votos"])).alias("votes"),
+        )
+
+    fetches = legacy_fetches(read_documents(spark, data_dir, "legacy_docs"), COUNCIL)
+    return (
+        current(fetches.withColumn("pacts", F.transform("doc.data", figures)))
+        .select("ronda", "mesas_c", F.inline("pacts"))
+        .withColumns({"n_runners": F.size("votes"), "summed": array_total("votes")})
+        .withColumn("agrees", F.col("printed") == F.col("summed"))
+        .drop("votes")
+    )
+
+
 def allot_seats(runners: DataFrame) -> DataFrame:
     """Add whether each runner `wins` by D'Hondt, a comuna having as many seats as `marked` runners.
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder, together
 from escrutinio.functions.text import count_of
-from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy
+from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.legacy import legacy_fetches, pact_runners, runner, sole_runners
 from escrutinio.operators.versions import triage
-from escrutinio.plans.inputs import of_election, read_lists
+from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.quarantine import rejects, unreadable_fetches, write_quarantine
+from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.sources.tables import read_documents
 from escrutinio.vocabulary import COMUNA, COUNCIL, PRESIDENT, TABLE
 
@@ -58,10 +58,9 @@ def export_legacy_election(spark: SparkSession, data_dir: str, election: str, ou
     else:
         runners, names = pact_runners(), ["pacto", "subpacto", "partido", "nombre"]
 
-    lists = read_lists(spark, data_dir, of_election(election))
     hierarchy, fetches = together(
         spark,
-        lambda: Hierarchy.of(lists),
+        lambda: read_hierarchy(spark, data_dir, of_election(election)),
         lambda: triage(legacy_fetches(read_documents(spark, data_dir, "legacy_docs"), election)),
     )
     documents = fetches.current.select(
@@ -73,13 +72,13 @@ def export_legacy_election(spark: SparkSession, data_dir: str, election: str, ou
     is_runner = F.col("pos") >= len(_SUMMARY_NAMES)
     export = (
         hierarchy.paths(TABLE, top=COMUNA)
-        .join(documents, ["mesas_c", *TREE_KEY])
+        .join(documents.hint("merge"), ["mesas_c", *TREE_KEY])
         .select(*(F.col(source).alias(name) for name, source in _CONTEXT.items()), F.posexplode("rows"))
         .select(*_CONTEXT, "pos", "col.*")
         .withColumns({"votos": count_of("votos"), "electo": F.when(is_runner, ~F.col("mark").eqNullSafe(""))})
         .selectExpr(*_CONTEXT, *names, "votos", "electo")
     )
-    unreadable = unreadable_fetches(lists, "list_docs"), rejects(fetches.unreadable, "legacy_docs")
+    unreadable = rejects(hierarchy.unreadable, "list_docs"), rejects(fetches.unreadable, "legacy_docs")
     written, _ = together(
         spark, lambda: write_table(export, f"{folder}/export"), lambda: write_quarantine(folder, *unreadable)
     )

@@ -9,12 +9,14 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.operators.batches import as_matrix, sum_over_batches
 from escrutinio.operators.groups import join_summary, with_rank
-from escrutinio.operators.profiles import ballot_papers, cross_products_by, dot, literal_array
+from escrutinio.operators.profiles import ballot_papers
 from escrutinio.operators.traits import (
     EXTRA_PREDICTORS,
     ROLL_TRAITS,
@@ -42,65 +44,81 @@ _RIDGE = 0.01
 
 
 class _Model(NamedTuple):
-    """For each trait, its coefficients on the predictors in the column `against`, and its usual miss."""
+    """For each trait, its coefficients on the surroundings in the column `against`, and its usual miss."""
 
     against: str
     coefficients: np.ndarray
     spreads: np.ndarray
 
-    def departures(self) -> Column:
+    def departures(self, traits: np.ndarray, predictors: np.ndarray) -> np.ndarray:
         """By how many spreads each trait misses its prediction; 0 where the trait is unknown."""
-        coefficients, spreads = literal_array(self.coefficients), literal_array(self.spreads)
-        misses = F.zip_with("traits", coefficients, lambda trait, weights: F.abs(trait - dot(self.against, weights)))
-        return F.zip_with(misses, spreads, lambda miss, spread: F.zeroifnull(miss) * F.col("precision") / spread)
+        return np.nan_to_num(np.abs(traits - predictors @ self.coefficients.T)) / self.spreads
 
-    def verdict(self, names: list[str]) -> Column:
-        """A struct of the overall `score`, the trait furthest off as its `reason`, and `against`."""
-        departures = F.col(f"{self.against}_departures")
-        worst = F.array_position(departures, F.array_max(departures)).cast("int") - 1
-        return F.struct(
-            F.round(F.sqrt(dot(departures, departures)), 6).alias("score"),
-            F.get(F.lit(names), worst).alias("reason"),
-            F.lit(self.against).alias("against"),
-        )
+
+def _weighted(figures: pa.Array, surroundings: pa.Array, ballots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Some tables' traits and predictors, scaled down where few ballots make them imprecise."""
+    n_ballots = ballots.to_numpy()[:, None]
+    precision = np.sqrt((n_ballots + 1) / (n_ballots + _TYPICAL_BALLOTS))
+    return traits_of(as_matrix(figures)) * precision, predictors_from(traits_of(as_matrix(surroundings))) * precision
 
 
 def _examples(tables: DataFrame, n_traits: int, others: DataFrame, n_other_traits: int) -> DataFrame:
-    """One ronda's tables with their `traits` and the predictors `other_tables` and `other_ronda`."""
+    """One ronda's tables with the figures of their surroundings: `other_tables` and `other_ronda`."""
     here, there = place_figures(tables, n_traits, "here"), place_figures(others, n_other_traits, "there")
-    places = here.join(there, "locales_c", "left")
-    rest = (F.zip_with(f"here.{of}", of, lambda place, own: place - own) for of in ("parts", "wholes"))
-    examples = join_summary(tables, places, ["locales_c"]).select(
+    examples = join_summary(tables, here.join(there, "locales_c", "left"), ["locales_c"]).selectExpr(
         *_TABLE,
-        traits_of("parts", "wholes", n_traits).alias("traits"),
-        predictors_from(traits_of(*rest, n_traits)).alias("other_tables"),
-        predictors_from(traits_of("there.parts", "there.wholes", n_other_traits)).alias("other_ronda"),
-        F.sqrt((F.col("ballots") + 1) / (F.col("ballots") + _TYPICAL_BALLOTS)).alias("precision"),
+        "figures",
+        "zip_with(here, figures, (place, own) -> place - own) AS other_tables",
+        f"ifnull(there, array_repeat(0L, {n_other_traits + 1})) AS other_ronda",
     )
     return materialize(examples)
 
 
-def _fit(examples: DataFrame, against: str, n_predictors: int, n_traits: int) -> _Model:
-    """Weighted least squares for all traits at once; those of the roll use only tables that have one."""
-    weighted = F.transform(F.concat(against, "traits"), lambda value: value * F.col("precision"))
-    has_roll = F.get("traits", n_traits - 1).isNotNull()
-    by_roll = cross_products_by(examples, has_roll, F.array_append(weighted, 1.0), n_predictors + n_traits + 1)
-    without_roll, with_roll = np.nan_to_num(by_roll)
+def _refit(examples: DataFrame, model: _Model) -> _Model:
+    """Weighted least squares for all traits at once, on the tables that `model` finds ordinary.
+
+    The traits of the roll are fitted only on tables that have one.
+    """
+    n_traits, n_predictors = model.coefficients.shape
+
+    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+        traits, predictors = _weighted(*batch.columns)
+        ordinary = model.departures(traits, predictors).max(axis=1) < _OUTLYING
+        terms = np.column_stack([predictors, np.nan_to_num(traits), np.ones(len(traits))])
+        return np.stack([terms[kept].T @ terms[kept] for kept in (ordinary, ordinary & ~np.isnan(traits[:, -1]))])
+
+    n_terms = n_predictors + n_traits + 1
+    columns = examples.select("figures", model.against, "ballots")
+    of_all, with_roll = sum_over_batches(columns, cross_products, (2, n_terms, n_terms))
     coefficients, spreads = [], []
     for trait in range(n_traits):
-        products = with_roll if trait >= n_traits - len(ROLL_TRAITS) else with_roll + without_roll
+        products = with_roll if trait >= n_traits - len(ROLL_TRAITS) else of_all
         y, n_tables = n_predictors + trait, max(products[-1, -1], 1)
         xx, xy = products[:n_predictors, :n_predictors], products[:n_predictors, y]
         weights = np.linalg.solve(xx + _RIDGE * np.eye(n_predictors), xy)
         unexplained = products[y, y] - 2 * weights @ xy + weights @ xx @ weights
         coefficients.append(weights)
         spreads.append(np.sqrt(max(unexplained / n_tables, _LEAST_SPREAD**2)))
-    return _Model(against, np.array(coefficients), np.array(spreads))
+    return _Model(model.against, np.array(coefficients), np.array(spreads))
+
+
+def _robust_fit(examples: DataFrame, against: str, n_traits: int, n_surrounding_traits: int) -> _Model:
+    """Fit all tables, and then again without the outliers, which would otherwise widen what is normal."""
+    no_effects = np.zeros((n_traits, EXTRA_PREDICTORS + n_surrounding_traits))
+    accepts_all = _Model(against, no_effects, np.full(n_traits, np.inf))
+    return _refit(examples, _refit(examples, accepts_all))
+
+
+def _verdict(model: _Model, names: list[str]) -> Column:
+    """A struct of a table's overall `score`, the trait furthest off as its `reason`, and `against`."""
 
+    def judge(figures: pa.Array, surroundings: pa.Array, ballots: pa.Array) -> pa.Array:
+        departures = model.departures(*_weighted(figures, surroundings, ballots))
+        scores, reasons = np.linalg.norm(departures, axis=1).round(6), pa.array(names).take(departures.argmax(axis=1))
+        fields = [pa.array(scores), reasons, pa.repeat(model.against, len(scores))]
+        return pa.StructArray.from_arrays(fields, ["score", "reason", "against"])
 
-def _robust_fit(examples: DataFrame, against: str, n_predictors: int, n_traits: int) -> _Model:
-    rough = _fit(examples, against, n_predictors, n_traits)
-    return _fit(examples.where(F.array_max(rough.departures()) < _OUTLYING), against, n_predictors, n_traits)
+    return F.arrow_udf(judge, "score double, reason string, against string")("figures", model.against, "ballots")
 
 
 def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]) -> tuple[DataFrame, list[tuple]]:
@@ -110,17 +128,16 @@ def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]
     examples = _examples(tables[ronda], n_traits, tables[other], n_other_traits)
     models = together(
         examples.sparkSession,
-        lambda: _robust_fit(examples, "other_tables", n_traits + EXTRA_PREDICTORS, n_traits),
-        lambda: _robust_fit(examples, "other_ronda", n_other_traits + EXTRA_PREDICTORS, n_traits),
+        lambda: _robust_fit(examples, "other_tables", n_traits, n_traits),
+        lambda: _robust_fit(examples, "other_ronda", n_traits, n_other_traits),
     )
-    judged = examples.withColumns({f"{model.against}_departures": model.departures() for model in models})
-    worse = F.greatest(*(model.verdict(names[ronda]) for model in models))
+    judged = examples.withColumn("worse", F.greatest(*(_verdict(model, names[ronda]) for model in models)))
     saved = [
         (ronda, model.against, *row)
         for model in models
         for row in zip(names[ronda], model.spreads, model.coefficients.tolist())
     ]
-    return materialize(judged.select(*_TABLE, F.inline(F.array(worse)))), saved
+    return materialize(judged.select(*_TABLE, "worse.*")), saved
 
 
 def table_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT
 
-_PLACES_PER_TASK = 100_000
+_PLACES_PER_TASK = 10_000
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

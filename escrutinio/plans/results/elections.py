@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.cluster import output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean, rules_for
-from escrutinio.operators.labelled import discover_labels, widen
-from escrutinio.operators.landing import UNIT_KEY, unit_rows, without_units
+from escrutinio.operators.documents import lines
+from escrutinio.operators.labelled import Layout
+from escrutinio.operators.landing import UNIT_KEY, unit_sheets, without_units
 from escrutinio.plans.inputs import of_election, read_site
 from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.landing import landing_store
 from escrutinio.sinks.quarantine import write_quarantine
-from escrutinio.vocabulary import PLACE, PRESIDENT, TABLE, TURNOUT, UNIT, levels_between, path_columns
+from escrutinio.vocabulary import FIELD_LABELS, PLACE, PRESIDENT, TABLE, TURNOUT, UNIT, levels_between, path_columns
 
 _DERIVED = ("tipo_mesa", "reg_cod")
 _COUNTED = ("votos", "total_electores", "total_votantes")
@@ -33,7 +34,7 @@ def export_election(
     Documents are read at the level `leaf`. Units that an earlier run of the same name has landed
     are skipped, unless `overwrite` is set. Below `<output>/<run_name>` the job leaves
 
-    - `landing`: the uncleaned rows,
+    - `landing`: the uncleaned lines,
     - `cleaned`: the table, by ronda, with a column for every label that the documents use,
     - `empty_units`: the units for which nothing could be landed,
     - `quarantine`: unreadable lists and documents, and overlong entries.
@@ -43,24 +44,24 @@ def export_election(
     folder = f"{output_folder(spark, output)}/{run_name}"
     site = read_site(spark, data_dir, of_election(election, ronda), leaf)
     store = landing_store(spark, folder, UNIT_KEY)
+    units = site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name())
 
     def land() -> DataFrame:
-        units = materialize(site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name()))
         if overwrite:
-            store.replace(unit_rows(units, site.hierarchy, site.documents, leaf))
-        else:
-            store.commit(unit_rows(without_units(units, store.read(), UNIT_KEY), site.hierarchy, site.documents, leaf))
-        return units
+            return store.replace(unit_sheets(units, site.hierarchy, site.documents, leaf))
+        store.commit(unit_sheets(without_units(units, store.read(), UNIT_KEY), site.hierarchy, site.documents, leaf))
+        return store.read()
 
-    units, _ = together(spark, land, lambda: write_quarantine(folder, site.rejects))
-    landed = store.read()
-    cleaned = clean(landed, election)
+    landed, _ = together(spark, land, lambda: write_quarantine(folder, site.rejects))
 
-    def export() -> None:
-        table = widen(cleaned, discover_labels(landed), ["ronda", *path_columns(leaf), "pos"], _DERIVED)
-        write_table(table, f"{folder}/cleaned", ["ronda"])
+    def export() -> DataFrame:
+        layout = Layout.of(landed)
+        rows = clean(lines(layout.locate(landed), *FIELD_LABELS), election)
+        write_table(layout.widen(rows, ["ronda", *path_columns(leaf), "pos"], _DERIVED), f"{folder}/cleaned", ["ronda"])
+        return rows.select("ronda", *path_columns(leaf), "pos", *FIELD_LABELS, *_DERIVED)
 
-    together(spark, export, lambda: write_table(without_units(units, landed, UNIT_KEY), f"{folder}/empty_units"))
+    empty_units = without_units(units, landed, UNIT_KEY)
+    cleaned, _ = together(spark, export, lambda: write_table(empty_units, f"{folder}/empty_units"))
     return cleaned
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
-from escrutinio.operators.documents import lines, with_documents
+from escrutinio.operators.documents import SHEET_COLUMNS, lines, with_documents
 from escrutinio.operators.hierarchy import NODE_KEY
-from escrutinio.operators.labelled import discover_labels, is_named, occurrences, widen
+from escrutinio.operators.labelled import Layout, is_named, occurrences
 from escrutinio.operators.versions import current, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_results, read_saved_units
-from escrutinio.sinks.exports import write_csv_file, write_table
+from escrutinio.sinks.exports import write_csv, write_csv_file, write_table
 from escrutinio.sinks.quarantine import document_rejects, write_quarantine
 from escrutinio.sources.tables import text_columns
 from escrutinio.vocabulary import (
@@ -28,6 +28,7 @@ from escrutinio.vocabulary import (
     TURNOUT,
     UNIT,
     levels_between,
+    lowest_level,
     path_columns,
 )
 
@@ -41,7 +42,7 @@ def _nodes_at(spark: SparkSession, data_dir: str, election: str, level: str) ->
 
 def _documents_at(spark: SparkSession, data_dir: str, election: str, level: str) -> DataFrame:
     documents = current(read_results(spark, data_dir, of_election(election) & (F.col("level") == level)))
-    return documents.select(*NODE_KEY, "labels", "entries", "n_data")
+    return documents.select(*NODE_KEY, *SHEET_COLUMNS)
 
 
 def results_at_level(spark: SparkSession, data_dir: str, level: str = COMUNA, election: str = PRESIDENT) -> DataFrame:
@@ -52,6 +53,17 @@ def results_at_level(spark: SparkSession, data_dir: str, level: str = COMUNA, el
     return rows.select("ronda", *path_columns(level), "pos", "is_summary", *fields)
 
 
+def _leaf_sheets(spark: SparkSession, data_dir: str, election: str, leaf: str) -> tuple[DataFrame, Layout]:
+    """Every path to `leaf` with its document, and the layout that holds all their labels."""
+
+    def read_documents() -> tuple[DataFrame, Layout]:
+        found = materialize(_documents_at(spark, data_dir, election, leaf))
+        return found, Layout.of(found, named_only=False)
+
+    nodes, (documents, layout) = together(spark, lambda: _nodes_at(spark, data_dir, election, leaf), read_documents)
+    return with_documents(nodes, documents), layout
+
+
 def raw_election_export(
     spark: SparkSession,
     data_dir: str,
@@ -64,18 +76,28 @@ def raw_election_export(
     No cleaning rules are needed, so this is the way to look at an election for the first time.
     Documents with different headers are stacked by label. The table goes to `<output>/<election>/raw`.
     """
-    leaf = leaf or (PLACE if election == TURNOUT else TABLE)
+    leaf = leaf or lowest_level(election)
+    sheets, layout = _leaf_sheets(spark, data_dir, election, leaf)
+    table = layout.widen(lines(layout.locate(sheets)), ["ronda", "election", *path_columns(leaf), "pos", "is_summary"])
+    return write_table(table, f"{output_folder(spark, output)}/{election}/raw", ["ronda"])
 
-    def read_labelled_documents() -> tuple[DataFrame, list]:
-        found = materialize(_documents_at(spark, data_dir, election, leaf))
-        return found, discover_labels(found, named_only=False)
 
-    nodes, (documents, labels) = together(
-        spark, lambda: _nodes_at(spark, data_dir, election, leaf), read_labelled_documents
-    )
-    rows = lines(with_documents(nodes, documents), *FIELD_LABELS)
-    table = widen(rows, labels, ["ronda", "election", *path_columns(leaf), "pos", "is_summary"])
-    return write_table(table, f"{output_folder(spark, output)}/{election}/raw", ["ronda"])
+def export_unit_files(
+    spark: SparkSession, data_dir: str, election: str, leaf: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write every unit of an election as uncleaned CSV of its own, for those who work file by file.
+
+    A unit's rows lie in `<output>/<election>/units/ronda=<ronda>/unit=<code>`, in one file unless the
+    unit is too large for one task. Returns each unit's number of rows, counted on reading them back.
+    """
+    leaf = leaf or lowest_level(election)
+    levels_between(UNIT, leaf)
+    unit = ["ronda", "unit"]
+    sheets, layout = _leaf_sheets(spark, data_dir, election, leaf)
+    sheets = sheets.withColumn("unit", F.col(f"{UNIT}_c")).hint("rebalance", *unit)
+    table = layout.widen(lines(layout.locate(sheets)), path_columns(leaf), unit)
+    written = write_csv(table, f"{output_folder(spark, output)}/{election}/units", unit)
+    return written.groupBy(*unit).agg(F.count("*").alias("n_rows"))
 
 
 def result_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -107,7 +129,7 @@ def export_subtree(
     leaf: str = TABLE,
     output: str | None = None,
 ) -> DataFrame:
-    """Write everything below one node as a single CSV file; returns the labelled rows.
+    """Write everything below one node as a single CSV file; returns its rows with the known fields.
 
     The walk begins with the nodes of level `start` that are listed under `code`. `upper_path` gives
     code and name of each level above them, and is copied to the rows without being looked up. The
@@ -128,13 +150,13 @@ def export_subtree(
     wanted = read_results(spark, data_dir, scope).join(leaves, list(NODE_KEY), "left_semi")
 
     file_name = unit_file_name() if start in (PLACE, TABLE) else F.lit(f"{parent}-{code}.csv")
-    rows = lines(with_documents(leaves, current(wanted)), *FIELD_LABELS).withColumn("file_name", file_name)
-    rows = materialize(rows.select("file_name", *path_columns(leaf), "pos", *FIELD_LABELS, "labels", "cells"))
-    if first := rows.select("file_name").first():
-        ordered = rows.orderBy(*(f"{level}_c" for level in walked), "pos")
-        table = widen(ordered, discover_labels(rows, named_only=False), path_columns(leaf))
-        write_csv_file(table, f"{output_folder(spark, output)}/units", first.file_name)
-    return rows
+    sheets = materialize(with_documents(leaves, current(wanted)).withColumn("file_name", file_name))
+    first, layout = together(spark, sheets.select("file_name").first, lambda: Layout.of(sheets, named_only=False))
+    if first:
+        ordered = lines(layout.locate(sheets)).orderBy(*(f"{level}_c" for level in walked), "pos")
+        folder = f"{output_folder(spark, output)}/units"
+        write_csv_file(layout.widen(ordered, path_columns(leaf)), folder, first.file_name)
+    return lines(sheets, *FIELD_LABELS).select("file_name", *path_columns(leaf), "pos", *FIELD_LABELS)
 
 
 def single_unit_export(

@@ -7,11 +7,12 @@ from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean
-from escrutinio.operators.hierarchy import as_unit_list
-from escrutinio.operators.landing import PATH, file_rows, unit_rows, without_units
+from escrutinio.operators.documents import lines
+from escrutinio.operators.hierarchy import TREE_KEY, as_unit_list
+from escrutinio.operators.landing import PATH, file_records, unit_sheets, without_empty_text, without_units
 from escrutinio.operators.turnout_join import join_turnout
 from escrutinio.plans.hierarchy.levels import save_levels
-from escrutinio.plans.inputs import read_saved_units, read_site, read_unit_files
+from escrutinio.plans.inputs import of_election, read_saved_units, read_site, read_unit_files
 from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.join_report import write_join_check
 from escrutinio.sinks.landing import landing_store
@@ -20,6 +21,13 @@ from escrutinio.vocabulary import FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT, UNIT
 
 _RESULT_FIELDS = ("opcion", "partido", "votos", "porcentaje", "electo")
 _TURNOUT_FIELDS = ("mesa", "total_electores")
+_COLUMNS = (*PATH, *_RESULT_FIELDS, *_TURNOUT_FIELDS)
+
+
+def _as_records(sheets: DataFrame) -> DataFrame:
+    """The lines of landed sheets, just as they would be read from unit files."""
+    rows = lines(sheets, *_RESULT_FIELDS, *_TURNOUT_FIELDS).select(*TREE_KEY, *_COLUMNS)
+    return without_empty_text(rows, _COLUMNS)
 
 
 def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> DataFrame:
@@ -28,11 +36,11 @@ def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str)
     units = site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name())
     landed, *_ = together(
         spark,
-        lambda: landing_store(spark, folder).replace(unit_rows(units, site.hierarchy, site.documents)),
+        lambda: landing_store(spark, folder).replace(unit_sheets(units, site.hierarchy, site.documents)),
         lambda: save_levels(as_unit_list(units), folder),
         lambda: write_quarantine(folder, site.rejects),
     )
-    return landed
+    return _as_records(landed)
 
 
 def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> DataFrame:
@@ -43,19 +51,12 @@ def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str
     store = landing_store(spark, folder)
     earlier = without_units(store.read(), files)
     missing = without_units(without_units(read_saved_units(spark, data_dir, scope), files), earlier)
-    fresh, from_files, _ = together(
+    fresh, _ = together(
         spark,
-        lambda: store.commit(unit_rows(missing, site.hierarchy, site.documents)),
-        lambda: file_rows(files),
+        lambda: store.commit(unit_sheets(missing, site.hierarchy, site.documents)),
         lambda: write_quarantine(folder, site.rejects, damaged_files(files)),
     )
-    return from_files.unionByName(earlier).unionByName(fresh)
-
-
-def _cleaned(landed: DataFrame, election: str, fields: tuple[str, ...]) -> DataFrame:
-    """A unit file cannot tell empty text from null, so fresh rows give up the difference too."""
-    rows = landed.where(F.col("election") == election)
-    return clean(rows.selectExpr("ronda", *(f"nullif({name}, '') AS {name}" for name in (*PATH, *fields))), election)
+    return file_records(files, *_COLUMNS).select(*TREE_KEY, *_COLUMNS).union(_as_records(earlier.unionByName(fresh)))
 
 
 def ronda_report(
@@ -76,9 +77,9 @@ def ronda_report(
     folder = f"{output_folder(spark, output)}/{ronda}"
     scope = (F.col("ronda") == ronda) & F.col("election").isin(PRESIDENT, TURNOUT)
     landed = (_land_afresh if overwrite else _land_missing)(spark, data_dir, scope, folder)
-    results, turnout = _cleaned(landed, PRESIDENT, _RESULT_FIELDS), _cleaned(landed, TURNOUT, _TURNOUT_FIELDS)
+    results, turnout = (clean(landed.where(of_election(election)), election) for election in (PRESIDENT, TURNOUT))
     report = (
-        join_turnout(results, turnout, "total_electores")
+        join_turnout(results.drop(*_TURNOUT_FIELDS), turnout, "total_electores")
         .withColumns({name: count_of(name) for name in ("votos", "total_electores")})
         .select(*PATH, *_RESULT_FIELDS, "tipo_mesa", "reg_cod", *_TURNOUT_FIELDS)
     )

@@ -1,11 +1,10 @@
 """How the published counts developed over election night and the corrections after it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.numbers import period_start, share, total
-from escrutinio.functions.text import ColumnOrName
 from escrutinio.operators.documents import candidate_lines, first_lines, table_tallies
 from escrutinio.operators.versions import FETCH_ORDER, newest
 from escrutinio.sinks.stored_table import StoredTable
@@ -20,21 +19,22 @@ def _readings(result_docs: DataFrame, tally: Column) -> DataFrame:
     return fetches.select("ronda", F.col("code").alias("mesas_c"), *FETCH_ORDER, tally.alias("tally"))
 
 
-def _changes(counts: DataFrame, *periods: ColumnOrName) -> DataFrame:
-    """Keep the counts that open their period or differ from the one before."""
-    previous = F.lag(F.struct("votos")).over(Window.partitionBy(*_SERIES, *periods).orderBy(*FETCH_ORDER))
-    return counts.withColumn("repeats", previous.eqNullSafe(F.struct("votos"))).where("NOT repeats")
+def _changes(readings: DataFrame, column: str, in_order: WindowSpec) -> DataFrame:
+    """Keep the readings that come first in their window, or whose `column` differs from the one before."""
+    value = F.struct(column)
+    return readings.withColumn("repeats", F.lag(value).over(in_order).eqNullSafe(value)).where("NOT repeats")
 
 
 def count_versions(readings: DataFrame) -> DataFrame:
     """One row per run of equal counts of a table and opcion, with the period in which it stood.
 
-    Unchanged readings are first dropped hour by hour, so that a table which is polled without
-    pause is spread over many tasks and only its changes meet in one.
+    Copies and unchanged tallies are first dropped minute by minute, so that a table which is polled
+    without pause is spread over many tasks, and little more than its changes meets in one.
     """
-    counts = readings.select(*_TABLE, *FETCH_ORDER, F.inline("tally"))
+    in_minute = Window.partitionBy(*_TABLE, period_start("fetched_at", 1)).orderBy(*FETCH_ORDER)
+    counts = _changes(readings.distinct(), "tally", in_minute).select(*_TABLE, *FETCH_ORDER, F.inline("tally"))
     in_order = Window.partitionBy(*_SERIES).orderBy(*FETCH_ORDER)
-    return _changes(_changes(counts, period_start("fetched_at", 60))).select(
+    return _changes(counts, "votos", in_order).select(
         "ronda",
         "mesas_c",
         "opcion",

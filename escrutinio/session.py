@@ -8,6 +8,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents are shuffled whole and compress well, so even a small partition holds many rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Tables are partitioned by a handful of rondas or levels; this writes them without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from escrutinio.sinks.folders import children, publish_file
+from escrutinio.file_system import children, publish_file
+from escrutinio.functions.columns import quoted
 
 # UTF-8 with a header and doubled quotes, leaving white space and line breaks in values as they are.
 _CSV = {
@@ -40,8 +41,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if not partition_by:
         return stored
     # Partition columns come back last, and with null in place of empty text.
-    quoted = {name: "`" + name.replace("`", "``") + "`" for name in rows.columns}
-    return stored.selectExpr(*(f"ifnull({q}, '') AS {q}" if name in partition_by else q for name, q in quoted.items()))
+    return stored.selectExpr(
+        *(f"ifnull({name}, '') AS {name}" if name in partition_by else quoted(name) for name in rows.columns)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,16 +1,25 @@
-"""The landing store: uncleaned rows, kept unit by unit so that a run can stop and go on."""
+"""The landing store: uncleaned lines, kept unit by unit so that a run can stop and go on."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from escrutinio.operators.landing import FILE_KEY, LANDED_SCHEMA
+from escrutinio.operators.documents import lines
+from escrutinio.operators.labelled import Layout
+from escrutinio.operators.landing import FILE_KEY, LANDED_SCHEMA, PATH
 from escrutinio.sinks.stored_table import StoredTable
 
 
 def landing_store(spark: SparkSession, output: str, key: Sequence[str] = FILE_KEY) -> StoredTable:
-    """The store in `<output>/landing`, in which a commit replaces whole units.
+    """The sheets in `<output>/landing`, where a commit replaces whole units.
 
     Many units share each Parquet file; a file per unit would mean millions of tiny files.
     """
     return StoredTable(spark, f"{output}/landing", LANDED_SCHEMA, key)
+
+
+def landed_rows(store: StoredTable) -> DataFrame:
+    """What a landing store holds, as a row per line with its path and a column for every label."""
+    sheets = store.read()
+    layout = Layout.of(sheets, named_only=False)
+    return layout.widen(lines(layout.locate(sheets)), [*FILE_KEY, *PATH])

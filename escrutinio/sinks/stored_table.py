@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from escrutinio.file_system import children, exists
 from escrutinio.operators.versions import newest
-from escrutinio.sinks.folders import children, exists
 
 _PREFIX = "commit="
 # A snapshot sorts after the change that bears the same number.
@@ -82,12 +82,12 @@ class StoredTable:
                 yield commit
 
     def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
-        commits = self.commits()
-        following = _number(commits[-1]) + 1 if commits else 0
+        latest = next(self._finished(None), None)
+        following = _number(latest) + 1 if latest else 0
         number = following if number is None else number
         if number >= following:
             written = self._write(rows, number, kind)
-            if self.key and kind == _CHANGE and len(commits) >= self.compact_after:
+            if self.key and kind == _CHANGE and len(self.commits()) > self.compact_after:
                 self._write(self.read(), number, _SNAPSHOT)
         elif number == following - 1:
             written = next(commit for commit in self._finished(following) if kind in commit)

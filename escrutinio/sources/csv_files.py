@@ -1,34 +1,40 @@
 """Split CSV texts into header and records inside the JVM.
 
 Spark's CSV reader binds the columns of all files by position, which mislabels files whose columns
-come in another order. Here every record keeps its own file's header, so files stack by name.
+come in another order, and it cannot say that a whole file is damaged. Here every record keeps its
+own file's header, so files stack by name.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.functions.columns import computed_once
+
+_BYTE_ORDER_MARK = "﻿"
+
 # A quote opens only at the start of a value, and quotes inside are doubled. All quantifiers are
 # possessive, so matching takes linear time.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_PLAIN = r"[^,\r\n]*+"
-_VALUE = rf'(?:"{_INSIDE_QUOTES}"?)?+{_PLAIN}'
-_CLOSED_VALUE = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'
-_RECORD = rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+"
-_CLOSED_RECORD = rf"\A{_CLOSED_VALUE}(?:,{_CLOSED_VALUE})*+\z"
-_BYTE_ORDER_MARK = "\ufeff"
+# Everything up to a line end that is not inside quotes.
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_INSIDE_QUOTES}"?|")++'
+_VALUE = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_CLOSED_RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\z"
+# In most records quotes only enclose whole values, and one pattern can take the values out of them.
+_SIMPLE_RECORD = r'\A[^"]*+(?:(?<![^,])"[^"]*+"(?![^,])[^"]*+)*+\z'
+_SIMPLE_VALUE = r'"?+((?<=")[^"]*+|[^,]*+)"?'
 
 
 def _unquote(value: Column) -> Column:
-    inside, after = (F.regexp_extract(value, rf'\A"({_INSIDE_QUOTES})"({_PLAIN})', group) for group in (1, 2))
-    return (
-        F.when((value == "") | (value == '""'), None)
-        .when(value.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
-        .otherwise(value)
-    )
+    inside, after = (F.regexp_extract(value, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(value.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(value)
 
 
 def _values(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_VALUE}),"), 1), _unquote)
+    def split_by(value_pattern: str) -> Column:
+        return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G{value_pattern},"), 1)
+
+    one_by_one = F.transform(split_by(f"({_VALUE})"), _unquote)
+    return F.when(record.rlike(_SIMPLE_RECORD), split_by(_SIMPLE_VALUE)).otherwise(one_by_one)
 
 
 def parse_csv_files(files: DataFrame) -> DataFrame:
@@ -36,16 +42,16 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
     The status is `damaged` (an unclosed quote, or a record longer than the header), `empty`,
     `header_only`, `short` (a record lacks values) or `ok`. Damaged files have neither labels nor
-    records, and only they keep their text. Empty values are null.
+    records, and only they keep their text.
     """
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    # Generators keep the optimizer from repeating the two splits for every use of their results.
-    split = files.withColumn("lines", F.explode(F.array(F.regexp_extract_all(text, F.lit(_RECORD), 0))))
-    split = split.withColumn("rows", F.explode(F.array(F.transform("lines", _values))))
+    split = computed_once(files, lines=F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    split = computed_once(split, rows=F.transform("lines", _values))
 
     header = F.get("rows", 0)
     widths = F.transform("rows", lambda row: F.size(row))
+    # An open quote swallows the rest of the file, so it can only be in the last record.
     unclosed = ~F.try_element_at("lines", F.lit(-1)).rlike(_CLOSED_RECORD)
     status = (
         F.when(header.isNull(), "empty")

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.functions.columns import computed_once
+
 # The id of the element that holds a page's result table.
 RESULT_TABLE_ID = "basic-table"
 
@@ -100,7 +102,8 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     read = F.arrow_udf(_read_pages, "rows array<array<string>>, options array<array<string>>")
     readable = F.col("rows").isNotNull()
     return (
-        pages.select("*", F.inline(F.array(read("html"))))
+        computed_once(pages, contents=read("html"))
+        .select(*pages.columns, "contents.*")
         .withColumnRenamed("html", "body")
         .withColumns({"readable": readable, "reason": F.when(~readable, "no_result_table")})
     )

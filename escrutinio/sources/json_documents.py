@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from escrutinio.functions.columns import computed_once
 from escrutinio.functions.text import null_as_empty
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-_PRE_CONTENT = r"(?is)<pre(?:\s[^>]*)?>(.*?)</pre\s*>"
+_PRE_CONTENT = r"(?i)<pre(?:\s[^>]*)?>([^<]*+(?:<(?!/pre\s*>)[^<]*+)*+)</pre\s*>"
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,7 @@ def screen_json(fetches: DataFrame, shape: JsonShape) -> DataFrame:
     The reason is `empty`, `malformed` (not one strict JSON value) or `shape` (JSON of another kind).
     """
     text = json_text(F.col("body"))
-    # A generator keeps the optimizer from copying the parser into every later filter and column.
-    parsed = fetches.withColumn("parsed", F.explode(F.array(_parse_enclosed(text, shape.schema))))
+    parsed = computed_once(fetches, parsed=_parse_enclosed(text, shape.schema))
     doc = F.get("parsed.items", 0)
     readable = F.coalesce(_is_one_value(F.col("parsed")) & shape.holds(doc), F.lit(False))
     reason = (

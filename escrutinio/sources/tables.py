@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.file_system import extent
 from escrutinio.vocabulary import PLACE, TABLE, UNIT_LIST_COLUMNS, path_columns
 
+# So many compressed bytes of documents are worth a task of their own.
+_BYTES_PER_PARSING_TASK = 128 * 2**10
+# Spark does not split a file that is smaller than this.
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def text_columns(*names: str) -> str:
     """The schema of columns that all hold text."""
@@ -35,27 +41,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(texts: DataFrame) -> DataFrame:
-    """Prepare texts for parsing, which costs far more than reading them.
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of the Parquet files that are added to it."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A plain path would have to be a folder; a glob may also match a single file.
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
 
-    An input with too few row groups to keep half of the cores busy is dealt out over all of them, by
-    the id in its first column. Any other is parsed where it is read, without a shuffle.
+def _spread(texts: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Prepare a table's texts for parsing, which costs far more than reading them.
+
+    A table with too few files and row groups to keep half of the cores busy is dealt out by the id in
+    its first column. Any other is parsed where it is read, without a shuffle.
     """
-    cores, splits = texts.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
-        splits = texts.select(F.spark_partition_id()).distinct().count()
-    return texts.repartition(cores, texts.columns[0]) if splits <= cores / 2 else texts
+    spark = texts.sparkSession
+    n_bytes, readers = extent(spark, f"{data_dir}/{name}.parquet")
+    wanted = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARSING_TASK)
+    if 2 * readers <= wanted < 2 * n_bytes / _SMALLEST_SPLIT:
+        readers = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()
+    return texts.repartition(wanted, texts.columns[0]) if 0 < 2 * readers <= wanted else texts
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table whose texts are about to be parsed."""
-    return spread(read_table(spark, data_dir, name))
+    return _spread(read_table(spark, data_dir, name), data_dir, name)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a landed table as a stream of the Parquet files that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a glob may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+def read_document_stream(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_stream` for a table whose texts are about to be parsed."""
+    return _spread(read_stream(spark, data_dir, name, files_per_batch), data_dir, name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from escrutinio.functions.columns import computed_once
 from escrutinio.functions.text import null_as_empty
 
 _ROWS_PER_BATCH = 10_000
@@ -54,10 +55,10 @@ def _scalar_tags(body: str | None, list_tags: bool) -> list[str] | None:
         if not list_tags:
             fromstring(body or "", XMLParser(target=object()))
             return []
-        scalars = (element.tag for element in fromstring(body or "").iterfind(".//*") if not len(element))
-        return [_local_name(tag) for tag in dict.fromkeys(scalars)]
+        below_root = islice(fromstring(body or "").iter(), 1, None)
     except ParseError:
         return None
+    return [_local_name(tag) for tag in dict.fromkeys(element.tag for element in below_root if not len(element))]
 
 
 def screen_xml(fetches: DataFrame, list_tags: bool = False) -> DataFrame:
@@ -72,9 +73,7 @@ def screen_xml(fetches: DataFrame, list_tags: bool = False) -> DataFrame:
     tags = F.array_distinct(F.arrow_udf(check, ArrayType(StringType()))("body"))
     readable = F.col("labels").isNotNull()
     reason = F.when(readable, None).when(null_as_empty("body") == "", "empty").otherwise("malformed")
-    # A generator keeps the optimizer from copying the parser into later filters.
-    checked = fetches.withColumn("labels", F.explode(F.array(tags)))
-    return checked.withColumns({"readable": readable, "reason": reason})
+    return computed_once(fetches, labels=tags).withColumns({"readable": readable, "reason": reason})
 
 
 def _expand(

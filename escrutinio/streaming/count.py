@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import total
-from escrutinio.operators.documents import candidate_lines, table_tallies, votes_in
+from escrutinio.operators.documents import candidate_votes, table_tallies
 from escrutinio.operators.versions import FETCH_ORDER, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
-from escrutinio.sources.tables import read_stream, spread
+from escrutinio.sources.tables import read_document_stream
 from escrutinio.streaming.runner import quarantine_store, run_stream
 from escrutinio.vocabulary import PRESIDENT, TABLE
 
@@ -69,7 +69,7 @@ def stream_live_totals(
     quarantine = quarantine_store(spark, output)
 
     def update(batch: DataFrame, number: int) -> None:
-        fetches = triage(table_tallies(spread(batch)).withColumnRenamed("code", "mesas_c"), _TABLE)
+        fetches = triage(table_tallies(batch).withColumnRenamed("code", "mesas_c"), _TABLE)
         corrections, _ = together(
             spark,
             lambda: tables.commit(_corrections(regions.join(fetches.current, _TABLE), tables.read(number)), number),
@@ -77,7 +77,7 @@ def stream_live_totals(
         )
         totals.replace(_corrected(totals.read(number), corrections), number)
 
-    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    downloads = read_document_stream(spark, data_dir, "result_docs", files_per_batch)
     run_stream(downloads.writeStream.foreachBatch(update), output, every)
     return totals.read()
 
@@ -118,8 +118,8 @@ def stream_place_completion(
     status.replace(_place_status(tables, reports.read()))
 
     earliest = (
-        table_tallies(read_stream(spark, data_dir, "result_docs", files_per_batch))
-        .where(F.col("readable") & (votes_in(candidate_lines()) > 0))
+        table_tallies(read_document_stream(spark, data_dir, "result_docs", files_per_batch))
+        .where(F.col("readable") & (candidate_votes() > 0))
         .groupBy(F.col("code").alias("mesas_c"), "ronda")
         .agg(F.min("fetched_at").alias("reported_at"))
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder, together
 from escrutinio.functions.numbers import share
-from escrutinio.operators.documents import is_line, result_fetches
+from escrutinio.operators.documents import has_overlong_entries, result_fetches
 from escrutinio.operators.versions import DOCUMENT_KEY, FETCH_ORDER, triage
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
-from escrutinio.sources.tables import read_stream, spread
+from escrutinio.sources.tables import read_document_stream
 from escrutinio.streaming.runner import quarantine_store, run_stream
 
 
@@ -35,15 +35,14 @@ def stream_current_documents(
     documents, quarantine = documents_store(spark, output), quarantine_store(spark, output)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        screened = result_fetches(spread(batch)).withColumn("n_lines", F.size(F.filter("entries", is_line)))
-        fetches = triage(screened.drop("labels", "entries"), keep_bodies=True)
+        fetches = triage(result_fetches(batch).drop("labels", "entries"), keep_bodies=True)
         together(
             spark,
             lambda: documents.commit(fetches.current, number),
             lambda: quarantine.commit(rejects(fetches.unreadable, "result_docs"), number),
         )
 
-    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    downloads = read_document_stream(spark, data_dir, "result_docs", files_per_batch)
     run_stream(downloads.writeStream.foreachBatch(upsert), output, every)
     return documents.read().drop("body")
 
@@ -66,8 +65,8 @@ def stream_fetch_health(
         n_overlong bigint, failure_rate double"""
     health = StoredTable(spark, f"{output}/health", schema, ("ronda", "window_start"))
 
-    overlong = F.col("readable") & ~F.forall("entries", is_line)
-    fetches = result_fetches(read_stream(spark, data_dir, "result_docs", files_per_batch))
+    overlong = F.col("readable") & has_overlong_entries()
+    fetches = result_fetches(read_document_stream(spark, data_dir, "result_docs", files_per_batch))
     fetches = fetches.select("ronda", *FETCH_ORDER, "readable", overlong.alias("overlong"))
     if lateness:
         fetches = fetches.withWatermark("fetched_at", lateness)

@@ -10,19 +10,25 @@ from escrutinio.functions.numbers import total
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import RULES, clean
 from escrutinio.operators.hierarchy import TREE_KEY
-from escrutinio.operators.landing import LANDED_SCHEMA, file_rows, votes_or_voters
+from escrutinio.operators.landing import FILE_KEY, PATH, file_rows, votes_or_voters
 from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.sinks.quarantine import damaged_files
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.csv_files import parse_csv_files
-from escrutinio.sources.tables import read_stream, spread
+from escrutinio.sources.tables import read_document_stream, read_stream, text_columns
 from escrutinio.streaming.runner import quarantine_store, run_stream
-from escrutinio.vocabulary import PRESIDENT, TURNOUT
+from escrutinio.vocabulary import FIELD_LABELS, PRESIDENT, TURNOUT
+
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def records_store(spark: SparkSession, output: str) -> StoredTable:
-    """The cleaned records of unit files, by ronda and election, in `<output>/records`."""
-    schema = f"{LANDED_SCHEMA}, tipo_mesa string, reg_cod int"
+    """The cleaned records of unit files, by ronda and election, in `<output>/records`.
+
+    Path and known fields are columns; any further ones of a file are kept in `labels` and `cells`.
+    """
+    schema = f"""{text_columns(*FILE_KEY, *PATH, *FIELD_LABELS)},
+        pos int, labels array<string>, cells array<string>, tipo_mesa string, reg_cod int"""
     return StoredTable(spark, f"{output}/records", schema, partition_by=TREE_KEY)
 
 
@@ -41,8 +47,8 @@ def stream_unit_files(
     records, quarantine = records_store(spark, output), quarantine_store(spark, output)
 
     def append(batch: DataFrame, number: int) -> None:
-        files = materialize(parse_csv_files(spread(batch).where(F.col("election").isin(*RULES))))
-        rows = file_rows(files)
+        files = materialize(parse_csv_files(batch.where(F.col("election").isin(*RULES))))
+        rows = file_rows(files, *PATH, *FIELD_LABELS)
         cleaned = (clean(rows.where(F.col("election") == election), election) for election in RULES)
         together(
             spark,
@@ -50,7 +56,7 @@ def stream_unit_files(
             lambda: quarantine.commit(damaged_files(files), number),
         )
 
-    arrivals = read_stream(spark, data_dir, "unit_files", files_per_batch)
+    arrivals = read_document_stream(spark, data_dir, "unit_files", files_per_batch)
     run_stream(arrivals.writeStream.foreachBatch(append), output, every)
     comuna = [*TREE_KEY, "comunas_c"]
     return (
@@ -62,43 +68,63 @@ def stream_unit_files(
     )
 
 
+def _both_sides(vote_rows: DataFrame, turnout_rows: DataFrame) -> DataFrame:
+    """The cleaned rows that can pair, in one layout; `amount` is a result's votes or a table's electors."""
+    results = clean(vote_rows, PRESIDENT).withColumns(
+        {"is_result": F.lit(True), "mesa": F.col("mesas_d"), "amount": count_of("votos")}
+    )
+    turnout = clean(turnout_rows, TURNOUT).withColumns({"is_result": F.lit(False), "amount": count_of("total_electores")})
+    rows = results.unionByName(turnout, allowMissingColumns=True).where("mesa IS NOT NULL")
+    # Parquet can skip row groups by a number, but not by Spark's default timestamp encoding.
+    time = F.unix_micros("landed_at").alias("micros")
+    return rows.select("is_result", "row_id", time, *TABLE_KEY, "mesas_c", "opcion", "amount")
+
+
+def _new_pairs(arrived: DataFrame, earlier: DataFrame, span: int) -> DataFrame:
+    """The pairs within `span` microseconds of which at least one row has arrived for the first time."""
+    first, last = arrived.agg(F.min("micros") - span, F.max("micros") + span).first()
+    in_reach = earlier.where(F.col("micros").between(first, last))
+    partners = in_reach.join(arrived.select(*TABLE_KEY).distinct(), list(TABLE_KEY), "left_semi")
+    rows = (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(partners.withColumn("is_new", F.lit(False)))
+        .groupBy(*arrived.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    turnout = rows.where("NOT is_result").select(*TABLE_KEY, F.struct("row_id", "micros", "amount", "is_new").alias("roll"))
+    return (
+        rows.where("is_result")
+        .join(turnout, list(TABLE_KEY))
+        .where(f"(is_new OR roll.is_new) AND abs(micros - roll.micros) <= {span}")
+        .selectExpr("*", "roll.row_id AS turnout_row_id", "amount AS votos", "roll.amount AS total_electores")
+    )
+
+
 def stream_turnout_join(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    lateness: str | None = None,
     hours: int = 12,
-    salts: int = 4,
 ) -> DataFrame:
     """Pair result and turnout rows of one table that landed within `hours`, into `<output>/pairs`.
 
-    Either side may come first and however late, so all rows stay in the join's state unless
-    `lateness`, such as "7 days", bounds it. Streams get no adaptive handling of hot keys, so each
-    table's results are dealt out over `salts` tasks; a run cannot change that number once begun.
+    Either side may come first and however late, so no watermark could ever empty a stream-stream
+    join's state. The rows are kept in `<output>/rows` instead, out of the executors' memory. A batch
+    reads back those of its own hours and tables, and joins them with adaptive handling of hot keys.
     """
     output = output_folder(spark, output)
+    vote_rows, turnout_rows = (read_stream(spark, data_dir, name, files_per_batch) for name in ("vote_rows", "turnout_rows"))
+    arrivals = _both_sides(vote_rows, turnout_rows)
+    rows = StoredTable(spark, f"{output}/rows", arrivals.schema.toDDL())
+    pair_schema = """row_id bigint, turnout_row_id bigint, ronda string, mesas_c string, opcion string,
+        votos bigint, total_electores bigint"""
+    pairs = StoredTable(spark, f"{output}/pairs", pair_schema)
 
-    def landings(table: str, election: str, label: str, *columns: str) -> DataFrame:
-        rows = clean(read_stream(spark, data_dir, table, files_per_batch), election).withColumn("mesa", F.col(label))
-        rows = rows.where("mesa IS NOT NULL").select("row_id", "landed_at", *TABLE_KEY, *columns)
-        return (rows.withWatermark("landed_at", lateness) if lateness else rows).dropDuplicates(["row_id", "landed_at"])
-
-    results = landings("vote_rows", PRESIDENT, "mesas_d", "mesas_c", "opcion", "votos")
-    results = results.withColumn("salt", F.pmod(F.hash("row_id"), salts)).alias("result")
-    turnout = landings("turnout_rows", TURNOUT, "mesa", "total_electores")
-    turnout = turnout.withColumn("salt", F.explode(F.lit(list(range(salts))))).alias("turnout")
-    same_table = " AND ".join(f"result.{column} = turnout.{column}" for column in (*TABLE_KEY, "salt"))
-    span = f"INTERVAL {int(hours)} HOURS"
-    in_time = f"turnout.landed_at >= result.landed_at - {span} AND turnout.landed_at <= result.landed_at + {span}"
-    pairs = results.join(turnout, F.expr(f"{same_table} AND {in_time}")).select(
-        "result.row_id",
-        F.col("turnout.row_id").alias("turnout_row_id"),
-        "result.ronda",
-        "mesas_c",
-        "opcion",
-        *(count_of(figure).alias(figure) for figure in ("votos", "total_electores")),
-    )
-    run_stream(pairs.writeStream.format("parquet").option("path", f"{output}/pairs"), output, every)
-    return spark.read.schema(pairs.schema).parquet(f"{output}/pairs")
+    def append(batch: DataFrame, number: int) -> None:
+        arrived = rows.commit(batch, number)
+        pairs.commit(_new_pairs(arrived, rows.read(before=number), hours * _MICROS_PER_HOUR), number)
+
+    run_stream(arrivals.writeStream.foreachBatch(append), output, every)
+    return pairs.read()

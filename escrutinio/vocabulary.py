@@ -45,6 +45,11 @@ VALID, SPOILT, BLANK, TOTAL = "Válidamente Emitidos", "Votos Nulos", "Votos en
 TURNOUT_TOTAL = "TOTAL"
 
 
+def lowest_level(election: str) -> str:
+    """The lowest level at which an election is published: places for the turnout, else tables."""
+    return PLACE if election == TURNOUT else TABLE
+
+
 def levels_between(top: str, leaf: str) -> tuple[str, ...]:
     """The levels from `top` down to `leaf`, both included."""
     for level in (top, leaf):

@@ -157,6 +157,13 @@ def assembly_export(data_dir):
         yield name, len(rows), len(dict(rows)), sum(value is not None for _, row in rows for value in row.values())
 
 
+def assembly_committees(data_dir):
+    states = {(row["kind"], row["comision_id"]): "unreadable" for row in read(data_dir, "committee_docs")}
+    states |= dict.fromkeys(documents(data_dir), "landed")
+    for code, committee in listed(data_dir, "committees", "ComisionID").items():
+        yield code, committee.get("Nombre"), *(states.get((kind, code), "missing") for kind in ("votes", "attendance"))
+
+
 def assembly_members(data_dir):
     for identifier, member in members(data_dir).items():
         yield identifier, *map(member.get, ("Nombres", "ApellidoPaterno", "ApellidoMaterno", "Nombre"))
@@ -355,6 +362,7 @@ VERSIONS = {
     version.__name__: version
     for version in (
         assembly_export,
+        assembly_committees,
         assembly_members,
         plenary_sessions,
         committee_votes,

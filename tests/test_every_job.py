@@ -2,6 +2,7 @@
 
 import inspect
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,10 +62,20 @@ def check_job(spark, name: str, data_dir: str, realistic: bool) -> None:
         CHECKS[name](rows_of(result), data_dir, realistic)
 
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_job_gives_the_independent_result(spark, data_set, name):
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_set):
+    """The checks of all selected jobs on one data set, run side by side because each leaves most cores idle."""
     kind, data_dir = data_set
-    check_job(spark, name, data_dir, realistic=kind == "sample")
+    cases = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    names = [case["name"] for case in cases if case["data_set"] == kind]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check_job, spark, name, data_dir, realistic=kind == "sample") for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_job_gives_the_independent_result(outcomes, name):
+    outcomes[name].result()
 
 
 def test_every_job_that_needs_no_arguments_is_checked():

@@ -15,12 +15,18 @@ from escrutinio.plans.inputs import of_election
 from escrutinio.plans.landing.files import gather_folder, landing_completeness
 from escrutinio.plans.landing.units import overwrite_landing, resume_landing
 from escrutinio.plans.results.elections import export_election, president_results
-from escrutinio.plans.results.extracts import export_subtree, raw_election_export, results_at_level, single_unit_export
+from escrutinio.plans.results.extracts import (
+    export_subtree,
+    export_unit_files,
+    raw_election_export,
+    results_at_level,
+    single_unit_export,
+)
 from escrutinio.plans.results.reports import first_round_report, second_round_report
 from escrutinio.plans.results.timeline import merge_history, result_history
 from escrutinio.plans.stacked.preparation import join_check
 from escrutinio.sinks.join_report import JoinMismatch
-from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.landing import landed_rows, landing_store
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import PLACE, PRESIDENT, TURNOUT, path_columns
 from tests.builders import TURNOUT_LABELS, VOTE_LABELS, at, result_body
@@ -63,7 +69,7 @@ def test_an_election_is_exported_with_all_its_labels_and_its_rejects(spark, tabl
     cleaned = spark.read.parquet(f"{folder}/cleaned")
     assert cleaned.columns[15:] == [*VOTE_LABELS, "Obs. `a`", "Votos_2", "tipo_mesa", "reg_cod", "ronda"]
     assert rows_of(cleaned.where("pos = 0"), "Votos", "Votos_2") == [("1.204", "5"), ("3", None)]
-    assert landing_store(spark, folder, UNIT_KEY).read().count() == 5
+    assert landed_rows(landing_store(spark, folder, UNIT_KEY)).count() == 5
     assert rows_of(spark.read.parquet(f"{folder}/empty_units"), "circ_electoral_c") == [("8",)]
     assert quarantined(folder, "reason", "pos") == [("malformed", None), ("overlong", 1)]
 
@@ -103,7 +109,7 @@ def test_results_can_be_taken_at_any_level(spark, tables, level, code):
     assert rows_of(results_at_level(spark, tables.save(), level), f"{level}_c", "votos") == [(code, 5)]
 
 
-@pytest.mark.parametrize("failing_step", ["unit_rows", "write_quarantine", "write_table", "write_join_check"])
+@pytest.mark.parametrize("failing_step", ["unit_sheets", "write_quarantine", "write_table", "write_join_check"])
 def test_a_report_that_is_restarted_at_any_step_comes_out_the_same(spark, tables, output, monkeypatch, failing_step):
     name, _ = two_units(tables)
     tables.add("unit_files", election=PRESIDENT, file_name=name, csv_text=HEADER + "7,p7,t7,1V,Ana,2\n")
@@ -174,8 +180,8 @@ def test_an_upsert_replaces_a_unit_whatever_its_files_were_called(spark, tables,
 
     account = overwrite_landing(spark, data, output).where(of_election(PRESIDENT)).drop("ronda", "election")
     assert rows_of(account) == [("7", "replaced", 2, 2, 14), ("8", "inserted", 0, 2, 16), ("closed", "kept", 2, 2, 4)]
-    stored = store.read().where(of_election(PRESIDENT))
-    assert rows_of(stored, "circ_electoral_c", "votos") == [("7", "7")] * 2 + [("8", "8")] * 2 + [("closed", "2")] * 2
+    stored = landed_rows(store).where(of_election(PRESIDENT))
+    assert rows_of(stored, "circ_electoral_c", "Votos") == [("7", "7")] * 2 + [("8", "8")] * 2 + [("closed", "2")] * 2
     assert quarantined(output, "origin", "reason") == [("stray.csv", "no_unit")]
     before = rows_of(store.read())
     overwrite_landing(spark, data, output)
@@ -221,6 +227,17 @@ def test_a_single_unit_becomes_a_file_that_can_be_gathered(spark, tables, output
     assert rows_of(gathered, "file_name", "comunas_c", "total_electores") == [(name, "0301", 1000)]
 
 
+def test_unit_files_gather_into_the_same_results_as_the_documents(spark, tables, output):
+    two_units(tables)
+    data = tables.save()
+    assert rows_of(export_unit_files(spark, data, PRESIDENT, output=output)) == [("pv", "7", 2), ("pv", "8", 2)]
+    folder = Path(output) / PRESIDENT / "units" / "ronda=pv"
+    assert sorted(file.parent.name for file in folder.rglob("*.csv")) == ["unit=7", "unit=8"]
+    columns = [*path_columns(PLACE), "mesas_c", "opcion", "votos", "tipo_mesa"]
+    gathered = gather_folder(spark, str(folder), "pv", PRESIDENT)
+    assert_rows(gathered.select(*columns), president_results(spark, data).select(*columns))
+
+
 def test_a_subtree_carries_the_upper_path_that_it_is_given(spark, tables, output):
     two_units(tables)
     data, upper = tables.save(), ["1", "Given", "2", None]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from escrutinio.plans.assembly.alignment import ideal_points
+from escrutinio.operators.ideal_points import ideal_points
 from escrutinio.plans.inputs import read_votes
 from escrutinio.plans.models.anomalies import table_anomaly_model
 from escrutinio.plans.models.places import place_clusters

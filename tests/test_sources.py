@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from escrutinio.operators.hierarchy import list_fetches, list_nodes
+from escrutinio.operators.landing import file_records
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.folders import read_committee_folder, read_site_mirror
 from escrutinio.sources.html_pages import screen_pages
@@ -64,7 +65,7 @@ def test_csv_statuses(spark):
         "a,b\n1,2,": ("damaged", None, []),
         'a,b\n1,2\n3,"cut': ("damaged", None, []),
         'a,b\n1,"cut""': ("damaged", None, []),
-        '\N{ZERO WIDTH NO-BREAK SPACE}"a",\r\n\r\n"",S\\N \r\n': ("ok", ["a", None], [[None, "S\\N "]]),
+        '\N{ZERO WIDTH NO-BREAK SPACE}"a",\r\n\r\n"",S\\N \r\n': ("ok", ["a", ""], [["", "S\\N "]]),
         'a,b\n5" pipe,"x\n\n""y"",z"': ("ok", ["a", "b"], [['5" pipe', 'x\n\n"y",z']]),
     }
     parsed = parse_csv_files(texts(spark, files, "csv_text"))
@@ -78,7 +79,13 @@ def test_csv_splitting_agrees_with_the_standard_library_on_arbitrary_text(spark)
     for text, (status, records) in zip(files, parsed):
         _, *expected, last = filter(None, csv.reader(io.StringIO(text + "\nend", newline="")))
         assert (status == "damaged") == (last != ["end"])
-        assert status == "damaged" or records == [[value or None for value in row] for row in expected]
+        assert status == "damaged" or records == expected
+
+
+def test_empty_and_missing_csv_values_are_null(spark):
+    parsed = parse_csv_files(texts(spark, ['Votos,Mesa,Partido,Electo\n,"", \n'], "csv_text"))
+    fields = ("votos", "mesa", "partido", "electo", "opcion")
+    assert rows_of(file_records(parsed, *fields), *fields) == [(None, None, " ", None, None)]
 
 
 def test_a_long_csv_value_full_of_quotes_is_read_whole(spark):

@@ -72,12 +72,13 @@ def test_bodies_are_stored_and_a_repeated_failure_is_quarantined_once(spark, tab
     assert rows_of(quarantine_store(spark, output).read(), "content") == [(bad["body"],)]
 
 
-@pytest.mark.parametrize("lateness", [None, "7 days"])
-def test_rows_pair_within_exactly_twelve_hours(spark, tables, lateness):
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_rows_pair_within_exactly_twelve_hours(spark, tables, files_per_batch):
     tables.votes("1", {"Ana": 5}, mesas_d="1V")
     for electors, minute in enumerate((-721, -720, 720, 720.01)):
         tables.turnout("1V", electors, 0, minute=minute)
-    assert rows_of(stream_turnout_join(spark, tables.save(), lateness=lateness), "total_electores") == [(1,), (2,)]
+        data = tables.save()
+    assert rows_of(stream_turnout_join(spark, data, files_per_batch=files_per_batch), "total_electores") == [(1,), (2,)]
 
 
 def test_a_bound_on_lateness_keeps_what_arrives_within_it(spark, tables):
