@@ -7,6 +7,7 @@ from typing import get_args, get_origin
 
 from escrutinio.jobs import all_jobs
 from escrutinio.session import build_session
+from escrutinio.sinks.exports import CSV_FORMAT
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -40,6 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of landed tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
+        command.add_argument("--csv", action="store_true", help="save as CSV for spreadsheets, not as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -48,9 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, path = options.pop("job"), options.pop("save")
+    job, path, as_csv = options.pop("job"), options.pop("save"), options.pop("csv")
     result = job(build_session(), **options)
-    if path:
+    if path and as_csv:
+        result.write.options(**CSV_FORMAT).csv(path)
+    elif path:
         result.write.parquet(path)
     else:
         result.show(truncate=40)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import total
 from escrutinio.operators.assembly import CAST_OPTIONS
-from escrutinio.operators.groups import with_group_totals
+from escrutinio.operators.groups import never_broadcast, with_group_totals
 
 _BLOCK = ["comision_id", "block"]
 _MASKS = [option.lower() for option in CAST_OPTIONS]
@@ -56,8 +56,8 @@ def agreement_counts(masks: DataFrame, min_shared: int, tile_size: int = 256) ->
     alike = " | ".join(f"({mask} & other.{mask})" for mask in _MASKS)
     return (
         _possible_pairs(masks, min_shared, tile_size)
-        .join(masks, "name")
-        .join(partners, ["partner", *_BLOCK])
+        .join(never_broadcast(masks), "name")
+        .join(never_broadcast(partners), ["partner", *_BLOCK])
         .groupBy(F.least("name", "partner").alias("member_a"), F.greatest("name", "partner").alias("member_b"))
         .agg(F.expr("sum(bit_count(voted & other.voted)) AS n_shared"), F.expr(f"sum(bit_count({alike})) AS n_agreed"))
         .where(F.col("n_shared") >= min_shared)

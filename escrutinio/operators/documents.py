@@ -12,6 +12,7 @@ from escrutinio.functions.addresses import address_of, result_address_parts
 from escrutinio.functions.columns import computed_once
 from escrutinio.functions.numbers import array_total
 from escrutinio.functions.text import count_of, is_candidate
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.labelled import labelled_rows, position_of
 from escrutinio.sources.json_documents import RESULT, screen_json
@@ -69,12 +70,9 @@ def overlong_entries(documents: DataFrame) -> DataFrame:
 
 
 def with_documents(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Attach each node's current document, still in one piece; nodes without one are dropped.
-
-    Parsed documents are many times larger than Spark estimates, so it is told never to broadcast them.
-    """
+    """Attach each node's current document, still in one piece; nodes without one are dropped."""
     contents = documents.select(*NODE_KEY, *SHEET_COLUMNS)
-    return nodes.join(contents.hint("merge"), list(NODE_KEY[::-1]))
+    return nodes.join(never_broadcast(contents), list(NODE_KEY[::-1]))
 
 
 def with_tally(fetches: DataFrame) -> DataFrame:
@@ -107,6 +105,11 @@ def first_lines() -> Column:
     return F.filter("tally", lambda line, index: F.array_position("tally.opcion", line["opcion"]) == index + 1)
 
 
+def first_count(opcion: Column | str) -> Column:
+    """The votes on the first line of a `tally` that has this opcion; null without one."""
+    return F.get("tally.votos", F.array_position("tally.opcion", opcion).cast("int") - 1)
+
+
 def candidate_votes() -> Column:
     """The sum of the candidates' votes in a `tally`."""
     return array_total(candidate_lines()["votos"])

@@ -1,4 +1,4 @@
-"""Group-wise operations that stay parallel when one group holds a large part of all rows."""
+"""Joins and group-wise operations that hold up when a side is large or one group has most of the rows."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,21 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return found
 
 
+def broadcast_if_few(keys: DataFrame, bound: int = 10_000) -> DataFrame:
+    """The keys for a join, marked for broadcast if there prove to be at most `bound` of them.
+
+    Spark takes a few keys drawn from a large table for many. It would shuffle the whole other side
+    before adaptive execution noticed the mistake.
+    """
+    found = keys.limit(bound + 1).toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if len(found) <= bound else keys
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that is many times larger than Spark estimates, as parsed or exploded rows are."""
+    return rows.hint("merge")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a summary that has one row per key; null keys match each other.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize
 from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts
 from escrutinio.functions.columns import computed_once
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.versions import Triage
 from escrutinio.sources.json_documents import LIST, screen_json
 from escrutinio.vocabulary import (
@@ -117,19 +118,22 @@ class Hierarchy:
         nodes = self.nodes.where((F.col("level") == level) & F.col("parent_code").eqNullSafe(parent_code))
         return nodes.selectExpr(*TREE_KEY, f"code AS {level}_c", f"name AS {level}_d")
 
+    def for_join(self, nodes: DataFrame, level: str) -> DataFrame:
+        """Mark nodes of a level to be broadcast or shuffled, according to the level's measured size."""
+        return F.broadcast(nodes) if level in self.small_levels else never_broadcast(nodes)
+
     def _step(self, paths: DataFrame, parent_code: Column, level: str, how: str) -> DataFrame:
         """Extend paths by the nodes of `level` that are listed under `parent_code`.
 
         Lists are looked up by a key that holds their level, so one broadcast serves all small levels.
         """
-        is_small = level in self.small_levels
-        nodes = self.nodes.where(F.col("level").isin(sorted(self.small_levels) if is_small else [level]))
-        children = nodes.selectExpr(
+        levels = sorted(self.small_levels) if level in self.small_levels else [level]
+        children = self.nodes.where(F.col("level").isin(levels)).selectExpr(
             *TREE_KEY, "concat(parent_code, '/', level) AS list", f"code AS {level}_c", f"name AS {level}_d"
         )
         # Unlike `concat`, this is never null, so no inferred filter makes the levels' broadcasts differ.
         parents = paths.withColumn("list", F.concat_ws("/", parent_code, F.lit(level)))
-        return parents.join(children.hint("broadcast" if is_small else "merge"), ["list", *TREE_KEY], how).drop("list")
+        return parents.join(self.for_join(children, level), ["list", *TREE_KEY], how).drop("list")
 
     def descend(self, paths: DataFrame, top: str, leaf: str, how: str = "inner") -> DataFrame:
         """Extend paths that end at `top` down to `leaf`. Dead ends stay only in a `left` walk."""

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.operators.groups import join_summary
+from escrutinio.operators.groups import join_summary, never_broadcast
 
 
 def _with_shortenings(names: DataFrame, column: str) -> DataFrame:
@@ -21,7 +21,7 @@ def within_one_edit(names: DataFrame, known: DataFrame) -> DataFrame:
     Such texts become equal when at most one character is deleted from each, so they are found by an
     equi-join and no other pairs are compared.
     """
-    pairs = _with_shortenings(names, "name").join(_with_shortenings(known, "known"), "shortening")
+    pairs = _with_shortenings(names, "name").join(never_broadcast(_with_shortenings(known, "known")), "shortening")
     measured = pairs.select("name", "known", F.levenshtein("name", "known", 1).alias("distance"))
     return measured.where("distance >= 0").distinct()
 

@@ -37,7 +37,8 @@ def assembly_committees(spark: SparkSession, data_dir: str) -> DataFrame:
         any_readable = F.bool_or(F.when(F.col("kind") == kind, F.col("readable")))
         return F.when(any_readable, "landed").when(~any_readable, "unreadable").alias(kind)
 
-    states = screen_xml(read_documents(spark, data_dir, "committee_docs")).groupBy("comision_id").agg(*map(state, kinds))
+    fetches = screen_xml(read_documents(spark, data_dir, "committee_docs"))
+    states = fetches.groupBy("comision_id").agg(*map(state, kinds))
     return committees.join(states, "comision_id", "left").fillna("missing", kinds)
 
 

@@ -1,12 +1,12 @@
 """Check the published documents against themselves and against each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, together
 from escrutinio.functions.addresses import leaf_level
 from escrutinio.functions.numbers import array_total, total
-from escrutinio.operators.documents import candidate_lines, table_tallies, with_tally
+from escrutinio.operators.documents import candidate_lines, first_count, table_tallies, with_tally
 from escrutinio.operators.hierarchy import NODE_KEY, areas
 from escrutinio.operators.landing import UNIT_KEY
 from escrutinio.operators.versions import current
@@ -77,11 +77,8 @@ def tally_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The candidates must sum to the valid votes, and valid, spoilt and blank votes to the total.
     """
-
-    def figure(opcion: str) -> Column:
-        return F.get("tally.votos", F.array_position("tally.opcion", opcion).cast("int") - 1)
-
-    figures = {"valid": figure(VALID), "spoilt": figure(SPOILT), "blank": figure(BLANK), "total": figure(TOTAL)}
+    summary_lines = {"valid": VALID, "spoilt": SPOILT, "blank": BLANK, "total": TOTAL}
+    figures = {name: first_count(opcion) for name, opcion in summary_lines.items()}
     uncounted = (F.size("candidates") == 0) | F.exists("candidates", lambda line: line["votos"].isNull())
     problem = (
         F.when(F.expr("uncounted OR valid + spoilt + blank + total IS NULL"), "incomplete")

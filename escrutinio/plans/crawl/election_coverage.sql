@@ -8,7 +8,8 @@ WITH menu_groups AS (
     SELECT ronda, source, address, string_split(address, '/')[3] AS election, bool_or(reason IS NULL) AS is_readable,
         regexp_full_match(address, '(?s)/data/[^/]+/filters/[^/]+/.*\.json') AS is_list,
         regexp_full_match(address, '/data/[^/]+/computo(mesas|/[^/]+)/[^/]+\.json') AS is_result,
-        source = 'list_docs' AND regexp_full_match(address, '/data/[^/]+/filters/(regiones|comunas)/all\.json') AS is_root
+        source = 'list_docs'
+            AND regexp_full_match(address, '/data/[^/]+/filters/(regiones|comunas)/all\.json') AS is_root
     FROM json_downloads WHERE source != 'menu_docs' GROUP BY ronda, source, address
 ), crawled AS (
     SELECT ronda, election, count(*) FILTER (is_list) AS n_lists, count(*) FILTER (is_result) AS n_results,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.file_system import exists
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_unit_list
-from escrutinio.plans.inputs import read_lists
+from escrutinio.plans.inputs import elections_in, read_lists
 from escrutinio.sinks.exports import read_csv, write_csv
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import SCHEMAS, read_table
@@ -29,7 +29,7 @@ def read_levels(spark: SparkSession, output: str) -> DataFrame:
 
 def _outside(rows: DataFrame, covered: DataFrame) -> DataFrame:
     """The rows of rondas and elections that do not occur in `covered`."""
-    return rows.join(covered.select(*TREE_KEY).distinct(), list(TREE_KEY), "left_anti")
+    return rows.join(elections_in(covered), list(TREE_KEY), "left_anti")
 
 
 def _walk(lists: DataFrame) -> DataFrame:

@@ -79,12 +79,12 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     `distance` counts the links between the two and `n_chains` the different ways. Working from the
     top, a level's ancestors are its parents and theirs, so each level is joined only once.
     """
-    nodes = read_hierarchy(spark, data_dir, F.col("parent_code").isNotNull()).nodes
+    hierarchy = read_hierarchy(spark, data_dir, F.col("parent_code").isNotNull())
     ancestor = ["ancestor_level", "ancestor_code"]
     pair = [*TREE_KEY, *ancestor, "level", "code", "distance"]
     by_level: list[DataFrame] = []
     for parent, level in pairwise(LEVELS):
-        links = nodes.where(f"level = '{level}'").select(*NODE_KEY, "parent_code")
+        links = hierarchy.nodes.where(f"level = '{level}'").select(*NODE_KEY, "parent_code")
         chains = links.selectExpr(
             *NODE_KEY,
             f"'{parent}' AS ancestor_level",
@@ -96,7 +96,7 @@ def hierarchy_closure(spark: SparkSession, data_dir: str) -> DataFrame:
             above = by_level[-1].selectExpr(
                 *TREE_KEY, *ancestor, "code AS parent_code", "distance + 1 AS distance", "n_chains"
             )
-            longer = links.join(above, ["parent_code", *TREE_KEY])
+            longer = hierarchy.for_join(links, level).join(above, ["parent_code", *TREE_KEY])
             chains = chains.unionByName(longer.groupBy(*pair).agg(F.sum("n_chains").alias("n_chains")))
         by_level.append(chains.select(*pair, "n_chains"))
     return reduce(DataFrame.union, by_level)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import together
 from escrutinio.functions.addresses import leaf_level, unit_file_name
 from escrutinio.operators.documents import result_fetches
+from escrutinio.operators.groups import broadcast_if_few
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_paths, list_fetches
 from escrutinio.operators.standing import standing_candidates, standing_turnout, standing_votes
 from escrutinio.operators.versions import triage
@@ -15,13 +16,13 @@ from escrutinio.sinks.quarantine import document_rejects, rejects
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_documents, read_table
 
-# The downloads that a job is about: a condition, or rows that hold the wanted rondas and elections.
+# The downloads that a job is about: a condition, or a table of the wanted rondas and elections.
 Scope = Column | DataFrame | None
 
 
 def _within(fetches: DataFrame, scope: Scope) -> DataFrame:
     if isinstance(scope, DataFrame):
-        return fetches.join(scope.select(*TREE_KEY).distinct(), list(TREE_KEY), "left_semi")
+        return fetches.join(scope, list(TREE_KEY), "left_semi")
     return fetches if scope is None else fetches.where(scope)
 
 
@@ -31,6 +32,11 @@ def of_election(election: str, ronda: str | None = None) -> Column:
     return scope if ronda is None else scope & (F.col("ronda") == ronda)
 
 
+def elections_in(rows: DataFrame) -> DataFrame:
+    """The scope of the rondas and elections that occur in some rows."""
+    return broadcast_if_few(rows.select(*TREE_KEY).distinct())
+
+
 def read_lists(spark: SparkSession, data_dir: str, scope: Scope = None) -> DataFrame:
     """The screened fetches of `list_docs`."""
     return _within(list_fetches(read_documents(spark, data_dir, "list_docs")), scope)

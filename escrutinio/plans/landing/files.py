@@ -10,7 +10,8 @@ from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import share
 from escrutinio.functions.text import count_of, empty_as_null, is_candidate
 from escrutinio.operators.cleaning import RULES, clean, rules_for
-from escrutinio.operators.documents import first_lines, table_tallies
+from escrutinio.operators.documents import first_count, table_tallies
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.labelled import Layout, is_named
 from escrutinio.operators.landing import FILE_KEY, PATH, file_records
@@ -99,9 +100,11 @@ def stale_unit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     records = file_records(read_unit_files(spark, data_dir, of_election(PRESIDENT)), "mesas_c", "opcion", "votos")
     landed = records.where(is_candidate()).withColumn("landed", count_of("votos")).drop("votos")
     documents = current(table_tallies(read_documents(spark, data_dir, "result_docs")))
-    published = documents.select("ronda", F.col("code").alias("mesas_c"), F.inline(first_lines()))
+    published = documents.select("ronda", F.col("code").alias("mesas_c"), "tally")
     tables = (
-        landed.join(published, ["mesas_c", "opcion", "ronda"])
+        landed.join(never_broadcast(published), ["mesas_c", "ronda"])
+        .where(F.array_contains("tally.opcion", F.col("opcion")))
+        .withColumn("votos", first_count(F.col("opcion")))
         .groupBy("ronda", "file_name", "mesas_c")
         .agg(
             F.count("*").alias("n_compared"),

@@ -16,7 +16,7 @@ from escrutinio.operators.landing import (
     votes_or_voters,
     without_units,
 )
-from escrutinio.plans.inputs import read_saved_units, read_site, read_unit_files
+from escrutinio.plans.inputs import elections_in, read_saved_units, read_site, read_unit_files
 from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.landing import landing_store
 from escrutinio.sinks.quarantine import damaged_files, rejects, write_quarantine
@@ -32,14 +32,15 @@ def resume_landing(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output = output_folder(spark, output)
     store, wanted = landing_store(spark, output), read_saved_units(spark, data_dir)
+    scope = elections_in(wanted)
 
     def count_kept() -> DataFrame:
-        files = read_unit_files(spark, data_dir, wanted).selectExpr(*FILE_KEY, "bigint(size(records)) AS n_rows")
+        files = read_unit_files(spark, data_dir, scope).selectExpr(*FILE_KEY, "bigint(size(records)) AS n_rows")
         stored = store.read().groupBy(*FILE_KEY).agg(F.sum("n_lines").alias("n_rows"))
         files = materialize(files)
         return files.unionByName(without_units(stored, files))
 
-    site, kept = together(spark, lambda: read_site(spark, data_dir, wanted), count_kept)
+    site, kept = together(spark, lambda: read_site(spark, data_dir, scope), count_kept)
     landed, _ = together(
         spark,
         lambda: store.commit(unit_sheets(without_units(wanted, kept), site.hierarchy, site.documents)),

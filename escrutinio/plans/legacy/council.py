@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from escrutinio.functions.numbers import array_total, share, total
 from escrutinio.functions.text import count_of
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.legacy import legacy_fetches, pact_runners, runners_of
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import of_election, read_hierarchy
@@ -21,8 +22,9 @@ def _runner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = paths.selectExpr("ronda", "comunas_c AS cod_com", "mesas_c").distinct()
     fetches = legacy_fetches(read_documents(spark, data_dir, "legacy_docs"), COUNCIL)
     table_key = ["mesas_c", "ronda"]
+    documents = current(fetches.withColumn("runners", pact_runners()), table_key)
     return (
-        tables.join(current(fetches.withColumn("runners", pact_runners()), table_key), table_key)
+        tables.join(never_broadcast(documents), table_key)
         .select(*_COMUNA, F.inline("runners"))
         .dropna(subset=["pacto", "nombre"])
         .groupBy(*_COMUNA, "pacto", "nombre")

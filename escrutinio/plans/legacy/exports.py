@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder, together
 from escrutinio.functions.text import count_of
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.legacy import legacy_fetches, pact_runners, runner, sole_runners
 from escrutinio.operators.versions import triage
@@ -72,7 +73,7 @@ def export_legacy_election(spark: SparkSession, data_dir: str, election: str, ou
     is_runner = F.col("pos") >= len(_SUMMARY_NAMES)
     export = (
         hierarchy.paths(TABLE, top=COMUNA)
-        .join(documents.hint("merge"), ["mesas_c", *TREE_KEY])
+        .join(never_broadcast(documents), ["mesas_c", *TREE_KEY])
         .select(*(F.col(source).alias(name) for name, source in _CONTEXT.items()), F.posexplode("rows"))
         .select(*_CONTEXT, "pos", "col.*")
         .withColumns({"votos": count_of("votos"), "electo": F.when(is_runner, ~F.col("mark").eqNullSafe(""))})

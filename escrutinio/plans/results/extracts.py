@@ -9,6 +9,7 @@ from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.documents import SHEET_COLUMNS, lines, with_documents
+from escrutinio.operators.groups import broadcast_if_few
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.labelled import Layout, is_named, occurrences
 from escrutinio.operators.versions import current, triage
@@ -18,6 +19,7 @@ from escrutinio.sinks.quarantine import document_rejects, write_quarantine
 from escrutinio.sources.tables import text_columns
 from escrutinio.vocabulary import (
     COMUNA,
+    COUNTRY,
     FIELD_LABELS,
     FIRST_BALLOT,
     LEVELS,
@@ -46,11 +48,16 @@ def _documents_at(spark: SparkSession, data_dir: str, election: str, level: str)
 
 
 def results_at_level(spark: SparkSession, data_dir: str, level: str = COMUNA, election: str = PRESIDENT) -> DataFrame:
-    """Give the results that the site publishes for each node of a level, summary lines included."""
-    nodes, documents = _nodes_at(spark, data_dir, election, level), _documents_at(spark, data_dir, election, level)
+    """Give the results that the site publishes for each node of a level, summary lines included.
+
+    The level may be any from `regiones` to `mesas`, or `pais` for the national totals, which have no path.
+    """
+    sheets, path = _documents_at(spark, data_dir, election, level), []
+    if level != COUNTRY:
+        sheets, path = with_documents(_nodes_at(spark, data_dir, election, level), sheets), path_columns(level)
     fields = ("opcion", "partido", "votos", "porcentaje")
-    rows = lines(with_documents(nodes, documents), *fields).withColumn("votos", count_of("votos"))
-    return rows.select("ronda", *path_columns(level), "pos", "is_summary", *fields)
+    rows = lines(sheets, *fields).withColumn("votos", count_of("votos"))
+    return rows.select("ronda", *path, "pos", "is_summary", *fields)
 
 
 def _leaf_sheets(spark: SparkSession, data_dir: str, election: str, leaf: str) -> tuple[DataFrame, Layout]:
@@ -147,7 +154,8 @@ def export_subtree(
     needed_lists = F.when(F.col("level") == start, F.col("parent_code") == code).otherwise(F.col("level").isin(*walked))
     hierarchy = read_hierarchy(spark, data_dir, scope & needed_lists)
     leaves = materialize(hierarchy.leaves(hierarchy.listed(start, code), start, leaf).withColumns(given))
-    wanted = read_results(spark, data_dir, scope).join(leaves, list(NODE_KEY), "left_semi")
+    codes = broadcast_if_few(leaves.select("code"))
+    wanted = read_results(spark, data_dir, scope & (F.col("level") == leaf)).join(codes, "code", "left_semi")
 
     file_name = unit_file_name() if start in (PLACE, TABLE) else F.lit(f"{parent}-{code}.csv")
     sheets = materialize(with_documents(leaves, current(wanted)).withColumn("file_name", file_name))

@@ -13,7 +13,7 @@ from escrutinio.file_system import children, publish_file
 from escrutinio.functions.columns import quoted
 
 # UTF-8 with a header and doubled quotes, leaving white space and line breaks in values as they are.
-_CSV = {
+CSV_FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -22,7 +22,7 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Unless null is given a spelling that never occurs, Spark reads a quoted empty text as null too.
-_CSV_READING = _CSV | {"multiLine": True, "nullValue": "\uffff"}
+_CSV_READING = CSV_FORMAT | {"multiLine": True, "nullValue": "\uffff"}
 
 _LONGEST_FILE_NAME = 240
 
@@ -56,7 +56,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
     With `partition_by`, only the partitions that occur in `rows` are replaced.
     """
-    writer = rows.write.options(**_CSV, partitionOverwriteMode="dynamic").partitionBy(*partition_by)
+    writer = rows.write.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").partitionBy(*partition_by)
     writer.csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema)
 
@@ -73,7 +73,7 @@ def safe_file_name(name: str) -> str:
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
     """Write rows that are already computed as one named CSV file, and return its path."""
     spark, staging, target = rows.sparkSession, f"{folder}/_staging", f"{folder}/{safe_file_name(name)}"
-    rows.coalesce(1).write.options(**_CSV).csv(staging, mode="overwrite")
+    rows.coalesce(1).write.options(**CSV_FORMAT).csv(staging, mode="overwrite")
     (part,) = (child for child in children(spark, staging) if child.endswith(".csv"))
     publish_file(spark, f"{staging}/{part}", target)
     return target

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from escrutinio.functions.columns import computed_once
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote opens only at the start of a value, and quotes inside are doubled. All quantifiers are
 # possessive, so matching takes linear time.

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escrutinio.sources.tables import text_columns
+from escrutinio.vocabulary import UNIT_LIST_COLUMNS
+
 
 def _texts(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -25,6 +28,13 @@ def read_csv_folder(spark: SparkSession, folder: str, ronda: str, election: str)
     )
 
 
+def read_level_file(spark: SparkSession, path: str, ronda: str, election: str) -> DataFrame:
+    """A saved list of units in CSV, shaped like `level_cache`. A file with another header is refused."""
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+    units = spark.read.csv(path, text_columns(*UNIT_LIST_COLUMNS), **options)
+    return units.select(F.lit(ronda).alias("ronda"), F.lit(election).alias("election"), "*")
+
+
 def read_site_mirror(spark: SparkSession, folder: str, ronda: str, host: str) -> DataFrame:
     """The `*.json` files of a mirrored site, shaped like `list_docs` and `result_docs`.
 

@@ -36,9 +36,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,7 +62,7 @@ def _spread(texts: DataFrame, data_dir: str, name: str) -> DataFrame:
     its first column. Any other is parsed where it is read, without a shuffle.
     """
     spark = texts.sparkSession
-    n_bytes, readers = extent(spark, f"{data_dir}/{name}.parquet")
+    n_bytes, readers = extent(spark, table_path(data_dir, name))
     wanted = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARSING_TASK)
     if 2 * readers <= wanted < 2 * n_bytes / _SMALLEST_SPLIT:
         readers = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()

@@ -12,16 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
 from escrutinio.functions.columns import computed_once
 from escrutinio.functions.text import null_as_empty
 
 _ROWS_PER_BATCH = 10_000
 
-# XML forbids this control character, so it can part the cells of a row on their way to the JVM.
-_SEPARATOR = "\x1f"
-
 Scalars = dict[str, str | None]
 
 
@@ -79,15 +76,12 @@ def screen_xml(fetches: DataFrame, list_tags: bool = False) -> DataFrame:
 def _expand(
     documents: DataFrame,
     keys: Sequence[str],
-    text_columns: Iterable[str],
+    contents: Sequence[StructField],
     rows_of: Callable[[Element], Iterable[tuple]],
 ) -> DataFrame:
-    """Stream `rows_of(root)`, each a position, a depth and texts, out of every `body` in batches."""
-    schema = StructType(
-        [documents.schema[key] for key in keys]
-        + [StructField(name, IntegerType()) for name in ("pos", "depth")]
-        + [StructField(name, StringType()) for name in text_columns]
-    )
+    """Stream `rows_of(root)`, each a position, a depth and `contents`, out of every `body` in batches."""
+    place = [StructField(name, IntegerType()) for name in ("pos", "depth")]
+    schema = StructType([*(documents.schema[key] for key in keys), *place, *contents])
     arrow_schema = to_arrow_schema(schema)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +95,10 @@ def _expand(
     return documents.select(*keys, "body").mapInArrow(expand, schema)
 
 
+def _text_fields(names: Iterable[str]) -> list[StructField]:
+    return [StructField(name, StringType()) for name in names]
+
+
 def flat_rows(documents: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
     """One row per element of a readable `body` that has children, all of them scalars.
 
@@ -114,7 +112,7 @@ def flat_rows(documents: DataFrame, keys: Sequence[str], columns: dict[str, str]
         for pos, (depth, values) in enumerate(_innermost_elements(root)):
             yield pos, depth, *map(values.get, tags)
 
-    return _expand(documents, keys, columns, rows_of)
+    return _expand(documents, keys, _text_fields(columns), rows_of)
 
 
 def flat_cells(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,11 +120,10 @@ def flat_cells(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def rows_of(root: Element) -> Iterator[tuple]:
         for pos, (depth, values) in enumerate(_innermost_elements(root)):
-            yield pos, depth, _SEPARATOR.join([f"{tag} {value}" for tag, value in values.items() if value])
+            yield pos, depth, values
 
-    rows = _expand(documents, keys, ["cells"], rows_of).where(F.col("cells") != "")
-    cells = F.str_to_map("cells", F.lit(_SEPARATOR), F.lit(" "))
-    return rows.select(*keys, "pos", F.explode(cells).alias("tag", "value"), "depth")
+    rows = _expand(documents, keys, [StructField("cells", MapType(StringType(), StringType()))], rows_of)
+    return rows.select(*keys, "pos", F.explode("cells").alias("tag", "value"), "depth").where("value IS NOT NULL")
 
 
 def list_entries(documents: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
@@ -137,4 +134,4 @@ def list_entries(documents: DataFrame, keys: Sequence[str], columns: dict[str, s
         for pos, entry in enumerate(root):
             yield pos, 1, *map(_scalars(entry).get, tags)
 
-    return _expand(documents, keys, columns, rows_of).drop("depth")
+    return _expand(documents, keys, _text_fields(columns), rows_of).drop("depth")

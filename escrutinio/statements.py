@@ -4,12 +4,13 @@ They are written for DuckDB over views named after the landed tables, and the te
 its statement. Terms that many statements share are defined once, in `plans/definitions`.
 """
 
+import inspect
 import re
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
-_DEFINITIONS = _PACKAGE / "plans" / "definitions"
+_DEFINITIONS = Path(__file__).parent / "plans" / "definitions"
 
 
 @cache
@@ -29,7 +30,7 @@ def with_definitions(sql: str) -> str:
     return f"WITH {terms}\nSELECT * FROM (\n{sql})" if terms else sql
 
 
-def sql_statements() -> dict[str, str]:
-    """Each job's complete statement, by the job's name."""
-    files = (file for file in sorted(_PACKAGE.rglob("*.sql")) if file.parent != _DEFINITIONS)
-    return {file.stem: with_definitions(file.read_text("utf-8")) for file in files}
+def statement_of(job: Callable) -> str | None:
+    """The complete statement from the file that is named after a job and lies beside it, if there is one."""
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return with_definitions(file.read_text("utf-8")) if file.exists() else None

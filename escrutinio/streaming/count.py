@@ -70,12 +70,13 @@ def stream_live_totals(
 
     def update(batch: DataFrame, number: int) -> None:
         fetches = triage(table_tallies(batch).withColumnRenamed("code", "mesas_c"), _TABLE)
+        standing = tables.read(before=number).join(fetches.current.select(*_TABLE), _TABLE, "left_semi")
         corrections, _ = together(
             spark,
-            lambda: tables.commit(_corrections(regions.join(fetches.current, _TABLE), tables.read(number)), number),
+            lambda: tables.commit(_corrections(regions.join(fetches.current, _TABLE), standing), number),
             lambda: quarantine.commit(rejects(fetches.unreadable, "result_docs"), number),
         )
-        totals.replace(_corrected(totals.read(number), corrections), number)
+        totals.replace(_corrected(totals.read(before=number), corrections), number)
 
     downloads = read_document_stream(spark, data_dir, "result_docs", files_per_batch)
     run_stream(downloads.writeStream.foreachBatch(update), output, every)

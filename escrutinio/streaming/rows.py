@@ -73,7 +73,9 @@ def _both_sides(vote_rows: DataFrame, turnout_rows: DataFrame) -> DataFrame:
     results = clean(vote_rows, PRESIDENT).withColumns(
         {"is_result": F.lit(True), "mesa": F.col("mesas_d"), "amount": count_of("votos")}
     )
-    turnout = clean(turnout_rows, TURNOUT).withColumns({"is_result": F.lit(False), "amount": count_of("total_electores")})
+    turnout = clean(turnout_rows, TURNOUT).withColumns(
+        {"is_result": F.lit(False), "amount": count_of("total_electores")}
+    )
     rows = results.unionByName(turnout, allowMissingColumns=True).where("mesa IS NOT NULL")
     # Parquet can skip row groups by a number, but not by Spark's default timestamp encoding.
     time = F.unix_micros("landed_at").alias("micros")
@@ -91,7 +93,7 @@ def _new_pairs(arrived: DataFrame, earlier: DataFrame, span: int) -> DataFrame:
         .groupBy(*arrived.columns)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
-    turnout = rows.where("NOT is_result").select(*TABLE_KEY, F.struct("row_id", "micros", "amount", "is_new").alias("roll"))
+    turnout = rows.where("NOT is_result").selectExpr(*TABLE_KEY, "struct(row_id, micros, amount, is_new) AS roll")
     return (
         rows.where("is_result")
         .join(turnout, list(TABLE_KEY))
@@ -115,8 +117,10 @@ def stream_turnout_join(
     reads back those of its own hours and tables, and joins them with adaptive handling of hot keys.
     """
     output = output_folder(spark, output)
-    vote_rows, turnout_rows = (read_stream(spark, data_dir, name, files_per_batch) for name in ("vote_rows", "turnout_rows"))
-    arrivals = _both_sides(vote_rows, turnout_rows)
+    arrivals = _both_sides(
+        read_stream(spark, data_dir, "vote_rows", files_per_batch),
+        read_stream(spark, data_dir, "turnout_rows", files_per_batch),
+    )
     rows = StoredTable(spark, f"{output}/rows", arrivals.schema.toDDL())
     pair_schema = """row_id bigint, turnout_row_id bigint, ronda string, mesas_c string, opcion string,
         votos bigint, total_electores bigint"""

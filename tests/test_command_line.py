@@ -1,5 +1,8 @@
 """Running jobs through `python -m escrutinio`."""
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from escrutinio.__main__ import build_parser, main
@@ -13,6 +16,13 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, tables, output):
     assert rows_of(spark.read.parquet(output), "opcion", "locales_c") == [("Ana", "3"), ("Luis", "2")]
 
 
+def test_the_result_can_be_saved_as_csv(spark, tables, output):
+    tables.votes("1", {'Ana "La Roja", hija': 5})
+    main(["comuna_winners", tables.save(), "--save", output, "--csv"])
+    (part,) = Path(output).glob("*.csv")
+    assert [row["winner"] for row in csv.DictReader(part.read_text().splitlines())] == ['Ana "La Roja", hija']
+
+
 def test_the_result_is_shown_by_default(spark, tables, capsys):
     tables.votes("1", {"Ana": 5})
     main(["national_result", tables.save()])

@@ -9,13 +9,14 @@ import pytest
 
 from escrutinio.jobs import all_jobs
 from escrutinio.sources.tables import SCHEMAS
-from escrutinio.statements import sql_statements
+from escrutinio.statements import statement_of
 from tests.brute_force import VERSIONS
 from tests.builders import Tables
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.estimates import CHECKS
 
-JOBS, STATEMENTS = all_jobs(), sql_statements()
+JOBS = all_jobs()
+STATEMENTS = {name: statement for name, job in JOBS.items() if (statement := statement_of(job))}
 CHECKED = sorted([*STATEMENTS, *VERSIONS, *CHECKS])
 IDENTIFYING = {"fetch_id", "page_id", "row_id", "file_name", "ronda", "election", "kind"}
 NEVER_NULL = ("_c", "_at", "url", "chosen", "comision_id", "csv_text")

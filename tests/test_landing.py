@@ -109,6 +109,12 @@ def test_results_can_be_taken_at_any_level(spark, tables, level, code):
     assert rows_of(results_at_level(spark, tables.save(), level), f"{level}_c", "votos") == [(code, 5)]
 
 
+def test_national_totals_need_no_lists(spark, tables):
+    for minute in range(3):
+        tables.result("8056", {"Ana": minute}, "pais", minute=minute)
+    assert rows_of(results_at_level(spark, tables.save(), "pais"), "ronda", "opcion", "votos") == [("pv", "Ana", 2)]
+
+
 @pytest.mark.parametrize("failing_step", ["unit_sheets", "write_quarantine", "write_table", "write_join_check"])
 def test_a_report_that_is_restarted_at_any_step_comes_out_the_same(spark, tables, output, monkeypatch, failing_step):
     name, _ = two_units(tables)

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from escrutinio.functions.numbers import total
-from escrutinio.operators.groups import with_group_totals
+from escrutinio.operators.groups import broadcast_if_few, with_group_totals
 from escrutinio.plans.assembly.committees import attendance_rates
 from escrutinio.plans.audits.documents import tally_arithmetic_check
+from escrutinio.plans.hierarchy.nodes import hierarchy_paths
+from escrutinio.plans.landing.files import stale_unit_files
 from escrutinio.plans.legacy.pages import page_list_check
 from escrutinio.plans.stacked.rankings import comuna_winners, round_swing
+from escrutinio.sources.tables import read_documents, read_table, table_path
 
 
 @pytest.fixture
@@ -60,3 +63,31 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark, plan_of):
     totals = with_group_totals(rows, ["key"], sum_of_ids=total("id"))
     assert len(totals.collect()) == 100_000
     assert "skew=true" in plan_of(totals)
+
+
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_their_bound(spark, plan_of, bound, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = broadcast_if_few(session.range(100).selectExpr("id % 3 AS id").distinct(), bound)
+    others = session.range(5).join(keys, "id", "left_anti")
+    assert ("Broadcast" in plan_of(others)) == is_broadcast
+    assert sorted(others.collect()) == [(3,), (4,)]
+
+
+def test_parsed_texts_are_not_broadcast_however_small_their_files_are(spark, sample, plan_of):
+    assert "Broadcast" not in plan_of(stale_unit_files(spark, sample))
+
+
+def test_one_broadcast_serves_all_small_levels_of_a_walk(spark, sample, plan_of):
+    paths = hierarchy_paths(spark, sample)
+    paths.collect()
+    final_plan = plan_of(paths).partition("== Initial Plan ==")[0]
+    assert final_plan.count("BroadcastHashJoin") == 6 and final_plan.count("ReusedExchange") == 5
+
+
+def test_documents_are_dealt_out_only_if_they_lie_in_too_few_files(spark, data_root, plan_of, output):
+    one_file, cores = str(data_root / "sf0.1"), spark.sparkContext.defaultParallelism
+    assert ("Exchange" in plan_of(read_documents(spark, one_file, "result_docs"))) == (cores > 1)
+    read_table(spark, one_file, "result_docs").repartition(cores).write.parquet(table_path(output, "result_docs"))
+    assert "Exchange" not in plan_of(read_documents(spark, output, "result_docs"))

@@ -8,7 +8,7 @@ import pytest
 
 from escrutinio.jobs import all_jobs
 from escrutinio.sources.tables import SCHEMAS
-from escrutinio.statements import sql_statements
+from escrutinio.statements import statement_of
 from escrutinio.streaming.count import stream_live_totals
 from escrutinio.streaming.downloads import documents_store, stream_current_documents, stream_fetch_health
 from escrutinio.streaming.rows import stream_turnout_join
@@ -41,7 +41,7 @@ def test_batches_restarts_and_late_rows_change_nothing(spark, data_root, tables,
         return tables.save()
 
     arrive(0)
-    data, statement = arrive(1), sql_statements()[name]
+    data, statement = arrive(1), statement_of(STREAMS[name])
     assert_rows(STREAMS[name](spark, data, output, files_per_batch=1), run_sql(statement, data))
     forget_last_batch(output)
     arrive(2)
