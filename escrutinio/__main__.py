@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import logging
+import time
 from collections.abc import Sequence
 from typing import get_args, get_origin
 
@@ -9,6 +11,8 @@ from escrutinio.jobs import all_jobs
 from escrutinio.session import build_session
 from escrutinio.sinks.exports import CSV_FORMAT
 
+log = logging.getLogger("escrutinio")
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
@@ -51,6 +55,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, path, as_csv = options.pop("job"), options.pop("save"), options.pop("csv")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    start = time.monotonic()
     result = job(build_session(), **options)
     if path and as_csv:
         result.write.options(**CSV_FORMAT).csv(path)
@@ -58,6 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(path)
     else:
         result.show(truncate=40)
+    log.info("Finished %s in %.1f seconds", job.__name__, time.monotonic() - start)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,6 @@
 """How jobs use the cluster: its shared folder, durable intermediate results and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -9,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The folder a job writes below: the one given, else a new one in the shared folder."""
-    return str(output) if output else f"{shared_folder(spark)}/escrutinio-{uuid.uuid4().hex}"
+    folder = str(output) if output else f"{shared_folder(spark)}/escrutinio-{uuid.uuid4().hex}"
+    log.info("Writing below %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

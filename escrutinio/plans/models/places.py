@@ -15,7 +15,7 @@ from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT
 
-_PLACES_PER_TASK = 10_000
+_PLACES_PER_TASK, _MOST_TASKS = 10_000, 10_000
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -46,7 +46,8 @@ def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
     if not n_places:
         return places.withColumn("cluster", F.lit(0))
     # The seeding draws by partition and position, so both are fixed by the data alone.
-    arranged = places.repartition(n_places // _PLACES_PER_TASK + 1, "locales_c").sortWithinPartitions("locales_c")
+    n_tasks = min(n_places // _PLACES_PER_TASK + 1, _MOST_TASKS)
+    arranged = places.repartition(n_tasks, "locales_c").sortWithinPartitions("locales_c")
     arranged = materialize(arranged.withColumn("features", array_to_vector("profile")))
 
     def fit(seeding_steps: int):

@@ -141,6 +141,7 @@ def export_subtree(
     The walk begins with the nodes of level `start` that are listed under `code`. `upper_path` gives
     code and name of each level above them, and is copied to the rows without being looked up. The
     file lies in `<output>/units`, under the unit's file name if the subtree lies within one unit.
+    One task writes it; `export_unit_files` is the way for units of any size.
     """
     walked = levels_between(start, leaf)
     if start == REGION:

@@ -1,5 +1,6 @@
 """Write Parquet and CSV data sets. Writing one again replaces it."""
 
+import logging
 from collections.abc import Sequence
 from hashlib import sha256
 from urllib.parse import quote
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from escrutinio.file_system import children, publish_file
 from escrutinio.functions.columns import quoted
 
+log = logging.getLogger(__name__)
+
 # UTF-8 with a header and doubled quotes, leaving white space and line breaks in values as they are.
 CSV_FORMAT = {
     "header": True,
@@ -37,6 +40,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as read back. Partition columns must be non-null text."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    log.info("Wrote %s", path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if not partition_by:
         return stored
@@ -58,6 +62,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     """
     writer = rows.write.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").partitionBy(*partition_by)
     writer.csv(path, mode="overwrite")
+    log.info("Wrote %s", path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -71,9 +76,10 @@ def safe_file_name(name: str) -> str:
 
 
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:
-    """Write rows that are already computed as one named CSV file, and return its path."""
+    """Write a small extract as one named CSV file, which takes a single task, and return its path."""
     spark, staging, target = rows.sparkSession, f"{folder}/_staging", f"{folder}/{safe_file_name(name)}"
     rows.coalesce(1).write.options(**CSV_FORMAT).csv(staging, mode="overwrite")
     (part,) = (child for child in children(spark, staging) if child.endswith(".csv"))
     publish_file(spark, f"{staging}/{part}", target)
+    log.info("Wrote %s", target)
     return target

@@ -1,5 +1,6 @@
 """Parquet tables that take atomic appends and upserts without rewriting what they hold."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from escrutinio.file_system import children, exists
 from escrutinio.operators.versions import newest
 
+log = logging.getLogger(__name__)
+
 _PREFIX = "commit="
 # A snapshot sorts after the change that bears the same number.
 _CHANGE, _SNAPSHOT = "change", "snapshot"
@@ -100,6 +103,7 @@ class StoredTable:
         commit = f"{_PREFIX}{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{commit}", partitionBy=list(self.partition_by))
+        log.info("Wrote %s/%s", self.folder, commit)
         return commit
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:

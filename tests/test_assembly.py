@@ -4,6 +4,7 @@ import csv
 from datetime import datetime, timezone
 from pathlib import Path
 
+from escrutinio.plans.assembly.committees import assembly_committees, attendance_rates, voted_while_absent
 from escrutinio.plans.assembly.exports import assembly_export, assembly_members, plenary_sessions
 from escrutinio.plans.assembly.members import voter_name_repair
 from tests.compare import assert_rows, quarantined, rows_of
@@ -76,3 +77,25 @@ def test_a_misspelt_voter_is_repaired_only_if_one_member_is_closest(spark, table
             ("?", None, 0, None),
         ],
     )
+
+
+def test_committees_without_a_readable_document_are_pointed_out(spark, tables):
+    tables.add("assembly_lists", kind="committees", body=element("L", *(element("C", ComisionID=n) for n in "12")))
+    for kind, body in (("votes", "<R/>"), ("votes", "<R"), ("attendance", None)):
+        tables.add("committee_docs", kind=kind, comision_id="1", body=body)
+    states = rows_of(assembly_committees(spark, tables.save()), "votes", "attendance")
+    assert states == [("landed", "unreadable"), ("missing", "missing")]
+
+
+def test_a_later_mark_clears_an_absence_and_any_other_state_ends_a_run(spark, tables):
+    states = [["Ausente"], ["Ausente"], [""], ["Ausente"], ["Ausente", "Presente"]]
+    sessions = (
+        element("S", *(element("A", Convencional="Ana", Estado=state) for state in marks), SesionID=n)
+        for n, marks in enumerate(states)
+    )
+    ballots = (element("V", SesionID=n, VotacionID=n, Convencional="Ana", Opcion="Si") for n in (2, 3, 4))
+    tables.add("committee_docs", kind="attendance", comision_id="1", body=element("R", *sessions))
+    tables.add("committee_docs", kind="votes", comision_id="1", body=element("R", *ballots))
+    data = tables.save()
+    assert rows_of(attendance_rates(spark, data)) == [("1", "Ana", 5, 1, 3, 0, 0.2, 2)]
+    assert rows_of(voted_while_absent(spark, data), "sesion_id") == [("3",)]

@@ -1,8 +1,8 @@
-"""Walks over the lists, and the jobs that keep the list of units."""
+"""Walks over the lists, and the jobs that keep the list of units. Broken downloads are made up for these tests."""
 
 from pathlib import Path
 
-from escrutinio.plans.crawl.catalog import election_catalog
+from escrutinio.plans.crawl.catalog import election_catalog, election_coverage
 from escrutinio.plans.crawl.coverage import fetch_frontier
 from escrutinio.plans.hierarchy.levels import levels_refresh, levels_store, levels_table, read_levels
 from escrutinio.plans.hierarchy.linkage import fused_table_groups
@@ -102,6 +102,18 @@ def test_only_groups_that_are_truly_active_enter_the_catalog(spark, tables, outp
     assert quarantined(output, "reason") == [("shape",)]
 
 
+def test_an_election_without_a_readable_root_list_is_still_to_be_started(spark, tables):
+    tables.download("menu_docs", "/menu.json", [{"activo": True, "data": [{"id": "new"}, {"id": "walked"}, {}]}])
+    tables.listing("regiones", None, [], "walked")
+    tables.result("1", {}, election="walked")
+    tables.listing("comunas", None, "", "withdrawn", ronda="old")
+    assert rows_of(election_coverage(spark, tables.save())) == [
+        ("old", "withdrawn", False, 1, 0, "/data/withdrawn/filters/comunas/all.json"),
+        ("pv", "new", True, 0, 0, "/data/new/filters/regiones/all.json"),
+        ("pv", "walked", True, 1, 1, None),
+    ]
+
+
 def test_tables_that_are_fused_in_a_long_chain_form_one_group(spark, tables):
     for booth in range(0, 200, 2):
         tables.votes(f"{booth:03}", {"Ana": 1}, mesas_d=f"{booth}V-{booth + 1}V")

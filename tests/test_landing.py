@@ -19,11 +19,12 @@ from escrutinio.plans.results.extracts import (
     export_subtree,
     export_unit_files,
     raw_election_export,
+    result_cells,
     results_at_level,
     single_unit_export,
 )
 from escrutinio.plans.results.reports import first_round_report, second_round_report
-from escrutinio.plans.results.timeline import merge_history, result_history
+from escrutinio.plans.results.timeline import count_progress, merge_history, result_history
 from escrutinio.plans.stacked.preparation import join_check
 from escrutinio.sinks.join_report import JoinMismatch
 from escrutinio.sinks.landing import landed_rows, landing_store
@@ -263,3 +264,23 @@ def test_merging_late_and_repeated_fetches_equals_a_rebuild_of_the_history(spark
     assert_rows(merged, result_history(spark, tables.save()))
     expected = [(1, 5, at(0), at(100)), (2, 6, at(100), at(130)), (3, 5, at(130), at(200)), (4, None, at(200), None)]
     assert_rows(merged.where("mesas_c = '1'").select("version", "votos", "valid_from", "valid_to"), expected)
+
+
+def test_a_correction_takes_back_what_a_table_had_reported(spark, tables):
+    tables.result("1", {"Ana": "9", "Luis": "1"})
+    tables.result("2", {"Ana": "2"}, minute=15)
+    tables.result("1", {"Ana": "3"}, minute=50)
+    progress = count_progress(spark, tables.save())
+    assert_rows(progress.where("opcion = 'Ana'").select("as_of", "votos"), [(at(15), 9), (at(30), 11), (at(60), 5)])
+    assert_rows(progress.where("opcion = 'Luis'").select("n_tables", "votos"), [(1, 1), (2, 1), (2, 0)])
+
+
+def test_cells_are_labelled_by_position(spark, tables, output):
+    tables.result("1", result_body(["A", "", "A", "Unnamed: 3"], [range(5), ("x", "y")], [("p", "q", "r", "s")]))
+    assert rows_of(result_cells(spark, tables.save(), output), "pos", "is_summary", "col_no", "label", "value") == [
+        (1, False, 0, "A", "x"),
+        (1, False, 2, "A_2", None),
+        (2, True, 0, "A", "p"),
+        (2, True, 2, "A_2", "r"),
+    ]
+    assert quarantined(output, "reason", "pos") == [("overlong", 0)]

@@ -1,6 +1,6 @@
 """The older site's nested documents and HTML pages."""
 
-from escrutinio.plans.legacy.council import allot_seats
+from escrutinio.plans.legacy.council import allot_seats, council_pact_check
 from escrutinio.plans.legacy.exports import legacy_council_export
 from escrutinio.plans.legacy.pages import dropdown_paths, page_list_check, page_results_export
 from escrutinio.vocabulary import COUNCIL, LEVELS
@@ -26,6 +26,14 @@ def test_pacts_and_subpacts_are_flattened_to_runners(spark, tables, output):
     assert quarantined(f"{output}/concejal", "source", "reason") == [("legacy_docs", "shape")]
 
 
+def test_a_pact_agrees_if_its_runners_add_up_whatever_its_subpacts_print(spark, tables):
+    children = [{"a": "Ana", "c": "1.000"}, {"a": "Sub", "c": "99", "sd": [{"c": "5"}, {"c": "-"}]}]
+    pacts = [{"a": "A", "c": "1.005", "sd": children}, {"a": "B", "c": "7"}, {"a": "C", "sd": children}]
+    tables.download("legacy_docs", "/data/concejal/computomesas/1.json", {"data": pacts})
+    checked = rows_of(council_pact_check(spark, tables.save()), "pacto", "n_runners", "summed", "agrees")
+    assert checked == [("A", 3, 1005, True), ("B", 0, 0, False), ("C", 3, 1005, None)]
+
+
 def winners(spark, seats, pacts):
     runners = [(pact, name, votes) for pact, members in pacts.items() for name, votes in members.items()]
     rows = [("old", "1", *runner, n < seats) for n, runner in enumerate(runners)]
