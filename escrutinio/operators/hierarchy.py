@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
-from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts
+from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts, unit_file_name
 from escrutinio.functions.columns import computed_once
 from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.versions import Triage
@@ -97,6 +97,7 @@ class Hierarchy:
     """Nodes (`ronda`, `election`, `level`, `code`, `name`, `parent_code`) and the walks over them.
 
     A path has a code and a name column for each level. A node under two parents lies on two paths.
+    `unreadable` holds the fetches that gave no nodes because they could not be parsed.
     """
 
     nodes: DataFrame
@@ -122,8 +123,8 @@ class Hierarchy:
         """Mark nodes of a level to be broadcast or shuffled, according to the level's measured size."""
         return F.broadcast(nodes) if level in self.small_levels else never_broadcast(nodes)
 
-    def _step(self, paths: DataFrame, parent_code: Column, level: str, how: str) -> DataFrame:
-        """Extend paths by the nodes of `level` that are listed under `parent_code`.
+    def _step(self, paths: DataFrame, parent: str, level: str, how: str, only: Column | None = None) -> DataFrame:
+        """Extend paths that end at `parent`, or `only` some of them, by their children at `level`.
 
         Lists are looked up by a key that holds their level, so one broadcast serves all small levels.
         """
@@ -131,14 +132,15 @@ class Hierarchy:
         children = self.nodes.where(F.col("level").isin(levels)).selectExpr(
             *TREE_KEY, "concat(parent_code, '/', level) AS list", f"code AS {level}_c", f"name AS {level}_d"
         )
+        wanted_level = F.lit(level) if only is None else F.when(only, level)
         # Unlike `concat`, this is never null, so no inferred filter makes the levels' broadcasts differ.
-        parents = paths.withColumn("list", F.concat_ws("/", parent_code, F.lit(level)))
+        parents = paths.withColumn("list", F.concat_ws("/", f"{parent}_c", wanted_level))
         return parents.join(self.for_join(children, level), ["list", *TREE_KEY], how).drop("list")
 
     def descend(self, paths: DataFrame, top: str, leaf: str, how: str = "inner") -> DataFrame:
         """Extend paths that end at `top` down to `leaf`. Dead ends stay only in a `left` walk."""
         for parent, level in pairwise(levels_between(top, leaf)):
-            paths = self._step(paths, F.col(f"{parent}_c"), level, how)
+            paths = self._step(paths, parent, level, how)
         return paths
 
     def paths(self, leaf: str, top: str = REGION) -> DataFrame:
@@ -146,6 +148,10 @@ class Hierarchy:
         columns = path_columns(leaf, top)
         return self.descend(self.listed(top), top, leaf).select(*TREE_KEY, *columns)
 
+    def units(self) -> DataFrame:
+        """Every path down to a unit, with the unit's `file_name`."""
+        return self.paths(UNIT).withColumn("file_name", unit_file_name())
+
     def leaves(self, paths: DataFrame, top: str = UNIT, leaf: str | None = None) -> DataFrame:
         """Extend paths to the nodes whose documents are wanted, adding their `level` and `code`.
 
@@ -153,9 +159,9 @@ class Hierarchy:
         """
         if leaf:
             return self.descend(paths, top, leaf).withColumns({"level": F.lit(leaf), "code": F.col(f"{leaf}_c")})
-        by_table, place = leaf_level() == TABLE, F.col(f"{PLACE}_c")
-        paths = self._step(self.descend(paths, top, PLACE), F.when(by_table, place), TABLE, "left")
-        code = F.when(by_table, F.col(f"{TABLE}_c")).otherwise(place)
+        by_table = leaf_level() == TABLE
+        paths = self._step(self.descend(paths, top, PLACE), PLACE, TABLE, "left", only=by_table)
+        code = F.when(by_table, F.col(f"{TABLE}_c")).otherwise(F.col(f"{PLACE}_c"))
         return paths.withColumns({"level": leaf_level(), "code": code}).where("code IS NOT NULL")
 
     def reached(self) -> DataFrame:

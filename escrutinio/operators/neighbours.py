@@ -19,6 +19,13 @@ _QUERIES_PER_STEP = 128
 _POINT_COLUMNS = ["id", "group", "point"]
 
 
+def _z_order(matrix: np.ndarray) -> np.ndarray:
+    """For each point of the unit cube, the leading 24 bits of its coordinates, interleaved and packed into bytes."""
+    cells = (matrix * 2**32).astype(">u4")
+    bits = np.unpackbits(cells.view(np.uint8).reshape(*cells.shape, 4)[:, :, :3], axis=2)
+    return np.packbits(bits.transpose(0, 2, 1).reshape(len(matrix), -1), axis=1)
+
+
 def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
     """For each curve, bytes that sort a `point` of the unit ball by the curve's number and along it."""
     random = np.random.default_rng(seed)
@@ -26,13 +33,9 @@ def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
     shifts = random.uniform(1, 3, size=(curves, axes[0].shape[1]))
 
     def keys(points: pa.Array) -> pa.Array:
-        matrix, by_curve = as_matrix(points), []
-        for curve in range(curves):
-            cells = ((matrix @ axes[curve] + shifts[curve]) / 4 * 2**32).astype(">u4")
-            bits = np.unpackbits(cells.view(np.uint8).reshape(*cells.shape, 4)[:, :, :3], axis=2)
-            interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(matrix), -1), axis=1)
-            by_curve.append(np.insert(interleaved, 0, curve, axis=1))
-        packed = np.stack(by_curve, axis=1)
+        matrix = as_matrix(points)
+        along = (_z_order((matrix @ axes[curve] + shifts[curve]) / 4) for curve in range(curves))
+        packed = np.stack([np.insert(key, 0, curve, axis=1) for curve, key in enumerate(along)], axis=1)
         buffers = [None, pa.py_buffer(packed.tobytes())]
         flat = pa.Array.from_buffers(pa.binary(packed.shape[2]), len(matrix) * curves, buffers)
         return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * curves, flat.cast(pa.binary()))
@@ -40,22 +43,29 @@ def _curve_keys(dimensions: int, curves: int, seed: int) -> Column:
     return F.arrow_udf(keys, "array<binary>")("point")
 
 
+def _without_surplus_copies(matrix: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """The row numbers of sorted points, less a group's equal points beyond `k`, which would only fill the reach."""
+    useful = np.ones(len(matrix), bool)
+    useful[k:] = (groups[k:] != groups[:-k]) | (matrix[k:] != matrix[:-k]).any(axis=1)
+    return np.flatnonzero(useful)
+
+
 def _search(slab: pa.Table, reserve: pa.Table, k: int, reach: int) -> pa.Table:
     """The `k` nearest for each point of a sorted slab, among `reach` points on either side and the reserve."""
     points = pa.concat_tables([slab, reserve.cast(slab.schema)]).combine_chunks()
     matrix = as_matrix(points["point"])
     ids, groups = (points[name].chunk(0).dictionary_encode().indices.to_numpy() for name in ("id", "group"))
-    # Beyond k, more equal points of one group are of no use and would only fill the reach.
-    useful = np.ones(len(slab), bool)
-    useful[k:] = ((groups[k:] != groups[:-k]) | (matrix[k:] != matrix[:-k]).any(axis=1))[: len(useful[k:])]
-    candidates, spare = np.flatnonzero(useful), np.arange(len(slab), len(points))
+    candidates = _without_surplus_copies(matrix[: len(slab)], groups[: len(slab)], k)
+    spare = np.arange(len(slab), len(points))
 
     def nearest(queries: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """Pairs of row numbers: each query with its `k` nearest on the surrounding stretch of `among`."""
         width = 2 * reach + _QUERIES_PER_STEP
         start = max(0, min(np.searchsorted(among, queries[0]) - reach, len(among) - width))
         near = np.concatenate([among[start : start + width], spare])
         near = near[np.unique(ids[near], return_index=True)[1]]
         local, targets = matrix[queries] - matrix[queries[0]], matrix[near] - matrix[queries[0]]
+        # Squared distances less a constant for each query, which is enough to order them.
         remoteness = (targets**2).sum(axis=1) - 2 * local @ targets.T
         remoteness[groups[queries, None] == groups[near]] = np.inf
         best = near[np.argpartition(remoteness, min(k, len(near)) - 1, axis=1)[:, :k]]

@@ -1,5 +1,7 @@
 """The rows that stand in stacked results, in which a unit may have been landed more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,23 @@ from escrutinio.vocabulary import TURNOUT_TOTAL
 LANDING_ORDER = ("landed_at", "row_id")
 
 
+def _counted(vote_rows: DataFrame) -> DataFrame:
+    return vote_rows.where("opcion IS NOT NULL").withColumn("votos", count_of("votos"))
+
+
 def standing_votes(vote_rows: DataFrame) -> DataFrame:
     """The newest row of each table and opcion, with `votos` as a count."""
-    named = vote_rows.where("opcion IS NOT NULL")
-    return newest(named, ("mesas_c", "opcion", "ronda"), LANDING_ORDER).withColumn("votos", count_of("votos"))
+    return newest(_counted(vote_rows), ("mesas_c", "opcion", "ronda"), LANDING_ORDER)
+
+
+def standing_tallies(vote_rows: DataFrame, opciones: Sequence[str]) -> DataFrame:
+    """`standing_votes` with a row per table, whose `votos` are those of some opciones in their order.
+
+    Choosing the newest rows and pivoting them is one aggregation, so only a row per table is shuffled.
+    """
+    recency = F.struct(*LANDING_ORDER)
+    counts = (F.max_by("votos", F.when(F.col("opcion") == opcion, recency)) for opcion in opciones)
+    return _counted(vote_rows).groupBy("mesas_c", "ronda").agg(F.array(*counts).alias("votos"))
 
 
 def standing_candidates(vote_rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.landing import FILE_KEY
 from escrutinio.sinks.exports import small_table
 from escrutinio.sources.folders import read_committee_folder, read_csv_folder, read_level_file, read_site_mirror
-from escrutinio.sources.tables import SCHEMAS, read_table, table_path
+from escrutinio.sources.tables import SCHEMAS, empty_table, read_table, table_path
 from escrutinio.vocabulary import OLD_SITE
 
 # What makes a row new, for the tables that have no `fetch_id`.
@@ -26,7 +26,7 @@ _KEYS = {"unit_files": FILE_KEY, "level_cache": TREE_KEY}
 
 def _create_table(spark: SparkSession, data_dir: str, name: str) -> None:
     if not exists(spark, table_path(data_dir, name)):
-        small_table(spark, [], SCHEMAS[name]).write.parquet(table_path(data_dir, name))
+        empty_table(spark, SCHEMAS[name]).write.parquet(table_path(data_dir, name))
 
 
 def _append(spark: SparkSession, data_dir: str, additions: list[tuple[str, DataFrame]]) -> DataFrame:

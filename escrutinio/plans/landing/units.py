@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
-from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.numbers import total
 from escrutinio.operators.documents import lines
 from escrutinio.operators.landing import (
@@ -78,7 +77,7 @@ def overwrite_landing(spark: SparkSession, data_dir: str, output: str | None = N
         return damaged_files(files).union(rejects(homeless, "unit_files", "no_unit"))
 
     site, file_rejects = together(spark, lambda: read_site(spark, data_dir), load_files)
-    units = site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name())
+    units = site.hierarchy.units()
     old = store.read()
     new, _ = together(
         spark,

@@ -1,5 +1,6 @@
 """Linear models of how each polling place's runoff follows from its first ballot."""
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,13 +50,19 @@ class _Places:
         sums = {"first_votes": vector_sum("first"), "runoff_votes": vector_sum("runoff")}
         return cls(materialize(rows.withColumns(sums)), sources, targets)
 
+    @property
+    def first_target(self) -> int:
+        """Where the runoff's candidates begin in `share_products`."""
+        return 1 + len(self.sources)
+
     def voted_twice(self) -> DataFrame:
+        """The places with votes for candidates in both rondas."""
         return self.rows.where("first_votes > 0 AND runoff_votes > 0")
 
     def share_products(self) -> np.ndarray:
         """The cross products of a constant 1, the first-ballot shares and the runoff shares."""
         vector = F.concat(F.array(F.lit(1.0)), scaled("first", "first_votes"), scaled("runoff", "runoff_votes"))
-        return cross_products(self.voted_twice(), vector, 1 + len(self.sources) + len(self.targets))
+        return cross_products(self.voted_twice(), vector, self.first_target + len(self.targets))
 
 
 def _onto_simplex(rows: np.ndarray) -> np.ndarray:
@@ -89,13 +96,15 @@ def vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     given that they cannot be negative and that each source's sum to 1.
     """
     places = _Places.read(spark, data_dir)
-    products, names = places.share_products(), [None, *places.sources, *places.targets]
-    occurring = np.flatnonzero(~np.isnan(products.diagonal()))[1:]
-    x, y = occurring[occurring <= len(places.sources)], occurring[occurring > len(places.sources)]
-    products, rows = np.nan_to_num(products), []
-    if len(occurring):
+    products, rows = places.share_products(), []
+    # Each candidate's row and column of the products; one who occurs in none of the places has only NaN.
+    sources = {name: n for n, name in enumerate(places.sources, 1) if not np.isnan(products[n, n])}
+    targets = {name: n for n, name in enumerate(places.targets, places.first_target) if not np.isnan(products[n, n])}
+    if sources:
+        products, x, y = np.nan_to_num(products), list(sources.values()), list(targets.values())
         rates = transfer_rates(products[np.ix_(x, x)], products[np.ix_(x, y)], products[y, y].sum())
-        rows = [(names[x[i]], names[y[j]], rate, round(products[0, 0])) for (i, j), rate in np.ndenumerate(rates)]
+        n_places = round(products[0, 0])
+        rows = [(*pair, rate, n_places) for pair, rate in zip(itertools.product(sources, targets), rates.flat)]
     return small_table(spark, rows, "source string, target string, rate double, n_places bigint")
 
 
@@ -113,7 +122,7 @@ def runoff_share_model(
         lambda: np.nan_to_num(places.share_products()),
         lambda: vector_totals(places.voted_twice(), F.col("runoff"), len(places.targets)),
     )
-    terms = 1 + len(places.sources)
+    terms = places.first_target
     leader, weights, saved = 0, np.zeros(terms), []
     if n_places := products[0, 0]:
         leader = int(votes.argmax())
@@ -141,17 +150,19 @@ def _late_votes(
     # Dividing by the root of a place's size weights it in proportion to its voters.
     weighted = scaled(F.concat("first", "runoff"), F.sqrt("first_votes"))
     one, unknown = F.array(F.lit(1)), F.array((F.col("first_votes") == 0).cast("int"))
-    products, counted, awaited = together(
+    products, (n_early, *early_votes), (n_unknown, *awaited_voters) = together(
         early.sparkSession,
         lambda: np.nan_to_num(cross_products(early, weighted, n_sources + n_targets)),
         lambda: vector_totals(early, F.concat(one, "runoff"), 1 + n_targets),
         lambda: vector_totals(late, F.concat(unknown, "first"), 1 + n_sources),
     )
     xx, xy = products[:n_sources, :n_sources], products[:n_sources, n_sources:]
+    # A source with few voters in the early places is drawn towards the rates of all voters together.
     overall_rates = xy.sum(axis=0) / max(xx.sum(), 1)
     rates = np.linalg.solve(xx + _PRIOR_VOTERS * np.eye(n_sources), xy + _PRIOR_VOTERS * overall_rates)
-    average_place = counted[1:] / max(counted[0], 1)
-    return int(counted[0]), counted[1:], np.maximum(awaited[1:] @ rates, 0) + awaited[0] * average_place
+    early_votes = np.array(early_votes)
+    average_place = early_votes / max(n_early, 1)
+    return int(n_early), early_votes, np.maximum(np.array(awaited_voters) @ rates, 0) + n_unknown * average_place
 
 
 def night_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from escrutinio.cluster import output_folder, together
-from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean, rules_for
 from escrutinio.operators.documents import lines
@@ -44,7 +43,7 @@ def export_election(
     folder = f"{output_folder(spark, output)}/{run_name}"
     site = read_site(spark, data_dir, of_election(election, ronda), leaf)
     store = landing_store(spark, folder, UNIT_KEY)
-    units = site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name())
+    units = site.hierarchy.units()
 
     def land() -> DataFrame:
         if overwrite:

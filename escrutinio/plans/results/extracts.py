@@ -16,7 +16,7 @@ from escrutinio.operators.versions import current, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_results, read_saved_units
 from escrutinio.sinks.exports import write_csv, write_csv_file, write_table
 from escrutinio.sinks.quarantine import document_rejects, write_quarantine
-from escrutinio.sources.tables import text_columns
+from escrutinio.sources.tables import empty_table, text_columns
 from escrutinio.vocabulary import (
     COMUNA,
     COUNTRY,
@@ -187,6 +187,6 @@ def single_unit_export(
     chosen = units.select(*upper).orderBy(*map(F.asc_nulls_last, upper[0::2] + upper[1::2])).first()
     if chosen is None:
         schema = f"{text_columns('file_name', *path_columns(PLACE))}, pos int, {text_columns(*fields)}"
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     rows = export_subtree(spark, data_dir, ronda, TURNOUT, PLACE, chosen[f"{UNIT}_c"], chosen, PLACE, output)
     return rows.select("file_name", *path_columns(PLACE), "pos", *fields)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
-from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean
 from escrutinio.operators.documents import lines
@@ -17,7 +16,7 @@ from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.join_report import write_join_check
 from escrutinio.sinks.landing import landing_store
 from escrutinio.sinks.quarantine import damaged_files, write_quarantine
-from escrutinio.vocabulary import FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT, UNIT
+from escrutinio.vocabulary import FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT
 
 _RESULT_FIELDS = ("opcion", "partido", "votos", "porcentaje", "electo")
 _TURNOUT_FIELDS = ("mesa", "total_electores")
@@ -33,7 +32,7 @@ def _as_records(sheets: DataFrame) -> DataFrame:
 def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> DataFrame:
     """Walk and save the list of units, and land them all in place of whatever was there."""
     site = read_site(spark, data_dir, scope)
-    units = site.hierarchy.paths(UNIT).withColumn("file_name", unit_file_name())
+    units = site.hierarchy.units()
     landed, *_ = together(
         spark,
         lambda: landing_store(spark, folder).replace(unit_sheets(units, site.hierarchy, site.documents)),
@@ -43,14 +42,15 @@ def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str)
     return _as_records(landed)
 
 
-def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> DataFrame:
-    """Keep the unit files and what was landed before, and land the other units of the saved list."""
+def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str, walk: bool) -> DataFrame:
+    """Keep the unit files and what was landed before, and land the other units."""
     site, files = together(
         spark, lambda: read_site(spark, data_dir, scope), lambda: materialize(read_unit_files(spark, data_dir, scope))
     )
     store = landing_store(spark, folder)
     earlier = without_units(store.read(), files)
-    missing = without_units(without_units(read_saved_units(spark, data_dir, scope), files), earlier)
+    units = site.hierarchy.units() if walk else read_saved_units(spark, data_dir, scope)
+    missing = without_units(without_units(units, files), earlier)
     fresh, _ = together(
         spark,
         lambda: store.commit(unit_sheets(missing, site.hierarchy, site.documents)),
@@ -66,17 +66,25 @@ def ronda_report(
     overwrite: bool = False,
     output: str | None = None,
     strict: bool = False,
+    walk: bool = False,
 ) -> DataFrame:
     """Land a ronda's results and turnout, clean both, join them by table and write the report.
 
-    Without `overwrite` the job goes on from `level_cache` and `unit_files`; with it, it starts from
-    the lists. It writes only below `<output>/<ronda>`: `landing`, `quarantine`, `report`, and the
-    `table_matches` and `join_verdict` that say whether the join lost or repeated rows. With
-    `strict`, a failed verdict raises `JoinMismatch`.
+    With `overwrite`, all units are found by a walk and landed afresh. Otherwise the job keeps
+    `unit_files` and what it landed before, and adds the other units of `level_cache`; a ronda without
+    a saved list needs `walk` to find them. The job writes only below `<output>/<ronda>`:
+
+    - `report`: a row per result line and matching turnout row,
+    - `table_matches` and `join_verdict`: whether the join lost or repeated rows; with `strict`,
+      that raises `JoinMismatch`,
+    - `landing`, `quarantine` and, with `overwrite`, the list of units in `levels`.
     """
     folder = f"{output_folder(spark, output)}/{ronda}"
     scope = (F.col("ronda") == ronda) & F.col("election").isin(PRESIDENT, TURNOUT)
-    landed = (_land_afresh if overwrite else _land_missing)(spark, data_dir, scope, folder)
+    if overwrite:
+        landed = _land_afresh(spark, data_dir, scope, folder)
+    else:
+        landed = _land_missing(spark, data_dir, scope, folder, walk)
     results, turnout = (clean(landed.where(of_election(election)), election) for election in (PRESIDENT, TURNOUT))
     report = (
         join_turnout(results.drop(*_TURNOUT_FIELDS), turnout, "total_electores")

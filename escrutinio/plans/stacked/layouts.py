@@ -1,18 +1,20 @@
 """Results by polling table, in the layouts in which others read them."""
 
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.cluster import output_folder, together
+from escrutinio.functions.columns import quoted
 from escrutinio.functions.text import first_booth, region_number
 from escrutinio.operators.labelled import unique_names
 from escrutinio.operators.profiles import ballot_papers
+from escrutinio.operators.standing import standing_tallies
 from escrutinio.plans.inputs import read_votes
 from escrutinio.sinks.exports import write_table
-from escrutinio.sources.tables import read_table
+from escrutinio.sources.tables import empty_table, read_table
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
 
 # Column headings of the official report.
@@ -62,27 +64,16 @@ def table_vote_matrix(spark: SparkSession, data_dir: str, output: str | None = N
 
     `<output>/matrix/ronda=<ronda>` has the same rows with a column named for each candidate.
     """
-    output = output_folder(spark, output)
-    tally = F.map_from_entries(F.collect_list(F.struct("opcion", "votos")))
-    tables, ballots = together(
-        spark,
-        lambda: materialize(read_votes(spark, data_dir).groupBy("mesas_c", "ronda").agg(tally.alias("tally"))),
-        lambda: ballot_papers(read_table(spark, data_dir, "vote_rows")),
-    )
-
-    def votes(opcion: str) -> Column:
-        return F.try_element_at("tally", F.lit(opcion))
-
-    others = [votes(SPOILT).alias("spoilt"), votes(BLANK).alias("blank")]
+    output, vote_rows = output_folder(spark, output), read_table(spark, data_dir, "vote_rows")
 
-    def export(ronda: str) -> None:
-        names = unique_names(ballots[ronda], ["ronda", "mesas_c", "spoilt", "blank"])
-        columns = (votes(candidate).alias(name) for candidate, name in zip(ballots[ronda], names))
-        wide = tables.where(F.col("ronda") == ronda).select("mesas_c", *columns, *others)
-        write_table(wide, f"{output}/matrix/ronda={quote(ronda, safe='')}")
+    def export(ronda: str, ballot: list[str]) -> DataFrame:
+        tallies = standing_tallies(vote_rows.where(F.col("ronda") == ronda), [*ballot, SPOILT, BLANK])
+        candidates = unique_names(ballot, ["ronda", "mesas_c", "spoilt", "blank"])
+        columns = (F.get("votos", n).alias(name) for n, name in enumerate([*candidates, "spoilt", "blank"]))
+        wide = write_table(tallies.select("mesas_c", *columns), f"{output}/matrix/ronda={quote(ronda, safe='')}")
+        votes = F.array(*map(quoted, candidates)).cast("array<bigint>")
+        return wide.select(F.lit(ronda), "mesas_c", votes, "spoilt", "blank")
 
-    together(spark, *(partial(export, ronda) for ronda in ballots))
-    in_ballot_order = F.lit(None).cast("array<bigint>")
-    for ronda, ballot in ballots.items():
-        in_ballot_order = F.when(F.col("ronda") == ronda, F.array(*map(votes, ballot))).otherwise(in_ballot_order)
-    return tables.select("ronda", "mesas_c", in_ballot_order.alias("votos"), *others)
+    by_ronda = together(spark, *(partial(export, *paper) for paper in ballot_papers(vote_rows).items()))
+    schema = "ronda string, mesas_c string, votos array<bigint>, spoilt bigint, blank bigint"
+    return reduce(DataFrame.union, by_ronda, empty_table(spark, schema))

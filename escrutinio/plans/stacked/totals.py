@@ -17,25 +17,19 @@ _PERCENTS = (5, 25, 50, 75, 95)
 def level_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Total the tables' lines at every level from place to country, into `<output>/totals`.
 
-    Tables are summed by place first, so only the places' sums are repeated for the levels above.
-    `n_uncounted` tells how many tables gave no usable figure.
+    Each row counts towards all its areas in one aggregation. `n_uncounted` tells how many tables gave
+    no usable figure.
     """
-    levels = levels_between(REGION, PLACE)
-    places = (
+    totals = (
         read_votes(spark, data_dir)
-        .groupBy("ronda", "opcion", *(f"{level}_c" for level in levels))
+        .select("ronda", "opcion", "votos", areas(COUNTRY, *levels_between(REGION, PLACE)))
+        .groupBy("ronda", "level", "code", "opcion")
         .agg(
             total("votos").alias("votos"),
             F.count("*").alias("n_tables"),
             F.count_if(F.col("votos").isNull()).alias("n_uncounted"),
         )
     )
-    figures = ("votos", "n_tables", "n_uncounted")
-    totals = (
-        places.select("ronda", "opcion", *figures, areas(COUNTRY, *levels))
-        .groupBy("ronda", "level", "code", "opcion")
-        .agg(*(F.sum(figure).alias(figure) for figure in figures))
-    )
     return write_table(totals, f"{output_folder(spark, output)}/totals", ["ronda", "level"])
 
 

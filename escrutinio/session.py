@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents are shuffled whole and compress well, so even a small partition holds many rows.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A document can be a megabyte long, and the default batch of 4,096 of them would not fit in a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Tables are partitioned by a handful of rondas or levels; this writes them without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streams that accept any lateness keep their state for good, so it belongs on disk.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from escrutinio.file_system import children, exists
 from escrutinio.operators.versions import newest
+from escrutinio.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -109,8 +110,7 @@ class StoredTable:
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, commit string"
         if not commits:
-            # The limit tells the optimizer that the table is empty, so that joins with it vanish.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         rows = reader.parquet(*(f"{self.folder}/{commit}" for commit in commits))
         return rows.fillna("", list(self.partition_by)) if self.partition_by else rows

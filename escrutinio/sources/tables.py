@@ -36,6 +36,11 @@ SCHEMAS = {
 }
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, and joins and unions with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies."""
     return f"{data_dir}/{name}.parquet"
@@ -58,15 +63,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def _spread(texts: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Prepare a table's texts for parsing, which costs far more than reading them.
 
-    A table with too few files and row groups to keep half of the cores busy is dealt out by the id in
-    its first column. Any other is parsed where it is read, without a shuffle.
+    A table with too few files and row groups to keep half of the cores busy is dealt out evenly over
+    them. Any other is parsed where it is read, without a shuffle.
     """
     spark = texts.sparkSession
     n_bytes, readers = extent(spark, table_path(data_dir, name))
     wanted = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARSING_TASK)
     if 2 * readers <= wanted < 2 * n_bytes / _SMALLEST_SPLIT:
+        # The files are few but large, so count the splits that hold a row group. This reads no column.
         readers = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()
-    return texts.repartition(wanted, texts.columns[0]) if 0 < 2 * readers <= wanted else texts
+    return texts.repartition(wanted) if 0 < 2 * readers <= wanted else texts
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,7 +23,7 @@ from escrutinio.plans.results.extracts import (
     results_at_level,
     single_unit_export,
 )
-from escrutinio.plans.results.reports import first_round_report, second_round_report
+from escrutinio.plans.results.reports import first_round_report, ronda_report, second_round_report
 from escrutinio.plans.results.timeline import count_progress, merge_history, result_history
 from escrutinio.plans.stacked.preparation import join_check
 from escrutinio.sinks.join_report import JoinMismatch
@@ -148,6 +148,14 @@ def test_an_overwriting_report_replaces_its_own_ronda_only(spark, tables, output
     assert files_below(f"{output}/pv") == first_ballot
 
 
+def test_a_ronda_without_a_saved_list_goes_on_from_a_walk(spark, tables, output):
+    tables.unit("7", {"9": [("1", "1V")]}, saved=False)
+    tables.place_turnout("9", [("1V", "300", "5")])
+    for minute, votes in enumerate("56"):
+        tables.result("1", {"Ana": votes}, minute=minute)
+        assert rows_of(ronda_report(spark, tables.save(), "pv", output=output, walk=True), "votos") == [(5,)]
+
+
 def test_a_loss_and_a_repeat_that_cancel_out_still_fail_the_join(spark, tables, output):
     tables.votes("1", {"Ana": 1}, mesas_d="7V")
     tables.votes("2", {"Ana": 1}, mesas_d="8V")
