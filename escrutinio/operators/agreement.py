@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize
 from escrutinio.functions.numbers import total
 from escrutinio.operators.assembly import CAST_OPTIONS
-from escrutinio.operators.groups import never_broadcast, with_group_totals
+from escrutinio.operators.groups import join_tiles, never_broadcast, with_group_totals
 
 _BLOCK = ["comision_id", "block"]
 _MASKS = [option.lower() for option in CAST_OPTIONS]
@@ -46,7 +46,7 @@ def _possible_pairs(masks: DataFrame, min_shared: int, tile_size: int) -> DataFr
     )
     lesser = seats.selectExpr(*_BLOCK, "pmod(xxhash64(member), n_tiles) AS tile", "member", "voted")
     greater = seats.selectExpr(*_BLOCK, "explode(sequence(0, n_tiles - 1)) AS tile", "member AS other", "voted AS also")
-    together = lesser.join(greater, [*_BLOCK, "tile"]).where("(voted & also) != 0 AND member < other")
+    together = join_tiles(lesser, greater, [*_BLOCK, "tile"]).where("(voted & also) != 0 AND member < other")
     return together.selectExpr("member.name", "other.name AS partner").distinct()
 
 

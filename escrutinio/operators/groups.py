@@ -29,6 +29,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFrame:
+    """Join the tiles into which large groups were cut, where the work is far greater than the data.
+
+    Adaptive execution goes by bytes and would put all tiles in one task, so the number of tasks is fixed.
+    """
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(n_tasks, *tile).join(never_broadcast(right), list(tile))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a summary that has one row per key; null keys match each other.
 

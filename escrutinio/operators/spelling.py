@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.operators.groups import join_summary, never_broadcast
+from escrutinio.cluster import materialize
+from escrutinio.operators.groups import join_summary, join_tiles, never_broadcast
+
+# Names are indexed by their runs of four characters.
+_PIECE = "(?s:.{4})"
 
 
 def _with_shortenings(names: DataFrame, column: str) -> DataFrame:
@@ -26,31 +30,54 @@ def within_one_edit(names: DataFrame, known: DataFrame) -> DataFrame:
     return measured.where("distance >= 0").distinct()
 
 
-def closest_spelling(names: DataFrame, known: DataFrame, block: Sequence[str], tile_size: int = 500) -> DataFrame:
-    """For each `name`, the `code` and edit `distance` of the closest `known` text in its block.
+def _closest(pairs: DataFrame, block: list[str]) -> DataFrame:
+    """Measure pairs of a `name` and a `known` text, and keep each name's closest within the tolerance."""
+    # Given a threshold, the measurement gives up early and returns -1.
+    distance = F.expr("levenshtein(name, known, int(greatest(length(name), length(known)) DIV 3))")
+    tolerated = pairs.withColumn("distance", distance).where("distance >= 0")
+    best = tolerated.groupBy(*block, "name").agg(F.min(F.struct("distance", "code")).alias("best"))
+    return best.select(*block, "name", "best.*")
 
-    At most a third of the longer text may differ, and ties go to the smaller code. Names that are
-    known as they stand are settled by an equi-join. No index is selective at so wide a tolerance, so
-    the rest are measured against the block's distinct texts of a possible length. A large block is
-    cut into tiles for many tasks, and each task passes on only its best match per name.
+
+def _match_by_rare_pieces(names: DataFrame, known: DataFrame, block: list[str], most_texts: int) -> DataFrame:
+    """The matches that are provably the closest, found through pieces that at most `most_texts` contain.
+
+    A name is cut into pieces, of which an edit spoils at most one. So a text with none of its n rare
+    pieces is at least n edits away, and any nearer match cannot be beaten.
     """
-    block = list(block)
-    known = known.where("known != ''").groupBy(*block, "known").agg(F.min("code").alias("code"))
-    names = names.where("name != ''").select(*block, "name").distinct()
-    looked_up = names.join(known.withColumnRenamed("known", "name"), [*block, "name"], "left")
+    name, piece = [*block, "name"], [*block, "piece"]
+    at_every_offset = F.regexp_extract_all("known", F.lit(f"(?=({_PIECE}))"), 1)
+    index = known.withColumn("piece", F.explode(F.array_distinct(at_every_offset)))
+    common = index.groupBy(*piece).count().where(F.col("count") > most_texts)
+    pieces = names.withColumn("piece", F.explode(F.regexp_extract_all("name", F.lit(_PIECE), 0)))
+    rare = materialize(pieces.join(common, piece, "left_anti"))
+    matches = _closest(rare.join(never_broadcast(index), piece), block).join(rare.groupBy(*name).count(), name)
+    return matches.where("distance < count").drop("count")
 
-    sizes = known.groupBy(*block).agg(F.ceil(F.count("code") / tile_size).alias("n_tiles"))
+
+def _match_by_tiles(names: DataFrame, known: DataFrame, sizes: DataFrame, block: list[str]) -> DataFrame:
+    """Search the whole block for each name; `sizes` says into how many tiles each block's texts are cut."""
     targets = join_summary(known, sizes, block).withColumn("tile", F.pmod(F.xxhash64("known"), "n_tiles"))
-    unsettled = join_summary(looked_up.where("code IS NULL").drop("code"), sizes, block)
-    probes = unsettled.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-    # Given a threshold, the measurement gives up early and returns -1.
-    distance = F.expr("levenshtein(name, known, int(greatest(length(name), length(known)) DIV 3))")
-    nearest = (
-        probes.join(targets, [*block, "tile"])
-        .withColumn("distance", distance)
-        .where("distance >= 0")
-        .groupBy(*block, "name")
-        .agg(F.min(F.struct("distance", "code")).alias("best"))
-        .select(*block, "name", "best.*")
-    )
-    return looked_up.where("code IS NOT NULL").withColumn("distance", F.lit(0)).unionByName(nearest)
+    probes = join_summary(names, sizes, block).withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
+    return _closest(join_tiles(probes, targets, [*block, "tile"]), block)
+
+
+def closest_spelling(names: DataFrame, known: DataFrame, block: Sequence[str], tile_size: int = 200) -> DataFrame:
+    """For each `name`, the `code` and edit `distance` of the closest `known` text in its block.
+
+    At most a third of the longer text may differ, and ties go to the smaller code. Each of three steps
+    takes only the names that are left: an equi-join on the whole name; in blocks of more than
+    `tile_size` texts, one on rare pieces of it; and a search of the block, which keeps the result exact.
+    """
+    block, name = list(block), [*block, "name"]
+    known = materialize(known.where("known != ''").groupBy(*block, "known").agg(F.min("code").alias("code")))
+    names = names.where("name != ''").select(*name).distinct()
+    sizes = known.groupBy(*block).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    large_blocks = sizes.where("n_tiles > 1")
+
+    settled = names.join(known.selectExpr(*block, "known AS name", "0 AS distance", "code"), name)
+    names = names.join(known.selectExpr(*block, "known AS name"), name, "left_anti")
+    if not large_blocks.isEmpty():
+        near = materialize(_match_by_rare_pieces(names, known.join(large_blocks, block, "left_semi"), block, tile_size))
+        settled, names = settled.unionByName(near), names.join(near, name, "left_anti")
+    return settled.unionByName(_match_by_tiles(names, known, sizes, block))

@@ -112,13 +112,13 @@ def _robust_fit(examples: DataFrame, against: str, n_traits: int, n_surrounding_
 def _verdict(model: _Model, names: list[str]) -> Column:
     """A struct of a table's overall `score`, the trait furthest off as its `reason`, and `against`."""
 
-    def judge(figures: pa.Array, surroundings: pa.Array, ballots: pa.Array) -> pa.Array:
+    def assess(figures: pa.Array, surroundings: pa.Array, ballots: pa.Array) -> pa.Array:
         departures = model.departures(*_weighted(figures, surroundings, ballots))
         scores, reasons = np.linalg.norm(departures, axis=1).round(6), pa.array(names).take(departures.argmax(axis=1))
         fields = [pa.array(scores), reasons, pa.repeat(model.against, len(scores))]
         return pa.StructArray.from_arrays(fields, ["score", "reason", "against"])
 
-    return F.arrow_udf(judge, "score double, reason string, against string")("figures", model.against, "ballots")
+    return F.arrow_udf(assess, "score double, reason string, against string")("figures", model.against, "ballots")
 
 
 def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]) -> tuple[DataFrame, list[tuple]]:
@@ -131,13 +131,13 @@ def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]
         lambda: _robust_fit(examples, "other_tables", n_traits, n_traits),
         lambda: _robust_fit(examples, "other_ronda", n_traits, n_other_traits),
     )
-    judged = examples.withColumn("worse", F.greatest(*(_verdict(model, names[ronda]) for model in models)))
+    scored = examples.withColumn("worse", F.greatest(*(_verdict(model, names[ronda]) for model in models)))
     saved = [
         (ronda, model.against, *row)
         for model in models
         for row in zip(names[ronda], model.spreads, model.coefficients.tolist())
     ]
-    return materialize(judged.select(*_TABLE, "worse.*")), saved
+    return materialize(scored.select(*_TABLE, "worse.*")), saved
 
 
 def table_anomaly_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

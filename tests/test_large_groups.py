@@ -11,7 +11,7 @@ from escrutinio.cluster import materialize
 from escrutinio.operators.agreement import agreement_counts, ballot_masks
 from escrutinio.operators.assembly import CAST_OPTIONS
 from escrutinio.operators.components import connected_components
-from escrutinio.operators.groups import lower_median, with_rank
+from escrutinio.operators.groups import join_tiles, lower_median, with_rank
 from escrutinio.operators.neighbours import nearest_in_other_groups
 from escrutinio.operators.spelling import closest_spelling, within_one_edit
 from tests.brute_force import agreeing_pairs, components, edits, grouped
@@ -68,6 +68,36 @@ def test_the_closest_spelling_is_found_across_tiles(spark):
     assert_rows(found, [(*key, *min(pairs)) for key, pairs in matches.items()])
 
 
+@pytest.mark.parametrize("tile_size", [2, 20])
+def test_rare_pieces_settle_only_what_a_full_search_would_find(spark, tile_size):
+    chance = random.Random(5)
+
+    def misspelt(text, n_edits):
+        for _ in range(n_edits):
+            at = chance.randrange(len(text))
+            text = text[:at] + chance.choice(["", *"abcdeñ"]) + text[at + chance.randint(0, 1) :]
+        return text
+
+    stems = ["escuela" + "".join(chance.choices("abcdeñ", k=chance.randint(3, 18))) for _ in range(25)]
+    known = [("unit", misspelt(chance.choice(stems), chance.randint(0, 3)), str(n)) for n in range(100)]
+    names = {misspelt(chance.choice(known)[1], chance.randint(0, 6)) for _ in range(150)}
+    pairs = ((a, b, edits(a, b), code) for a in names for _, b, code in known)
+    matches = grouped((a, (distance, code)) for a, b, distance, code in pairs if 3 * distance <= max(len(a), len(b)))
+    found = closest_spelling(
+        spark.createDataFrame([("unit", name) for name in names], ["block", "name"]),
+        spark.createDataFrame(known, ["block", "known", "code"]),
+        ["block"],
+        tile_size,
+    )
+    assert_rows(found.select("name", "distance", "code"), [(name, *min(near)) for name, near in matches.items()])
+
+
+def test_tiles_are_spread_over_all_tasks_however_small_they_are(spark):
+    tiles = spark.range(200).toDF("tile")
+    tasks = join_tiles(tiles, tiles, ["tile"]).select(F.spark_partition_id()).distinct()
+    assert tasks.count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def recall(spark, matrix, groups, **limits):
     ids = [f"p{n}" for n in range(len(matrix))]
     points = spark.createDataFrame(zip(ids, groups, matrix.tolist()), "id string, group string, point array<double>")
