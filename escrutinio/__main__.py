@@ -26,7 +26,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         nargs="+" if get_origin(kind) is Sequence else None,
         required=required,
         default=None if required else parameter.default,
-        help=None if required else "default: %(default)s",
+        help=None if required or parameter.default is None else "default: %(default)s",
     )
 
 

@@ -44,13 +44,14 @@ def table_figures(votes: DataFrame, turnout: DataFrame, candidates: Sequence[str
         .agg(location.alias("location"), total("votos").alias("ballots"), sums.alias("votes"))
         .select("ronda", "mesas_c", "location.*", "ballots", "votes")
     )
-    rolls = turnout.where("electors > 0 AND voters IS NOT NULL").select(*TABLE_KEY, "electors", "voters")
+    rolls = turnout.where("electors > 0").select(*TABLE_KEY, "electors", "voters")
+    of_roll = "array(ballots, zeroifnull(ballots - voters), electors)"
     return join_summary(tables, rolls, TABLE_KEY, "left").selectExpr(
         "ronda",
         "locales_c",
         "mesas_c",
         "ballots",
-        "concat(votes, if(electors > 0, array(ballots, ballots - voters, electors), array(0, 0, 0))) AS figures",
+        f"concat(votes, if(electors > 0, {of_roll}, array(0, 0, 0))) AS figures",
     )
 
 

@@ -28,11 +28,11 @@ def _changes(readings: DataFrame, column: str, in_order: WindowSpec) -> DataFram
 def count_versions(readings: DataFrame) -> DataFrame:
     """One row per run of equal counts of a table and opcion, with the period in which it stood.
 
-    Copies and unchanged tallies are first dropped minute by minute, so that a table which is polled
-    without pause is spread over many tasks, and little more than its changes meets in one.
+    Unchanged tallies are first dropped minute by minute, so that a table which is polled without
+    pause is spread over many tasks, and little more than its changes meets in one.
     """
     in_minute = Window.partitionBy(*_TABLE, period_start("fetched_at", 1)).orderBy(*FETCH_ORDER)
-    counts = _changes(readings.distinct(), "tally", in_minute).select(*_TABLE, *FETCH_ORDER, F.inline("tally"))
+    counts = _changes(readings, "tally", in_minute).select(*_TABLE, *FETCH_ORDER, F.inline("tally"))
     in_order = Window.partitionBy(*_SERIES).orderBy(*FETCH_ORDER)
     return _changes(counts, "votos", in_order).select(
         "ronda",
@@ -56,16 +56,18 @@ def merge_history(result_docs: DataFrame, output: str) -> DataFrame:
     """Merge downloads, however late or often seen, into the stored history, and return all of it.
 
     A late fetch can split a run, so the readings are kept as well, and the history of just the
-    tables that the downloads touch is made again from theirs.
+    tables with new ones is made again from theirs. Readings are stored last, so a merge that stopped
+    halfway is done again in full.
     """
     spark = result_docs.sparkSession
     schema = """ronda string, mesas_c string, fetched_at timestamp, fetch_id bigint,
         tally array<struct<opcion: string, votos: bigint>>"""
     readings, history = StoredTable(spark, f"{output}/readings", schema), history_store(spark, output)
     earlier = readings.read()
-    new = readings.commit(_readings(result_docs, first_lines()))
+    new = materialize(_readings(result_docs, first_lines()).distinct().join(earlier, "fetch_id", "left_anti"))
     touched = earlier.join(new.select(*_TABLE).distinct(), _TABLE, "left_semi")
     history.commit(count_versions(new.unionByName(touched)))
+    readings.commit(new)
     return history.read()
 
 

@@ -270,6 +270,7 @@ def test_merging_late_and_repeated_fetches_equals_a_rebuild_of_the_history(spark
     merge_history(fetches.where("fetch_id != 100"), output)
     merged = merge_history(fetches.where("fetch_id IN (70, 100)"), output)
     assert_rows(merged, result_history(spark, tables.save()))
+    assert spark.read.parquet(f"{output}/readings").count() == 7
     expected = [(1, 5, at(0), at(100)), (2, 6, at(100), at(130)), (3, 5, at(130), at(200)), (4, None, at(200), None)]
     assert_rows(merged.where("mesas_c = '1'").select("version", "votos", "valid_from", "valid_to"), expected)
 
