@@ -15,7 +15,6 @@ from escrutinio.sources.json_documents import LIST, screen_json
 from escrutinio.vocabulary import (
     COUNTRY,
     COUNTRY_CODE,
-    LEVELS,
     PLACE,
     REGION,
     TABLE,
@@ -166,5 +165,6 @@ class Hierarchy:
 
     def reached(self) -> DataFrame:
         """The distinct nodes of all levels that a walk from the regions gets to."""
-        paths = self.descend(self.listed(), REGION, TABLE, "left")
-        return paths.select(*TREE_KEY, areas(*LEVELS)).where("code IS NOT NULL").distinct()
+        to_places = self.descend(self.listed(), REGION, PLACE, "left")
+        above_tables = to_places.select(*TREE_KEY, areas(*levels_between(REGION, PLACE))).where("code IS NOT NULL")
+        return above_tables.union(self.paths(TABLE).select(*TREE_KEY, areas(TABLE))).distinct()
