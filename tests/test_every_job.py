@@ -18,6 +18,7 @@ from tests.estimates import CHECKS
 JOBS = all_jobs()
 STATEMENTS = {name: statement for name, job in JOBS.items() if (statement := statement_of(job))}
 CHECKED = sorted([*STATEMENTS, *VERSIONS, *CHECKS])
+UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 IDENTIFYING = {"fetch_id", "page_id", "row_id", "file_name", "ronda", "election", "kind"}
 NEVER_NULL = ("_c", "_at", "url", "chosen", "comision_id", "csv_text")
 
@@ -51,7 +52,10 @@ def data_set(request, data_root, tmp_path_factory):
 
 
 def check_job(spark, name: str, data_dir: str, realistic: bool) -> None:
-    result = JOBS[name](spark, data_dir).toArrow()
+    rows = JOBS[name](spark, data_dir)
+    plan = rows._jdf.queryExecution().simpleString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    result = rows.toArrow()
     assert len(result) or not realistic
     if name in STATEMENTS:
         expected = run_sql(STATEMENTS[name], data_dir)
