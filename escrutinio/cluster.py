@@ -2,16 +2,23 @@
 
 import logging
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from escrutinio.file_system import make_scratch_folder
+from escrutinio.functions.columns import quoted
+
 log = logging.getLogger(__name__)
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -36,12 +43,38 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return folder
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for a while. Of overlapping users, the one that changed it puts it back."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            with _SETTINGS_LOCK:
+                spark.conf.set(name, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, of which later steps read only the columns and folders they need.
+
+    The shuffle files behind the table are released at once, and the table when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{make_scratch_folder(spark, shared_folder(spark))}/rows"
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

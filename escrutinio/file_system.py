@@ -1,5 +1,6 @@
 """The few file system calls that readers and writers need, on whichever file system a path names."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,15 @@ def extent(spark: SparkSession, path: str) -> Extent:
     return Extent(summary.getLength(), summary.getFileCount())
 
 
+def make_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name inside `parent`, which is removed again when the application ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    files, path = _file_system(spark, folder), _hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def publish_file(spark: SparkSession, source: str, target: str) -> None:
     """Give a file that was just written its final name, in place of any earlier version."""
     hadoop = spark._jvm.org.apache.hadoop.fs

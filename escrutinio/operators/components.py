@@ -18,7 +18,8 @@ from escrutinio.operators.batches import in_slabs
 from escrutinio.operators.groups import join_summary
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the smallest that the edges held by one task connect it to."""
     root = np.arange(n_nodes)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
@@ -34,11 +35,12 @@ def _collapse(edges: DataFrame, edges_per_slab: int) -> DataFrame:
         for slab in in_slabs(batches, edges_per_slab):
             nodes = pa.chunked_array(slab[0].chunks + slab[1].chunks).unique().sort()
             left, right = (pc.index_in(ends, nodes).to_numpy() for ends in slab.columns)
-            root = _smallest_connected(left, right, len(nodes))
+            root = smallest_connected(left, right, len(nodes))
             children = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(children), nodes.take(root[children])], ["child", "parent"])
 
-    return materialize(edges.mapInArrow(collapse, "child string, parent string"))
+    node_type = edges.dtypes[0][1]
+    return materialize(edges.mapInArrow(collapse, f"child {node_type}, parent {node_type}"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -62,7 +64,7 @@ def _star_steps(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, edges_per_slab: int = 1_000_000) -> DataFrame:
-    """Label each `node` of some edges (two columns of text) with the smallest of its `component`.
+    """Label each `node` of some edges (two columns of text or numbers) with the smallest of its `component`.
 
     A node that is linked only to itself is left out, like one without edges.
     """
