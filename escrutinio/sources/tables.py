@@ -60,28 +60,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _spread(texts: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Prepare a table's texts for parsing, which costs far more than reading them.
+def spread(texts: DataFrame, path: str) -> DataFrame:
+    """Prepare the texts read from `path` for parsing, which costs far more than reading them.
 
     A table with too few files and row groups to keep half of the cores busy is dealt out evenly over
     them. Any other is parsed where it is read, without a shuffle.
     """
     spark = texts.sparkSession
-    n_bytes, readers = extent(spark, table_path(data_dir, name))
+    n_bytes, readers = extent(spark, path)
     wanted = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_PARSING_TASK)
     if 2 * readers <= wanted < 2 * n_bytes / _SMALLEST_SPLIT:
         # The files are few but large, so count the splits that hold a row group. This reads no column.
-        readers = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct().count()
+        readers = texts.select(F.spark_partition_id()).distinct().count()
     return texts.repartition(wanted) if 0 < 2 * readers <= wanted else texts
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table whose texts are about to be parsed."""
-    return _spread(read_table(spark, data_dir, name), data_dir, name)
-
-
-def read_document_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_stream` for a table whose texts are about to be parsed."""
-    return _spread(read_stream(spark, data_dir, name, files_per_batch), data_dir, name)
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))

@@ -10,7 +10,7 @@ from escrutinio.operators.versions import FETCH_ORDER, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
-from escrutinio.sources.tables import read_document_stream
+from escrutinio.sources.tables import read_stream
 from escrutinio.streaming.runner import quarantine_store, run_stream
 from escrutinio.vocabulary import PRESIDENT, TABLE
 
@@ -78,7 +78,7 @@ def stream_live_totals(
         )
         totals.replace(_corrected(totals.read(before=number), corrections), number)
 
-    downloads = read_document_stream(spark, data_dir, "result_docs", files_per_batch)
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
     run_stream(downloads.writeStream.foreachBatch(update), output, every)
     return totals.read()
 
@@ -119,7 +119,7 @@ def stream_place_completion(
     status.replace(_place_status(tables, reports.read()))
 
     earliest = (
-        table_tallies(read_document_stream(spark, data_dir, "result_docs", files_per_batch))
+        table_tallies(read_stream(spark, data_dir, "result_docs", files_per_batch))
         .where(F.col("readable") & (candidate_votes() > 0))
         .groupBy(F.col("code").alias("mesas_c"), "ronda")
         .agg(F.min("fetched_at").alias("reported_at"))

@@ -9,7 +9,7 @@ from escrutinio.operators.documents import has_overlong_entries, result_fetches
 from escrutinio.operators.versions import DOCUMENT_KEY, FETCH_ORDER, triage
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
-from escrutinio.sources.tables import read_document_stream
+from escrutinio.sources.tables import read_stream
 from escrutinio.streaming.runner import quarantine_store, run_stream
 
 
@@ -42,7 +42,7 @@ def stream_current_documents(
             lambda: quarantine.commit(rejects(fetches.unreadable, "result_docs"), number),
         )
 
-    downloads = read_document_stream(spark, data_dir, "result_docs", files_per_batch)
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
     run_stream(downloads.writeStream.foreachBatch(upsert), output, every)
     return documents.read().drop("body")
 
@@ -66,7 +66,7 @@ def stream_fetch_health(
     health = StoredTable(spark, f"{output}/health", schema, ("ronda", "window_start"))
 
     overlong = F.col("readable") & has_overlong_entries()
-    fetches = result_fetches(read_document_stream(spark, data_dir, "result_docs", files_per_batch))
+    fetches = result_fetches(read_stream(spark, data_dir, "result_docs", files_per_batch))
     fetches = fetches.select("ronda", *FETCH_ORDER, "readable", overlong.alias("overlong"))
     if lateness:
         fetches = fetches.withWatermark("fetched_at", lateness)

@@ -15,7 +15,7 @@ from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.sinks.quarantine import damaged_files
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.csv_files import parse_csv_files
-from escrutinio.sources.tables import read_document_stream, read_stream, text_columns
+from escrutinio.sources.tables import read_stream, text_columns
 from escrutinio.streaming.runner import quarantine_store, run_stream
 from escrutinio.vocabulary import FIELD_LABELS, PRESIDENT, TURNOUT
 
@@ -56,7 +56,7 @@ def stream_unit_files(
             lambda: quarantine.commit(damaged_files(files), number),
         )
 
-    arrivals = read_document_stream(spark, data_dir, "unit_files", files_per_batch)
+    arrivals = read_stream(spark, data_dir, "unit_files", files_per_batch)
     run_stream(arrivals.writeStream.foreachBatch(append), output, every)
     comuna = [*TREE_KEY, "comunas_c"]
     return (
