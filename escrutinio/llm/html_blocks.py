@@ -4,7 +4,7 @@ Any input is accepted, in time proportional to its length: end tags may be missi
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -15,7 +15,7 @@ _INLINE = frozenset(
     """a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark nobr picture q
     rp rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr""".split()
 )
-_UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
+_WIDGETS = frozenset("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -63,8 +63,15 @@ class _Open(NamedTuple):
 
     tag: str
     element: Element
-    is_link: bool
-    is_hidden: bool
+    is_block: bool
+    is_link: bool = False
+    is_hidden: bool = False
+    in_widget: bool = False
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None
 
 
 class Page:
@@ -73,8 +80,9 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.elements = [Element("", "", None, 0)]
-        self._open, self._n_open = [_Open("", self.elements[0], False, False)], Counter()
+        self._open, self._depths = [], defaultdict(list)
         self._pieces, self._link_chars = [], 0
+        self._push(_Open("", self.elements[0], is_block=True))
         position = 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -101,7 +109,8 @@ class Page:
             self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, source: str) -> None:
-        if tag not in _INLINE:
+        is_block = tag not in _INLINE and not self._open[-1].in_widget
+        if is_block:
             while (current := self._open[-1].element.tag) == "p" or current in _ENDS.get(tag, ()):
                 self._close(current)
             self._end_block()
@@ -109,37 +118,35 @@ class Page:
             self._add_text(" ")
         elif tag == "a":
             self._end("a")
-        if tag in _VOID or tag in _UNSEEN and source.endswith("/"):
+        if tag in _VOID or tag in _WIDGETS and source.endswith("/"):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
-        _, element, is_link, is_hidden = self._open[-1]
-        is_hidden = is_hidden or tag in _UNSEEN or bool(attributes) and _hides(attributes)
-        if tag not in _INLINE:
+        _, element, _, is_link, is_hidden, in_widget = self._open[-1]
+        if is_block:
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             element = Element(tag, names, element, len(self.blocks))
             self.elements.append(element)
-        self._open.append(_Open(tag, element, is_link or tag == "a" and "href" in attributes, is_hidden))
-        self._n_open[tag] += 1
+        in_widget = in_widget or tag in _WIDGETS
+        is_hidden = is_hidden or in_widget or bool(attributes) and _hides(attributes)
+        self._push(_Open(tag, element, is_block, is_link or tag == "a" and "href" in attributes, is_hidden, in_widget))
 
     def _end(self, tag: str) -> None:
-        if not self._n_open[tag]:
-            if tag == "p":
-                self._end_block()
-        elif tag not in _INLINE or tag in _UNSEEN or self._open[-1].tag in _INLINE or tag == "a":
-            self._close(tag)
+        """Obey an end tag, unless it is stray or would end a block for the sake of mere formatting."""
+        if self._depths[tag]:
+            opened = self._open[self._depths[tag][-1]]
+            if opened.is_block or opened.is_hidden or tag == "a" or opened.element is self._open[-1].element:
+                self._close(tag)
+        elif tag == "p":
+            self._end_block()
+
+    def _push(self, opened: _Open) -> None:
+        self._depths[opened.tag].append(len(self._open))
+        self._open.append(opened)
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and all inside it."""
-        while True:
-            closed = self._open[-1]
-            if closed.tag not in _INLINE:
+        for closed in reversed(self._open[self._depths[tag][-1] :]):
+            if closed.is_block:
                 self._end_block()
                 closed.element.stop = len(self.blocks)
-            self._n_open[self._open.pop().tag] -= 1
-            if closed.tag == tag:
-                return
-
-
-def _hides(attributes: dict[str, str]) -> bool:
-    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None
+            self._depths[self._open.pop().tag].pop()

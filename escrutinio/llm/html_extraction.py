@@ -8,8 +8,8 @@ with both, so a short line inside the article stays and a stray sentence among t
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, pairwise
 from operator import mul
@@ -35,9 +35,14 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | set(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre table tbody td th thead tr ul".split()
 )
+_PAGE_TAGS = ("", "html", "body")
+_POST_TAGS = frozenset("article div li section".split())
+_STORY_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NOTICE = re.compile(r"©|all rights reserved|uses? cookies|accept (?:all )?cookies|our newsletter|^(?:advertisement|sponsored)")
-_NOTICE_CHARS = 300
+_NOTICE = re.compile(r"©|all rights reserved|(?:uses?|accept) cookies|our newsletter|^(?:advertisement|sponsored)")
+_SENTENCE_ENDS = '.!?…。"”»'
+# Notices and bylines are shorter than this, and a headline stands at most so many blocks before its story.
+_NOTICE_CHARS, _BYLINE_CHARS, _HEADLINE_REACH = 300, 60, 3
 
 # Capacities are whole hundredths of log odds.
 _SCALE = 100
@@ -56,19 +61,21 @@ class Features(NamedTuple):
     is_prose: float
     is_notice: float
     in_furniture: float
+    in_post: float
     in_body: float
     in_article: float
 
 
 WEIGHTS = Features(
-    constant=-4.5,
+    constant=-5.5,
     log_length=0.5,
     link_share=-5.0,
     ends_sentence=0.5,
     is_prose=0.75,
-    is_notice=-3.0,
+    is_notice=-4.5,
     in_furniture=-14.0,
-    in_body=4.0,
+    in_post=-6.0,
+    in_body=5.0,
     in_article=1.0,
 )
 
@@ -83,79 +90,103 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _holds(element: Element, block: int) -> bool:
-    return element.first <= block < element.stop
-
-
 class _Layout:
     """The roles of a page's elements. A block's *section* is the nearest element that divides the page."""
 
     def __init__(self, page: Page):
         self._blocks = page.blocks
         self._prose = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
-        self.furniture, self.in_article, section = set(), set(), {}
         landmarks = (element for tag in ("main", "h1", "article") for element in page.elements if element.tag == tag)
-        wrappers = {element for element in _lineage(next(landmarks, None)) if 2 * self._size(element) > self._prose[-1]}
+        self._around_landmark = set(_lineage(next(landmarks, None)))
+        self.furniture, self.in_article, self.in_post, section = set(), set(), self._find_posts(page), {}
         for element in page.elements:
-            section[element] = section[element.parent] if element.tag in _PROSE_TAGS else element
-            if element.parent in self.furniture or self._is_furniture(element, element in wrappers):
+            parent = element.parent
+            # A cell with blocks inside belongs to a table that lays the page out.
+            section[element] = element if element.tag not in _PROSE_TAGS else parent if parent.tag == "td" else section[parent]
+            if parent in self.furniture or self._is_furniture(element):
                 self.furniture.add(element)
-            elif element.parent in self.in_article or _is_article(element):
+            elif parent in self.in_article or _is_article(element):
                 self.in_article.add(element)
+            if parent in self.in_post:
+                self.in_post.add(element)
         self.sections = [section[block.element] for block in page.blocks]
-        self.body = self._find_body() or page.elements[0]
+
+        free = [number for number, block in enumerate(page.blocks) if block.element not in self.furniture]
+        sizes = self._section_sizes(number for number in free if page.blocks[number].element not in self.in_post)
+        if sizes.total() < _BYLINE_CHARS:
+            # The posts are all there is, as on a forum.
+            self.in_post, sizes = set(), self._section_sizes(free)
+        headlines = [n for n in free if page.blocks[n].element.tag == "h1" and not page.blocks[n].link_chars]
+        self.headline = min(headlines, key=lambda n: page.blocks[n].element not in self.in_article, default=None)
+        self.body = self._find_body(sizes) if sizes else page.elements[0]
 
     def _size(self, element: Element) -> int:
         return self._prose[element.stop] - self._prose[element.first]
 
-    def _is_furniture(self, element: Element, is_wrapper: bool) -> bool:
-        """A form or a class such as `has-sidebar` says nothing if it wraps the headline and most of the text."""
+    def _section_sizes(self, numbers: Iterable[int]) -> Counter:
+        sizes = Counter()
+        for number in numbers:
+            if self._blocks[number].element.tag not in _HEADINGS:
+                sizes[self.sections[number]] += self._prose[number + 1] - self._prose[number]
+        return +sizes
+
+    def _is_furniture(self, element: Element) -> bool:
+        """A form, or a class such as `has-sidebar`, says nothing if it wraps the headline and most of the text."""
         if element.tag in _FURNITURE_TAGS:
             return True
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)} if element.names else set()
+        if not element.names and element.tag not in ("form", "header") or element.tag in _PAGE_TAGS:
+            return False
+        is_wrapper = element in self._around_landmark and 2 * self._size(element) > self._prose[-1]
+        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
         if element.tag == "header" or "header" in words and not is_wrapper:
-            return element.parent not in self.in_article and words.isdisjoint(("article", "entry", "post", "story"))
-        is_marked = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-        return is_marked and not is_wrapper and element.tag not in ("html", "body")
-
-    def _find_body(self) -> Element | None:
-        """The element that holds the story: the section with most text, widened to its article or its headline.
-
-        Where the page marks an article, or a headline has text of its own beside it, only that part is
-        searched, since unmarked reader comments can be longer than the story.
-        """
-        free = [n for n, block in enumerate(self._blocks) if block.element not in self.furniture]
-        free = [n for n in free if self._blocks[n].element in self.in_article] or free
-        headline = next((n for n in free if self._blocks[n].element.tag == "h1" and not self._blocks[n].link_chars), None)
-        sizes = Counter()
-        for n in free:
-            if self._blocks[n].element.tag not in _HEADINGS:
-                sizes[self.sections[n]] += self._prose[n + 1] - self._prose[n]
-        if not sizes:
-            return None
+            return element.parent not in self.in_article and words.isdisjoint(_STORY_WORDS)
+        return not is_wrapper and (element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
+
+    def _find_posts(self, page: Page) -> set[Element]:
+        """Like siblings that each open with a byline or a link, as unmarked comments and teasers do."""
+        alike = defaultdict(list)
+        for element in page.elements:
+            if element.stop - element.first > 1 and element not in self._around_landmark and element.tag in _POST_TAGS:
+                text, link_chars, opener = self._blocks[element.first]
+                is_byline = len(text) < _BYLINE_CHARS and text[-1] not in _SENTENCE_ENDS and opener.tag not in _HEADINGS
+                if is_byline or link_chars == len(text):
+                    alike[element.parent, element.tag].append(element)
+        return {element for siblings in alike.values() if len(siblings) > 1 for element in siblings}
+
+    def _find_body(self, sizes: Counter) -> Element:
+        """The element that holds the story: its `article`, or else the nearest to the headline with much of the text."""
+        start = None if self.headline is None else self.sections[self.headline]
+        marked = Counter({section: size for section, size in sizes.items() if section in self.in_article})
+        if marked and (start is None or start in self.in_article or marked.total() > sizes[start]):
+            sizes, start = marked, start if start in self.in_article else None
         richest = max(sizes, key=sizes.get)
-        start = richest if headline is None else self.sections[headline]
-        if article := next((element for element in _lineage(start) if element.tag == "article"), None):
+        if article := next((element for element in _lineage(start or richest) if element.tag == "article"), None):
             return article
-        # The story may be spread over like sections, so widen until a fair part of the text is inside.
-        enough = sizes.total() / 2 if headline is None else sizes[richest] / 2 + len(self._blocks[headline].text)
-        body = next(element for element in _lineage(start) if self._size(element) >= enough)
-        return richest if body.tag in ("", "html", "body") and 2 * sizes[richest] > sizes.total() else body
+        if start is None and 2 * sizes[richest] > sizes.total():
+            return richest
+        # The story may be spread over several sections, so go up until no single one could account for the text.
+        enough = sizes.total() / 2 if start is None else min(sizes[richest], sizes.total() / 3)
+        own = 0 if start is None else len(self._blocks[self.headline].text)
+        return next(element for element in _lineage(start or richest) if self._size(element) - own >= enough)
 
 
 def _features(page: Page, layout: _Layout) -> Iterator[Features]:
     for number, (text, link_chars, element) in enumerate(page.blocks):
-        in_body = _holds(layout.body, number)
+        reach = _HEADLINE_REACH if number == layout.headline else 0
+        in_body = layout.body.first - reach <= number < layout.body.stop
+        # Wording alone does not count against a paragraph that the page itself puts in its story.
+        is_story = in_body and element.tag in _PROSE_TAGS and layout.body.tag not in _PAGE_TAGS
         yield Features(
-            1,
-            math.log(len(text)),
-            link_chars / len(text),
-            text[-1] in ".!?…。\"”»",
-            element.tag in _PROSE_TAGS,
-            len(text) < _NOTICE_CHARS and _NOTICE.search(text.lower()) is not None,
-            element in layout.furniture,
-            in_body,
-            in_body and element in layout.in_article,
+            constant=1,
+            log_length=math.log(len(text)),
+            link_share=link_chars / len(text),
+            ends_sentence=text[-1] in _SENTENCE_ENDS,
+            is_prose=element.tag in _PROSE_TAGS,
+            is_notice=not is_story and len(text) < _NOTICE_CHARS and _NOTICE.search(text.lower()) is not None,
+            in_furniture=element in layout.furniture,
+            in_post=element in layout.in_post,
+            in_body=in_body,
+            in_article=in_body and element in layout.in_article,
         )
 
 
