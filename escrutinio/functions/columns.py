@@ -1,5 +1,7 @@
 """Aids for naming columns and for controlling how often they are computed."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map of any size as a literal. It travels as one text, where `lit` makes a call for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns, such as a parsed document, so that they are computed only once per row.
 

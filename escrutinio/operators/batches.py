@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix with a row for each."""
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    """A column of equally long arrays as a matrix with a row for each, and NaN for null."""
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def in_slabs(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -33,9 +33,10 @@ def sum_over_batches(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = sum(map(summarise, batches), np.zeros(shape)).ravel()
-        yield pa.record_batch([np.arange(len(cells)), cells], ["cell", "value"])
+        filled = np.flatnonzero(cells)
+        yield pa.record_batch([filled, cells[filled]], ["cell", "value"])
 
+    cells, values = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow().columns
     totals = np.zeros(shape)
-    for cell, value in rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").collect():
-        totals.flat[cell] = value
+    totals.flat[cells.to_numpy()] = values.to_numpy()
     return totals

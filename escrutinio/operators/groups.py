@@ -2,18 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
-    """Collect rows that become columns or model parameters, refusing more than `bound` of them."""
-    found = rows.limit(bound + 1).collect()
-    if len(found) > bound:
-        raise ValueError(f"Found more than {bound} {what}; too many to give each a column")
-    return found
-
-
 def broadcast_if_few(keys: DataFrame, bound: int = 10_000) -> DataFrame:
     """The keys for a join, marked for broadcast if there prove to be at most `bound` of them.
 
@@ -24,6 +16,16 @@ def broadcast_if_few(keys: DataFrame, bound: int = 10_000) -> DataFrame:
     return F.broadcast(keys.sparkSession.createDataFrame(found, keys.schema)) if len(found) <= bound else keys
 
 
+def among(keys: DataFrame, bound: int = 500) -> Column:
+    """A condition that holds at least for the values in the one column of `keys`, to be followed by an exact join.
+
+    Up to `bound` values are spelt out, so that Parquet can skip the pages without them. More would skip little.
+    """
+    (name,) = keys.columns
+    values = [value for (value,) in keys.distinct().limit(bound + 1).collect()]
+    return F.col(name).isin(values) if len(values) <= bound and None not in values else F.lit(True)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that is many times larger than Spark estimates, as parsed or exploded rows are."""
     return rows.hint("merge")

@@ -12,13 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.functions.columns import ColumnOrName
+from escrutinio.functions.columns import ColumnOrName, constant
 from escrutinio.functions.text import null_as_empty
-from escrutinio.operators.groups import collect_bounded
 from escrutinio.vocabulary import FIELD_LABELS
 
-MAX_COLUMNS = 2_000
-
 
 def is_named(label: ColumnOrName) -> Column:
     """False for empty labels and for the `Unnamed: 0` kind that spreadsheet tools leave behind."""
@@ -71,12 +68,28 @@ class Label(NamedTuple):
     text: str
     occurrence: int = 1
 
-    def position(self) -> Column:
-        """Where the label stands in `labels`; null or -1 if nowhere."""
-        if self.occurrence == 1:
-            return F.array_position("labels", self.text).cast("int") - 1
-        matches = F.transform("labels", lambda label, index: F.when(label == self.text, index))
-        return F.get(F.array_compact(matches), self.occurrence - 1)
+
+def label_positions(sheets: DataFrame, named_only: bool, keys: Sequence[str] = ()) -> DataFrame:
+    """The leftmost `position` of each label's `text` and `occurrence` in the headers, or in those of each key."""
+    headers = sheets.select(*keys, "labels").distinct().withColumn("occurrence", occurrences())
+    return (
+        headers.select(*keys, "occurrence", F.posexplode("labels").alias("position", "text"))
+        .where(is_named("text") if named_only else F.col("text") != "")
+        .groupBy(*keys, "text", F.get("occurrence", "position").alias("occurrence"))
+        .agg(F.min("position").alias("position"))
+    )
+
+
+def positions_in_header(wanted: Column) -> Column:
+    """Where each of an array of labels (`text`, `occurrence`) stands in `labels`; null or -1 if nowhere."""
+
+    def position(label: Column) -> Column:
+        first = F.array_position("labels", label["text"]).cast("int") - 1
+        matches = F.transform("labels", lambda text, index: F.when(text == label["text"], index))
+        repeated = F.get(F.array_compact(matches), label["occurrence"] - 1)
+        return F.when(label["occurrence"] == 1, first).otherwise(repeated)
+
+    return F.transform(wanted, position)
 
 
 @dataclass(frozen=True)
@@ -87,15 +100,11 @@ class Layout:
 
     @classmethod
     def of(cls, sheets: DataFrame, named_only: bool = True) -> "Layout":
-        """The labels of all headers, ordered by the leftmost position in which each is found."""
-        headers = sheets.select("labels").distinct().withColumn("occurrence", occurrences())
-        labels = (
-            headers.select("occurrence", F.posexplode("labels").alias("position", "label"))
-            .where(is_named("label") if named_only else F.col("label") != "")
-            .groupBy("label", F.get("occurrence", "position").alias("occurrence"))
-            .agg(F.min("position").alias("position"))
-        )
-        found = collect_bounded(labels.select("position", "label", "occurrence"), MAX_COLUMNS, "column labels")
+        """The labels of all headers, ordered by the leftmost position in which each is found.
+
+        They are reduced in Spark; only the names of the export's columns reach the driver.
+        """
+        found = label_positions(sheets, named_only).select("position", "text", "occurrence").collect()
         return cls([Label(text, occurrence) for _, text, occurrence in sorted(found)])
 
     def without(self, texts: Iterable[str]) -> "Layout":
@@ -104,9 +113,9 @@ class Layout:
         return Layout([label for label in self.labels if label not in unwanted])
 
     def locate(self, sheets: DataFrame) -> DataFrame:
-        """Add the `positions` of the labels in each sheet's header."""
-        positions = F.array(*(label.position() for label in self.labels))
-        return sheets.withColumn("positions", positions.cast("array<int>"))
+        """Add the `positions` of the labels in each sheet's header; null or -1 for those that it lacks."""
+        labels = constant([label._asdict() for label in self.labels], "array<struct<text: string, occurrence: int>>")
+        return sheets.withColumn("positions", positions_in_header(labels))
 
     def widen(
         self,

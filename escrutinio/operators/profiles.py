@@ -3,32 +3,34 @@
 Spark reduces any number of places to one small matrix; only that is solved outside the cluster.
 """
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.functions.columns import ColumnOrName
+from escrutinio.functions.columns import ColumnOrName, constant
 from escrutinio.functions.numbers import share, total
 from escrutinio.functions.text import is_candidate
-from escrutinio.operators.groups import collect_bounded
-
-MAX_CANDIDATES = 1_000
+from escrutinio.operators.batches import as_matrix, sum_over_batches
 
 
 def ballot_papers(vote_rows: DataFrame) -> dict[str, list[str]]:
     """The candidates of each ronda that has named rows, in the order of their names."""
-    named = vote_rows.where("opcion IS NOT NULL").select("ronda", F.when(is_candidate(), F.col("opcion")))
-    found = collect_bounded(named.distinct(), MAX_CANDIDATES, "candidates")
-    return {ronda: sorted(name for of, name in found if of == ronda and name is not None) for ronda, _ in found}
+    found = vote_rows.where("opcion IS NOT NULL").select("ronda", F.when(is_candidate(), F.col("opcion"))).distinct()
+    return dict(found.toDF("ronda", "name").groupBy("ronda").agg(F.sort_array(F.collect_list("name"))).collect())
+
 
+def votes_vector(candidates: Sequence[str], counts: Column | None = None) -> Column:
+    """An aggregate of rows with distinct opciones: the `votos` of a ballot paper's candidates, null without a row.
 
-def votes_vector(ronda: str, candidates: Sequence[str]) -> Column:
-    """An aggregate of standing rows: each candidate's votes in a ronda, null for one without rows."""
-    votes = F.when(F.col("ronda") == ronda, F.zeroifnull("votos"))
-    return F.array(*(F.sum(F.when(F.col("opcion") == name, votes)) for name in candidates)).cast("array<bigint>")
+    It takes the rows for which `counts` holds, by default all. It is one expression for any number of candidates.
+    """
+    line = F.struct("opcion", "votos")
+    cast = F.map_from_entries(F.collect_list(line if counts is None else F.when(counts, line)))
+    paper = constant(dict.fromkeys(candidates), "map<string, bigint>")
+    return F.sort_array(F.map_entries(F.map_zip_with(paper, cast, lambda _name, _blank, votes: votes)))["value"]
 
 
 def vector_sum(vector: ColumnOrName) -> Column:
@@ -48,7 +50,7 @@ def filled(vector: ColumnOrName) -> Column:
 
 def literal_array(values: np.ndarray) -> Column:
     """A small vector or matrix of model parameters as a constant."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)
+    return constant(values.tolist(), "array<" * values.ndim + "double" + ">" * values.ndim)
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -72,11 +74,15 @@ def vector_totals(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
 def cross_products(rows: DataFrame, vector: Column, size: int) -> np.ndarray:
     """A vector's outer product with itself, summed over all rows.
 
-    Null elements add nothing, and a cell to which nothing was added is NaN.
+    Null elements add nothing. An element that is null in all rows has NaN on the diagonal.
     """
-    sums = F.array(*(F.expr(f"sum(col * vector[{n}])") for n in range(size)))
-    elements = rows.select(vector.alias("vector")).select("vector", F.posexplode("vector"))
-    products = np.full((size, size), np.nan)
-    for position, values in elements.groupBy("pos").agg(sums).collect():
-        products[position] = values
-    return products
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = as_matrix(batch[0])
+        known = np.nan_to_num(vectors)
+        return np.vstack([known.T @ known, (~np.isnan(vectors)).sum(axis=0)])
+
+    sums = sum_over_batches(rows.select(vector.cast("array<double>").alias("vector")), summarise, (size + 1, size))
+    never_known = np.flatnonzero(sums[size] == 0)
+    sums[never_known, never_known] = np.nan
+    return sums[:size]

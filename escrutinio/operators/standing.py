@@ -6,30 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.text import count_of, is_candidate
+from escrutinio.operators.profiles import votes_vector
 from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.operators.versions import newest
-from escrutinio.vocabulary import TURNOUT_TOTAL
+from escrutinio.vocabulary import BLANK, SPOILT, TURNOUT_TOTAL
 
 LANDING_ORDER = ("landed_at", "row_id")
 
 
-def _counted(vote_rows: DataFrame) -> DataFrame:
-    return vote_rows.where("opcion IS NOT NULL").withColumn("votos", count_of("votos"))
-
-
 def standing_votes(vote_rows: DataFrame) -> DataFrame:
     """The newest row of each table and opcion, with `votos` as a count."""
-    return newest(_counted(vote_rows), ("mesas_c", "opcion", "ronda"), LANDING_ORDER)
-
+    counted = vote_rows.where("opcion IS NOT NULL").withColumn("votos", count_of("votos"))
+    return newest(counted, ("mesas_c", "opcion", "ronda"), LANDING_ORDER)
 
-def standing_tallies(vote_rows: DataFrame, opciones: Sequence[str]) -> DataFrame:
-    """`standing_votes` with a row per table, whose `votos` are those of some opciones in their order.
 
-    Choosing the newest rows and pivoting them is one aggregation, so only a row per table is shuffled.
-    """
-    recency = F.struct(*LANDING_ORDER)
-    counts = (F.max_by("votos", F.when(F.col("opcion") == opcion, recency)) for opcion in opciones)
-    return _counted(vote_rows).groupBy("mesas_c", "ronda").agg(F.array(*counts).alias("votos"))
+def standing_tallies(vote_rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
+    """One ronda's `standing_votes` by table: the `votos` of its candidates in order, `spoilt` and `blank`."""
+    invalid = {"spoilt": SPOILT, "blank": BLANK}
+    counts = (F.max(F.when(F.col("opcion") == line, F.col("votos"))).alias(name) for name, line in invalid.items())
+    votes = votes_vector(candidates, is_candidate()).alias("votos")
+    return standing_votes(vote_rows).groupBy("mesas_c").agg(votes, *counts)
 
 
 def standing_candidates(vote_rows: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.functions.numbers import total
+from escrutinio.functions.text import is_candidate
 from escrutinio.operators.groups import join_summary
+from escrutinio.operators.profiles import filled, votes_vector
 from escrutinio.operators.standing import LANDING_ORDER
 from escrutinio.operators.turnout_join import TABLE_KEY
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
@@ -34,8 +36,8 @@ def table_figures(votes: DataFrame, turnout: DataFrame, candidates: Sequence[str
     The figures are the numerator of each trait, followed by the electors. Those that need the roll
     are 0 for a table without one.
     """
-    lines = [[name] for name in candidates] + [[SPOILT, BLANK]]
-    sums = F.array(*(total(F.when(F.col("opcion").isin(names), F.col("votos"))) for names in lines))
+    invalid = total(F.when(F.col("opcion").isin(SPOILT, BLANK), F.col("votos")))
+    sums = F.array_append(filled(votes_vector(candidates, is_candidate())), invalid)
     location = F.struct("circ_electoral_c", "locales_c", F.col("mesas_d").alias("mesa"))
     location = F.max_by(location, F.struct(*LANDING_ORDER))
     tables = (
@@ -55,10 +57,11 @@ def table_figures(votes: DataFrame, turnout: DataFrame, candidates: Sequence[str
     )
 
 
-def place_figures(tables: DataFrame, n_traits: int, name: str) -> DataFrame:
+def place_figures(tables: DataFrame, name: str) -> DataFrame:
     """The summed `figures` of each place, in a column called `name`."""
-    sums = (F.expr(f"sum(figures[{n}])") for n in range(n_traits + 1))
-    return tables.groupBy("locales_c").agg(F.array(*sums).alias(name))
+    cells = tables.select("locales_c", F.posexplode("figures"))
+    sums = cells.groupBy("locales_c", "pos").agg(total("col").alias("sum"))
+    return sums.groupBy("locales_c").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias(name))
 
 
 def traits_of(figures: np.ndarray) -> np.ndarray:

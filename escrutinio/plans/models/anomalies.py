@@ -62,9 +62,9 @@ def _weighted(figures: pa.Array, surroundings: pa.Array, ballots: pa.Array) -> t
     return traits_of(as_matrix(figures)) * precision, predictors_from(traits_of(as_matrix(surroundings))) * precision
 
 
-def _examples(tables: DataFrame, n_traits: int, others: DataFrame, n_other_traits: int) -> DataFrame:
+def _examples(tables: DataFrame, others: DataFrame, n_other_traits: int) -> DataFrame:
     """One ronda's tables with the figures of their surroundings: `other_tables` and `other_ronda`."""
-    here, there = place_figures(tables, n_traits, "here"), place_figures(others, n_other_traits, "there")
+    here, there = place_figures(tables, "here"), place_figures(others, "there")
     examples = join_summary(tables, here.join(there, "locales_c", "left"), ["locales_c"]).selectExpr(
         *_TABLE,
         "figures",
@@ -74,6 +74,14 @@ def _examples(tables: DataFrame, n_traits: int, others: DataFrame, n_other_trait
     return materialize(examples)
 
 
+def _solve(products: np.ndarray, n_predictors: int, traits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coefficients and spreads of the traits at some positions of the cross products."""
+    xx, xy = products[:n_predictors, :n_predictors], products[:n_predictors, traits]
+    weights = np.linalg.solve(xx + _RIDGE * np.eye(n_predictors), xy)
+    unexplained = products[traits, traits] + (weights * (xx @ weights - 2 * xy)).sum(axis=0)
+    return weights.T, np.sqrt(np.maximum(unexplained / max(products[-1, -1], 1), _LEAST_SPREAD**2))
+
+
 def _refit(examples: DataFrame, model: _Model) -> _Model:
     """Weighted least squares for all traits at once, on the tables that `model` finds ordinary.
 
@@ -90,16 +98,9 @@ def _refit(examples: DataFrame, model: _Model) -> _Model:
     n_terms = n_predictors + n_traits + 1
     columns = examples.select("figures", model.against, "ballots")
     of_all, with_roll = sum_over_batches(columns, cross_products, (2, n_terms, n_terms))
-    coefficients, spreads = [], []
-    for trait in range(n_traits):
-        products = with_roll if trait >= n_traits - len(ROLL_TRAITS) else of_all
-        y, n_tables = n_predictors + trait, max(products[-1, -1], 1)
-        xx, xy = products[:n_predictors, :n_predictors], products[:n_predictors, y]
-        weights = np.linalg.solve(xx + _RIDGE * np.eye(n_predictors), xy)
-        unexplained = products[y, y] - 2 * weights @ xy + weights @ xx @ weights
-        coefficients.append(weights)
-        spreads.append(np.sqrt(max(unexplained / n_tables, _LEAST_SPREAD**2)))
-    return _Model(model.against, np.array(coefficients), np.array(spreads))
+    of_votes, of_roll = np.split(np.arange(n_predictors, n_terms - 1), [-len(ROLL_TRAITS)])
+    fits = _solve(of_all, n_predictors, of_votes), _solve(with_roll, n_predictors, of_roll)
+    return _Model(model.against, *map(np.concatenate, zip(*fits)))
 
 
 def _robust_fit(examples: DataFrame, against: str, n_traits: int, n_surrounding_traits: int) -> _Model:
@@ -125,7 +126,7 @@ def _score(ronda: str, tables: dict[str, DataFrame], names: dict[str, list[str]]
     """One ronda's tables with the worse of their two verdicts, and the models as rows to be saved."""
     other = _OTHER_RONDA[ronda]
     n_traits, n_other_traits = len(names[ronda]), len(names[other])
-    examples = _examples(tables[ronda], n_traits, tables[other], n_other_traits)
+    examples = _examples(tables[ronda], tables[other], n_other_traits)
     models = together(
         examples.sparkSession,
         lambda: _robust_fit(examples, "other_tables", n_traits, n_traits),

@@ -1,5 +1,7 @@
 """Compare polling places by their profiles: each candidate's share of their first-ballot votes."""
 
+import logging
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +17,8 @@ from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT
 
+log = logging.getLogger(__name__)
+
 _PLACES_PER_TASK, _MOST_TASKS = 10_000, 10_000
 
 
@@ -22,11 +26,10 @@ def _profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
     """The places that have votes, with their `profile`, and the candidates in the profile's order."""
     vote_rows = read_table(spark, data_dir, "vote_rows").where(F.col("ronda") == FIRST_BALLOT)
     candidates = ballot_papers(vote_rows).get(FIRST_BALLOT, [])
-    places = standing_candidates(vote_rows).groupBy("locales_c").agg(
-        F.min("comunas_c").alias("comunas_c"),
-        total("votos").alias("valid_votes"),
-        votes_vector(FIRST_BALLOT, candidates).alias("profile"),
-    )
+    sums = F.min("comunas_c").alias("comunas_c"), total("votos").alias("votos")
+    lines = standing_candidates(vote_rows).groupBy("locales_c", "opcion").agg(*sums)
+    places = lines.groupBy("locales_c").agg(*sums, votes_vector(candidates).alias("profile"))
+    places = places.withColumnRenamed("votos", "valid_votes")
     places = places.where("valid_votes > 0").withColumn("profile", filled(scaled("profile", "valid_votes")))
     return materialize(places), candidates
 
@@ -40,7 +43,7 @@ def similar_places(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1
     return nearest_in_other_groups(points, k, curves, seed=seed).withColumnRenamed("id", "locales_c")
 
 
-def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
+def k_means(places: DataFrame, k: int, seed: int, max_steps: int = 100) -> DataFrame:
     """Add the `cluster` of each `profile`, using all `k` clusters if there are that many profiles."""
     n_places = places.count()
     if not n_places:
@@ -51,7 +54,8 @@ def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
     arranged = materialize(arranged.withColumn("features", array_to_vector("profile")))
 
     def fit(seeding_steps: int):
-        return KMeans(k=k, seed=seed, initSteps=seeding_steps, maxIter=100, predictionCol="cluster").fit(arranged)
+        learner = KMeans(k=k, seed=seed, initSteps=seeding_steps, maxIter=max_steps, predictionCol="cluster")
+        return learner.fit(arranged)
 
     model = fit(3)
     for seeding_steps in (8, 20, 50):
@@ -59,6 +63,8 @@ def k_means(places: DataFrame, k: int, seed: int) -> DataFrame:
         if used == k or used == places.select("profile").distinct().limit(k).count():
             break
         model = fit(seeding_steps)
+    if model.summary.numIter >= max_steps:
+        log.warning("The clusters have not settled in %d steps", max_steps)
     return model.transform(arranged).drop("features")
 
 

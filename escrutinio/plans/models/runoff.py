@@ -1,6 +1,7 @@
 """Linear models of how each polling place's runoff follows from its first ballot."""
 
 import itertools
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
-from escrutinio.functions.numbers import share
+from escrutinio.functions.numbers import share, total
 from escrutinio.operators.groups import lower_median
 from escrutinio.operators.profiles import (
     ballot_papers,
@@ -25,6 +26,8 @@ from escrutinio.sinks.exports import small_table, write_table
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import FIRST_BALLOT, RUNOFF
 
+log = logging.getLogger(__name__)
+
 # How many first-ballot voters' worth of evidence the projection's prior is given for each source.
 _PRIOR_VOTERS = 20.0
 
@@ -42,10 +45,13 @@ class _Places:
         vote_rows = read_table(spark, data_dir, "vote_rows").where(F.col("ronda").isin(FIRST_BALLOT, RUNOFF))
         papers = ballot_papers(vote_rows)
         sources, targets = papers.get(FIRST_BALLOT, []), papers.get(RUNOFF, [])
-        rows = standing_candidates(vote_rows).groupBy("locales_c").agg(
-            votes_vector(FIRST_BALLOT, sources).alias("first"),
-            votes_vector(RUNOFF, targets).alias("runoff"),
-            F.max(F.when(F.col("ronda") == RUNOFF, F.col("landed_at"))).alias("reported_at"),
+        by_candidate = standing_candidates(vote_rows).groupBy("locales_c", "ronda", "opcion")
+        lines = by_candidate.agg(total("votos").alias("votos"), F.max("landed_at").alias("landed_at"))
+        in_runoff = F.col("ronda") == RUNOFF
+        rows = lines.groupBy("locales_c").agg(
+            votes_vector(sources, ~in_runoff).alias("first"),
+            votes_vector(targets, in_runoff).alias("runoff"),
+            F.max(F.when(in_runoff, F.col("landed_at"))).alias("reported_at"),
         )
         sums = {"first_votes": vector_sum("first"), "runoff_votes": vector_sum("runoff")}
         return cls(materialize(rows.withColumns(sums)), sources, targets)
@@ -85,7 +91,8 @@ def transfer_rates(xx: np.ndarray, xy: np.ndarray, yy: float, max_steps: int = 2
         gradient = 2 * (xx @ rates - xy)
         loss = yy + (rates * (xx @ rates - 2 * xy)).sum()
         if (gradient * rates).sum() - gradient.min(axis=1).sum() <= 1e-7 * loss + 1e-9:
-            break
+            return rates
+    log.warning("The transfer rates have not converged in %d steps", max_steps)
     return rates
 
 
@@ -97,7 +104,7 @@ def vote_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     places = _Places.read(spark, data_dir)
     products, rows = places.share_products(), []
-    # Each candidate's row and column of the products; one who occurs in none of the places has only NaN.
+    # Each candidate's row and column of the products; one who occurs in none of the places has NaN there.
     sources = {name: n for n, name in enumerate(places.sources, 1) if not np.isnan(products[n, n])}
     targets = {name: n for n, name in enumerate(places.targets, places.first_target) if not np.isnan(products[n, n])}
     if sources:

@@ -6,7 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import output_folder, together
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.columns import quoted
 from escrutinio.functions.text import first_booth, region_number
 from escrutinio.operators.labelled import unique_names
@@ -15,7 +15,7 @@ from escrutinio.operators.standing import standing_tallies
 from escrutinio.plans.inputs import read_votes
 from escrutinio.sinks.exports import write_table
 from escrutinio.sources.tables import empty_table, read_table
-from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
+from escrutinio.vocabulary import TOTAL, VALID
 
 # Column headings of the official report.
 REPORT_HEADINGS = {
@@ -67,12 +67,12 @@ def table_vote_matrix(spark: SparkSession, data_dir: str, output: str | None = N
     output, vote_rows = output_folder(spark, output), read_table(spark, data_dir, "vote_rows")
 
     def export(ronda: str, ballot: list[str]) -> DataFrame:
-        tallies = standing_tallies(vote_rows.where(F.col("ronda") == ronda), [*ballot, SPOILT, BLANK])
+        tallies = materialize(standing_tallies(vote_rows.where(F.col("ronda") == ronda), ballot))
         candidates = unique_names(ballot, ["ronda", "mesas_c", "spoilt", "blank"])
-        columns = (F.get("votos", n).alias(name) for n, name in enumerate([*candidates, "spoilt", "blank"]))
-        wide = write_table(tallies.select("mesas_c", *columns), f"{output}/matrix/ronda={quote(ronda, safe='')}")
-        votes = F.array(*map(quoted, candidates)).cast("array<bigint>")
-        return wide.select(F.lit(ronda), "mesas_c", votes, "spoilt", "blank")
+        columns = (f"votos[{n}] AS {quoted(name)}" for n, name in enumerate(candidates))
+        wide = tallies.selectExpr("mesas_c", *columns, "spoilt", "blank")
+        write_table(wide, f"{output}/matrix/ronda={quote(ronda, safe='')}")
+        return tallies.select(F.lit(ronda), "*")
 
     by_ronda = together(spark, *(partial(export, *paper) for paper in ballot_papers(vote_rows).items()))
     schema = "ronda string, mesas_c string, votos array<bigint>, spoilt bigint, blank bigint"
