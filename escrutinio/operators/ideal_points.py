@@ -5,18 +5,23 @@ committees are then turned to agree about the members whom they share. Only that
 repeated across the cluster, and it moves one row per seat rather than one per ballot.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
 from escrutinio.operators.assembly import NO, YES
-from escrutinio.operators.groups import with_group_totals
+from escrutinio.operators.components import connected_components
+from escrutinio.operators.groups import join_summary, with_group_totals
+
+log = logging.getLogger(__name__)
 
-_POWER_ITERATIONS = 8
-# A seat's `pull` is its position on the committee's axis times its number of ballots.
-_SEAT = "comision_id string, convencional string, n_ballots bigint, pull double"
+_TOLERANCE, _MAX_POWER_ITERATIONS = 1e-5, 1_000
+# A seat's `pull` is its position on its `axis` times its number of ballots.
+_SEAT = "axis string, convencional string, n_ballots bigint, pull double, settled boolean"
 
 
 def _committee_axis(ballots: pa.Table) -> pa.Table:
@@ -26,31 +31,49 @@ def _committee_axis(ballots: pa.Table) -> pa.Table:
     departure = vote - (np.bincount(call, vote) / np.bincount(call))[call]
     n_ballots = np.bincount(member)
     position = np.bincount(member, ballots["start"].to_numpy()) / n_ballots
-    for _ in range(_POWER_ITERATIONS):
-        slope = np.bincount(call, position[member] * departure)[call]
+    for _ in range(_MAX_POWER_ITERATIONS):
+        slope, before = np.bincount(call, position[member] * departure)[call], position
         position = np.bincount(member, slope * departure) / (np.bincount(member, np.abs(slope)) + 1e-6)
-    committee = pa.repeat(ballots["comision_id"][0], len(position))
-    columns = [committee, names.dictionary, n_ballots, position * n_ballots]
-    return pa.table(columns, ["comision_id", "convencional", "n_ballots", "pull"])
+        if settled := np.abs(position - before).max() < _TOLERANCE:
+            break
+    axis, settled = (pa.repeat(value, len(position)) for value in (ballots["comision_id"][0], settled))
+    columns = [axis, names.dictionary, n_ballots, position * n_ballots, settled]
+    return pa.table(columns, ["axis", "convencional", "n_ballots", "pull", "settled"])
 
 
-def _turn_committees(seats: DataFrame, self_doubt: float) -> DataFrame:
-    """Reverse each committee's axis if it contradicts where its members stand overall.
+def _strongest_ties(seats: DataFrame) -> DataFrame:
+    """For each `axis` that shares members, the `other` about which they say most, and whether the two `agree`.
 
-    `self_doubt` is the part of its own say that a committee leaves out of that comparison.
+    A member ties each of their seats to the one on which they pull hardest, not to all the others.
     """
-    seats = with_group_totals(seats, ["convencional"], all_pull=F.sum("pull"), all_ballots=F.sum("n_ballots"))
-    pull = F.col("pull")
-    elsewhere = (F.col("all_pull") - self_doubt * pull) / F.col("all_ballots")
-    contradicts = F.sum(pull * elsewhere).over(Window.partitionBy("comision_id")) < 0
-    return seats.withColumn("pull", F.when(contradicts, -pull).otherwise(pull)).drop("all_pull", "all_ballots")
+    seats = with_group_totals(seats, ["convencional"], main=F.max(F.struct(F.abs("pull"), "axis", "pull")))
+    evidence = F.expr("cast(pull * main.pull AS decimal(28, 6))")
+    both_ways = F.expr("stack(2, axis, main.axis, main.axis, axis)").alias("axis", "other")
+    ties = seats.where("axis != main.axis").select(both_ways, evidence.alias("evidence"))
+    ties = ties.groupBy("axis", "other").agg(F.sum("evidence").alias("evidence")).where("evidence != 0")
+    best = ties.groupBy("axis").agg(F.max(F.struct(F.abs("evidence"), "other", "evidence")).alias("best"))
+    return materialize(best.selectExpr("axis", "best.other", "best.evidence > 0 AS agree"))
+
+
+def _merge_axes(seats: DataFrame, ties: DataFrame) -> DataFrame:
+    """Turn tied axes into one. Their ends, `+axis` and `-axis`, are linked to those that point the same way."""
+    links = ties.withColumn("end", F.expr("explode(array('+', '-'))"))
+    links = links.selectExpr("end || axis AS own", "if(agree = (end = '+'), '+', '-') || other AS other")
+    # The common axis takes its name and direction from the lowest end, which is a `+` one.
+    ends = connected_components(links).groupBy(F.expr("substr(node, 2)").alias("axis"))
+    turns = ends.agg(F.min("component").alias("common"), F.expr("min_by(node LIKE '-%', component) AS turn"))
+    turned = join_summary(seats, turns, ["axis"], "left").groupBy(
+        F.expr("coalesce(substr(common, 2), axis)").alias("axis"), "convencional"
+    )
+    pull = F.round(F.expr("sum(if(turn, -pull, pull))"), 9)
+    return materialize(turned.agg(F.sum("n_ballots").alias("n_ballots"), pull.alias("pull")))
 
 
-def ideal_points(ballots: DataFrame, steps: int = 3, seed: int = 1) -> DataFrame:
+def ideal_points(ballots: DataFrame, seed: int = 1) -> DataFrame:
     """The `position`, between -1 and 1, and `n_ballots` of each `convencional` who voted `Si` or `No`.
 
-    A committee's ballots come from one document, which bounds what a task holds. Each of the `steps`
-    carries the common direction one committee further.
+    A committee's ballots come from one document, which bounds what a task holds. Each step merges every
+    axis with the one it is most strongly tied to, which at least halves their number, until none is tied.
     """
     votes = ballots.where(F.col("opcion").isin(YES, NO)).select(
         "comision_id",
@@ -59,10 +82,11 @@ def ideal_points(ballots: DataFrame, steps: int = 3, seed: int = 1) -> DataFrame
         F.when(F.col("opcion") == YES, 1.0).otherwise(-1.0).alias("vote"),
         (F.xxhash64("convencional", F.lit(seed)) / 2.0**63).alias("start"),
     )
-    seats = votes.groupBy("comision_id").applyInArrow(_committee_axis, _SEAT)
-    for step in range(steps):
-        # Doubt falls from step to step, or two committees could keep giving way to each other.
-        seats = _turn_committees(materialize(seats), self_doubt=0.9 * (1 - step / steps))
+    seats = materialize(votes.groupBy("comision_id").applyInArrow(_committee_axis, _SEAT))
+    if unsettled := seats.where("NOT settled").first():
+        log.warning("The axes of some committees, such as %s, have not converged", unsettled.axis)
+    while not (ties := _strongest_ties(seats)).isEmpty():
+        seats = _merge_axes(seats, ties)
     # Rounding hides the order in which tasks add their parts, so a seed always gives the same result.
     position = F.round(F.sum("pull") / F.sum("n_ballots"), 6)
     return seats.groupBy("convencional").agg(F.sum("n_ballots").alias("n_ballots"), position.alias("position"))

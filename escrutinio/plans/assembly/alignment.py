@@ -40,6 +40,6 @@ def voting_blocs(spark: SparkSession, data_dir: str, min_shared: int = 10, min_p
     return sized.select("convencional", "bloc", "bloc_size", "n_links")
 
 
-def member_ideal_points(spark: SparkSession, data_dir: str, steps: int = 3, seed: int = 1) -> DataFrame:
+def member_ideal_points(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Learn one position per member such that most roll calls split into `Si` and `No` along the axis."""
-    return ideal_points(_ballots(spark, data_dir), steps, seed)
+    return ideal_points(_ballots(spark, data_dir), seed)

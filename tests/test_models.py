@@ -8,7 +8,7 @@ from escrutinio.operators.ideal_points import ideal_points
 from escrutinio.plans.inputs import read_votes
 from escrutinio.plans.models.anomalies import table_anomaly_model
 from escrutinio.plans.models.places import place_clusters
-from escrutinio.plans.models.runoff import night_projection, runoff_share_model, vote_transfers
+from escrutinio.plans.models.runoff import night_projection, runoff_share_model, transfer_rates, vote_transfers
 from escrutinio.plans.models.sampling import quick_count
 from tests.brute_force import grouped
 from tests.builders import Tables
@@ -114,3 +114,24 @@ def test_positions_explain_roll_calls_that_were_held_out(spark):
     positions = learn(training)
     assert misjudged_share([votes for (_, call), votes in calls.items() if call < 4], positions) < 0.3
     assert learn(training[::-1]) == positions
+
+
+def test_a_long_chain_of_committees_ends_with_one_direction(spark):
+    # Each committee shares one member of either side with the next.
+    sides = {"left": ("Si", "No"), "right": ("No", "Si")}
+    ballots = [
+        (f"c{committee * 7 % 20}", str(call), f"{side} {seat}", votes[call])
+        for committee in range(20)
+        for seat in (committee, committee + 1)
+        for side, votes in sides.items()
+        for call in range(2)
+    ]
+    votes = spark.createDataFrame(ballots, ["comision_id", "votacion_id", "convencional", "opcion"])
+    signs = {(name.split()[0], np.sign(at)) for name, at in rows_of(ideal_points(votes), "convencional", "position")}
+    assert signs in ({("left", -1), ("right", 1)}, {("left", 1), ("right", -1)})
+
+
+def test_running_out_of_steps_is_reported(caplog):
+    x, y = np.random.default_rng(1).dirichlet(np.ones(3), (2, 50))
+    transfer_rates(x.T @ x, x.T @ y, (y**2).sum(), max_steps=1)
+    assert "not converged" in caplog.text
