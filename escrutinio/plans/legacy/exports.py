@@ -47,14 +47,19 @@ def _summary_rows() -> Column:
     return F.array(*map(runner, entries))
 
 
-def export_legacy_election(spark: SparkSession, data_dir: str, election: str, output: str | None = None) -> DataFrame:
+def export_legacy_election(
+    spark: SparkSession, data_dir: str, election: str, layout: str, output: str | None = None
+) -> DataFrame:
     """Walk an election of the older site from comunas to tables and write `<output>/<election>/export`.
 
-    Each table gives a row per runner and two more for its spoilt and blank votes. The presidential
-    election lists candidates; all others list pacts. Any mark but the empty one counts as elected.
+    The `layout` is `flat` if the documents list candidates, as for president or mayor, and `pacts` if they
+    list pacts. Each table gives a row per runner and two more for its spoilt and blank votes. Any mark
+    but the empty one counts as elected.
     """
+    if layout not in ("flat", "pacts"):
+        raise ValueError(f"Unknown layout {layout!r}; choose flat or pacts")
     folder = f"{output_folder(spark, output)}/{election}"
-    if election == PRESIDENT:
+    if layout == "flat":
         runners, names = sole_runners(), ["nombre AS candidato", "partido AS blanco"]
     else:
         runners, names = pact_runners(), ["pacto", "subpacto", "partido", "nombre"]
@@ -88,9 +93,9 @@ def export_legacy_election(spark: SparkSession, data_dir: str, election: str, ou
 
 def legacy_president_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the older site's presidential votes in its twenty-column layout."""
-    return export_legacy_election(spark, data_dir, PRESIDENT, output)
+    return export_legacy_election(spark, data_dir, PRESIDENT, "flat", output)
 
 
 def legacy_council_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the older site's council votes, with each runner's pact and subpact."""
-    return export_legacy_election(spark, data_dir, COUNCIL, output)
+    return export_legacy_election(spark, data_dir, COUNCIL, "pacts", output)

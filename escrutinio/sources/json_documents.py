@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from escrutinio.functions.columns import computed_once
 from escrutinio.functions.text import null_as_empty
@@ -15,10 +16,14 @@ _PRE_CONTENT = r"(?i)<pre(?:\s[^>]*)?>([^<]*+(?:<(?!/pre\s*>)[^<]*+)*+)</pre\s*>
 
 @dataclass(frozen=True)
 class JsonShape:
-    """What a kind of document looks like: its Spark type, and the rules a type cannot state."""
+    """What a kind of document looks like: its Spark type, and the rules a type cannot state.
+
+    With `essential`, a document need only be of that type; any other part that is mistyped is read as null.
+    """
 
     schema: str
     holds: Callable[[Column], Column]
+    essential: str | None = None
 
 
 def _objects_only(array: Column) -> Column:
@@ -49,6 +54,7 @@ LEGACY_RESULT = JsonShape(
         data: array<struct<{_ENTRY}, sd: array<struct<{_ENTRY}, sd: array<struct<{_ENTRY}>>>>>>
     >""",
     lambda doc: doc["data"].isNotNull() & _objects_only(doc["data"]),
+    essential="struct<data: array<struct<a: string>>>",
 )
 
 
@@ -60,19 +66,44 @@ def json_text(body: Column) -> Column:
     return F.when(body.startswith("<"), content).otherwise(body)
 
 
-def _parse_enclosed(text: Column, schema: str) -> Column:
-    """Parse `text` as the first of two array elements.
+def _parse_one(text: Column, schema: str) -> Column:
+    """An array that holds `text` parsed, if that is one JSON value of the type, and otherwise nothing.
 
-    On its own, `from_json` ignores whatever follows the first value and takes a lone object for
-    an array of one. Enclosed like this, both become errors.
+    On its own, `from_json` ignores whatever follows the first value and takes a lone object for an array
+    of one. So the text is parsed as the first of two elements, followed by a seal that it cannot forge.
     """
-    enclosed = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    return F.from_json(enclosed, f"items array<{schema}>, error string", _STRICT)
+    seal = F.xxhash64(text)
+    enclosed = F.concat(F.lit('{"items":['), text, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def is_intact(parsed: Column) -> Column:
+        items = parsed["items"]
+        return parsed["error"].isNull() & (parsed["seal"] == seal) & (F.size(items) == 2) & F.get(items, 1).isNull()
+
+    parsed = F.from_json(enclosed, f"items array<{schema}>, seal bigint, error string", _STRICT)
+    return F.transform(F.filter(F.array(parsed), is_intact), lambda intact: intact["items"][0])
+
+
+def _parse_by_parts(text: Column, kind: DataType) -> Column:
+    """Parse valid JSON one level at a time, so that a part of the wrong type spoils nothing but itself."""
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, ArrayType):
+        elements = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+        return F.transform(elements, lambda element: _parse_by_parts(element, kind.elementType))
+
+    def typed(parts: Column) -> Column:
+        return F.struct(*(_parse_by_parts(parts[field.name], field.dataType).alias(field.name) for field in kind))
+
+    as_texts = F.from_json(text, ", ".join(f"{name} string" for name in kind.names))
+    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(as_texts), typed)[0])
 
 
-def _is_one_value(parsed: Column) -> Column:
-    items = parsed["items"]
-    return parsed["error"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+def _parse_document(text: Column, shape: JsonShape) -> Column:
+    whole = F.get(_parse_one(text, shape.schema), 0)
+    if not shape.essential:
+        return whole
+    is_usable = F.size(_parse_one(text, shape.essential)) > 0
+    return F.coalesce(whole, F.when(is_usable, _parse_by_parts(text, DataType.fromDDL(shape.schema))))
 
 
 def screen_json(fetches: DataFrame, shape: JsonShape) -> DataFrame:
@@ -80,18 +111,16 @@ def screen_json(fetches: DataFrame, shape: JsonShape) -> DataFrame:
 
     The reason is `empty`, `malformed` (not one strict JSON value) or `shape` (JSON of another kind).
     """
-    text = json_text(F.col("body"))
-    parsed = computed_once(fetches, parsed=_parse_enclosed(text, shape.schema))
-    doc = F.get("parsed.items", 0)
-    readable = F.coalesce(_is_one_value(F.col("parsed")) & shape.holds(doc), F.lit(False))
+    text, doc = F.col("json"), F.col("doc")
+    parsed = computed_once(computed_once(fetches, json=json_text(F.col("body"))), doc=_parse_document(text, shape))
     reason = (
         F.when(F.col("readable"), None)
         .when(null_as_empty("body") == "", "empty")
-        .when(_is_one_value(_parse_enclosed(text, "string")), "shape")
+        .when(F.size(_parse_one(text, "string")) > 0, "shape")
         .otherwise("malformed")
     )
     return (
-        parsed.withColumn("readable", readable)
+        parsed.withColumn("readable", F.coalesce(shape.holds(doc), F.lit(False)))
         .withColumns({"doc": F.when(F.col("readable"), doc), "reason": reason})
-        .drop("parsed")
+        .drop("json")
     )

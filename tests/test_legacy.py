@@ -1,7 +1,7 @@
 """The older site's nested documents and HTML pages."""
 
 from escrutinio.plans.legacy.council import allot_seats, council_pact_check
-from escrutinio.plans.legacy.exports import legacy_council_export
+from escrutinio.plans.legacy.exports import export_legacy_election, legacy_council_export
 from escrutinio.plans.legacy.pages import dropdown_paths, page_list_check, page_results_export
 from escrutinio.vocabulary import COUNCIL, LEVELS
 from tests.compare import quarantined, rows_of
@@ -26,6 +26,32 @@ def test_pacts_and_subpacts_are_flattened_to_runners(spark, tables, output):
     assert quarantined(f"{output}/concejal", "source", "reason") == [("legacy_docs", "shape")]
 
 
+def one_table(tables, election, *documents):
+    """A path to one table of the older site, and fetches of it, the last one newest."""
+    for level, parent in zip(LEVELS[3:], (None, "1", "1", "1")):
+        tables.listing(level, parent, [("1", level)], election)
+    for document in documents:
+        tables.download("legacy_docs", f"/data/{election}/computomesas/1.json", document)
+    return tables.save()
+
+
+def test_a_mistyped_optional_part_is_null_and_costs_no_votes(spark, tables, output):
+    subpact = {"a": "Sub", "sd": [{"a": "Luis", "c": "1.200"}]}
+    children = [{"a": "Ana", "c": 5, "sd": ""}, subpact, {"a": "Eva", "sd": {}}]
+    mistyped = {"colegioEscrutador": "", "resumen": {}, "data": [{"a": "Pacto", "sd": children}, {"a": "Odd", "sd": 7}]}
+    data = one_table(tables, COUNCIL, mistyped, {"data": "[]"}, {"data": [1]}, {"data": {}})
+    runners = legacy_council_export(spark, data, output).where("pacto IS NOT NULL")
+    expected = [("Ana", None, 5, None), ("Eva", None, None, None), ("Luis", "Sub", 1200, None)]
+    assert rows_of(runners, "nombre", "subpacto", "votos", "cod_mesa") == expected
+    assert quarantined(f"{output}/concejal", "reason") == [("shape",)] * 3
+
+
+def test_any_election_can_have_the_flat_layout(spark, tables):
+    data = one_table(tables, "alcalde", {"data": [{"a": "Ana", "b": "P1", "c": "12", "f": "*"}]})
+    export = export_legacy_election(spark, data, "alcalde", "flat")
+    assert rows_of(export.where("electo"), "candidato", "blanco", "votos") == [("Ana", "P1", 12)]
+
+
 def test_a_pact_agrees_if_its_runners_add_up_whatever_its_subpacts_print(spark, tables):
     children = [{"a": "Ana", "c": "1.000"}, {"a": "Sub", "c": "99", "sd": [{"c": "5"}, {"c": "-"}]}]
     pacts = [{"a": "A", "c": "1.005", "sd": children}, {"a": "B", "c": "7"}, {"a": "C", "sd": children}]

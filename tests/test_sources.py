@@ -36,6 +36,7 @@ def in_order(rows, *columns):
         (RESULT, "malformed", [" ", '{"title":{}', '{"title":{}} x', '{"title":{}},{}', '{"title":{}}]}']),
         (RESULT, "malformed", ["{'title':{}}", '{"title":{"a":NaN}}', '{"title":{},}', '{"title":{"a":01}}']),
         (RESULT, "malformed", ["<html>503</html>", '<pre>{"title":{}}', '<preview>{"title":{}}</pre>']),
+        (RESULT, "malformed", ['{"title":{}},null]} rubbish', '{"title":{}},null],"seal":0} rubbish']),
         (RESULT, "shape", ["null", "5", '[{"title":{}}]', '{"error":"x"}', '{"title":[]}']),
         (RESULT, "shape", ['{"title":{},"data":{}}', '{"title":{},"data":[null]}', '{"title":{},"resumen":[1]}']),
         (LIST, None, ["[]", "[{}]", '[{"c":[1],"d":{"a":1}}]']),
