@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import materialize
+from escrutinio.cluster import staged
 from escrutinio.functions.addresses import address_of, leaf_level, list_address_parts, unit_file_name
 from escrutinio.functions.columns import computed_once
 from escrutinio.operators.groups import never_broadcast
@@ -41,17 +41,21 @@ def list_fetches(list_docs: DataFrame) -> DataFrame:
     return screen_json(computed_once(list_docs.withColumn("address", address_of()), **list_address_parts()), LIST)
 
 
+def _latest_name() -> Column:
+    """An aggregate of a node's entries: its name in the first of them in the newest fetch."""
+    return F.max_by("entry.d", F.struct("fetched_at", "fetch_id", -F.col("pos"))).alias("name")
+
+
 def _merge_pieces(fetches: DataFrame) -> DataFrame:
     """Group the entries of all fetches by list and code. An unreadable fetch is a group of its own: a `failure`."""
     failure = F.when(~F.col("readable"), F.struct("fetch_id", "url", "fetched_at", "body", "reason"))
-    recency = F.struct("fetched_at", "fetch_id", -F.col("pos"))
     return (
         fetches.withColumn("failure", failure)
         .select("*", F.posexplode_outer("doc").alias("pos", "entry"))
         .where("NOT readable OR (level IS NOT NULL AND entry.c IS NOT NULL)")
         .groupBy(F.col("entry.c").alias("code"), *TREE_KEY, "level", "parent_code", "failure")
         .agg(
-            F.max_by("entry.d", recency).alias("name"),
+            _latest_name(),
             F.any_value("address").alias("address"),
             F.min("fetched_at").alias("first_seen"),
         )
@@ -66,11 +70,22 @@ def list_nodes(fetches: DataFrame) -> DataFrame:
     return _merge_pieces(fetches.where("readable")).drop("failure")
 
 
+def listed_names(fetches: DataFrame) -> DataFrame:
+    """The distinct names that nodes have now, in lists at any address, also those that no walk would ask for."""
+    entries = fetches.where("readable").select("*", F.posexplode("doc").alias("pos", "entry"))
+    nodes = entries.where("entry.c IS NOT NULL").groupBy("entry.c", "ronda", "address").agg(_latest_name())
+    return nodes.select("name").dropna().distinct()
+
+
 def triage_lists(fetches: DataFrame, *columns: str) -> Triage:
-    """Materialize some `columns` of `list_nodes` and the distinct unreadable fetches, with one parse."""
-    merged = materialize(_merge_pieces(fetches).select(*columns, "failure"))
-    unreadable = merged.where("failure IS NOT NULL").select(*TREE_KEY, "failure.*")
-    return Triage(merged.where("code IS NOT NULL").drop("failure"), unreadable)
+    """Store some `columns` of `list_nodes` and the distinct unreadable fetches, with one parse.
+
+    Each level has a folder of its own, and so have the failures, so that neither is read for the other's sake.
+    """
+    merged = _merge_pieces(fetches).withColumn("level", F.expr("if(failure IS NULL, level, null)"))
+    merged = staged(merged.select(*columns, "failure"), partition_by=["level"])
+    unreadable = merged.where("level IS NULL").select(*TREE_KEY, "failure.*")
+    return Triage(merged.where("level IS NOT NULL").drop("failure"), unreadable)
 
 
 def areas(*levels: str) -> Column:
@@ -105,7 +120,7 @@ class Hierarchy:
 
     @classmethod
     def of(cls, fetches: DataFrame) -> "Hierarchy":
-        """Parse `list_fetches` once; every level of every walk then reads the materialized nodes.
+        """Parse `list_fetches` once; every step of every walk then reads the stored nodes of its level.
 
         Each level is measured, since Spark cannot estimate what a parsed document grows into.
         """

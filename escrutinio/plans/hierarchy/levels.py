@@ -40,16 +40,15 @@ def _walk(lists: DataFrame) -> DataFrame:
 def levels_table(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
     """List the units of every ronda and election: as saved if they were, else by a walk.
 
-    A list that an earlier run left in `output` goes before `level_cache`. With `overwrite` both are
-    ignored and everything is walked. The column `source` says `cache` or `walk`.
+    `level_cache` comes first, and a list that an earlier run left in `output` serves the elections that it
+    lacks. With `overwrite` both are ignored and everything is walked. `source` says `cache` or `walk`.
     """
     output = output_folder(spark, output)
     saved = read_table(spark, data_dir, "level_cache").distinct()
     if overwrite:
         saved = saved.limit(0)
     elif exists(spark, f"{output}/levels"):
-        earlier = read_levels(spark, output)
-        saved = earlier.unionByName(_outside(saved, earlier))
+        saved = saved.unionByName(_outside(read_levels(spark, output), saved))
     walked = _walk(_outside(read_lists(spark, data_dir), saved)).withColumn("source", F.lit("walk"))
     units = materialize(saved.withColumn("source", F.lit("cache")).unionByName(walked))
     save_levels(units, output)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, output_folder
 from escrutinio.functions.text import slug
 from escrutinio.operators.groups import with_group_totals
-from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes, triage_lists
+from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes, listed_names, triage_lists
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_lists
 from escrutinio.sinks.quarantine import rejects, write_quarantine
 from escrutinio.vocabulary import FIRST_BALLOT, LEVELS, PRESIDENT, REGION, RUNOFF, TABLE, levels_between
@@ -30,7 +30,7 @@ def hierarchy_paths(spark: SparkSession, data_dir: str, leaf: str = TABLE, top:
 
 def node_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every node name an ASCII slug; `n_names` above 1 shows where slugs collide."""
-    names = list_nodes(read_lists(spark, data_dir)).select("name").dropna().distinct()
+    names = listed_names(read_lists(spark, data_dir))
     slugs = materialize(names.withColumn("slug", slug("name")))
     return with_group_totals(slugs, ["slug"], n_names=F.count("*"))
 

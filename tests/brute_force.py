@@ -338,7 +338,12 @@ def dropdown_paths(data_dir):
 
 
 def node_slugs(data_dir):
-    names = select(data_dir, "SELECT name FROM listed_nodes WHERE name IS NOT NULL")
+    entries = """SELECT *, unnest(json_extract(doc, '$[*]')) AS entry,
+        generate_subscripts(json_extract(doc, '$[*]'), 1) AS pos
+        FROM json_downloads WHERE source = 'list_docs' AND reason IS NULL"""
+    nodes = f"""SELECT first(entry ->> 'd' ORDER BY fetched_at DESC, fetch_id DESC, pos) AS name
+        FROM ({entries}) WHERE (entry ->> 'c') IS NOT NULL GROUP BY ronda, address, entry ->> 'c'"""
+    names = select(data_dir, f"SELECT name FROM ({nodes}) WHERE name IS NOT NULL")
     slugs = {name: plain_slug(name) for (name,) in names}
     bearers = Counter(slugs.values())
     return [(name, text, bearers[text]) for name, text in slugs.items()]

@@ -6,7 +6,13 @@ from escrutinio.plans.crawl.catalog import election_catalog, election_coverage
 from escrutinio.plans.crawl.coverage import fetch_frontier
 from escrutinio.plans.hierarchy.levels import levels_refresh, levels_store, levels_table, read_levels
 from escrutinio.plans.hierarchy.linkage import fused_table_groups
-from escrutinio.plans.hierarchy.nodes import division_nodes, hierarchy_closure, hierarchy_conflicts, hierarchy_paths
+from escrutinio.plans.hierarchy.nodes import (
+    division_nodes,
+    hierarchy_closure,
+    hierarchy_conflicts,
+    hierarchy_paths,
+    node_slugs,
+)
 from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.vocabulary import LEVELS, PRESIDENT, UNIT, UNIT_LIST_COLUMNS
 from tests.builders import at
@@ -56,7 +62,23 @@ def test_a_saved_list_goes_before_a_walk_until_it_is_overwritten(spark, tables,
     assert len(list(Path(output).glob("levels/ronda=*/election=*/*.csv"))) == 4
 
     levels_table(spark, data, output, overwrite=True)
-    assert set(rows_of(levels_table(spark, data, output), "cod_circ")) == {("07",), ("08",), ("new",)}
+    assert set(rows_of(read_levels(spark, output), "cod_circ")) == {("07",), ("08",), ("new",)}
+
+
+def test_a_saved_list_that_has_grown_goes_before_an_earlier_output(spark, tables, output):
+    tables.unit("07", {})
+    levels_table(spark, tables.save(), output)
+    tables.unit("08", {})
+    assert rows_of(levels_table(spark, tables.save(), output), "cod_circ") == [("07",)] * 2 + [("08",)] * 2
+
+
+def test_names_in_lists_that_no_walk_asks_for_get_slugs_too(spark, tables):
+    tables.listing("regiones", None, [("1", "Norte")])
+    whole_level = "/data/concejal/filters/circ_electoral/allcountry.json"
+    tables.download("list_docs", whole_level, [{"c": 1, "d": "NORTE"}, {"c": 2, "d": "Former"}, {"d": "No code"}])
+    tables.download("list_docs", whole_level, [{"c": 2, "d": "Sur"}], minute=1)
+    slugs = rows_of(node_slugs(spark, tables.save()))
+    assert slugs == [("NORTE", "norte", 2), ("Norte", "norte", 2), ("Sur", "sur", 1)]
 
 
 def test_a_refresh_makes_the_store_equal_the_walk(spark, tables, output):
