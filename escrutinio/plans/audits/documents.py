@@ -7,12 +7,24 @@ from escrutinio.cluster import materialize, together
 from escrutinio.functions.addresses import leaf_level
 from escrutinio.functions.numbers import array_total, total
 from escrutinio.operators.documents import candidate_lines, first_count, table_tallies, with_tally
-from escrutinio.operators.hierarchy import NODE_KEY, areas
+from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.landing import UNIT_KEY
 from escrutinio.operators.versions import current
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_results
 from escrutinio.sources.tables import read_documents
-from escrutinio.vocabulary import BLANK, COUNTRY, LEVELS, PRESIDENT, REGION, SPOILT, TABLE, TOTAL, UNIT, VALID
+from escrutinio.vocabulary import (
+    BLANK,
+    COUNTRY,
+    COUNTRY_CODE,
+    LEVELS,
+    PRESIDENT,
+    REGION,
+    SPOILT,
+    TABLE,
+    TOTAL,
+    UNIT,
+    VALID,
+)
 
 
 class MixedHeaders(ValueError):
@@ -44,6 +56,28 @@ def header_consensus(spark: SparkSession, data_dir: str, strict: bool = False) -
     return units
 
 
+def _area_sums(paths: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The votes `summed` over the distinct tables of every area.
+
+    Tables that lie on the same paths, as those of one place do, are added up before they are credited to
+    their areas. A table under several parents is in a set of its own, and so counts once in each area.
+    """
+    codes = F.struct(*(f"{level}_c" for level in LEVELS[:-1]))
+    tables = paths.groupBy("mesas_c", "ronda").agg(F.sort_array(F.collect_set(codes)).alias("paths"))
+    by_level = [F.lit(COUNTRY), F.lit([COUNTRY_CODE])]
+    by_level += [part for level in LEVELS[:-1] for part in (F.lit(level), F.array_distinct(f"paths.{level}_c"))]
+    return (
+        tables.join(tallies.selectExpr("ronda", "code AS mesas_c", "tally"), ["mesas_c", "ronda"])
+        .select("ronda", "paths", F.inline("tally"))
+        .groupBy("ronda", "paths", "opcion")
+        .agg(total("votos").alias("votos"))
+        .select("ronda", "opcion", "votos", F.explode(F.create_map(*by_level)).alias("level", "codes"))
+        .withColumn("code", F.explode("codes"))
+        .groupBy("ronda", "level", "code", "opcion")
+        .agg(total("votos").alias("summed"))
+    )
+
+
 def published_totals_check(spark: SparkSession, data_dir: str, election: str = PRESIDENT) -> DataFrame:
     """Compare the totals published for every area, from place to country, with its tables' sums."""
     scope = of_election(election)
@@ -56,20 +90,16 @@ def published_totals_check(spark: SparkSession, data_dir: str, election: str = P
     )
     of_tables, of_areas = documents.where(F.col("level") == TABLE), documents.where(F.col("level") != TABLE)
 
-    members = hierarchy.paths(TABLE).select("ronda", "mesas_c", areas(COUNTRY, *LEVELS[:-1])).distinct()
-    summed = (
-        members.join(of_tables.selectExpr("ronda", "code AS mesas_c", "tally"), ["mesas_c", "ronda"])
-        .select(*area, F.inline("tally"))
-        .selectExpr(*area, "opcion", "0L AS published", "votos AS summed")
-    )
+    # A national total covers all tables, under whatever code it is published.
+    covered = F.when(F.col("level") == COUNTRY, COUNTRY_CODE).otherwise(F.col("code"))
+    wanted = of_areas.select(*area, covered.alias("covered"))
+    summed = _area_sums(hierarchy.paths(TABLE), of_tables).withColumnRenamed("code", "covered")
+    summed = summed.join(wanted, ["ronda", "level", "covered"]).selectExpr(*area, "opcion", "0L AS published", "summed")
     published = of_areas.select(*area, F.inline("tally"))
     published = published.selectExpr(*area, "opcion", "votos AS published", "0L AS summed")
-    figures = (
-        published.union(summed)
-        .groupBy(*area, "opcion")
-        .agg(total("published").alias("published"), total("summed").alias("summed"))
-    )
-    return figures.join(of_areas.select(*area), area).withColumn("difference", F.expr("published - summed"))
+    sums = (total(name).alias(name) for name in ("published", "summed"))
+    figures = published.union(summed).groupBy(*area, "opcion").agg(*sums)
+    return figures.withColumn("difference", F.expr("published - summed"))
 
 
 def tally_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:

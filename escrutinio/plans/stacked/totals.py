@@ -17,18 +17,18 @@ _PERCENTS = (5, 25, 50, 75, 95)
 def level_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Total the tables' lines at every level from place to country, into `<output>/totals`.
 
-    Each row counts towards all its areas in one aggregation. `n_uncounted` tells how many tables gave
-    no usable figure.
+    Rows are summed by place first, and only those sums count towards all seven areas. `n_uncounted` tells
+    how many tables gave no usable figure.
     """
+    levels = levels_between(REGION, PLACE)
+    figures = {"votos": total("votos"), "n_tables": F.count("*"), "n_uncounted": F.count_if(F.col("votos").isNull())}
     totals = (
         read_votes(spark, data_dir)
-        .select("ronda", "opcion", "votos", areas(COUNTRY, *levels_between(REGION, PLACE)))
+        .groupBy("ronda", *(f"{level}_c" for level in levels), "opcion")
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .select("ronda", "opcion", *figures, areas(COUNTRY, *levels))
         .groupBy("ronda", "level", "code", "opcion")
-        .agg(
-            total("votos").alias("votos"),
-            F.count("*").alias("n_tables"),
-            F.count_if(F.col("votos").isNull()).alias("n_uncounted"),
-        )
+        .agg(*(total(name).alias(name) for name in figures))
     )
     return write_table(totals, f"{output_folder(spark, output)}/totals", ["ronda", "level"])
 

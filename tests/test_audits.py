@@ -38,6 +38,14 @@ def test_a_table_under_two_places_counts_once_towards_a_published_total(spark, t
     assert checked == [("Ana", 6, 6, 0), ("Eva", 3, 0, 3), ("Luis", 0, 2, -2)]
 
 
+def test_a_national_total_covers_all_tables_whatever_its_code(spark, tables):
+    tables.unit("7", {"9": [("1", "1V")]})
+    for code, level, votes in (("1", "mesas", "5"), ("8056", "pais", "5"), ("9999", "pais", "6")):
+        tables.result(code, {"Ana": votes}, level)
+    checked = rows_of(published_totals_check(spark, tables.save()), "code", "published", "summed")
+    assert checked == [("8056", 5, 5), ("9999", 6, 5)]
+
+
 def test_each_kind_of_wrong_sum_is_named(spark, tables):
     sound = {"Ana": "5", VALID: "5", SPOILT: "1", BLANK: "2", TOTAL: "8"}
     faults = {"sound": {}, "incomplete": {"Ana": "-"}, "valid_differs": {VALID: "6"}, "total_differs": {BLANK: "3"}}
