@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize
+from escrutinio.functions.columns import computed_once
 from escrutinio.operators.groups import join_summary, join_tiles, never_broadcast
 
 # Names are indexed by their runs of four characters.
@@ -31,16 +32,40 @@ def within_one_edit(names: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _closest(pairs: DataFrame, block: list[str]) -> DataFrame:
-    """Measure pairs of a `name` and a `known` text, and keep each name's closest within the tolerance."""
+    """Measure pairs of a `name` and a `known` text, and keep each name's closest that is within the pair's `reach`."""
     # Given a threshold, the measurement gives up early and returns -1.
-    distance = F.expr("levenshtein(name, known, int(greatest(length(name), length(known)) DIV 3))")
-    tolerated = pairs.withColumn("distance", distance).where("distance >= 0")
-    best = tolerated.groupBy(*block, "name").agg(F.min(F.struct("distance", "code")).alias("best"))
-    return best.select(*block, "name", "best.*")
+    tolerated = pairs.withColumn("distance", F.expr("levenshtein(name, known, reach)"))
+    best = F.min(F.when(F.col("distance") >= 0, F.struct("distance", "code"))).alias("best")
+    return tolerated.groupBy(*block, "name").agg(best).where("best IS NOT NULL").select(*block, "name", "best.*")
+
+
+def _tolerance(known_length: Column) -> Column:
+    return F.floor(F.greatest(F.length("name"), known_length) / 3).cast("int")
+
+
+def _letter_bits(text: str) -> Column:
+    """Two words with a bit for each of the first four times that each of 32 classes of characters occurs in a text."""
+
+    def words(classes: Column) -> Column:
+        slots = F.transform(classes, lambda of, at: 4 * of + F.least(at + 1 - F.array_position(classes, of), F.lit(3)))
+        return F.array(*(_bits_of(F.filter(slots, lambda slot: F.floor(slot / 64) == word)) for word in (0, 1)))
+
+    in_order = F.sort_array(F.transform(F.split(text, ""), lambda letter: F.ascii(letter) % 32))
+    return F.transform(F.array(in_order), words)[0]
+
+
+def _bits_of(slots: Column) -> Column:
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    return F.aggregate(slots, none, lambda bits, slot: bits.bitwiseOR(F.call_function("shiftleft", one, slot % 64)))
+
+
+def _lacking(have: str, other: str) -> Column:
+    """How many characters of one text, by its `_letter_bits`, the other lacks. Each of them costs an edit."""
+    return F.expr(f"bit_count({have}[0] & ~{other}[0]) + bit_count({have}[1] & ~{other}[1])")
 
 
 def _match_by_rare_pieces(names: DataFrame, known: DataFrame, block: list[str], most_texts: int) -> DataFrame:
-    """The matches that are provably the closest, found through pieces that at most `most_texts` contain.
+    """Matches found through pieces that at most `most_texts` contain, and whether each is `proven` the closest.
 
     A name is cut into pieces, of which an edit spoils at most one. So a text with none of its n rare
     pieces is at least n edits away, and any nearer match cannot be beaten.
@@ -51,15 +76,29 @@ def _match_by_rare_pieces(names: DataFrame, known: DataFrame, block: list[str],
     common = index.groupBy(*piece).count().where(F.col("count") > most_texts)
     pieces = names.withColumn("piece", F.explode(F.regexp_extract_all("name", F.lit(_PIECE), 0)))
     rare = materialize(pieces.join(common, piece, "left_anti"))
-    matches = _closest(rare.join(never_broadcast(index), piece), block).join(rare.groupBy(*name).count(), name)
-    return matches.where("distance < count").drop("count")
+    pairs = rare.join(never_broadcast(index), piece).withColumn("reach", _tolerance(F.length("known")))
+    matches = _closest(pairs, block).join(rare.groupBy(*name).count(), name)
+    return matches.withColumn("proven", F.expr("distance < count")).drop("count")
+
 
+def pairs_in_reach(names: DataFrame, known: DataFrame, block: list[str], tile_size: int) -> DataFrame:
+    """The pairs of a `name` and a `known` text in its block that lengths and letters do not rule out.
 
-def _match_by_tiles(names: DataFrame, known: DataFrame, sizes: DataFrame, block: list[str]) -> DataFrame:
-    """Search the whole block for each name; `sizes` says into how many tiles each block's texts are cut."""
-    targets = join_summary(known, sizes, block).withColumn("tile", F.pmod(F.xxhash64("known"), "n_tiles"))
-    probes = join_summary(names, sizes, block).withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
-    return _closest(join_tiles(probes, targets, [*block, "tile"]), block)
+    Their `reach` is the tolerance, or the name's `bound` if a match at that distance is known. Texts are
+    cut into tiles by their length, and a name visits only the tiles whose length is within reach.
+    """
+    band = [*block, "length"]
+    known = computed_once(known, length=F.length("known"), known_bits=_letter_bits("known"))
+    sizes = known.groupBy(*band).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    targets = join_summary(known, sizes, band).withColumn("tile", F.pmod(F.xxhash64("known"), "n_tiles"))
+    probes = (
+        join_summary(computed_once(names, name_bits=_letter_bits("name")), sizes, block)
+        .withColumn("reach", F.least(_tolerance(F.col("length")), "bound"))
+        .where("abs(length(name) - length) <= reach")
+        .withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
+    )
+    fewest_edits = F.greatest(_lacking("name_bits", "known_bits"), _lacking("known_bits", "name_bits"))
+    return join_tiles(probes, targets, [*band, "tile"]).where(fewest_edits <= F.col("reach"))
 
 
 def closest_spelling(names: DataFrame, known: DataFrame, block: Sequence[str], tile_size: int = 200) -> DataFrame:
@@ -72,12 +111,14 @@ def closest_spelling(names: DataFrame, known: DataFrame, block: Sequence[str], t
     block, name = list(block), [*block, "name"]
     known = materialize(known.where("known != ''").groupBy(*block, "known").agg(F.min("code").alias("code")))
     names = names.where("name != ''").select(*name).distinct()
-    sizes = known.groupBy(*block).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    large_blocks = sizes.where("n_tiles > 1")
+    large_blocks = known.groupBy(*block).count().where(F.col("count") > tile_size)
 
     settled = names.join(known.selectExpr(*block, "known AS name", "0 AS distance", "code"), name)
     names = names.join(known.selectExpr(*block, "known AS name"), name, "left_anti")
-    if not large_blocks.isEmpty():
+    if large_blocks.isEmpty():
+        names = names.withColumn("bound", F.lit(None).cast("int"))
+    else:
         near = materialize(_match_by_rare_pieces(names, known.join(large_blocks, block, "left_semi"), block, tile_size))
-        settled, names = settled.unionByName(near), names.join(near, name, "left_anti")
-    return settled.unionByName(_match_by_tiles(names, known, sizes, block))
+        settled = settled.unionByName(near.where("proven").drop("proven"))
+        names = names.join(near, name, "left").where("proven IS NOT TRUE").selectExpr(*name, "distance AS bound")
+    return settled.unionByName(_closest(pairs_in_reach(names, known, block, tile_size), block))

@@ -13,7 +13,7 @@ from escrutinio.operators.assembly import CAST_OPTIONS
 from escrutinio.operators.components import connected_components
 from escrutinio.operators.groups import join_tiles, lower_median, with_rank
 from escrutinio.operators.neighbours import nearest_in_other_groups
-from escrutinio.operators.spelling import closest_spelling, within_one_edit
+from escrutinio.operators.spelling import closest_spelling, pairs_in_reach, within_one_edit
 from tests.brute_force import agreeing_pairs, components, edits, grouped
 from tests.compare import assert_rows, rows_of
 from tests.estimates import neighbour_recall
@@ -92,6 +92,14 @@ def test_rare_pieces_settle_only_what_a_full_search_would_find(spark, tile_size)
     assert_rows(found.select("name", "distance", "code"), [(name, *min(near)) for name, near in matches.items()])
 
 
+def test_few_pairs_of_a_large_block_need_to_be_measured(spark):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(8, 40))) for _ in range(12_000)]
+    names = spark.createDataFrame([(1, text, None) for text in texts[:6_000]], "block int, name string, bound int")
+    known = spark.createDataFrame([(1, text) for text in texts[6_000:]], "block int, known string")
+    assert pairs_in_reach(names, known, ["block"], 200).count() < 0.02 * 6_000**2
+
+
 def test_tiles_are_spread_over_all_tasks_however_small_they_are(spark):
     tiles = spark.range(200).toDF("tile")
     tasks = join_tiles(tiles, tiles, ["tile"]).select(F.spark_partition_id()).distinct()
