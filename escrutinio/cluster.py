@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from escrutinio.file_system import make_scratch_folder
 from escrutinio.functions.columns import quoted
@@ -63,7 +63,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def sorted_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
+    """A writer of Parquet files in the order of a column and in small pages, most of which a lookup can skip."""
+    if column is None:
+        return rows.write
+    return rows.sortWithinPartitions(column).write.option("parquet.page.row.count.limit", 2_000)
+
+
+def staged(rows: DataFrame, partition_by: Sequence[str] = (), sorted_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table, of which later steps read only the columns and folders they need.
 
     The shuffle files behind the table are released at once, and the table when the application ends.
@@ -71,7 +78,7 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = f"{make_scratch_folder(spark, shared_folder(spark))}/rows"
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+        sorted_writer(rows, sorted_by).parquet(path, partitionBy=list(partition_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 

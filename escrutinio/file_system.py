@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, so that it means the same on every machine."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     if not exists(spark, folder):

@@ -26,14 +26,10 @@ LANDED_SCHEMA = f"""{text_columns(*FILE_KEY, *PATH)},
 
 
 def unit_sheets(units: DataFrame, hierarchy: Hierarchy, documents: DataFrame, leaf: str | None = None) -> DataFrame:
-    """The sheets to land for some units: one per path to a leaf whose document has lines.
-
-    They are brought together by unit; the rebalance splits a unit that is too large for one task.
-    """
+    """The sheets to land for some units: one per path to a leaf whose document has lines."""
     leaves = hierarchy.leaves(units, UNIT, leaf)
     leaves = leaves.withColumns({name: F.lit(None).cast("string") for name in PATH if name not in leaves.columns})
-    sheets = with_documents(leaves, documents.where("n_lines > 0")).select(*FILE_KEY, *PATH, *SHEET_COLUMNS)
-    return sheets.hint("rebalance", *UNIT_KEY).sortWithinPartitions(*UNIT_KEY)
+    return with_documents(leaves, documents.where("n_lines > 0")).select(*FILE_KEY, *PATH, *SHEET_COLUMNS)
 
 
 def without_empty_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

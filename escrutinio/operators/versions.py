@@ -34,20 +34,29 @@ class Triage(NamedTuple):
     unreadable: DataFrame
 
 
-def triage(
+def screened_versions(
     fetches: DataFrame,
     key: Sequence[str] = DOCUMENT_KEY,
     order: Sequence[str] = FETCH_ORDER,
     keep_bodies: bool = False,
-) -> Triage:
-    """Find the current and the distinct unreadable fetches with one parse and one shuffle.
+) -> DataFrame:
+    """The current and the distinct unreadable fetches, found with one parse and one shuffle.
 
-    Both are materialized, so they can be used often. The last `order` column identifies a fetch.
-    Readable fetches lose their `body` unless `keep_bodies` is set.
+    The last `order` column identifies a fetch. Readable fetches lose their `body` unless `keep_bodies` is set.
     """
     unreadable = ~F.col("readable")
     if not keep_bodies:
         fetches = fetches.withColumn("body", F.when(unreadable, F.col("body")))
     fetches = fetches.withColumn("failure", F.when(unreadable, F.col(order[-1])))
-    kept = materialize(newest(fetches, [*key, "failure"], order).drop("failure"))
-    return Triage(kept.where("readable"), kept.where(unreadable))
+    return newest(fetches, [*key, "failure"], order).drop("failure")
+
+
+def triage(
+    fetches: DataFrame,
+    key: Sequence[str] = DOCUMENT_KEY,
+    order: Sequence[str] = FETCH_ORDER,
+    keep_bodies: bool = False,
+) -> Triage:
+    """Materialize `screened_versions`, so that both kinds can be used often."""
+    kept = materialize(screened_versions(fetches, key, order, keep_bodies))
+    return Triage(kept.where("readable"), kept.where("NOT readable"))

@@ -11,8 +11,7 @@ from escrutinio.operators.documents import result_fetches
 from escrutinio.operators.groups import broadcast_if_few
 from escrutinio.operators.hierarchy import TREE_KEY, Hierarchy, as_paths, list_fetches
 from escrutinio.operators.standing import standing_candidates, standing_turnout, standing_votes
-from escrutinio.operators.versions import triage
-from escrutinio.sinks.quarantine import document_rejects, rejects
+from escrutinio.sinks.quarantine import rejects, sort_out_documents
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_documents, read_table
 
@@ -89,9 +88,10 @@ class Site:
 
 def read_site(spark: SparkSession, data_dir: str, scope: Scope = None, leaf: str | None = None) -> Site:
     """Parse the lists, and the documents at `leaf` or else at each election's own lowest level."""
-    hierarchy, results = together(
+    at_leaf = F.col("level") == (leaf or leaf_level())
+    hierarchy, (documents, rejected) = together(
         spark,
         lambda: read_hierarchy(spark, data_dir, scope),
-        lambda: triage(read_results(spark, data_dir, scope).where(F.col("level") == (leaf or leaf_level()))),
+        lambda: sort_out_documents(read_results(spark, data_dir, scope).where(at_leaf)),
     )
-    return Site(hierarchy, results.current, rejects(hierarchy.unreadable, "list_docs").union(document_rejects(results)))
+    return Site(hierarchy, documents, rejects(hierarchy.unreadable, "list_docs").union(rejected))

@@ -17,7 +17,7 @@ from escrutinio.operators.landing import (
 )
 from escrutinio.plans.inputs import elections_in, read_saved_units, read_site, read_unit_files
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.landing import land, landing_store
 from escrutinio.sinks.quarantine import damaged_files, rejects, write_quarantine
 from escrutinio.vocabulary import UNIT
 
@@ -42,7 +42,7 @@ def resume_landing(spark: SparkSession, data_dir: str, output: str | None = None
     site, kept = together(spark, lambda: read_site(spark, data_dir, scope), count_kept)
     landed, _ = together(
         spark,
-        lambda: store.commit(unit_sheets(without_units(wanted, kept), site.hierarchy, site.documents)),
+        lambda: land(store, unit_sheets(without_units(wanted, kept), site.hierarchy, site.documents)),
         lambda: write_quarantine(output, site.rejects),
     )
     account = (
@@ -81,7 +81,7 @@ def overwrite_landing(spark: SparkSession, data_dir: str, output: str | None = N
     old = store.read()
     new, _ = together(
         spark,
-        lambda: store.commit(unit_sheets(units, site.hierarchy, site.documents)),
+        lambda: land(store, unit_sheets(units, site.hierarchy, site.documents), "upsert"),
         lambda: write_quarantine(output, site.rejects, file_rejects),
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from escrutinio.cluster import output_folder, together
+from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.text import count_of
 from escrutinio.operators.cleaning import clean, rules_for
 from escrutinio.operators.documents import lines
@@ -10,12 +10,21 @@ from escrutinio.operators.labelled import Layout
 from escrutinio.operators.landing import UNIT_KEY, unit_sheets, without_units
 from escrutinio.plans.inputs import of_election, read_site
 from escrutinio.sinks.exports import write_table
-from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.landing import land, landing_store
 from escrutinio.sinks.quarantine import write_quarantine
-from escrutinio.vocabulary import FIELD_LABELS, PLACE, PRESIDENT, TABLE, TURNOUT, UNIT, levels_between, path_columns
+from escrutinio.vocabulary import (
+    COUNTED_FIELDS,
+    FIELD_LABELS,
+    PLACE,
+    PRESIDENT,
+    TABLE,
+    TURNOUT,
+    UNIT,
+    levels_between,
+    path_columns,
+)
 
 _DERIVED = ("tipo_mesa", "reg_cod")
-_COUNTED = ("votos", "total_electores", "total_votantes")
 
 
 def export_election(
@@ -43,15 +52,15 @@ def export_election(
     folder = f"{output_folder(spark, output)}/{run_name}"
     site = read_site(spark, data_dir, of_election(election, ronda), leaf)
     store = landing_store(spark, folder, UNIT_KEY)
-    units = site.hierarchy.units()
-
-    def land() -> DataFrame:
-        if overwrite:
-            return store.replace(unit_sheets(units, site.hierarchy, site.documents, leaf))
-        store.commit(unit_sheets(without_units(units, store.read(), UNIT_KEY), site.hierarchy, site.documents, leaf))
-        return store.read()
-
-    landed, _ = together(spark, land, lambda: write_quarantine(folder, site.rejects))
+    units = materialize(site.hierarchy.units())
+    wanted = units if overwrite else without_units(units, store.read(), UNIT_KEY)
+    sheets = unit_sheets(wanted, site.hierarchy, site.documents, leaf)
+    together(
+        spark,
+        lambda: land(store, sheets, "replace" if overwrite else "add"),
+        lambda: write_quarantine(folder, site.rejects),
+    )
+    landed = store.read()
 
     def export() -> DataFrame:
         layout = Layout.of(landed)
@@ -65,7 +74,7 @@ def export_election(
 
 
 def _typed(cleaned: DataFrame, leaf: str, *fields: str) -> DataFrame:
-    columns = (count_of(name).alias(name) if name in _COUNTED else name for name in fields)
+    columns = (count_of(name).alias(name) if name in COUNTED_FIELDS else name for name in fields)
     return cleaned.select("ronda", *path_columns(leaf), "pos", *columns, *_DERIVED)
 
 

@@ -5,20 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.cluster import materialize, output_folder, staged, together
 from escrutinio.functions.addresses import unit_file_name
 from escrutinio.functions.text import count_of
 from escrutinio.operators.documents import SHEET_COLUMNS, lines, with_documents
 from escrutinio.operators.groups import broadcast_if_few
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.labelled import Layout, is_named, occurrences
-from escrutinio.operators.versions import current, triage
-from escrutinio.plans.inputs import of_election, read_hierarchy, read_results, read_saved_units
-from escrutinio.sinks.exports import write_csv, write_csv_file, write_table
-from escrutinio.sinks.quarantine import document_rejects, write_quarantine
+from escrutinio.operators.landing import FILE_KEY, PATH, file_records, unit_sheets
+from escrutinio.operators.versions import current
+from escrutinio.plans.inputs import of_election, read_hierarchy, read_results, read_saved_units, read_site
+from escrutinio.sinks.exports import safe_file_name, write_csv, write_csv_file, write_table
+from escrutinio.sinks.quarantine import sort_out_documents, write_quarantine
+from escrutinio.sinks.unit_files import read_unit_files_back, write_unit_files
+from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import empty_table, text_columns
 from escrutinio.vocabulary import (
     COMUNA,
+    COUNTED_FIELDS,
     COUNTRY,
     FIELD_LABELS,
     FIRST_BALLOT,
@@ -34,6 +38,8 @@ from escrutinio.vocabulary import (
     path_columns,
 )
 
+_TURNOUT_FIELDS = ("mesa", "total_electores", "total_votantes", "participacion")
+
 
 def _nodes_at(spark: SparkSession, data_dir: str, election: str, level: str) -> DataFrame:
     """The paths down to `level`; lists below it are not parsed."""
@@ -51,12 +57,13 @@ def results_at_level(spark: SparkSession, data_dir: str, level: str = COMUNA, el
     """Give the results that the site publishes for each node of a level, summary lines included.
 
     The level may be any from `regiones` to `mesas`, or `pais` for the national totals, which have no path.
+    The turnout has its own fields. `raw_election_export` gives all labels of any election.
     """
     sheets, path = _documents_at(spark, data_dir, election, level), []
     if level != COUNTRY:
         sheets, path = with_documents(_nodes_at(spark, data_dir, election, level), sheets), path_columns(level)
-    fields = ("opcion", "partido", "votos", "porcentaje")
-    rows = lines(sheets, *fields).withColumn("votos", count_of("votos"))
+    fields = _TURNOUT_FIELDS if election == TURNOUT else ("opcion", "partido", "votos", "porcentaje")
+    rows = lines(sheets, *fields).withColumns({name: count_of(name) for name in fields if name in COUNTED_FIELDS})
     return rows.select("ronda", *path, "pos", "is_summary", *fields)
 
 
@@ -90,21 +97,27 @@ def raw_election_export(
 
 
 def export_unit_files(
-    spark: SparkSession, data_dir: str, election: str, leaf: str | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    elections: Sequence[str] = (),
+    overwrite: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
-    """Write every unit of an election as uncleaned CSV of its own, for those who work file by file.
+    """Write every unit of some `elections`, by default all, as an uncleaned CSV file of its own.
 
-    A unit's rows lie in `<output>/<election>/units/ronda=<ronda>/unit=<code>`, in one file unless the
-    unit is too large for one task. Returns each unit's number of rows, counted on reading them back.
+    The files lie in `<output>/units/<ronda>/<election>`, each with the labels of its own documents. A
+    restart writes only those that are missing, unless `overwrite` is set. Returns their records as read
+    back, which makes empty text null.
     """
-    leaf = leaf or lowest_level(election)
-    levels_between(UNIT, leaf)
-    unit = ["ronda", "unit"]
-    sheets, layout = _leaf_sheets(spark, data_dir, election, leaf)
-    sheets = sheets.withColumn("unit", F.col(f"{UNIT}_c")).hint("rebalance", *unit)
-    table = layout.widen(lines(layout.locate(sheets)), path_columns(leaf), unit)
-    written = write_csv(table, f"{output_folder(spark, output)}/{election}/units", unit)
-    return written.groupBy(*unit).agg(F.count("*").alias("n_rows"))
+    output = output_folder(spark, output)
+    site = read_site(spark, data_dir, F.col("election").isin(*elections) if elections else None)
+    sheets, _ = together(
+        spark,
+        lambda: staged(unit_sheets(site.hierarchy.units(), site.hierarchy, site.documents)),
+        lambda: write_quarantine(output, site.rejects),
+    )
+    files = read_unit_files_back(write_unit_files(sheets, f"{output}/units", overwrite), f"{output}/units")
+    return file_records(parse_csv_files(files), *PATH, *FIELD_LABELS).select(*FILE_KEY, *PATH, *FIELD_LABELS)
 
 
 def result_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -113,13 +126,13 @@ def result_cells(spark: SparkSession, data_dir: str, output: str | None = None)
     This long form fits documents of any layout. A label that comes again in one header is suffixed
     `_2`, `_3` and so on.
     """
-    fetches = triage(read_results(spark, data_dir))
-    write_quarantine(output_folder(spark, output), document_rejects(fetches))
+    documents, rejected = sort_out_documents(read_results(spark, data_dir))
+    write_quarantine(output_folder(spark, output), rejected)
 
     def suffixed(label: Column, occurrence: Column) -> Column:
         return F.when(is_named(label), F.when(occurrence == 1, label).otherwise(F.concat_ws("_", label, occurrence)))
 
-    documents = fetches.current.withColumn("labels", F.zip_with("labels", occurrences(), suffixed))
+    documents = documents.withColumn("labels", F.zip_with("labels", occurrences(), suffixed))
     place = ["fetch_id", "ronda", "address", "pos", "is_summary"]
     cells = lines(documents).select(*place, "cells", F.posexplode("labels").alias("col_no", "label"))
     return cells.where("label IS NOT NULL").select(*place, "col_no", "label", F.get("cells", "col_no").alias("value"))
@@ -136,12 +149,12 @@ def export_subtree(
     leaf: str = TABLE,
     output: str | None = None,
 ) -> DataFrame:
-    """Write everything below one node as a single CSV file; returns its rows with the known fields.
+    """Write everything below one node as CSV; returns its rows with the known fields.
 
     The walk begins with the nodes of level `start` that are listed under `code`. `upper_path` gives
-    code and name of each level above them, and is copied to the rows without being looked up. The
-    file lies in `<output>/units`, under the unit's file name if the subtree lies within one unit.
-    One task writes it; `export_unit_files` is the way for units of any size.
+    code and name of each level above them, and is copied to the rows without being looked up. A
+    subtree within one unit becomes one file in `<output>/units`, under the unit's file name. A larger
+    one becomes a folder of parts there, named after the node.
     """
     walked = levels_between(start, leaf)
     if start == REGION:
@@ -158,13 +171,17 @@ def export_subtree(
     codes = broadcast_if_few(leaves.select("code"))
     wanted = read_results(spark, data_dir, scope & (F.col("level") == leaf)).join(codes, "code", "left_semi")
 
-    file_name = unit_file_name() if start in (PLACE, TABLE) else F.lit(f"{parent}-{code}.csv")
+    in_one_unit = start in (PLACE, TABLE)
+    file_name = unit_file_name() if in_one_unit else F.lit(f"{parent}-{code}.csv")
     sheets = materialize(with_documents(leaves, current(wanted)).withColumn("file_name", file_name))
     first, layout = together(spark, sheets.select("file_name").first, lambda: Layout.of(sheets, named_only=False))
     if first:
         ordered = lines(layout.locate(sheets)).orderBy(*(f"{level}_c" for level in walked), "pos")
-        folder = f"{output_folder(spark, output)}/units"
-        write_csv_file(layout.widen(ordered, path_columns(leaf)), folder, first.file_name)
+        table, folder = layout.widen(ordered, path_columns(leaf)), f"{output_folder(spark, output)}/units"
+        if in_one_unit:
+            write_csv_file(table, folder, first.file_name)
+        else:
+            write_csv(table, f"{folder}/{safe_file_name(first.file_name)}")
     return lines(sheets, *FIELD_LABELS).select("file_name", *path_columns(leaf), "pos", *FIELD_LABELS)
 
 
@@ -179,8 +196,7 @@ def single_unit_export(
 
     The unit is given by its code; without one, the first of the saved list is taken.
     """
-    fields = ("mesa", "total_electores", "total_votantes", "participacion")
-    upper = path_columns(UNIT)
+    fields, upper = _TURNOUT_FIELDS, path_columns(UNIT)
     units = read_saved_units(spark, data_dir, of_election(TURNOUT, ronda))
     if unit is not None:
         units = units.where(F.col(f"{UNIT}_c") == unit)

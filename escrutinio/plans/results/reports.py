@@ -1,51 +1,52 @@
 """The whole job of one ronda: presidential votes beside each polling table's number of electors."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import materialize, output_folder, together
-from escrutinio.functions.text import count_of
+from escrutinio.cluster import materialize, output_folder, staged, together
+from escrutinio.functions.text import count_of, empty_as_null
 from escrutinio.operators.cleaning import clean
 from escrutinio.operators.documents import lines
-from escrutinio.operators.hierarchy import TREE_KEY, as_unit_list
+from escrutinio.operators.hierarchy import as_unit_list
+from escrutinio.operators.labelled import Layout
 from escrutinio.operators.landing import PATH, file_records, unit_sheets, without_empty_text, without_units
 from escrutinio.operators.turnout_join import join_turnout
 from escrutinio.plans.hierarchy.levels import save_levels
 from escrutinio.plans.inputs import of_election, read_saved_units, read_site, read_unit_files
 from escrutinio.sinks.exports import write_table
 from escrutinio.sinks.join_report import write_join_check
-from escrutinio.sinks.landing import landing_store
+from escrutinio.sinks.landing import land, landing_store
 from escrutinio.sinks.quarantine import damaged_files, write_quarantine
-from escrutinio.vocabulary import FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT
+from escrutinio.vocabulary import FIELD_LABELS, FIRST_BALLOT, PRESIDENT, RUNOFF, TURNOUT
 
 _RESULT_FIELDS = ("opcion", "partido", "votos", "porcentaje", "electo")
 _TURNOUT_FIELDS = ("mesa", "total_electores")
-_COLUMNS = (*PATH, *_RESULT_FIELDS, *_TURNOUT_FIELDS)
-
-
-def _as_records(sheets: DataFrame) -> DataFrame:
-    """The lines of landed sheets, just as they would be read from unit files."""
-    rows = lines(sheets, *_RESULT_FIELDS, *_TURNOUT_FIELDS).select(*TREE_KEY, *_COLUMNS)
-    return without_empty_text(rows, _COLUMNS)
 
 
-def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> DataFrame:
-    """Walk and save the list of units, and land them all in place of whatever was there."""
+def _land_afresh(spark: SparkSession, data_dir: str, scope: Column, folder: str) -> tuple[DataFrame, None]:
+    """Walk and save the list of units, and land them all in place of whatever was there. No file counts."""
     site = read_site(spark, data_dir, scope)
-    units = site.hierarchy.units()
+    units = materialize(site.hierarchy.units())
     landed, *_ = together(
         spark,
-        lambda: landing_store(spark, folder).replace(unit_sheets(units, site.hierarchy, site.documents)),
+        lambda: land(landing_store(spark, folder), unit_sheets(units, site.hierarchy, site.documents), "replace"),
         lambda: save_levels(as_unit_list(units), folder),
         lambda: write_quarantine(folder, site.rejects),
     )
-    return _as_records(landed)
+    return landed, None
 
 
-def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str, walk: bool) -> DataFrame:
-    """Keep the unit files and what was landed before, and land the other units."""
+def _land_missing(
+    spark: SparkSession, data_dir: str, scope: Column, folder: str, walk: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the unit files and what was landed before, and land the other units; returns the sheets and the files."""
     site, files = together(
-        spark, lambda: read_site(spark, data_dir, scope), lambda: materialize(read_unit_files(spark, data_dir, scope))
+        spark,
+        lambda: read_site(spark, data_dir, scope),
+        lambda: staged(read_unit_files(spark, data_dir, scope), partition_by=["election"]),
     )
     store = landing_store(spark, folder)
     earlier = without_units(store.read(), files)
@@ -53,10 +54,29 @@ def _land_missing(spark: SparkSession, data_dir: str, scope: Column, folder: str
     missing = without_units(without_units(units, files), earlier)
     fresh, _ = together(
         spark,
-        lambda: store.commit(unit_sheets(missing, site.hierarchy, site.documents)),
+        lambda: land(store, unit_sheets(missing, site.hierarchy, site.documents)),
         lambda: write_quarantine(folder, site.rejects, damaged_files(files)),
     )
-    return file_records(files, *_COLUMNS).select(*TREE_KEY, *_COLUMNS).union(_as_records(earlier.unionByName(fresh)))
+    return earlier.unionByName(fresh), files
+
+
+def _records(
+    sheets: DataFrame, files: DataFrame | None, election: str, fields: Sequence[str], others: Layout
+) -> DataFrame:
+    """One election's cleaned lines, all as if read from unit files, ready to be widened by the `others` labels."""
+    columns, carried = [*PATH, *fields], ["ronda", "cells", "positions"]
+    rows = lines(others.locate(sheets.where(of_election(election))), *fields).select(*carried, *columns)
+    rows = without_empty_text(rows, columns)
+    if files is not None:
+        saved = file_records(others.locate(files.where(of_election(election))), *columns)
+        rows = rows.union(saved.select(*carried, *columns))
+    return clean(rows, election)
+
+
+def _other_labels(sheets: DataFrame, files: DataFrame | None) -> Layout:
+    """The presidential labels that are not among the report's own columns."""
+    headers = (rows.where(of_election(PRESIDENT)).select("labels") for rows in (sheets, files) if rows is not None)
+    return Layout.of(reduce(DataFrame.union, headers)).without([*PATH, *map(FIELD_LABELS.get, _RESULT_FIELDS)])
 
 
 def ronda_report(
@@ -74,7 +94,8 @@ def ronda_report(
     `unit_files` and what it landed before, and adds the other units of `level_cache`; a ronda without
     a saved list needs `walk` to find them. The job writes only below `<output>/<ronda>`:
 
-    - `report`: a row per result line and matching turnout row,
+    - `report`: a row per result line and matching turnout row; the returned columns, followed by one
+      for every further label of the presidential documents and files,
     - `table_matches` and `join_verdict`: whether the join lost or repeated rows; with `strict`,
       that raises `JoinMismatch`,
     - `landing`, `quarantine` and, with `overwrite`, the list of units in `levels`.
@@ -85,18 +106,18 @@ def ronda_report(
         landed = _land_afresh(spark, data_dir, scope, folder)
     else:
         landed = _land_missing(spark, data_dir, scope, folder, walk)
-    results, turnout = (clean(landed.where(of_election(election)), election) for election in (PRESIDENT, TURNOUT))
-    report = (
-        join_turnout(results.drop(*_TURNOUT_FIELDS), turnout, "total_electores")
-        .withColumns({name: count_of(name) for name in ("votos", "total_electores")})
-        .select(*PATH, *_RESULT_FIELDS, "tipo_mesa", "reg_cod", *_TURNOUT_FIELDS)
-    )
+    others = _other_labels(*landed)
+    results = _records(*landed, PRESIDENT, _RESULT_FIELDS, others)
+    turnout = _records(*landed, TURNOUT, _TURNOUT_FIELDS, Layout([]))
+    counts = {name: count_of(name) for name in ("votos", "total_electores")}
+    joined = join_turnout(results, turnout, "total_electores").withColumns(counts)
+    columns = [*PATH, *_RESULT_FIELDS, "tipo_mesa", "reg_cod", *_TURNOUT_FIELDS]
     written, _ = together(
         spark,
-        lambda: write_table(report, f"{folder}/report"),
+        lambda: write_table(others.widen(joined, columns, convert=empty_as_null), f"{folder}/report"),
         lambda: write_join_check(results, turnout, folder, strict),
     )
-    return written
+    return written.select(*columns)
 
 
 def first_round_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Write Parquet and CSV data sets. Writing one again replaces it."""
 
 import logging
+import re
 from collections.abc import Sequence
 from hashlib import sha256
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,9 @@ CSV_FORMAT = {
 # Unless null is given a spelling that never occurs, Spark reads a quoted empty text as null too.
 _CSV_READING = CSV_FORMAT | {"multiLine": True, "nullValue": "\uffff"}
 
-_LONGEST_FILE_NAME = 240
+# File systems allow 255 bytes, of which a checksum file beside ours needs five more. Hadoop's refuse a colon.
+_LONGEST_FILE_NAME = 250
+_FORBIDDEN = re.compile("[/:\0]")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -67,12 +69,12 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def safe_file_name(name: str) -> str:
-    """A name taken from data, made unable to leave its folder or to exceed a file system's limit."""
-    safe = "".join(quote(c, safe="") if c in "/\\:%" or c < " " else c for c in name)
-    if len(safe.encode()) <= _LONGEST_FILE_NAME:
-        return safe
-    ending = f"-{sha256(name.encode()).hexdigest()[:16]}.csv"
-    return safe.encode()[: _LONGEST_FILE_NAME - len(ending)].decode(errors="ignore") + ending
+    """A name taken from data as it is, or if a file system cannot hold that, cut to fit and marked with its hash."""
+    if name.strip(".") and len(name.encode()) <= _LONGEST_FILE_NAME and not _FORBIDDEN.search(name):
+        return name
+    stem = name.removesuffix(".csv")
+    ending = f"-{sha256(name.encode()).hexdigest()[:16]}{name[len(stem) :]}"
+    return _FORBIDDEN.sub("+", stem).encode()[: _LONGEST_FILE_NAME - len(ending)].decode(errors="ignore") + ending
 
 
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> str:

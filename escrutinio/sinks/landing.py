@@ -3,19 +3,36 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from escrutinio.cluster import staged
 from escrutinio.operators.documents import lines
+from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.labelled import Layout
 from escrutinio.operators.landing import FILE_KEY, LANDED_SCHEMA, PATH
 from escrutinio.sinks.stored_table import StoredTable
 
+N_BUCKETS = 4
+
 
 def landing_store(spark: SparkSession, output: str, key: Sequence[str] = FILE_KEY) -> StoredTable:
-    """The sheets in `<output>/landing`, where a commit replaces whole units.
+    """The sheets in `<output>/landing`, by ronda and election, where a commit replaces whole units.
 
     Many units share each Parquet file; a file per unit would mean millions of tiny files.
     """
-    return StoredTable(spark, f"{output}/landing", LANDED_SCHEMA, key)
+    return StoredTable(spark, f"{output}/landing", LANDED_SCHEMA, key, partition_by=TREE_KEY)
+
+
+def land(store: StoredTable, sheets: DataFrame, mode: str = "add") -> DataFrame:
+    """Land sheets in a few buckets of whole units, each of which is kept once it is written; returns them as landed.
+
+    They are staged by bucket first, so the work behind them is done once. `mode` is that of `commit_in_parts`.
+    """
+    bucket = F.pmod(F.xxhash64(*store.key), F.lit(N_BUCKETS))
+    # The rebalance brings each unit together, and splits one that is too large for a task.
+    waiting = staged(sheets.hint("rebalance", *store.key).withColumn("bucket", bucket), partition_by=["bucket"])
+    parts = [waiting.where(F.col("bucket") == number).sortWithinPartitions(*store.key) for number in range(N_BUCKETS)]
+    return store.commit_in_parts(parts, mode)
 
 
 def landed_rows(store: StoredTable) -> DataFrame:

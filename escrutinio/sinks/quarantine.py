@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escrutinio.operators.documents import overlong_entries
-from escrutinio.operators.versions import Triage
+from escrutinio.cluster import staged
+from escrutinio.operators.documents import has_overlong_entries, overlong_entries
+from escrutinio.operators.versions import screened_versions
 from escrutinio.sinks.exports import write_table
 
 # Each quarantine column with its type and the input columns that can fill it, best first.
@@ -45,10 +46,16 @@ def unreadable_fetches(fetches: DataFrame, source: str) -> DataFrame:
     return rejects(fetches.where("NOT readable"), source).distinct()
 
 
-def document_rejects(fetches: Triage) -> DataFrame:
-    """The unreadable result downloads, and the overlong entries of the current documents."""
-    overlong = rejects(overlong_entries(fetches.current), "result_docs", "overlong")
-    return rejects(fetches.unreadable, "result_docs").union(overlong)
+def sort_out_documents(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The current result documents, and as rejects the unreadable downloads and the overlong entries.
+
+    The documents are stored in a folder per verdict, so finding the few rejects does not read the others.
+    """
+    verdict = F.when(~F.col("readable"), "unreadable").when(has_overlong_entries(), "overlong").otherwise("sound")
+    stored = staged(screened_versions(fetches).withColumn("verdict", verdict), partition_by=["verdict"])
+    overlong = rejects(overlong_entries(stored.where("verdict = 'overlong'")), "result_docs", "overlong")
+    unreadable = rejects(stored.where("verdict = 'unreadable'"), "result_docs")
+    return stored.where("verdict != 'unreadable'"), unreadable.union(overlong)
 
 
 def damaged_files(parsed_files: DataFrame) -> DataFrame:

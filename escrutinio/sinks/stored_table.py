@@ -5,10 +5,11 @@ import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from escrutinio.cluster import sorted_writer
 from escrutinio.file_system import children, exists
 from escrutinio.operators.versions import newest
 from escrutinio.sources.tables import empty_table
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 _PREFIX = "commit="
 # A snapshot sorts after the change that bears the same number.
-_CHANGE, _SNAPSHOT = "change", "snapshot"
+_ADDITION, _CHANGE, _SNAPSHOT = "addition", "change", "snapshot"
 
 
 def _number(commit: str) -> int:
@@ -34,7 +35,7 @@ class StoredTable:
     Without a `key`, commits add rows. With one, a commit replaces all earlier rows of the keys that
     it holds. With `newest_by` as well, each key keeps the one row that is greatest in those
     columns, whichever commit brought it. After `compact_after` upserts a snapshot is written, so
-    that reading stays cheap.
+    that reading stays cheap. Files are ordered by `sorted_by`, so that a few of its values are quick to find.
     """
 
     spark: SparkSession
@@ -43,6 +44,7 @@ class StoredTable:
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sorted_by: str | None = None
     compact_after: int = 32
 
     def commits(self, before: int | None = None) -> list[str]:
@@ -54,14 +56,14 @@ class StoredTable:
                 break
         return live[::-1]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they stood before a commit number."""
-        commits = self.commits(before)
-        rows = self._scan(commits)
-        if self.newest_by and len(commits) > 1:
+    def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
+        """The table's rows, now or as they stood before a commit number; `only` is a condition on the key."""
+        commits, only = self.commits(before), F.lit(True) if only is None else only
+        rows, upserts = self._scan(commits).where(only), [commit for commit in commits[1:] if _CHANGE in commit]
+        if self.newest_by and upserts:
             rows = newest(rows, self.key, self.newest_by)
-        elif self.key and len(commits) > 1:
-            later = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+        elif self.key and upserts:
+            later = self._scan(upserts).where(only).groupBy(*self.key).agg(F.max("commit").alias("commit"))
             same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in self.key)
             is_replaced = F.expr(f"{same_key} AND earlier.commit < later.commit")
             rows = rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
@@ -72,11 +74,20 @@ class StoredTable:
 
         A stream passes its batch id as `number`; a batch that is replayed is not written again.
         """
-        return self._commit(rows, number, _CHANGE)
+        return self._scan([self._commit(rows, number, _CHANGE)]).drop("commit")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Like `commit`, but the rows become the table's whole content."""
-        return self._commit(rows, number, _SNAPSHOT)
+        return self._scan([self._commit(rows, number, _SNAPSHOT)]).drop("commit")
+
+    def commit_in_parts(self, parts: Sequence[DataFrame], mode: str) -> DataFrame:
+        """Commit parts that share no key one by one, so that a stop keeps the finished ones, and return them all.
+
+        The `mode` is `upsert`, `replace`, or `add` if their keys are new to the table.
+        """
+        first, later = {"upsert": (_CHANGE, _CHANGE), "replace": (_SNAPSHOT, _ADDITION), "add": (_ADDITION,) * 2}[mode]
+        written = [self._commit(part, None, later if number else first) for number, part in enumerate(parts)]
+        return self._scan(written).drop("commit")
 
     def _finished(self, before: int | None) -> Iterator[str]:
         """The finished commits, latest first."""
@@ -85,7 +96,7 @@ class StoredTable:
             if in_time and exists(self.spark, f"{self.folder}/{commit}/_SUCCESS"):
                 yield commit
 
-    def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, number: int | None, kind: str) -> str:
         latest = next(self._finished(None), None)
         following = _number(latest) + 1 if latest else 0
         number = following if number is None else number
@@ -97,12 +108,12 @@ class StoredTable:
             written = next(commit for commit in self._finished(following) if kind in commit)
         else:
             raise ValueError(f"{self.folder} is ahead of batch {number}; it belongs to another stream's progress")
-        return self._scan([written]).drop("commit")
+        return written
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         rows = rows.select(StructType.fromDDL(self.schema).names)
         commit = f"{_PREFIX}{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = sorted_writer(rows, self.sorted_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{commit}", partitionBy=list(self.partition_by))
         log.info("Wrote %s/%s", self.folder, commit)
         return commit

@@ -39,6 +39,7 @@ FIELD_LABELS = {
     "total_votantes": "Total Votantes",
     "participacion": "Participación",
 }
+COUNTED_FIELDS = ("votos", "total_electores", "total_votantes")
 
 # Lines of a tally that are not candidates, and the line that sums a place's turnout.
 VALID, SPOILT, BLANK, TOTAL = "Válidamente Emitidos", "Votos Nulos", "Votos en Blanco", "Total Votación"

@@ -7,6 +7,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from escrutinio.operators.cleaning import clean
 from escrutinio.operators.landing import UNIT_KEY
@@ -28,6 +29,7 @@ from escrutinio.plans.results.timeline import count_progress, merge_history, res
 from escrutinio.plans.stacked.preparation import join_check
 from escrutinio.sinks.join_report import JoinMismatch
 from escrutinio.sinks.landing import landed_rows, landing_store
+from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_table
 from escrutinio.vocabulary import PLACE, PRESIDENT, TURNOUT, path_columns
 from tests.builders import TURNOUT_LABELS, VOTE_LABELS, at, result_body
@@ -178,7 +180,8 @@ def test_a_second_restart_lands_nothing_again(spark, tables, output):
 
     first = [(kept, "kept", 0), (missing, "landed", 2), (barren, "nothing", 0)]
     assert restart() == first
-    (Path(store.folder) / store.commits()[-1] / "_SUCCESS").unlink()
+    for commit in store.commits():
+        (Path(store.folder) / commit / "_SUCCESS").unlink()
     assert restart() == first
     landed = rows_of(store.read())
     assert restart() == [(kept, "kept", 0), (missing, "kept", 2), (barren, "nothing", 0)]
@@ -243,21 +246,88 @@ def test_a_single_unit_becomes_a_file_that_can_be_gathered(spark, tables, output
 
 
 def test_unit_files_gather_into_the_same_results_as_the_documents(spark, tables, output):
-    two_units(tables)
+    names = two_units(tables)
     data = tables.save()
-    assert rows_of(export_unit_files(spark, data, PRESIDENT, output=output)) == [("pv", "7", 2), ("pv", "8", 2)]
-    folder = Path(output) / PRESIDENT / "units" / "ronda=pv"
-    assert sorted(file.parent.name for file in folder.rglob("*.csv")) == ["unit=7", "unit=8"]
+    assert export_unit_files(spark, data, [PRESIDENT], output=output).count() == 4
+    folder = Path(output) / "units" / "pv" / PRESIDENT
+    assert sorted(Path(output).rglob("*.csv")) == [folder / name for name in names]
     columns = [*path_columns(PLACE), "mesas_c", "opcion", "votos", "tipo_mesa"]
     gathered = gather_folder(spark, str(folder), "pv", PRESIDENT)
     assert_rows(gathered.select(*columns), president_results(spark, data).select(*columns))
 
 
+def test_a_unit_file_has_its_own_labels_and_keeps_any_text_and_size(spark, tables, output):
+    plain, _ = two_units(tables)
+    tables.unit("9", {"p9": [("a", "1"), ("b", "2")]})
+    tables.listing("circ_electoral", "0301", [("9", "../a: " + "ñ" * 200)], minute=1)
+    note = ' "x",\\\r\n' * 100
+    tables.result("a", result_body(["Votos", None, "Nota", VOTE_LABELS[0]], [("007", "x", "n", note)] * 3_000))
+    tables.result("b", result_body([*VOTE_LABELS, "Votos"], [("", "1", "2"), range(4)]))
+    records = export_unit_files(spark, tables.save(), output=output).where("circ_electoral_c = '9'")
+
+    name = f"3015-Norte-0301-Comuna-9-../a: {'ñ' * 200}.csv"
+    assert_rows(records.select("file_name", "opcion", "votos"), [(name, note, "007")] * 3_000 + [(name, None, "1")])
+    folder = Path(output) / "units" / "pv" / PRESIDENT
+    headers = {file.name: file.read_text("utf-8").partition("\n")[0].split(",")[14:] for file in folder.iterdir()}
+    assert headers[plain] == list(VOTE_LABELS) and [*VOTE_LABELS, "Nota", "Votos"] in headers.values()
+    assert quarantined(output, "reason") == [("overlong",)]
+
+
+def test_a_restart_writes_only_the_missing_unit_files(spark, tables, output):
+    _, missing = two_units(tables)
+    export_unit_files(spark, tables.save(), output=output)
+    (Path(output) / "units" / "pv" / PRESIDENT / missing).unlink()
+    for table in ("t7", "t8"):
+        tables.result(table, {"Ana": "99"}, minute=1)
+    for overwrite, votes in ((False, [("7",), ("99",)]), (True, [("99",), ("99",)])):
+        records = export_unit_files(spark, tables.save(), overwrite=overwrite, output=output)
+        assert rows_of(records.where("opcion = 'Ana'"), "votos") == votes
+
+
+def test_a_landing_that_stops_midway_keeps_its_finished_buckets(spark, tables, output, monkeypatch):
+    units = [str(number) for number in range(12)]
+    for unit in units:
+        tables.unit(unit, {f"p{unit}": [(f"t{unit}", "1V")]})
+        tables.result(f"t{unit}", {"Ana": unit})
+        tables.place_turnout(f"p{unit}", [("1V", "300", unit)])
+    data, store, write = tables.save(), landing_store(spark, f"{output}/pv"), StoredTable._write
+
+    def fail_in_third_bucket(table, rows, number, kind):
+        return write(table, rows.where("raise_error('stopped')::boolean") if number == 2 else rows, number, kind)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
+        patch.setattr(StoredTable, "_write", fail_in_third_bucket)
+        first_round_report(spark, data, output)
+    kept = files_below(store.folder)
+    assert 0 < store.read().count() < 24
+
+    assert_rows(first_round_report(spark, data, output).select("mesas_c", "votos"), [(f"t{n}", int(n)) for n in units])
+    assert store.read().count() == 24 and kept.items() <= files_below(store.folder).items()
+
+
+def test_the_written_report_keeps_every_presidential_label(spark, tables, output):
+    name, _ = two_units(tables)
+    tables.add("unit_files", election=PRESIDENT, file_name=name, csv_text=f"Nota,{HEADER}seen,7,p7,t7,1V,Ana,2\n")
+    tables.result("t8", result_body([*VOTE_LABELS, "Mesa"], [("Ana", "8", "own")]), minute=1)
+    returned = first_round_report(spark, tables.save(), output)
+    written = spark.read.parquet(f"{output}/pv/report")
+    assert written.columns == [*returned.columns, "Nota", "Mesa_2"]
+    assert rows_of(written, "mesas_c", "Nota", "Mesa_2") == [("t7", "seen", None), ("t8", None, "own")]
+
+
+def test_the_turnout_has_its_own_fields_at_a_level(spark, tables):
+    two_units(tables)
+    lines = results_at_level(spark, tables.save(), PLACE, TURNOUT).where("NOT is_summary")
+    assert rows_of(lines, "mesa", "total_electores", "total_votantes") == [("1V", 1000, 7), ("1V", 1000, 8)]
+
+
 def test_a_subtree_carries_the_upper_path_that_it_is_given(spark, tables, output):
     two_units(tables)
     data, upper = tables.save(), ["1", "Given", "2", None]
     rows = export_subtree(spark, data, "pv", PRESIDENT, "distritos", "51", upper, output=output)
     assert set(rows_of(rows, "regiones_d", "distritos_c", "mesas_c")) == {("Given", "61", "t7"), ("Given", "61", "t8")}
+    parts = Path(output) / "units" / "circ_senatorial-51.csv"
+    assert parts.is_dir() and spark.read.csv(str(parts), header=True).count() == 4
     with pytest.raises(ValueError, match="upper path"):
         export_subtree(spark, data, "pv", PRESIDENT, "locales", "7", upper)
 

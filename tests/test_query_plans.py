@@ -6,13 +6,18 @@ import pytest
 
 from escrutinio.functions.numbers import total
 from escrutinio.operators.groups import broadcast_if_few, with_group_totals
+from escrutinio.operators.landing import unit_sheets
 from escrutinio.plans.assembly.committees import attendance_rates
-from escrutinio.plans.audits.documents import tally_arithmetic_check
-from escrutinio.plans.hierarchy.nodes import hierarchy_paths
+from escrutinio.plans.audits.documents import published_totals_check, tally_arithmetic_check
+from escrutinio.plans.hierarchy.nodes import hierarchy_closure, hierarchy_paths
+from escrutinio.plans.inputs import of_election, read_site
 from escrutinio.plans.landing.files import stale_unit_files
 from escrutinio.plans.legacy.pages import page_list_check
 from escrutinio.plans.stacked.rankings import comuna_winners, round_swing
+from escrutinio.plans.stacked.totals import level_totals
+from escrutinio.sinks.landing import land, landing_store
 from escrutinio.sources.tables import read_documents, read_table, table_path
+from escrutinio.vocabulary import TURNOUT
 
 
 @pytest.fixture
@@ -86,6 +91,28 @@ def test_one_broadcast_serves_all_small_levels_of_a_walk(spark, sample, plan_of)
     assert final_plan.count("BroadcastHashJoin") == 6 and final_plan.count("ReusedExchange") == 5
 
 
+@pytest.mark.parametrize("job", [hierarchy_paths, hierarchy_closure])
+def test_each_step_of_a_walk_over_large_levels_reads_one_level(spark, sample, plan_of, monkeypatch, job):
+    monkeypatch.setattr("escrutinio.operators.hierarchy.BROADCAST_BYTES", 0)
+    plan = plan_of(job(spark, sample), "formatted")
+    assert len(re.findall(r"PartitionFilters: .*\(level#\d+ = \w+\)", plan)) == plan.count("ReadSchema") > 6
+
+
+def test_a_landing_is_read_by_election_and_rejects_by_verdict(spark, sample, plan_of, output):
+    site = read_site(spark, sample)
+    landed = land(landing_store(spark, output), unit_sheets(site.hierarchy.units(), site.hierarchy, site.documents))
+    assert re.search(r"PartitionFilters: .*= participacion", plan_of(landed.where(of_election(TURNOUT)), "formatted"))
+    plan = plan_of(site.rejects, "formatted")
+    assert len(re.findall(r"PartitionFilters: .*(verdict|level)#", plan)) == plan.count("ReadSchema") == 3
+
+
+def test_totals_fan_out_only_after_they_are_summed_by_place(spark, sample, plan_of, monkeypatch):
+    monkeypatch.setattr("escrutinio.plans.stacked.totals.write_table", lambda rows, *_: rows)
+    for job, fan_out in ((level_totals, "Generate inline"), (published_totals_check, "Generate explode(map")):
+        plan = plan_of(job(spark, sample))
+        assert "partial_sum(votos" in plan[plan.index(fan_out) :]
+
+
 def test_documents_are_dealt_out_only_if_they_lie_in_too_few_files(spark, data_root, plan_of, output):
     one_file, cores = str(data_root / "sf0.1"), spark.sparkContext.defaultParallelism
     assert ("Exchange" in plan_of(read_documents(spark, one_file, "result_docs"))) == (cores > 1)

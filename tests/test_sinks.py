@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from escrutinio.cluster import materialize, output_folder, shared_folder, together
+from escrutinio.operators.groups import among
 from escrutinio.sinks.exports import write_csv, write_csv_file, write_table
 from escrutinio.sinks.stored_table import StoredTable
 from tests.compare import assert_rows, rows_of
@@ -88,6 +89,17 @@ def test_the_newest_row_wins_across_compactions(spark, rows, output):
     assert_rows(table.read(), [("a", 9), *((f"only {value}", 0) for value in (3, 9, 1, 2))])
 
 
+def test_a_few_keys_are_found_by_reading_a_small_part_of_a_large_table(spark, rows, output):
+    table = StoredTable(spark, output, SCHEMA, ["unit"], sorted_by="unit")
+    table.commit(spark.range(0, 400_000, 1, 2).selectExpr("string(id * 7919 % 400000) AS unit", "1 AS value"))
+    wanted = rows(("123456", 0), ("77", 0)).select("unit")
+    found = table.read(only=among(wanted))
+    assert sorted(found.collect()) == [("123456", 1), ("77", 1)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 10_000
+    assert table.read(only=among(wanted, bound=1)).count() == 400_000
+
+
 def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark):
     materialize(spark.range(3))
     shared = shared_folder(spark).removeprefix("file:")
