@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Tables are partitioned by a handful of rondas or levels; this writes them without a sort.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Streams that accept any lateness keep their state for good, so it belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

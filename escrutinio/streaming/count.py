@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.cluster import materialize, output_folder, staged, together
 from escrutinio.functions.numbers import total
 from escrutinio.operators.documents import candidate_votes, table_tallies
+from escrutinio.operators.groups import among
 from escrutinio.operators.versions import FETCH_ORDER, triage
 from escrutinio.plans.inputs import of_election, read_hierarchy
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_stream
-from escrutinio.streaming.runner import quarantine_store, run_stream
+from escrutinio.streaming.runner import quarantine_store, run_stream, spread_batch
 from escrutinio.vocabulary import PRESIDENT, TABLE
 
 _TABLE = ["mesas_c", "ronda"]
 _TABLE_IN_REGION = [*_TABLE, "regiones_c"]
 _PLACE = ["ronda", "locales_c"]
+_TABLE_IN_PLACE = [*_TABLE, "locales_c"]
 _TALLY = "array<struct<opcion: string, votos: bigint>>"
 
 
@@ -56,24 +58,26 @@ def stream_live_totals(
     """Keep each region's vote totals in `<output>/totals`; a corrected count replaces the earlier one.
 
     `<output>/tables` holds the tally that stands for each table. A batch starts from both tables as
-    they were before it, so replaying it after a stop counts nothing twice.
+    they were before it, so replaying it after a stop counts nothing twice. A small batch looks up
+    only its own tables.
     """
     output = output_folder(spark, output)
     paths = read_hierarchy(spark, data_dir, of_election(PRESIDENT)).paths(TABLE)
-    regions = materialize(paths.select(*_TABLE_IN_REGION).distinct())
+    regions = staged(paths.select(*_TABLE_IN_REGION).distinct(), sorted_by="mesas_c")
     table_schema = f"""ronda string, regiones_c string, mesas_c string, fetched_at timestamp, fetch_id bigint,
         tally {_TALLY}, replaced {_TALLY}"""
-    tables = StoredTable(spark, f"{output}/tables", table_schema, _TABLE_IN_REGION)
+    tables = StoredTable(spark, f"{output}/tables", table_schema, _TABLE_IN_REGION, sorted_by="mesas_c")
     totals_schema = "ronda string, regiones_c string, opcion string, votos bigint, n_tables bigint"
     totals = StoredTable(spark, f"{output}/totals", totals_schema)
     quarantine = quarantine_store(spark, output)
 
     def update(batch: DataFrame, number: int) -> None:
-        fetches = triage(table_tallies(batch).withColumnRenamed("code", "mesas_c"), _TABLE)
-        standing = tables.read(before=number).join(fetches.current.select(*_TABLE), _TABLE, "left_semi")
+        fetches = triage(table_tallies(spread_batch(batch)).withColumnRenamed("code", "mesas_c"), _TABLE)
+        touched = among(fetches.current.select("mesas_c"))
+        arrivals = regions.where(touched).join(fetches.current, _TABLE)
         corrections, _ = together(
             spark,
-            lambda: tables.commit(_corrections(regions.join(fetches.current, _TABLE), standing), number),
+            lambda: tables.commit(_corrections(arrivals, tables.read(number, touched)), number),
             lambda: quarantine.commit(rejects(fetches.unreadable, "result_docs"), number),
         )
         totals.replace(_corrected(totals.read(before=number), corrections), number)
@@ -86,7 +90,7 @@ def stream_live_totals(
 def _place_status(tables: DataFrame, reports: DataFrame) -> DataFrame:
     n_tables, n_reported = F.count("*"), F.count("reported_at")
     return (
-        tables.join(reports, _TABLE, "left")
+        tables.join(reports, _TABLE_IN_PLACE, "left")
         .groupBy(*_PLACE)
         .agg(
             n_tables.alias("n_tables"),
@@ -106,28 +110,35 @@ def stream_place_completion(
 ) -> DataFrame:
     """Keep in `<output>/status` how many of each place's tables have reported, and when the last did.
 
-    A table reports with its earliest document that gives a candidate votes. A batch rewrites only
-    the places that it touches.
+    A table reports with its earliest document that gives a candidate votes. A batch rewrites only the
+    places that it touches, and a small one reads no others. A start writes only the places that differ.
     """
     output = output_folder(spark, output)
     nodes = read_hierarchy(spark, data_dir, of_election(PRESIDENT) & (F.col("level") == TABLE)).nodes
     tables = nodes.selectExpr("ronda", "parent_code AS locales_c", "code AS mesas_c")
-    reports = StoredTable(spark, f"{output}/reports", "ronda string, mesas_c string, reported_at timestamp", _TABLE)
+    report_schema = "ronda string, locales_c string, mesas_c string, reported_at timestamp"
+    reports = StoredTable(spark, f"{output}/reports", report_schema, _TABLE_IN_PLACE, sorted_by="locales_c")
     status_schema = """ronda string, locales_c string, n_tables bigint, n_reported bigint,
         first_at timestamp, completed_at timestamp"""
     status = StoredTable(spark, f"{output}/status", status_schema, _PLACE)
-    status.replace(_place_status(tables, reports.read()))
-
-    earliest = (
-        table_tallies(read_stream(spark, data_dir, "result_docs", files_per_batch))
-        .where(F.col("readable") & (candidate_votes() > 0))
-        .groupBy(F.col("code").alias("mesas_c"), "ronda")
-        .agg(F.min("fetched_at").alias("reported_at"))
+    by_table, by_place, _ = together(
+        spark,
+        lambda: staged(tables, sorted_by="mesas_c"),
+        lambda: staged(tables, sorted_by="locales_c"),
+        lambda: status.commit(_place_status(tables, reports.read()).subtract(status.read())),
     )
 
-    def update(changed: DataFrame, _number: int) -> None:
-        touched = tables.join(reports.commit(changed), _TABLE, "left_semi").select(*_PLACE).distinct()
-        status.commit(_place_status(tables.join(touched, _PLACE, "left_semi"), reports.read()))
+    def update(batch: DataFrame, number: int) -> None:
+        counted = table_tallies(spread_batch(batch)).where(F.col("readable") & (candidate_votes() > 0))
+        versions = counted.groupBy(F.col("code").alias("mesas_c"), "ronda")
+        earliest = materialize(versions.agg(F.min("fetched_at").alias("reported_at")))
+        arrived = by_table.where(among(earliest.select("mesas_c"))).join(earliest, _TABLE)
+        touched = among(arrived.select("locales_c"))
+        before = reports.read(number, touched).withColumnRenamed("reported_at", "stood")
+        moved = arrived.join(before, _TABLE_IN_PLACE, "left").where("stood IS NULL OR reported_at < stood")
+        places = by_place.where(touched).join(reports.commit(moved, number), _PLACE, "left_semi")
+        status.commit(_place_status(places, reports.read(only=touched)))
 
-    run_stream(earliest.writeStream.outputMode("update").foreachBatch(update), output, every)
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    run_stream(downloads.writeStream.foreachBatch(update), output, every)
     return status.read()

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import output_folder, together
-from escrutinio.functions.numbers import share
+from escrutinio.cluster import materialize, output_folder, together
+from escrutinio.functions.numbers import period_start, share, total
 from escrutinio.operators.documents import has_overlong_entries, result_fetches
+from escrutinio.operators.groups import among
 from escrutinio.operators.versions import DOCUMENT_KEY, FETCH_ORDER, triage
 from escrutinio.sinks.quarantine import rejects
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.tables import read_stream
-from escrutinio.streaming.runner import quarantine_store, run_stream
+from escrutinio.streaming.runner import quarantine_store, run_stream, spread_batch
 
 
 def documents_store(spark: SparkSession, output: str) -> StoredTable:
@@ -35,7 +36,7 @@ def stream_current_documents(
     documents, quarantine = documents_store(spark, output), quarantine_store(spark, output)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        fetches = triage(result_fetches(batch).drop("labels", "entries"), keep_bodies=True)
+        fetches = triage(result_fetches(spread_batch(batch)).drop("labels", "entries"), keep_bodies=True)
         together(
             spark,
             lambda: documents.commit(fetches.current, number),
@@ -53,36 +54,37 @@ def stream_fetch_health(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Keep the number of downloads and their failure rate per quarter hour, in `<output>/health`.
 
-    The state is one id per download and a row per quarter hour. A watch that never ends can bound it
-    with `lateness`, such as "7 days", beyond which rows are then ignored.
+    Spark holds no state for this. The ids that have been counted are in `<output>/seen`, of which a batch
+    reads only its own quarter hours, so a download counts once however late or often it comes.
     """
     output = output_folder(spark, output)
-    schema = """ronda string, window_start timestamp, n_fetches bigint, n_unreadable bigint,
-        n_overlong bigint, failure_rate double"""
-    health = StoredTable(spark, f"{output}/health", schema, ("ronda", "window_start"))
+    # Parquet can skip pages by a number, but not by Spark's default timestamp encoding.
+    quarter, counts = ["micros", "ronda"], ["n_fetches", "n_unreadable", "n_overlong"]
+    common = ", ".join(["micros bigint, ronda string", *(f"{name} bigint" for name in counts)])
+    seen = StoredTable(spark, f"{output}/seen", f"{common}, fetch_id bigint", sorted_by="micros")
+    schema = f"{common}, window_start timestamp, failure_rate double"
+    health = StoredTable(spark, f"{output}/health", schema, quarter, sorted_by="micros")
 
-    overlong = F.col("readable") & has_overlong_entries()
-    fetches = result_fetches(read_stream(spark, data_dir, "result_docs", files_per_batch))
-    fetches = fetches.select("ronda", *FETCH_ORDER, "readable", overlong.alias("overlong"))
-    if lateness:
-        fetches = fetches.withWatermark("fetched_at", lateness)
-    quarters = (
-        fetches.dropDuplicates(list(FETCH_ORDER))
-        .groupBy("ronda", F.window("fetched_at", "15 minutes"))
-        .agg(
-            F.count("*").alias("n_fetches"),
-            F.count_if(~F.col("readable")).alias("n_unreadable"),
-            F.count_if("overlong").alias("n_overlong"),
+    def update(batch: DataFrame, number: int) -> None:
+        flags = F.lit(True), ~F.col("readable"), F.col("readable") & has_overlong_entries()
+        fetches = result_fetches(spread_batch(batch)).select(
+            F.unix_micros(period_start("fetched_at", 15)).alias("micros"),
+            "ronda",
+            "fetch_id",
+            *(flag.cast("bigint").alias(name) for name, flag in zip(counts, flags)),
         )
-        .withColumns({"window_start": F.col("window.start"), "failure_rate": share("n_unreadable", "n_fetches")})
-    )
+        arrived = materialize(fetches.distinct())
+        touched = among(arrived.select("micros"))
+        new = seen.commit(arrived.join(seen.read(number, touched), "fetch_id", "left_anti"), number)
+        so_far = health.read(number, touched).join(new.select(*quarter).distinct(), quarter, "left_semi")
+        both = new.unionByName(so_far, allowMissingColumns=True)
+        sums = both.groupBy(*quarter).agg(*(total(name).alias(name) for name in counts))
+        derived = {"window_start": F.timestamp_micros("micros"), "failure_rate": share("n_unreadable", "n_fetches")}
+        health.commit(sums.withColumns(derived), number)
 
-    def upsert(changed: DataFrame, _number: int) -> None:
-        health.commit(changed)
-
-    run_stream(quarters.writeStream.outputMode("update").foreachBatch(upsert), output, every)
-    return health.read()
+    downloads = read_stream(spark, data_dir, "result_docs", files_per_batch)
+    run_stream(downloads.writeStream.foreachBatch(update), output, every)
+    return health.read().select("ronda", "window_start", *counts, "failure_rate")

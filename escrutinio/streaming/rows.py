@@ -16,7 +16,7 @@ from escrutinio.sinks.quarantine import damaged_files
 from escrutinio.sinks.stored_table import StoredTable
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.tables import read_stream, text_columns
-from escrutinio.streaming.runner import quarantine_store, run_stream
+from escrutinio.streaming.runner import quarantine_store, run_stream, spread_batch
 from escrutinio.vocabulary import FIELD_LABELS, PRESIDENT, TURNOUT
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -47,7 +47,7 @@ def stream_unit_files(
     records, quarantine = records_store(spark, output), quarantine_store(spark, output)
 
     def append(batch: DataFrame, number: int) -> None:
-        files = materialize(parse_csv_files(batch.where(F.col("election").isin(*RULES))))
+        files = materialize(parse_csv_files(spread_batch(batch).where(F.col("election").isin(*RULES))))
         rows = file_rows(files, *PATH, *FIELD_LABELS)
         cleaned = (clean(rows.where(F.col("election") == election), election) for election in RULES)
         together(

@@ -1,6 +1,6 @@
 """Start a stream with its checkpoint and wait for it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from escrutinio.sinks.quarantine import QUARANTINE_SCHEMA
@@ -17,6 +17,12 @@ def run_stream(writer: DataStreamWriter, output: str, every: str | None = None)
         query.stop()
 
 
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Prepare a batch's texts for parsing. One with no more splits than cores is dealt out anew, by its own size."""
+    is_narrow = batch.rdd.getNumPartitions() <= batch.sparkSession.sparkContext.defaultParallelism
+    return batch.hint("rebalance") if is_narrow else batch
+
+
 def quarantine_store(spark: SparkSession, output: str) -> StoredTable:
     """A stream's quarantine in `<output>/quarantine`. An item that comes again is held once."""
     item = ("source", "ronda", "kind", "origin", "item_id")

@@ -5,14 +5,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from escrutinio.jobs import all_jobs
-from escrutinio.sources.tables import SCHEMAS
+from escrutinio.sources.tables import SCHEMAS, read_stream
 from escrutinio.statements import statement_of
 from escrutinio.streaming.count import stream_live_totals
 from escrutinio.streaming.downloads import documents_store, stream_current_documents, stream_fetch_health
 from escrutinio.streaming.rows import stream_turnout_join
-from escrutinio.streaming.runner import quarantine_store
+from escrutinio.streaming.runner import quarantine_store, run_stream, spread_batch
 from tests.builders import VOTE_LABELS, at, result_body
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -81,9 +82,26 @@ def test_rows_pair_within_exactly_twelve_hours(spark, tables, files_per_batch):
     assert rows_of(stream_turnout_join(spark, data, files_per_batch=files_per_batch), "total_electores") == [(1,), (2,)]
 
 
-def test_a_bound_on_lateness_keeps_what_arrives_within_it(spark, tables):
-    tables.result("1", {}, minute=600)
+def test_a_download_counts_once_however_late_and_without_streaming_state(spark, tables, output):
+    recent = tables.result("1", {}, minute=600_000)
     tables.save()
     tables.result("1", None, minute=14.99)
-    health = stream_fetch_health(spark, tables.save(), files_per_batch=1, lateness="1 day")
-    assert_rows(health.select("window_start", "failure_rate"), [(at(0), 1.0), (at(600), 0.0)])
+    tables.add("result_docs", **recent)
+    health = stream_fetch_health(spark, tables.save(), output, files_per_batch=1)
+    assert_rows(health.select("window_start", "n_fetches", "failure_rate"), [(at(0), 1, 1.0), (at(600_000), 1, 0.0)])
+    assert not (Path(output) / "progress" / "state").exists()
+
+
+def test_each_batch_is_spread_by_its_own_size(spark, tables, output):
+    tables.result("1", {})
+    arrivals, n_tasks = read_stream(spark, tables.save(), "result_docs", files_per_batch=1), []
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        tables.result("1", random.Random(number).randbytes(5_000).hex())
+    tables.save()
+
+    def count_tasks(batch, _number):
+        n_tasks.append(len(spread_batch(batch).groupBy(F.spark_partition_id()).agg(F.max("body")).collect()))
+
+    run_stream(arrivals.writeStream.foreachBatch(count_tasks), output)
+    assert sorted(n_tasks) == [1, min(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))]
