@@ -50,7 +50,7 @@ class Vocabulary:
     def merge(self, pieces: pa.Array) -> pa.ListArray:
         """The token ids of each piece."""
         is_long = pc.binary_length(pieces).to_numpy() > _LONG_PIECE
-        long = pa.array([self._merge_by_heap(piece) for piece in pieces.filter(is_long).to_pylist()], pa.list_(pa.int32()))
+        long = pa.array(map(self._merge_by_heap, pieces.filter(is_long).to_pylist()), pa.list_(pa.int32()))
         merged = pa.concat_arrays([self._merge_side_by_side(pieces.filter(~is_long)), long])
         return merged.take(np.argsort(np.argsort(is_long, kind="stable")))
 

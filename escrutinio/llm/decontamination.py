@@ -30,7 +30,7 @@ _UNIT_SIGNS = """$ € £ ¥ % ° mm cm m km ft yd mi mg g kg oz lb lbs ml l sec
 _UNITS = [*_UNIT_WORDS, *(f"{unit}s" for unit in _UNIT_WORDS), *_UNIT_SIGNS]
 
 # A word, a number with its separators, or a unit's sign. In scripts without spaces, each character is a word.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[$€£¥%°{_UNSPACED}]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
@@ -109,7 +109,11 @@ def _hits(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> Da
     may_match = (_filter_word() == F.col("address")) & (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
     windows = _windows(with_templates(docs.select(row_key().alias("row_key"), "text")), widths)
     windows = windows.join(F.broadcast(bloom), may_match, "left_semi").selectExpr(
-        "hash", "row_key", "start", "slice(words, start + 1, width) AS found", "slice(template, start + 1, width) AS shape"
+        "hash",
+        "row_key",
+        "start",
+        "slice(words, start + 1, width) AS found",
+        "slice(template, start + 1, width) AS shape",
     )
     slots = F.filter(F.arrays_zip("kinds", "wanted", "found"), lambda slot: slot["kinds"] != slot["wanted"])
     hits = windows.join(item_windows, "hash").withColumns({"slots": slots, "verbatim": F.expr("found = wanted")})

@@ -101,8 +101,10 @@ class _Layout:
         self.furniture, self.in_article, self.in_post, section = set(), set(), self._find_posts(page), {}
         for element in page.elements:
             parent = element.parent
-            # A cell with blocks inside belongs to a table that lays the page out.
-            section[element] = element if element.tag not in _PROSE_TAGS else parent if parent.tag == "td" else section[parent]
+            section[element] = element
+            if element.tag in _PROSE_TAGS:
+                # A cell with blocks inside belongs to a table that lays the page out.
+                section[element] = parent if parent.tag == "td" else section[parent]
             if parent in self.furniture or self._is_furniture(element):
                 self.furniture.add(element)
             elif parent in self.in_article or _is_article(element):
@@ -154,7 +156,7 @@ class _Layout:
         return {element for siblings in alike.values() if len(siblings) > 1 for element in siblings}
 
     def _find_body(self, sizes: Counter) -> Element:
-        """The element that holds the story: its `article`, or else the nearest to the headline with much of the text."""
+        """The element that holds the story: its `article`, or else the nearest to the headline with much text."""
         start = None if self.headline is None else self.sections[self.headline]
         marked = Counter({section: size for section, size in sizes.items() if section in self.in_article})
         if marked and (start is None or start in self.in_article or marked.total() > sizes[start]):

@@ -9,7 +9,6 @@ ones. Most lines are not shared; the filters settle them, and only the rest are
 """
 
 import hashlib
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import staged
+from escrutinio.functions.columns import constant
 from escrutinio.llm.cuckoo import CuckooFilter
 from escrutinio.llm.rows import batched, row_key, unused_name, with_findings
 from escrutinio.llm.texts import BLANKS
@@ -188,7 +188,7 @@ class LineIndex:
         mean_load, n_tasks = max(sum(loads.values()), 1) / self.n_shards, [0] * self.n_shards
         for (shard,) in self.filters.select("shard").collect():
             n_tasks[shard] = max(round(loads.get(shard, 0) / mean_load), 1)
-        firsts = F.from_json(F.lit(json.dumps([0, *accumulate(n_tasks)])), "array<int>")
+        firsts = constant([0, *accumulate(n_tasks)], "array<int>")
         first, stop = firsts[F.col("shard")], firsts[F.col("shard") + 1]
 
         filters = self.filters.select(F.explode(F.sequence(first, stop - 1)).alias("task"), "filter")

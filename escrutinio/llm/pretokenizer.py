@@ -20,10 +20,7 @@ import pyarrow.compute as pc
 from escrutinio.llm.texts import code_points, cut_bytes, flat_bytes
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+_WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 # The last four kinds are the letters of contractions.
 Kind = IntEnum("Kind", "SIGN NUMBER SPACE BLANK APOSTROPHE LETTER STMD RV L E", start=0)
@@ -69,7 +66,8 @@ def _kinds_of_code_points() -> np.ndarray:
     kinds = np.full(len(characters), Kind.SIGN, np.uint8)
     kinds[pc.utf8_is_alpha(characters).to_numpy(False)] = Kind.LETTER
     kinds[pc.utf8_is_numeric(characters).to_numpy(False)] = Kind.NUMBER
-    for kind, members in {Kind.BLANK: _WHITE_SPACE, **_SPELLED}.items():
+    kinds[_WHITE_SPACE] = Kind.BLANK
+    for kind, members in _SPELLED.items():
         kinds[list(map(ord, members))] = kind
     return kinds
 

@@ -39,7 +39,8 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     """Let an operator drop rows or rewrite `text`, and return the documents' own columns with their own values."""
     saved = unused_name(docs, "original")
     result = operator(docs.withColumn(saved, F.struct("*").dropFields("text")))
-    return result.select(*(F.col("text") if name == "text" else F.col(saved)[name].alias(name) for name in docs.columns))
+    columns = (F.col(name) if name == "text" else F.col(saved)[name].alias(name) for name in docs.columns)
+    return result.select(*columns)
 
 
 def batched(compute: Callable[..., Sequence], schema: str, text: Column | str, *others: Column | str) -> Column:

@@ -7,7 +7,6 @@ task. The rows themselves are exchanged once, when all boundaries are known.
 The driver holds only the histogram. Its size follows the numbers of shards and tasks, not the data.
 """
 
-import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import staged
+from escrutinio.functions.columns import constant
 from escrutinio.llm.rows import unused_name
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -50,9 +50,8 @@ def text_size() -> Column:
 
 
 def _constants(rows: Sequence[tuple[int, ...]], *names: str) -> Column:
-    """A literal array of structs. It travels as one string, where `lit` would make a call for each number."""
     fields = ", ".join(f"{name}: bigint" for name in names)
-    return F.from_json(F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{fields}>>")
+    return constant([dict(zip(names, row)) for row in rows], f"array<struct<{fields}>>")
 
 
 def _search(starts: Sequence[Position], position: Column) -> Column:
@@ -69,7 +68,8 @@ def _search(starts: Sequence[Position], position: Column) -> Column:
 def _histogram(sizes: DataFrame, probes: Sequence[Position]) -> list[Cell]:
     starts = sorted({(_LOWEST, _LOWEST), *probes})
     extremes = (F.array(F.min(name), F.max(name)) for name in ("position.key", "position.tie"))
-    counted = sizes.groupBy(_search(starts, F.col("position")).alias("cell")).agg(F.count("*"), F.sum("size"), *extremes)
+    by_cell = sizes.groupBy(_search(starts, F.col("position")).alias("cell"))
+    counted = by_cell.agg(F.count("*"), F.sum("size"), *extremes)
     return [Cell(starts[cell], *figures) for cell, *figures in sorted(counted.collect())]
 
 

@@ -36,7 +36,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     for step in range(0, len(starts), _SHINGLES_PER_STEP):
         first = starts[step : step + _SHINGLES_PER_STEP]
         stop = np.minimum(first + shingle_words, words.first[words.row[first] + 1])
-        shingles = [spaced[low:high] for low, high in zip(words.offsets[first].tolist(), (words.offsets[stop] - 1).tolist())]
+        bounds = zip(words.offsets[first].tolist(), (words.offsets[stop] - 1).tolist())
+        shingles = [spaced[low:high] for low, high in bounds]
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64, len(shingles))
         rows, sizes = np.unique(words.row[first], return_counts=True)
         # Four 16-bit counts share a word, which a step is too short to overflow.
@@ -104,7 +105,9 @@ def with_components(rows: DataFrame, max_distance: int = 2, bucket_rows: int = 1
     reached = linked.groupBy("component").agg(F.min("lowest_id").alias("reached_id"))
     reached = join_summary(linked.drop("lowest_id"), reached, ["component"])
     ids = distinct.join(reached, "fingerprint", "left").selectExpr(
-        "fingerprint", "coalesce(component, fingerprint) AS component", "coalesce(reached_id, lowest_id) AS component_id"
+        "fingerprint",
+        "coalesce(component, fingerprint) AS component",
+        "coalesce(reached_id, lowest_id) AS component_id",
     )
     return join_summary(rows.drop("component", "component_id"), ids, ["fingerprint"])
 

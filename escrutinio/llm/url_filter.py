@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import staged
 from escrutinio.llm.rows import unused_name
-from escrutinio.operators.groups import join_summary
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark a host as gambling, adult content, drug sales, advertising or spam.
@@ -83,7 +82,8 @@ def _viterbi(name: Column, candidates: Column) -> Column:
 
         def spelled(last: Column) -> Column:
             word = name.substr(last["start"] + 1, F.size(best) - last["start"])
-            return F.struct(last["cost"].alias("cost"), F.array_append(best[last["start"]]["words"], word).alias("words"))
+            words = F.array_append(best[last["start"]]["words"], word)
+            return F.struct(last["cost"].alias("cost"), words.alias("words"))
 
         return F.concat(best, F.transform(F.array(F.array_min(F.transform(ending_here, through))), spelled))
 

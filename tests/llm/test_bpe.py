@@ -18,7 +18,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, sample_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = "''' \n\t\xa0\x1cstmdrvleSé漢1½!́😀"
+TRICKY = "''' \n\t\xa0\x1cstmdrvleSé漢1½!\N{COMBINING ACUTE ACCENT}😀"
 
 
 @pytest.fixture(scope="module")

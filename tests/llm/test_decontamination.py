@@ -26,7 +26,7 @@ CASES = {
     "other values": (QUESTION.format(a="María", b="Li", n="seven", m="1,200", unit="miles"), 1, 5),
     "two versions": (" ".join(QUESTION.format(**VALUES | {"n": n}) for n in (5, 6)), 1, 2),
     "one name for two people": (QUESTION.format(a="Li", b="Li", n="7", m="2", unit="miles"), None, 0),
-    "a number that changes": (QUESTION.replace("first {n}", "first 9").format(a="Bo", b="Li", n=7, m=2, unit="m"), None, 0),
+    "a number that changes": (QUESTION.format(a="Bo", b="Li", n=7, m=2, unit="m").replace("7", "9", 1), None, 0),
     "a slot of another type": (QUESTION.format(a="4", b="5", n="Bo", m="Li", unit="6"), None, 0),
     "thirteen words": (" ".join(PASSAGE.split()[20:33]), 2, 0),
     "twelve words": (" ".join(PASSAGE.split()[20:32]), None, 0),
@@ -55,7 +55,8 @@ def flagged(spark, benchmark):
 @pytest.mark.parametrize("name", CASES)
 def test_case(flagged, name):
     _, item_id, changed = CASES[name]
-    assert [flagged[name][key] for key in ("contaminated", "item_id", "changed_slots")] == [bool(item_id), item_id, changed]
+    row = flagged[name]
+    assert (row["contaminated"], row["item_id"], row["changed_slots"]) == (bool(item_id), item_id, changed)
 
 
 def test_placeholders_are_typed(spark):

@@ -40,9 +40,9 @@ OPERATORS = {
     "simhash": drop_near_duplicates,
 }
 # Names that the operators add or work with.
-CLASHING = """size shard slot position task matches n_words wanted seed key lines dropped n_lines host path rule weight word
-    evidence count score label lot ids decoded tokens words hash item_id n_items failures kept fingerprint component_id
-    row_key findings Findings_ a.b""".split()
+CLASHING = """size shard slot position task matches n_words wanted seed key lines dropped n_lines host path rule
+    weight word evidence count score label lot ids decoded tokens words hash item_id n_items failures kept
+    fingerprint component_id row_key findings Findings_ a.b""".split()
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])

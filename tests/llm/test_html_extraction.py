@@ -15,6 +15,7 @@ from escrutinio.llm.min_cut import best_labels
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, prose, sample_rows
 
+TAGS = "a b p h1 li td nav div main article svg".split()
 STORY = [prose(30, 1), "Yes.", prose(25, 2), prose(35, 3), prose(12, 4)]
 PARTS = {
     "title": "<h1>A made-up headline</h1>",
@@ -30,12 +31,15 @@ PARTS = {
 LAYOUTS = {
     "semantic tags": """<header><h1>Site</h1>{blurb}</header><nav>{menu}</nav><main><article><header>{title}</header>
         {opening}<aside>{blurb}</aside>{ending}<footer>{blurb}</footer></article><section>{readers}</section></main>""",
-    "class names": """<body class=has-sidebar><div id=cookieBar>{blurb}</div><div class=with-sidebar><div class=post>{title}
-        {opening}<div class="box ad-slot">{blurb}</div>{ending}<div id=comments>{readers}</div></div>
-        <div class=sidebar>{blurb}{blurb}</div></div>""",
-    "no hints": "<div>{menu}</div><div>{blurb}</div><div><div>{title}{story}</div><div>{readers}</div></div><div>{blurb}</div>",
-    "headline apart": "<div>{menu}</div><div><div>{title}</div><div>{story}</div><div>{readers}</div></div><div>{blurb}</div>",
-    "story in parts": "<div>{menu}</div><div>{title}<div>{opening}</div><div>{menu}</div><div>{ending}</div></div>{menu}",
+    "class names": """<body class=has-sidebar><div id=cookieBar>{blurb}</div><div class=with-sidebar>
+        <div class=post>{title}{opening}<div class="box ad-slot">{blurb}</div>{ending}
+        <div id=comments>{readers}</div></div><div class=sidebar>{blurb}{blurb}</div></div>""",
+    "no hints": """<div>{menu}</div><div>{blurb}</div>
+        <div><div>{title}{story}</div><div>{readers}</div></div><div>{blurb}</div>""",
+    "headline apart": """<div>{menu}</div>
+        <div><div>{title}</div><div>{story}</div><div>{readers}</div></div><div>{blurb}</div>""",
+    "story in parts": """<div>{menu}</div>
+        <div>{title}<div>{opening}</div><div>{menu}</div><div>{ending}</div></div>{menu}""",
     "wrapped paragraphs": "<div>{menu}</div><div>{title}{wrapped}</div><div>{blurb}</div>",
     "divs as paragraphs": "<div>{menu}</div><div>{title}{divs}</div><div>{readers}</div><div>© Nobody</div>",
     "table": "<table><tr><td>{menu}<td>{title}{story}<td>{blurb}<tr><td colspan=3>© Nobody</table>",
@@ -71,7 +75,7 @@ def test_broken_markup_is_cut_into_blocks(source, blocks):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>\"= x", *(f"<{end}{tag}>" for end in ("", "/") for tag in "a b p h1 li td nav div main article svg".split())])))
+@given(st.lists(st.sampled_from([*'<>"= x', *(f"<{end}{tag}>" for end in ("", "/") for tag in TAGS)])))
 def test_any_markup_gives_a_text(parts):
     assert set(main_text("".join(parts)).split("\n\n")) <= {"", *(block.text for block in Page("".join(parts)).blocks)}
 
@@ -80,14 +84,16 @@ def test_any_markup_gives_a_text(parts):
 @given(st.lists(st.integers(-9, 9), min_size=7, max_size=7), st.lists(st.tuples(*[st.integers(0, 6)] * 3), max_size=14))
 def test_no_labelling_beats_the_cut(gains, links):
     def value(labels) -> int:
-        return sum(gain * label for gain, label in zip(gains, labels)) - sum(w for a, b, w in links if labels[a] != labels[b])
+        cut = sum(weight for left, right, weight in links if labels[left] != labels[right])
+        return sum(gain * label for gain, label in zip(gains, labels)) - cut
 
     assert value(best_labels(gains, links)) == max(map(value, product([False, True], repeat=7)))
 
 
 def test_null_deep_and_long_pages(spark):
     paragraphs = [f"Paragraph number {n} is here." for n in range(20_000)]
-    pages = [None, "", "<nav>menu</nav>", "<div>" * 20_000 + STORY[0], "<p>".join(["<article>", *paragraphs]), "<a " * 50_000]
+    deep, long = "<div>" * 20_000 + STORY[0], "<p>".join(["<article>", *paragraphs])
+    pages = [None, "", "<nav>menu</nav>", deep, long, "<a " * 50_000]
     texts = ["", "", "", STORY[0], "\n\n".join(paragraphs), ""]
     assert_rows(extract_main_text(frame(spark, zip(pages), "html string")), zip(pages, texts))
 

@@ -47,7 +47,10 @@ def test_filter_counts_entries_that_it_cannot_tell_apart():
 
 def test_odd_long_and_repeated_rows(spark):
     many = "\n".join(f"line number {n}" for n in range(60_000))
-    texts = ["Ten chars!\nnine char\nÉléphant gris\nten chars!", " TEN CHARS!\t\r\nnine char\néléphant gris\nten chars!"]
+    texts = [
+        "Ten chars!\nnine char\nÉléphant gris\nten chars!",
+        " TEN CHARS!\t\r\nnine char\néléphant gris\nten chars!",
+    ]
     rows = [*enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS, many, many + "\nlast", "ñññññññññ", "ñññññññññ"])]
     rows += [(None, texts[0]), (1, texts[1]), (1, "another text\nten chars!"), *[(99, "only in this one")] * 2]
     assert_rows(dedup_lines(frame(spark, rows)), deduplicated(rows))
@@ -55,7 +58,8 @@ def test_odd_long_and_repeated_rows(spark):
 
 def test_insertions_and_deletions_are_reversible(spark, output):
     chance = random.Random(4)
-    rows = [(n, "\n".join(f"line number {chance.randrange(300)}" for _ in range(6)) + "\nin every text") for n in range(90)]
+    texts = ("\n".join(f"line number {chance.randrange(300)}" for _ in range(6)) for _ in range(90))
+    rows = [(doc_id, f"{text}\nin every text") for doc_id, text in enumerate(texts)]
     first = LineIndex.empty(spark, n_shards=3).insert(frame(spark, rows[80:]))
     # This outgrows the first filters, brings smaller ids and repeats five documents.
     whole = first.insert(frame(spark, rows[:85])).save(output)

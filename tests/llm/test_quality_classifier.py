@@ -23,14 +23,15 @@ def scores(spark, sample):
 
 
 def test_both_classes_are_recognised_in_the_held_out_fold(scores, sample):
-    assert all(row["held_out"] == held_out(n) and row["predicted"] == (row["score"] >= 0.3) for n, row in scores.items())
+    for doc_id, row in scores.items():
+        assert row["held_out"] == held_out(doc_id) and row["predicted"] == (row["score"] >= 0.3)
     labels = [row for row in sample_rows(sample, "labels", "doc_id", "quality") if held_out(row[0])]
     for label in (0, 1):
         assert np.mean([scores[doc_id]["predicted"] == label for doc_id, quality in labels if quality == label]) >= 0.9
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, scores, sample, tmp_path):
-    labels = [(n, 1 - quality if held_out(n) else quality) for n, quality in sample_rows(sample, "labels", "doc_id", "quality")]
+    labels = [(n, quality ^ held_out(n)) for n, quality in sample_rows(sample, "labels", "doc_id", "quality")]
     folder = save_corpus(tmp_path, documents=sample_rows(sample, "documents", "doc_id", "text")[::-1], labels=labels)
     assert by_id(quality_scores(spark, folder)) == scores
 
@@ -51,4 +52,5 @@ def test_subwords_carry_over_to_unseen_words_and_the_whole_text_counts(spark):
 @pytest.mark.parametrize("bound", [{"max_examples": 0}, {"max_bytes": 10}])
 def test_without_room_for_an_example_every_score_is_a_half(spark, bound):
     docs = frame(spark, [(1, prose(20, 1))])
-    assert rows_of(score_texts(docs, fit_classifier(docs, frame(spark, [(1, 1)], LABELS), **bound)), "score") == [(0.5,)]
+    model = fit_classifier(docs, frame(spark, [(1, 1)], LABELS), **bound)
+    assert rows_of(score_texts(docs, model), "score") == [(0.5,)]

@@ -31,7 +31,8 @@ def groups(rows: list[tuple[int, int]], radius: int = 2) -> list[tuple[int, int,
         if (left ^ right).bit_count() <= radius and members[left] is not members[right]:
             joined = members[left] | members[right]
             members.update(dict.fromkeys(joined, joined))
-    lowest = {value: min(n for n, other in rows if other in group and n is not None) for value, group in members.items()}
+    named = [row for row in rows if row[0] is not None]
+    lowest = {value: min(doc_id for doc_id, other in named if other in group) for value, group in members.items()}
     return [(doc_id, value, lowest[value]) for doc_id, value in rows]
 
 
@@ -50,7 +51,7 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_bucket(radi
     stops = np.repeat([1, 64, 65, 200, 302], [1, 63, 1, 135, 102])
     found = [pair for lot in close_pairs(np.array(values, np.uint64), stops, radius) for pair in zip(*lot)]
     pairs = ((left, right) for left in range(len(values)) for right in range(left + 1, stops[left]))
-    assert sorted(found) == [(left, right) for left, right in pairs if (values[left] ^ values[right]).bit_count() <= radius]
+    assert sorted(found) == [(a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= radius]
 
 
 def test_dividing_crowded_buckets_loses_no_link(spark):
@@ -74,5 +75,5 @@ def test_odd_long_and_repeated_rows(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other, nameless = prose(5_000, seed=1), prose(80, seed=2), prose(80, seed=3)
-    rows = [(9, text), (3, text + " end"), (None, text), (5, other), (5, other), (7, None), (6, ""), *[(None, nameless)] * 2]
+    rows = [(9, text), (3, text + " end"), (None, text), (7, None), (6, ""), *[(5, other), (None, nameless)] * 2]
     assert_rows(drop_near_duplicates(frame(spark, rows)), [(3, text + " end"), (5, other), (6, ""), (None, nameless)])

@@ -34,7 +34,8 @@ def assert_matches_all_windows(result: dict, rows: list[tuple], width: int) -> N
             if min(holders[window]) < doc_id:
                 removed.update(range(start, start + width))
         assert (row["repeated_spans"], row["removed_spans"]) == (spans(repeated), spans(removed))
-        assert (row["n_words"], row["n_repeated_words"], row["n_removed_words"]) == (len(words), len(repeated), len(removed))
+        counts = row["n_words"], row["n_repeated_words"], row["n_removed_words"]
+        assert counts == (len(words), len(repeated), len(removed))
         if "text" in row:
             assert words_of(row["text"]) == [word for position, word in enumerate(words) if position not in removed]
 

@@ -33,8 +33,8 @@ def test_viterbi_finds_the_likeliest_of_all_splits(spark):
 
 
 def test_scores_are_those_of_naive_bayes_worked_by_hand(spark):
-    words = frame(spark, [("a", "win"), ("a", "win"), ("b", "win"), ("b", "news"), ("c", "news")], "url string, word string")
-    labels = frame(spark, [("a", True), ("a", True), ("b", False), ("c", False), ("c", None)], "url string, blocked boolean")
+    words = frame(spark, zip("aabbc", ["win", "win", "win", "news", "news"]), "url string, word string")
+    labels = frame(spark, zip("aabcc", [True, True, False, False, None]), "url string, blocked boolean")
     model = fit_url_model(words, labels, smoothing=5)
     scores = by_id(judge_urls(frame(spark, zip("abd"), "url string"), words, model))
     prior, win, news = 2 / 3, (2 + 2) / 2 / ((1 + 3) / 3), (0 + 2) / 2 / ((2 + 3) / 3)
@@ -45,7 +45,8 @@ def test_scores_are_those_of_naive_bayes_worked_by_hand(spark):
 def test_words_are_found_inside_names_but_not_inside_other_words(spark):
     text = "<p>The best downloads and crossroads: a bonus for the town library</p>"
     bad = ["http://bestcasinobonus.test/", "http://bonuspoker.test/a", "http://townads.test/"]
-    good = ["http://bestdownloads.test/", "http://crossroadslibrary.test/", *(f"http://school.test/{n}" for n in range(30))]
+    good = ["http://bestdownloads.test/", "http://crossroadslibrary.test/"]
+    good += [f"http://school.test/{number}" for number in range(30)]
     judged = filter_urls(frame(spark, [(url, text) for url in bad + good], PAGES))
     assert_rows(judged.where("verdict = 'block'").select("url"), zip(bad))
 
@@ -71,4 +72,5 @@ def test_the_longest_rule_that_fits_host_and_path_wins(spark):
 def test_sample_hosts_without_a_rule_are_blocked_only_if_they_are_unwanted(spark, sample):
     unwanted = ("casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x")
     verdicts = rows_of(url_verdicts(spark, str(sample)).where("rule IS NULL"), "host", "verdict")
-    assert verdicts and all((verdict == "block") == any(name in host for name in unwanted) for host, verdict in verdicts)
+    assert {verdict for _, verdict in verdicts} == {"allow", "block"}
+    assert all((verdict == "block") == any(name in host for name in unwanted) for host, verdict in verdicts)
