@@ -57,6 +57,11 @@ def _path(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def url_key() -> Column:
+    """A digest of `url`, so that a long one is not repeated beside each of its words."""
+    return F.unhex(F.md5("url")).alias("url_key")
+
+
 def _names(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_NAME), 0)
 
@@ -110,28 +115,28 @@ def segment_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 
 def url_words(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """A row for each `word` of each distinct `url`, and whether it is `in_host` or else in the path."""
+    """A row for each `word` of each distinct url, by its `url_key`, and whether it is `in_host` or else in the path."""
     decoded = F.coalesce(F.try_url_decode(_path("url")), _path("url"))
     fields = F.stack(F.lit(2), F.lit(True), _host("url"), F.lit(False), decoded).alias("in_host", "field")
-    names = urls.select("url").distinct().select("url", fields)
-    names = staged(names.select("url", "in_host", F.explode(_names(F.col("field"))).alias("name")))
+    names = urls.select("url").distinct().select(url_key(), fields)
+    names = staged(names.select("url_key", "in_host", F.explode(_names(F.col("field"))).alias("name")))
     segmented = names.join(staged(segment_names(names, word_counts)), "name")
-    return staged(segmented.select("url", "in_host", F.explode("words").alias("word")))
+    return staged(segmented.select("url_key", "in_host", F.explode("words").alias("word")))
 
 
 def label_by_words(words: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Labels for a crawl that has none: a `url` of `url_words` is `blocked` if its host has an unwanted word."""
-    return words.groupBy("url").agg(F.bool_or(F.col("in_host") & F.col("word").isin(*unwanted)).alias("blocked"))
+    """Labels for a crawl that has none: a url of `url_words` is `blocked` if its host has an unwanted word."""
+    return words.groupBy("url_key").agg(F.bool_or(F.col("in_host") & F.col("word").isin(*unwanted)).alias("blocked"))
 
 
 def fit_url_model(words: DataFrame, labels: DataFrame, smoothing: float = 0.1) -> UrlModel:
-    """Fit naive Bayes on all of `url_words` that `labels` (url, blocked) covers; null labels are ignored.
+    """Fit naive Bayes on all of `url_words` that `labels` (url_key, blocked) covers; null labels are ignored.
 
     The classes share each word's pseudo-count `smoothing` by their sizes, so that a rare word does not
     speak for the smaller class. If a class has no words, there are no weights and the prior decides.
     """
-    labels = labels.select("url", "blocked").dropna().distinct()
-    counts = words.join(labels, "url").groupBy("word")
+    labels = labels.select("url_key", "blocked").dropna().distinct()
+    counts = words.join(labels, "url_key").groupBy("word")
     counts = staged(counts.agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")))
     bad_urls, n_urls = labels.agg(F.count_if("blocked"), F.count("*")).first()
     prior = math.log((bad_urls + 1) / (n_urls - bad_urls + 1))
@@ -161,13 +166,13 @@ def judge_urls(pages: DataFrame, words: DataFrame, model: UrlModel, rules: Seque
     """
     slot = unused_name(pages, "evidence")
     # Decimals add up alike in any order, so a rerun gives the same scores.
-    evidence = words.join(model.weights, "word").groupBy("url").agg(F.sum(F.col("weight").cast("decimal(20,10)")))
-    evidence = staged(evidence.toDF("url", "weight")).select(F.struct("*").alias(slot))
+    weight = F.sum(F.col("weight").cast("decimal(20,10)")).alias("weight")
+    evidence = staged(words.join(model.weights, "word").groupBy("url_key").agg(weight))
     log_odds = model.prior + F.coalesce(F.col(slot)["weight"].cast("double"), F.lit(0.0))
     rule = _longest_rule(rules)
     verdict = F.coalesce(rule["verdict"], F.when(log_odds > 0, BLOCK).otherwise(ALLOW))
     return (
-        pages.join(evidence, F.col("url") == F.col(slot)["url"], "left")
+        pages.join(evidence.select(F.struct("*").alias(slot)), url_key() == F.col(slot)["url_key"], "left")
         .withColumns({"host": _host("url"), "path": _path("url")})
         .withColumns({"rule": rule["name"], "verdict": verdict, "block_score": 1 / (1 + F.exp(-log_odds))})
         .drop(slot)
@@ -175,6 +180,7 @@ def judge_urls(pages: DataFrame, words: DataFrame, model: UrlModel, rules: Seque
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = (), labels: DataFrame | None = None) -> DataFrame:
-    """Learn words and model from the pages, with `labels` or else `label_by_words`, and apply `judge_urls`."""
+    """Learn from the pages, by `labels` (url, blocked) or else by `label_by_words`, and apply `judge_urls`."""
     words = url_words(pages, count_words(pages))
-    return judge_urls(pages, words, fit_url_model(words, label_by_words(words) if labels is None else labels), rules)
+    labels = label_by_words(words) if labels is None else labels.select(url_key(), "blocked")
+    return judge_urls(pages, words, fit_url_model(words, labels), rules)

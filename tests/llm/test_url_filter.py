@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from escrutinio.llm.jobs import URL_RULES, url_verdicts
-from escrutinio.llm.url_filter import filter_urls, fit_url_model, judge_urls, segment_names
+from escrutinio.llm.url_filter import filter_urls, fit_url_model, judge_urls, segment_names, url_key
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import by_id, frame
 
@@ -35,6 +35,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits(spark):
 def test_scores_are_those_of_naive_bayes_worked_by_hand(spark):
     words = frame(spark, zip("aabbc", ["win", "win", "win", "news", "news"]), "url string, word string")
     labels = frame(spark, zip("aabcc", [True, True, False, False, None]), "url string, blocked boolean")
+    words, labels = (rows.select("*", url_key()) for rows in (words, labels))
     model = fit_url_model(words, labels, smoothing=5)
     scores = by_id(judge_urls(frame(spark, zip("abd"), "url string"), words, model))
     prior, win, news = 2 / 3, (2 + 2) / 2 / ((1 + 3) / 3), (0 + 2) / 2 / ((2 + 3) / 3)
@@ -51,8 +52,16 @@ def test_words_are_found_inside_names_but_not_inside_other_words(spark):
     assert_rows(judged.where("verdict = 'block'").select("url"), zip(bad))
 
 
+def test_given_labels_carry_over_to_names_that_were_never_seen(spark):
+    names = ("fastloan", "townlibrary", "loanloan", "town")
+    pages = [(f"http://{name}.test/", "loan fast town library") for name in names]
+    labels = frame(spark, [(pages[0][0], True), (pages[1][0], False)], "url string, blocked boolean")
+    judged = filter_urls(frame(spark, pages, PAGES), labels=labels)
+    assert_rows(judged.select("url", "verdict"), zip((url for url, _ in pages), ["block", "allow"] * 2))
+
+
 def test_the_longest_rule_that_fits_host_and_path_wins(spark):
-    long = "/" + "x" * 50_000
+    long = "/" + "x" * 50_000 + "/ab" * 200_000
     expected = [
         ("https://A.Example.COM/en/x?q#f", "a.example.com", "/en/x", "example.com/en/", "block"),
         ("https://m.www.example.com/en/", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
