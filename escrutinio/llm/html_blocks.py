@@ -81,7 +81,7 @@ class Page:
         self.blocks: list[Block] = []
         self.elements = [Element("", "", None, 0)]
         self._open, self._depths = [], defaultdict(list)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._line_is_empty = [], 0, False
         self._push(_Open("", self.elements[0], is_block=True))
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -99,9 +99,17 @@ class Page:
     def _add_text(self, source: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(unescape(source))
+            self._line_is_empty = self._line_is_empty and self._pieces[-1].isspace()
             if self._open[-1].is_link:
                 self._link_chars += len(self._pieces[-1].strip())
 
+    def _break_line(self) -> None:
+        """One line break is white space. Two in a row leave an empty line, which ends a block."""
+        if self._line_is_empty:
+            self._end_block()
+        self._add_text(" ")
+        self._line_is_empty = not self._open[-1].is_hidden
+
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
@@ -115,7 +123,7 @@ class Page:
                 self._close(current)
             self._end_block()
         elif tag == "br":
-            self._add_text(" ")
+            self._break_line()
         elif tag == "a":
             self._end("a")
         if tag in _VOID or tag in _WIDGETS and source.endswith("/"):

@@ -11,16 +11,20 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
 from operator import mul
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from escrutinio.cluster import staged
 from escrutinio.llm.html_blocks import Element, Page
 from escrutinio.llm.min_cut import best_labels
-from escrutinio.llm.rows import with_batched
+from escrutinio.llm.rows import batched, with_batched
+from escrutinio.operators.batches import as_matrix, sum_over_batches
 
 # Tags, and words of class names, ids and roles, that mark a page's furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -39,6 +43,8 @@ _PAGE_TAGS = ("", "html", "body")
 _POST_TAGS = frozenset("article div li section".split())
 _STORY_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as `has-comments` or `tag-social` describes an element without saying what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NOTICE = re.compile(r"©|all rights reserved|(?:uses?|accept) cookies|our newsletter|^(?:advertisement|sponsored)")
 _SENTENCE_ENDS = '.!?…。"”»'
 # Notices and bylines are shorter than this, and a headline stands at most so many blocks before its story.
@@ -66,6 +72,7 @@ class Features(NamedTuple):
     in_article: float
 
 
+# Set by hand for pages of any site; `fit_weights` adapts them to labelled ones.
 WEIGHTS = Features(
     constant=-5.5,
     log_length=0.5,
@@ -90,14 +97,22 @@ def _lineage(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _around_landmarks(page: Page) -> set[Element]:
+    """The elements that are or hold a headline, the main part or, failing those, the first article."""
+    landmarks = [element for element in page.elements if element.tag in ("h1", "main")]
+    around = set()
+    for landmark in landmarks or [element for element in page.elements if element.tag == "article"][:1]:
+        around.update(takewhile(lambda element: element not in around, _lineage(landmark)))
+    return around
+
+
 class _Layout:
     """The roles of a page's elements. A block's *section* is the nearest element that divides the page."""
 
     def __init__(self, page: Page):
         self._blocks = page.blocks
         self._prose = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
-        landmarks = (element for tag in ("main", "h1", "article") for element in page.elements if element.tag == tag)
-        self._around_landmark = set(_lineage(next(landmarks, None)))
+        self._around_landmark = _around_landmarks(page)
         self.furniture, self.in_article, self.in_post, section = set(), set(), self._find_posts(page), {}
         for element in page.elements:
             parent = element.parent
@@ -133,15 +148,20 @@ class _Layout:
         return +sizes
 
     def _is_furniture(self, element: Element) -> bool:
-        """A form, or a class such as `has-sidebar`, says nothing if it wraps the headline and most of the text."""
+        """A form, or a class such as `sidebar-wrap`, says nothing if it wraps the headline and most of the text."""
         if element.tag in _FURNITURE_TAGS:
             return True
         if not element.names and element.tag not in ("form", "header") or element.tag in _PAGE_TAGS:
             return False
-        is_wrapper = element in self._around_landmark and 2 * self._size(element) > self._prose[-1]
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
+        is_story = _is_article(element) or not words.isdisjoint(_STORY_WORDS)
+        share = self._size(element) / max(self._prose[-1], 1)
+        if element in self._around_landmark:
+            is_wrapper = is_story or share > 0.5
+        else:
+            is_wrapper = element.tag == "form" and share > 0.9 and self._size(element) > _NOTICE_CHARS
         if element.tag == "header" or "header" in words and not is_wrapper:
-            return element.parent not in self.in_article and words.isdisjoint(_STORY_WORDS)
+            return element.parent not in self.in_article and not is_story
         return not is_wrapper and (element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
 
     def _find_posts(self, page: Page) -> set[Element]:
@@ -227,3 +247,37 @@ def extract_main_text(pages: DataFrame, weights: Features = WEIGHTS, smoothness:
     A null or empty page, or one without content, gives an empty text. Each row is handled by itself.
     """
     return with_batched(pages, partial(_main_texts, weights=weights, smoothness=smoothness), "text string", "html")
+
+
+def _labelled_blocks(pages: pa.Array, texts: pa.Array) -> list[list]:
+    found = []
+    for html, text in zip(pages.to_pylist(), texts.to_pylist()):
+        page, content = Page(html), set(text.split("\n\n"))
+        vectors = (list(map(float, features)) for features in _features(page, _Layout(page)))
+        found.append(list(zip(vectors, (block.text in content for block in page.blocks))))
+    return [found]
+
+
+def _derivatives(blocks: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the log likelihood, above a bound on its curvature that makes every step an improvement."""
+    features, is_content = as_matrix(blocks["features"]), blocks["is_content"].to_numpy(zero_copy_only=False)
+    half_odds = features @ weights / 2
+    size = np.maximum(np.abs(half_odds), 1e-6)
+    gradient = (is_content - (1 + np.tanh(half_odds)) / 2) @ features
+    return np.vstack([gradient, features.T * (np.tanh(size) / (4 * size)) @ features])
+
+
+def fit_weights(pages: DataFrame, prior: Features = WEIGHTS, prior_strength: float = 0.1, steps: int = 10) -> Features:
+    """Adapt the classifier to all pages that have the right `text` beside their `html`; a null text is no example.
+
+    This is logistic regression by `steps` passes of bound optimisation (Jaakkola and Jordan, 2000), drawn
+    towards the `prior`, which is also the result if there are no examples.
+    """
+    schema = "blocks array<struct<features: array<double>, is_content: boolean>>"
+    blocks = F.inline(batched(_labelled_blocks, schema, "html", "text")["blocks"])
+    blocks, weights = staged(pages.where("text IS NOT NULL").select(blocks)), np.array(prior)
+    for _ in range(steps):
+        sums = sum_over_batches(blocks, partial(_derivatives, weights=weights), (len(prior) + 1, len(prior)))
+        gradient, curvature = sums[0] - prior_strength * (weights - prior), sums[1:]
+        weights = weights + np.linalg.solve(curvature + prior_strength * np.eye(len(prior)), gradient)
+    return Features(*weights.tolist())

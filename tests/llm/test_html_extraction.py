@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from escrutinio.llm.html_blocks import Page
-from escrutinio.llm.html_extraction import extract_main_text, main_text
+from escrutinio.llm.html_extraction import extract_main_text, fit_weights, main_text
 from escrutinio.llm.jobs import page_texts
 from escrutinio.llm.min_cut import best_labels
 from tests.compare import assert_rows
@@ -24,6 +24,7 @@ PARTS = {
     "ending": "".join(f"<p>{text}</p>" for text in STORY[3:]),
     "wrapped": "".join(f"<div class=k><div><p>{text}</p></div></div>" for text in STORY),
     "divs": "".join(f"<div>{text}</div>" for text in STORY),
+    "lines": "<br> <br>".join(STORY),
     "menu": "<ul><li><a href=/>Home</a><li><a href=/n>All the news</a></ul>",
     "blurb": f"<p>{prose(28, 5)}</p>",
     "readers": "".join(f"<div><b>Reader {n}</b><p>{prose(36, n)}</p></div>" for n in range(10, 18)),
@@ -46,6 +47,10 @@ LAYOUTS = {
     "form around all": "<form id=page><div>{menu}</div><div>{title}{story}<form>{blurb}<input></form></div></form>",
     "comments as articles": "<div>{title}{story}</div><div class=comments><article>{blurb}{blurb}</article></div>",
     "teasers as articles": "<div>{title}{story}</div><div><article><h2><a href=/a>More</a></h2>{blurb}</article></div>",
+    "misleading classes": """<div class=header><h1>Site</h1></div><div class=sidebar-wrap>
+        <div class="post comments-open tag-social">{title}{story}</div></div><div class=footer>{blurb}</div>""",
+    "form without h1": "<form><div>{menu}</div><div><h2>A made-up headline</h2>{story}</div></form>",
+    "line breaks": "<div>{menu}</div><div>{title}{lines}</div><div>© Nobody</div>",
     "bare": "{menu}{title}{story}<p>© Nobody. All rights reserved.</p>",
 }
 
@@ -90,6 +95,16 @@ def test_no_labelling_beats_the_cut(gains, links):
     assert value(best_labels(gains, links)) == max(map(value, product([False, True], repeat=7)))
 
 
+def test_weights_fitted_to_a_site_carry_over_to_its_other_pages(spark):
+    def page(seed: int) -> tuple[str, str]:
+        first, advert, second = (prose(20, seed + part) for part in (0, 100, 200))
+        return f"<div><p>{first}</p><div>{advert}</div><p>{second}</p></div>", f"{first}\n\n{second}"
+
+    weights = fit_weights(frame(spark, [*map(page, range(30)), (None, ""), ("x", None)], "html string, text string"))
+    source, story = page(99)
+    assert main_text(source) != story and main_text(source, weights) == story
+
+
 def test_null_deep_and_long_pages(spark):
     paragraphs = [f"Paragraph number {n} is here." for n in range(20_000)]
     deep, long = "<div>" * 20_000 + STORY[0], "<p>".join(["<article>", *paragraphs])
