@@ -7,7 +7,7 @@ import time
 from collections.abc import Sequence
 from typing import get_args, get_origin
 
-from escrutinio.jobs import all_jobs
+from escrutinio.jobs import Jobs, all_jobs
 from escrutinio.session import build_session
 from escrutinio.sinks.exports import CSV_FORMAT
 
@@ -30,11 +30,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A subcommand for each job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="escrutinio", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -51,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, path, as_csv = options.pop("job"), options.pop("save"), options.pop("csv")
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)

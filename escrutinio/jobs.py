@@ -4,11 +4,14 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from escrutinio import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")):
@@ -16,10 +19,15 @@ def _is_job(member: object) -> bool:
     return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `plans` and `streaming` that take `spark, data_dir`, readers aside."""
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's public functions that take `spark, data_dir`, readers aside."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
+def all_jobs() -> Jobs:
+    """The jobs of `plans` and `streaming`."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            found.update(inspect.getmembers(import_module(module.name), _is_job))
+            found.update(jobs_in(import_module(module.name)))
     return found
