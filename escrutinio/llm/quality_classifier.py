@@ -93,6 +93,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     labelled = labelled.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label").limit(max_examples)
     examples = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+    examples = examples.where(F.octet_length("text") <= max_bytes // 10)
     examples = staged(examples.distinct().withColumn("lot", F.xxhash64("doc_id", "text", "label", F.lit(seed))))
     lots, sizes = examples.select("lot", F.octet_length("text")).orderBy("lot").limit(max_examples).toArrow().columns
     lots = lots.to_numpy()[np.cumsum(sizes.to_numpy(), dtype=np.int64) <= max_bytes]
@@ -112,9 +113,9 @@ def fit_classifier(
 ) -> QualityModel:
     """Learn the `label`, 0 or 1, that `labels` gives some `doc_id`s, from the texts alone.
 
-    At most `max_examples` texts of `max_bytes` bytes together reach the driver. Other and null labels
-    are ignored; repeated rows count once, and a document with both labels once for each. Without any
-    example, the model scores every text 0.5.
+    At most `max_examples` whole texts of `max_bytes` bytes together reach the driver, none with over a
+    tenth of them. Other and null labels are ignored; repeated rows count once, and a document with both
+    labels once for each. Without any example, the model scores every text 0.5.
     """
     return _descend(_sample(docs, labels, max_examples, max_bytes, seed), n_buckets, dimensions, epochs, rate, seed)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from escrutinio.llm import jobs
+from escrutinio.llm.__main__ import main
 from escrutinio.llm.bpe import decode, encode
 from escrutinio.llm.decontamination import flag_contaminated
 from escrutinio.llm.html_extraction import extract_main_text
@@ -62,6 +63,12 @@ def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, save_corpus(tmp_path)).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, sample, output, monkeypatch):
+    monkeypatch.setattr("escrutinio.__main__.build_session", lambda: spark)
+    main(["document_shards", str(sample), "--n-shards", "3", "--save", output])
+    assert_rows(spark.read.parquet(output).select("shard").distinct(), [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_no_result_and_are_kept_unless_replaced(spark, name):
     text = prose(60, seed=1)
