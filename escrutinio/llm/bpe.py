@@ -19,6 +19,7 @@ from escrutinio.llm.pretokenizer import Pretokenizer
 from escrutinio.llm.rows import with_batched
 from escrutinio.llm.texts import cut_bytes, flat_bytes, offsets_of
 
+_ENCODED, _DECODED = "ids array<int>, offsets array<int>", "decoded binary"
 _NO_TOKEN = 2**31 - 1
 # Merging in arrays takes a round per merge, so longer pieces use a heap.
 _LONG_PIECE = 64
@@ -132,7 +133,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Tokens i to before j decode to the text's UTF-8 bytes from `offsets[i]` to before `offsets[j]`. A null
     text is an empty one, without tokens. Each row is encoded by itself, repeated or not.
     """
-    return with_batched(docs, _Encoder(vocabulary), "ids array<int>, offsets array<int>", "text")
+    return with_batched(docs, _Encoder(vocabulary), _ENCODED, "text")
 
 
 def _decode(ids: pa.ListArray, tokens: pa.Array) -> list[pa.Array]:
@@ -145,4 +146,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null array or id gives no bytes. An id beyond the vocabulary is an error.
     """
-    return with_batched(rows, partial(_decode, tokens=vocabulary.tokens), "decoded binary", "ids")
+    return with_batched(rows, partial(_decode, tokens=vocabulary.tokens), _DECODED, "ids")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` after `encode`, to verify the tokens, without a second Python worker and the transfer to it."""
+    encoder = _Encoder(vocabulary)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = encoder(texts)
+        return [ids, offsets, *_decode(ids, vocabulary.tokens)]
+
+    return with_batched(docs, both, f"{_ENCODED}, {_DECODED}", "text")

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.llm.bpe import Vocabulary, decode, encode, read_ranks
+from escrutinio.llm.bpe import Vocabulary, encode_and_decode, read_ranks
 from escrutinio.llm.decontamination import flag_contaminated
 from escrutinio.llm.html_extraction import extract_main_text
 from escrutinio.llm.line_dedup import dedup_lines
@@ -106,8 +106,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to token ids, and decode the ids again."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    return decode(encode(read_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_and_decode(read_texts(spark, data_dir), load_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
