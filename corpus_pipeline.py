@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escrutinio.cluster import output_folder
-from escrutinio.llm.bpe import decode, encode
+from escrutinio.llm.bpe import encode_and_decode
 from escrutinio.llm.decontamination import drop_contaminated
 from escrutinio.llm.jobs import load_vocabulary
 from escrutinio.llm.line_dedup import dedup_lines
@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text. A null text is an empty one."""
-    vocabulary = load_vocabulary()
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, load_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         "ids",
