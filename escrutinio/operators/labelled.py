@@ -102,7 +102,7 @@ class Layout:
     def of(cls, sheets: DataFrame, named_only: bool = True) -> "Layout":
         """The labels of all headers, ordered by the leftmost position in which each is found.
 
-        They are reduced in Spark; only the names of the export's columns reach the driver.
+        They are reduced in Spark; only the names of the export's columns are collected.
         """
         found = label_positions(sheets, named_only).select("position", "text", "occurrence").collect()
         return cls([Label(text, occurrence) for _, text, occurrence in sorted(found)])

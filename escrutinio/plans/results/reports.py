@@ -106,18 +106,19 @@ def ronda_report(
         landed = _land_afresh(spark, data_dir, scope, folder)
     else:
         landed = _land_missing(spark, data_dir, scope, folder, walk)
-    others = _other_labels(*landed)
-    results = _records(*landed, PRESIDENT, _RESULT_FIELDS, others)
     turnout = _records(*landed, TURNOUT, _TURNOUT_FIELDS, Layout([]))
-    counts = {name: count_of(name) for name in ("votos", "total_electores")}
-    joined = join_turnout(results, turnout, "total_electores").withColumns(counts)
-    columns = [*PATH, *_RESULT_FIELDS, "tipo_mesa", "reg_cod", *_TURNOUT_FIELDS]
-    written, _ = together(
-        spark,
-        lambda: write_table(others.widen(joined, columns, convert=empty_as_null), f"{folder}/report"),
-        lambda: write_join_check(results, turnout, folder, strict),
-    )
-    return written.select(*columns)
+
+    def export() -> DataFrame:
+        others, columns = _other_labels(*landed), [*PATH, *_RESULT_FIELDS, "tipo_mesa", "reg_cod", *_TURNOUT_FIELDS]
+        joined = join_turnout(_records(*landed, PRESIDENT, _RESULT_FIELDS, others), turnout, "total_electores")
+        joined = joined.withColumns({name: count_of(name) for name in ("votos", "total_electores")})
+        return write_table(others.widen(joined, columns, convert=empty_as_null), f"{folder}/report").select(*columns)
+
+    def check() -> None:
+        write_join_check(_records(*landed, PRESIDENT, ["opcion"], Layout([])), turnout, folder, strict)
+
+    written, _ = together(spark, export, check)
+    return written
 
 
 def first_round_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,29 +2,37 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from escrutinio.cluster import sorted_writer
-from escrutinio.file_system import children, exists
+from escrutinio.cluster import sorted_writer, together
+from escrutinio.file_system import children, exists, extent
 from escrutinio.operators.versions import newest
 from escrutinio.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 _PREFIX = "commit="
-# A snapshot sorts after the change that bears the same number.
-_ADDITION, _CHANGE, _SNAPSHOT = "addition", "change", "snapshot"
+# A merge or a snapshot sorts after the change that bears the same number.
+_ADDITION, _CHANGE, _MERGE, _SNAPSHOT = "addition", "change", "merge", "snapshot"
 
 
 def _number(commit: str) -> int:
     return int(commit.removeprefix(_PREFIX).partition("-")[0])
 
 
+def _first_covered(commit: str) -> int:
+    """The number of the earliest commit that this one stands for."""
+    if _SNAPSHOT in commit:
+        return 0
+    return int(commit.split("-")[2]) if _MERGE in commit else _number(commit)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of numbered commits, each one Spark write. One job writes to it at a time.
@@ -34,8 +42,9 @@ class StoredTable:
 
     Without a `key`, commits add rows. With one, a commit replaces all earlier rows of the keys that
     it holds. With `newest_by` as well, each key keeps the one row that is greatest in those
-    columns, whichever commit brought it. After `compact_after` upserts a snapshot is written, so
-    that reading stays cheap. Files are ordered by `sorted_by`, so that a few of its values are quick to find.
+    columns, whichever commit brought it. Files are ordered by `sorted_by`, so that a few of its
+    values are quick to find. Once such tables have over `compact_after` commits, the recent ones are
+    merged; an older one is rewritten only when they have grown to its size.
     """
 
     spark: SparkSession
@@ -48,26 +57,18 @@ class StoredTable:
     compact_after: int = 32
 
     def commits(self, before: int | None = None) -> list[str]:
-        """The finished commits from the latest snapshot on, now or before a commit number."""
+        """The finished commits that no later one stands for, now or before a commit number."""
         live = []
-        for commit in self._finished(before):
-            live.append(commit)
-            if _SNAPSHOT in commit:
-                break
+        for commit in reversed(children(self.spark, self.folder)):
+            in_time = commit.startswith(_PREFIX) and (before is None or _number(commit) < before)
+            if in_time and self._is_finished(commit):
+                live.append(commit)
+                before = _first_covered(commit)
         return live[::-1]
 
     def read(self, before: int | None = None, only: Column | None = None) -> DataFrame:
         """The table's rows, now or as they stood before a commit number; `only` is a condition on the key."""
-        commits, only = self.commits(before), F.lit(True) if only is None else only
-        rows, upserts = self._scan(commits).where(only), [commit for commit in commits[1:] if _CHANGE in commit]
-        if self.newest_by and upserts:
-            rows = newest(rows, self.key, self.newest_by)
-        elif self.key and upserts:
-            later = self._scan(upserts).where(only).groupBy(*self.key).agg(F.max("commit").alias("commit"))
-            same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in self.key)
-            is_replaced = F.expr(f"{same_key} AND earlier.commit < later.commit")
-            rows = rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
-        return rows.drop("commit")
+        return self._resolve(self.commits(before), F.lit(True) if only is None else only)
 
     def commit(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add or upsert rows, and return just those, as stored.
@@ -81,34 +82,54 @@ class StoredTable:
         return self._scan([self._commit(rows, number, _SNAPSHOT)]).drop("commit")
 
     def commit_in_parts(self, parts: Sequence[DataFrame], mode: str) -> DataFrame:
-        """Commit parts that share no key one by one, so that a stop keeps the finished ones, and return them all.
+        """Commit each of some parts that share no key by itself, so that a stop keeps the finished ones; returns all.
 
-        The `mode` is `upsert`, `replace`, or `add` if their keys are new to the table.
+        The `mode` is `upsert`, `replace`, or `add` if their keys are new to the table. The parts are submitted
+        together, and a busy cluster works them off in turn.
         """
-        first, later = {"upsert": (_CHANGE, _CHANGE), "replace": (_SNAPSHOT, _ADDITION), "add": (_ADDITION,) * 2}[mode]
-        written = [self._commit(part, None, later if number else first) for number, part in enumerate(parts)]
-        return self._scan(written).drop("commit")
+        kind = {"upsert": _CHANGE, "replace": _ADDITION, "add": _ADDITION}[mode]
+        following, written = self._next_number(), []
+        if mode == "replace" and following:
+            written.append(self._write(parts[0], following, _SNAPSHOT))
+        writes = [partial(self._write, part, number, kind) for number, part in enumerate(parts, following)]
+        return self._scan(written + together(self.spark, *writes[len(written) :])).drop("commit")
 
-    def _finished(self, before: int | None) -> Iterator[str]:
-        """The finished commits, latest first."""
-        for commit in reversed(children(self.spark, self.folder)):
-            in_time = commit.startswith(_PREFIX) and (before is None or _number(commit) < before)
-            if in_time and exists(self.spark, f"{self.folder}/{commit}/_SUCCESS"):
-                yield commit
+    def _is_finished(self, commit: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{commit}/_SUCCESS")
+
+    def _next_number(self) -> int:
+        return max(map(_number, self.commits()), default=-1) + 1
 
     def _commit(self, rows: DataFrame, number: int | None, kind: str) -> str:
-        latest = next(self._finished(None), None)
-        following = _number(latest) + 1 if latest else 0
-        number = following if number is None else number
-        if number >= following:
-            written = self._write(rows, number, kind)
-            if self.key and kind == _CHANGE and len(self.commits()) > self.compact_after:
-                self._write(self.read(), number, _SNAPSHOT)
-        elif number == following - 1:
-            written = next(commit for commit in self._finished(following) if kind in commit)
-        else:
+        following = self._next_number()
+        if number is None or number >= following:
+            written = self._write(rows, following if number is None else number, kind)
+            if (self.key or self.sorted_by) and len(commits := self.commits()) > self.compact_after:
+                self._merge_recent(commits)
+            return written
+        if number < following - 1:
             raise ValueError(f"{self.folder} is ahead of batch {number}; it belongs to another stream's progress")
-        return written
+        same = (name for name in children(self.spark, self.folder) if name.startswith(f"{_PREFIX}{number:010d}-{kind}"))
+        return next(filter(self._is_finished, same))
+
+    def _merge_recent(self, commits: list[str]) -> None:
+        sizes = [extent(self.spark, f"{self.folder}/{commit}").n_bytes for commit in commits]
+        first = (len(commits) - 1) // 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        kind = f"{_MERGE}-{_first_covered(commits[first])}" if first else _SNAPSHOT
+        self._write(self._resolve(commits[first:], F.lit(True)), _number(commits[-1]), kind)
+
+    def _resolve(self, commits: Sequence[str], only: Column) -> DataFrame:
+        rows, upserts = self._scan(commits).where(only), [commit for commit in commits[1:] if _ADDITION not in commit]
+        if self.newest_by and upserts:
+            rows = newest(rows, self.key, self.newest_by)
+        elif self.key and upserts:
+            later = self._scan(upserts).where(only).groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in self.key)
+            is_replaced = F.expr(f"{same_key} AND earlier.commit < later.commit")
+            rows = rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
+        return rows.drop("commit")
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         rows = rows.select(StructType.fromDDL(self.schema).names)

@@ -89,6 +89,19 @@ def test_the_newest_row_wins_across_compactions(spark, rows, output):
     assert_rows(table.read(), [("a", 9), *((f"only {value}", 0) for value in (3, 9, 1, 2))])
 
 
+@pytest.mark.parametrize("key", [["unit"], []])
+def test_small_commits_are_merged_without_rewriting_a_large_one(spark, rows, output, key):
+    table = StoredTable(spark, output, SCHEMA, key, sorted_by="unit", compact_after=3)
+    table.commit(spark.range(50_000).selectExpr("string(id) AS unit", "0 AS value"), 0)
+    (large,) = table.commits()
+    for number in (1, 2, 3, 3, 4, 5, 5):
+        assert rows_of(table.commit(rows(("7", number)), number)) == [("7", number)]
+    assert table.commits()[0] == large and len(table.commits()) == 2
+    for before, latest in ((None, 5), (5, 4), (3, 2)):
+        expected = [(value,) for value in ([latest] if key else range(latest + 1))]
+        assert rows_of(table.read(before).where("unit = '7'"), "value") == expected
+
+
 def test_a_few_keys_are_found_by_reading_a_small_part_of_a_large_table(spark, rows, output):
     table = StoredTable(spark, output, SCHEMA, ["unit"], sorted_by="unit")
     table.commit(spark.range(0, 400_000, 1, 2).selectExpr("string(id * 7919 % 400000) AS unit", "1 AS value"))
