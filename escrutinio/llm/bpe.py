@@ -21,7 +21,7 @@ from escrutinio.llm.texts import cut_bytes, flat_bytes, offsets_of
 
 _ENCODED, _DECODED = "ids array<int>, offsets array<int>", "decoded binary"
 _NO_TOKEN = 2**31 - 1
-# Merging in arrays takes a round per merge, so longer pieces use a heap.
+# Merging in arrays takes a pass per merge, so longer pieces use a heap.
 _LONG_PIECE = 64
 _CACHED_PIECES = 100_000
 
@@ -61,7 +61,7 @@ class Vocabulary:
         return np.where(self._pairs[found] == pairs, self._merged[found], _NO_TOKEN)
 
     def _merge_side_by_side(self, pieces: pa.Array) -> pa.ListArray:
-        """Each round makes the best merge of every piece that still has one. A part is named by its first byte."""
+        """Each pass makes the best merge of every piece that still has one. A part is named by its first byte."""
         data, offsets = flat_bytes(pieces)
         ids, is_part = self._byte_ids[data], np.ones(len(data), bool)
         with_next = self._token_of(ids, np.roll(ids, -1))

@@ -84,7 +84,8 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
 
     A template window that is mostly placeholders would match by chance, so only its words are looked for.
     """
-    items = with_templates(benchmark.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text").distinct())
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = with_templates(items.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text"))
     items = items.where(F.size("words") >= min_item_words)
     own_width = F.least(F.size("words"), F.lit(window_words))
     widths = sorted({window_words, *(width for (width,) in items.select(own_width).distinct().collect())})
@@ -170,7 +171,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 
     `settings` are those of `benchmark_matches`; among equal matches the smallest item_id is reported.
     A null or empty text is clean, as is every text if the benchmark is empty. Each row is judged by its
-    own text, also if it is repeated or its id is null; a repeated item counts once.
+    own text, also if it is repeated or its id is null; items with equal texts count once.
     """
     figures = F.struct("item_id", "matched_words", "changed_slots")
     leaks = (

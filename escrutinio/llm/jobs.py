@@ -42,7 +42,7 @@ def _vocabulary_in(folder: str) -> Vocabulary:
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The vocabulary in a folder on the driver's machine; by default in the one that TOKENIZER_DIR names."""
+    """The vocabulary in a folder on the submitting machine; by default in the one that TOKENIZER_DIR names."""
     return _vocabulary_in(tokenizer_dir or os.environ["TOKENIZER_DIR"])
 
 

@@ -43,11 +43,23 @@ def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame])
     return result.select(*columns)
 
 
+def _well_formed(texts: pa.Array) -> pa.Array:
+    if pa.types.is_nested(texts.type):
+        return texts.fill_null([])
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+    return texts
+
+
 def batched(compute: Callable[..., Sequence], schema: str, text: Column | str, *others: Column | str) -> Column:
     """A struct of the columns that `compute` makes of a chunk of texts and the matching chunks of `others`.
 
-    A text is a string or an array of tokens; a null one is passed as empty. A chunk holds whole texts
-    of about a million bytes or tokens whatever Spark's batch size, which bounds the memory of vectorised code.
+    A text is a string or an array of tokens. A null one is passed as empty, and bytes that are not UTF-8
+    as U+FFFD. A chunk holds whole texts of about a million bytes or tokens whatever Spark's batch size,
+    which bounds the memory of vectorised code.
     """
     spark_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(spark_type))
@@ -55,9 +67,9 @@ def batched(compute: Callable[..., Sequence], schema: str, text: Column | str, *
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *rest = batch.flatten()
-            size_of, empty = (pc.list_value_length, []) if pa.types.is_nested(texts.type) else (pc.binary_length, "")
+            size_of = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
             for rows in slices_by_size(size_of(texts).fill_null(0).to_numpy() + 1, _CHUNK_SIZE):
-                results = compute(texts[rows].fill_null(empty), *(column[rows] for column in rest))
+                results = compute(_well_formed(texts[rows]), *(column[rows] for column in rest))
                 typed = [pa.array(result, field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
 

@@ -4,7 +4,7 @@ Each pass counts the exact rows and bytes between candidate boundaries, the prob
 and sizes. New probes are set only inside the cells that still hide a splitter or would overload a
 task. The rows themselves are exchanged once, when all boundaries are known.
 
-The driver holds only the histogram. Its size follows the numbers of shards and tasks, not the data.
+Only the histogram is collected. Its size follows the numbers of shards and tasks, not the data.
 """
 
 from bisect import bisect_left

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from escrutinio.llm.bpe import decode, encode, read_ranks
+from escrutinio.llm.bpe import decode, encode, encode_and_decode, read_ranks
 from escrutinio.llm.jobs import RANKS_FILE, load_vocabulary, token_digests
 from escrutinio.llm.pretokenizer import Pretokenizer
 from tests.compare import assert_rows
@@ -53,6 +53,13 @@ def test_odd_and_long_texts_get_the_library_ids_with_their_offsets(spark, librar
         assert slices == library.decode_tokens_bytes(row["ids"])
 
 
+def test_bytes_that_are_not_utf8_are_read_as_the_replacement_character(spark):
+    # The text is deliberately corrupted.
+    docs = spark.range(1).selectExpr("string(unhex('61FF62')) AS text")
+    decoded = encode_and_decode(docs, load_vocabulary()).select("decoded")
+    assert_rows(decoded, [("a\N{REPLACEMENT CHARACTER}b".encode(),)])
+
+
 def test_null_ids_decode_to_nothing(spark):
     rows = frame(spark, [(None,), ([],), ([64, None, 65],)], "ids array<int>")
     assert_rows(decode(rows, load_vocabulary()).select("decoded"), [(b"",), (b"",), (b"ab",)])

@@ -1,4 +1,4 @@
-"""Copied and re-parameterised benchmark items are found, and look-alikes are not."""
+"""Copied and re-parameterised benchmark items are found, and look-alikes are not. All items are made up."""
 
 import re
 

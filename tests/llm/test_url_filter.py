@@ -1,4 +1,4 @@
-"""Rules come first; other URLs are judged by the words that their names hide."""
+"""Rules come first; other URLs are judged by the words that their names hide. All hosts are made up."""
 
 import math
 import random
