@@ -6,6 +6,7 @@ words, hashed into buckets. Each bucket has a learned vector. Their mean goes th
 The model is fitted by stochastic gradient descent on a bounded sample, and scores every text in Spark.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import staged
 from escrutinio.llm.rows import with_batched
-from escrutinio.llm.texts import Words, code_points, mixed, ranges, window_hashes
+from escrutinio.llm.texts import Words, code_points, mixed, offsets_of, ranges, slices_by_size, window_hashes
 
 _NGRAM_LENGTHS = (3, 4, 5)
+_BYTES_PER_STEP = 2**17
+# A small sample is gone through more often, since a few hundred steps would leave the model unfitted.
+_FEWEST_STEPS = 3_000
 
 
 def _features(words: Words, n_buckets: int) -> tuple[tuple[np.ndarray, np.ndarray], ...]:
@@ -57,13 +61,18 @@ class QualityModel:
     biases: np.ndarray
 
 
-def _bag(text: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of one text, and the share of its features in each."""
-    words = Words(text)
-    (owners, of_words), (_, of_pairs) = _features(words, n_buckets)
-    buckets, places = np.unique(np.append(of_words, of_pairs), return_inverse=True)
-    counts = np.bincount(places, np.append(np.bincount(words.ids)[owners], np.ones(len(of_pairs))))
-    return buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
+def _bags(texts: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, its distinct buckets and the share of its features in each."""
+    for chunk in slices_by_size(pc.binary_length(texts).to_numpy() + 1, _BYTES_PER_STEP):
+        words = Words(texts[chunk])
+        (owners, of_words), (rows, of_pairs) = _features(words, n_buckets)
+        sizes, of_words = np.bincount(owners), of_words[np.argsort(owners, kind="stable")]
+        spelled_out = of_words[ranges(offsets_of(sizes)[words.ids], sizes[words.ids])]
+        keys = np.append(np.repeat(words.row, sizes[words.ids]), rows) * n_buckets + np.append(spelled_out, of_pairs)
+        keys, counts = np.unique(keys, return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(1, len(words.counts)) * n_buckets)
+        for buckets, times in zip(np.split(keys % n_buckets, cuts), np.split(counts, cuts)):
+            yield buckets.astype(np.int32), (times / times.sum()).astype(np.float32)
 
 
 def _descend(examples: pa.Table, n_buckets: int, dimensions: int, epochs: int, rate: float, seed: int) -> QualityModel:
@@ -71,9 +80,9 @@ def _descend(examples: pa.Table, n_buckets: int, dimensions: int, epochs: int, r
     chance = np.random.default_rng(seed)
     embeddings, biases = np.zeros((n_buckets, dimensions), np.float32), np.zeros(2, np.float32)
     weights = chance.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
-    texts = examples["text"].combine_chunks()
-    bags = [_bag(texts[row : row + 1], n_buckets) for row in range(len(texts))]
+    bags = list(_bags(examples["text"].combine_chunks(), n_buckets))
     targets = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()]
+    epochs = max(epochs, _FEWEST_STEPS // max(len(bags), 1))
     order = np.concatenate([chance.permutation(len(bags)) for _ in range(epochs)])
     for example, step in zip(order.tolist(), np.linspace(rate, 0, len(order), endpoint=False).tolist()):
         buckets, shares = bags[example]
@@ -107,13 +116,13 @@ def fit_classifier(
     max_bytes: int = 24 * 2**20,
     n_buckets: int = 2**18,
     dimensions: int = 8,
-    epochs: int = 5,
-    rate: float = 0.1,
+    epochs: int = 3,
+    rate: float = 0.2,
     seed: int = 0,
 ) -> QualityModel:
     """Learn the `label`, 0 or 1, that `labels` gives some `doc_id`s, from the texts alone.
 
-    At most `max_examples` whole texts of `max_bytes` bytes together reach the driver, none with over a
+    At most `max_examples` whole texts of `max_bytes` bytes together are collected, none with over a
     tenth of them. Other and null labels are ignored; repeated rows count once, and a document with both
     labels once for each. Without any example, the model scores every text 0.5.
     """
