@@ -27,7 +27,7 @@ from escrutinio.llm.rows import batched, with_batched
 from escrutinio.operators.batches import as_matrix, sum_over_batches
 
 # Tags, and words of class names, ids and roles, that mark a page's furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead menu modal
@@ -148,21 +148,20 @@ class _Layout:
         return +sizes
 
     def _is_furniture(self, element: Element) -> bool:
-        """A form, or a class such as `sidebar-wrap`, says nothing if it wraps the headline and most of the text."""
-        if element.tag in _FURNITURE_TAGS:
-            return True
-        if not element.names and element.tag not in ("form", "header") or element.tag in _PAGE_TAGS:
+        """A mark says nothing on what wraps the story: a page-wide form, a `sidebar-wrap`, an unclosed menu."""
+        is_tagged = element.tag in _FURNITURE_TAGS
+        if not (element.names or is_tagged) or element.tag in _PAGE_TAGS:
+            return False
+        share, has_landmark = self._size(element) / max(self._prose[-1], 1), element in self._around_landmark
+        if share > 0.9 and self._size(element) > _NOTICE_CHARS and (has_landmark or element.tag == "form"):
             return False
         words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
         is_story = _is_article(element) or not words.isdisjoint(_STORY_WORDS)
-        share = self._size(element) / max(self._prose[-1], 1)
-        if element in self._around_landmark:
-            is_wrapper = is_story or share > 0.5
-        else:
-            is_wrapper = element.tag == "form" and share > 0.9 and self._size(element) > _NOTICE_CHARS
-        if element.tag == "header" or "header" in words and not is_wrapper:
+        if has_landmark and (is_story or share > 0.5) and (not is_tagged or element.tag == "form"):
+            return False
+        if element.tag == "header" or "header" in words and not is_tagged:
             return element.parent not in self.in_article and not is_story
-        return not is_wrapper and (element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS))
+        return is_tagged or not words.isdisjoint(_FURNITURE_WORDS)
 
     def _find_posts(self, page: Page) -> set[Element]:
         """Like siblings that each open with a byline or a link, as unmarked comments and teasers do."""
@@ -186,6 +185,9 @@ class _Layout:
             return article
         if start is None and 2 * sizes[richest] > sizes.total():
             return richest
+        beside_headline = (block for block, section in zip(self._blocks, self.sections) if section is start)
+        if sum(block.element.tag == "p" and block.text[-1] in _SENTENCE_ENDS for block in beside_headline) > 1:
+            return start
         # The story may be spread over several sections, so go up until no single one could account for the text.
         enough = sizes.total() / 2 if start is None else min(sizes[richest], sizes.total() / 3)
         own = 0 if start is None else len(self._blocks[self.headline].text)

@@ -51,6 +51,8 @@ LAYOUTS = {
         <div class="post comments-open tag-social">{title}{story}</div></div><div class=footer>{blurb}</div>""",
     "form without h1": "<form><div>{menu}</div><div><h2>A made-up headline</h2>{story}</div></form>",
     "line breaks": "<div>{menu}</div><div>{title}{lines}</div><div>© Nobody</div>",
+    "long unmarked sidebar": "<div><div>{title}{story}</div><div>" + "{blurb}" * 20 + "</div></div>",
+    "unclosed menu": "<nav>{menu}<article>{title}{story}</article><footer>Nobody</footer>",
     "bare": "{menu}{title}{story}<p>© Nobody. All rights reserved.</p>",
 }
 
