@@ -30,8 +30,10 @@ _UNIT_SIGNS = """$ € £ ¥ % ° mm cm m km ft yd mi mg g kg oz lb lbs ml l sec
 _UNITS = [*_UNIT_WORDS, *(f"{unit}s" for unit in _UNIT_WORDS), *_UNIT_SIGNS]
 
 # A word, a number with its separators, or a unit's sign. In scripts without spaces, each character is a word.
+# The first choice is only a quicker way to match the words that are all ASCII.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
-_TOKEN = rf"(?:[a-zA-Z]++|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]])++|\p{{N}}++(?:[.,]\p{{N}}++)*+|[$€£¥%°{_UNSPACED}]"
+_WORD = rf"\p{{Alpha}}++(?!\P{{ASCII}})|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
+_TOKEN = rf"{_WORD}|\p{{N}}++(?:[.,]\p{{N}}++)*+|[$€£¥%°{_UNSPACED}]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 
 # The benchmark's Bloom filter has at most 2**20 words of 64 bits, however large the benchmark is.
@@ -56,19 +58,19 @@ def with_templates(rows: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each `start` and `hash` of a window of words, and of a window of the template if that differs."""
-    starts = texts.where(F.size("words") >= min(widths))
-    starts = starts.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - min(widths))))
-    hashes = []
-    for width in widths:
-        literal, abstract = (
-            F.xxhash64(*(F.get(array, F.col("start") + shift) for shift in range(width)), F.lit(width))
-            for array in ("words", "template")
-        )
-        fits = F.col("start") + width <= F.size("words")
-        hashes += [F.lit(width), F.when(fits, literal), F.lit(width), F.when(fits & (abstract != literal), abstract)]
-    pairs = [F.struct(width.alias("width"), value.alias("hash")) for width, value in zip(hashes[::2], hashes[1::2])]
-    return starts.select("*", F.inline(F.array(*pairs))).where("hash IS NOT NULL")
+    """A row with the `width`, `start` and `hash` of each window of the words and of the template."""
+    hashed = (F.transform(array, lambda word: F.xxhash64(word)) for array in ("words", "template"))
+
+    def window_hash(width: int) -> Column:
+        return F.when(F.col("width") == width, F.xxhash64(*(F.get("keys", F.col("start") + n) for n in range(width))))
+
+    return (
+        texts.withColumn("keys", F.explode(F.array(*hashed)))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .where("width <= size(keys)")
+        .withColumn("start", F.expr("explode(sequence(0, size(keys) - width))"))
+        .withColumn("hash", F.coalesce(*map(window_hash, widths), F.lit(0)))
+    )
 
 
 def _filter_word() -> Column:
@@ -101,7 +103,7 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
             "slice(template, start + 1, width) AS kinds",
         )
     )
-    return staged(windows), widths
+    return staged(windows.distinct()), widths
 
 
 def _hits(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> DataFrame:
