@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from escrutinio.llm.cuckoo import CuckooFilter
 from escrutinio.llm.line_dedup import LineIndex, dedup_lines
@@ -70,3 +71,11 @@ def test_insertions_and_deletions_are_reversible(spark, output):
     assert_rows(rest.counts, first.counts)
     entries = sum(np.count_nonzero(np.frombuffer(row["filter"], np.uint16)) for row in rest.filters.collect())
     assert entries == rest.counts.where("n_docs > 1").count()
+
+
+def test_a_line_in_every_document_is_probed_by_many_tasks(spark):
+    docs = spark.range(4_000).selectExpr("id AS doc_id", "concat('in every document\\nonly in number ', id) AS text")
+    index = LineIndex.empty(spark, n_shards=8).insert(docs)
+    by_task = index._suspects(index._lines(docs)).groupBy(F.spark_partition_id()).count().collect()
+    assert 4_000 <= sum(n for _, n in by_task) < 4_010 and max(n for _, n in by_task) < 1_200
+    assert index.drop_shared_lines(docs).where("n_dropped = int(doc_id > 0)").count() == 4_000
