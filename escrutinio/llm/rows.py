@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from escrutinio.llm.texts import slices_by_size
 
+ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 _CHUNK_SIZE = 2**20
 
 
 def row_key() -> Column:
     """What identifies a document: its id and a hash of its text. Unlike a null id, the key always equals itself."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # This is also its type when read from Parquet, so that a join needs no cast and can reuse a partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

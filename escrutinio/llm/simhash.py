@@ -131,5 +131,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One row of each group of `near_duplicate_groups`: that with the smallest id, once, even if it is repeated."""
     key = unused_name(docs, "row_key")
     leaders = _grouped(docs, shingle_words, max_distance).where("doc_id <=> component_id")
-    leaders = leaders.groupBy("component").agg(F.min("row_key").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    leaders = leaders.groupBy("component").agg(F.min("row_key").alias(key)).select(key)
+    # A semi-join would be moved before the deduplication, and the texts shuffled for each.
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(leaders, key).drop(key)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import staged
 from escrutinio.functions.columns import computed_once
 from escrutinio.llm.buckets import map_buckets
-from escrutinio.llm.rows import batched, row_key, unused_name, with_batched, with_findings
+from escrutinio.llm.rows import ROW_KEY, batched, row_key, unused_name, with_batched, with_findings
 from escrutinio.llm.texts import Words, cut_bytes, flat_bytes, offsets_of, ranges, sums_between, window_hashes
 from escrutinio.operators.groups import join_summary
 
@@ -34,7 +34,7 @@ from escrutinio.operators.groups import join_summary
 _SUFFIX = "struct<seed: bigint, crowded: boolean, left: string, right: string, positions: array<int>>"
 # A match runs from `low` to before `high`, counted from the minimiser. If `later`, a smaller id holds it too.
 _MATCH = "low int, high int, later boolean"
-_OWNER = "row_key struct<doc_id: bigint, text_hash: bigint>, positions array<int>"
+_OWNER = f"row_key {ROW_KEY}, positions array<int>"
 _SPANS = "array<struct<start: int, stop: int>>"
 _RESULT = f"""text string, n_words bigint, n_repeated_words bigint, n_removed_words bigint,
     repeated_spans {_SPANS}, removed_spans {_SPANS}"""

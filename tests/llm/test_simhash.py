@@ -11,7 +11,7 @@ from escrutinio.llm.bit_slices import close_pairs
 from escrutinio.llm.jobs import simhash_groups
 from escrutinio.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_components
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, frame, prose, sample_rows
+from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, sample_rows
 
 
 def fingerprint(text: str | None) -> int:
@@ -77,3 +77,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     text, other, nameless = prose(5_000, seed=1), prose(80, seed=2), prose(80, seed=3)
     rows = [(9, text), (3, text + " end"), (None, text), (7, None), (6, ""), *[(5, other), (None, nameless)] * 2]
     assert_rows(drop_near_duplicates(frame(spark, rows)), [(3, text + " end"), (5, other), (6, ""), (None, nameless)])
+
+
+def test_texts_are_shuffled_once(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    frame(session, [(1, "a"), (2, "b")]).write.parquet(output)
+    plan = plan_of(drop_near_duplicates(session.read.parquet(output)))
+    side_of_texts = plan[: plan.index("FileScan")]
+    assert side_of_texts.count("Exchange") == 1
