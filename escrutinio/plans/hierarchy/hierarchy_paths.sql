@@ -1 +1 @@
-SELECT ronda, election, COLUMNS('_[cd]$') FROM paths WHERE level = 'mesas'
+SELECT ronda, election, COLUMNS('_[cd]$') FROM walks WHERE is_leaf

@@ -12,7 +12,17 @@ from escrutinio.operators.groups import with_group_totals
 from escrutinio.operators.hierarchy import NODE_KEY, TREE_KEY, list_nodes, listed_names, triage_lists
 from escrutinio.plans.inputs import of_election, read_hierarchy, read_lists
 from escrutinio.sinks.quarantine import rejects, write_quarantine
-from escrutinio.vocabulary import FIRST_BALLOT, LEVELS, PRESIDENT, REGION, RUNOFF, TABLE, levels_between
+from escrutinio.vocabulary import (
+    COMUNA,
+    FIRST_BALLOT,
+    LEVELS,
+    PRESIDENT,
+    REGION,
+    RUNOFF,
+    TABLE,
+    levels_between,
+    path_columns,
+)
 
 
 def division_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -23,9 +33,18 @@ def division_nodes(spark: SparkSession, data_dir: str, output: str | None = None
     return nodes
 
 
-def hierarchy_paths(spark: SparkSession, data_dir: str, leaf: str = TABLE, top: str = REGION) -> DataFrame:
-    """List every path from a root list down to `leaf`, as codes and names, reading no results."""
-    return read_hierarchy(spark, data_dir, F.col("level").isin(*levels_between(top, leaf))).paths(leaf, top)
+def hierarchy_paths(spark: SparkSession, data_dir: str, leaf: str | None = None, top: str | None = None) -> DataFrame:
+    """List every path from a root list down, as codes and names, reading no results.
+
+    Without `leaf`, each election is followed to the lowest level at which it is published. Without `top`,
+    paths start at the regions and, as on the older site, at the comunas. Levels that a path lacks are null.
+    """
+    levels = levels_between(top or REGION, leaf or TABLE)
+    hierarchy = read_hierarchy(spark, data_dir, F.col("level").isin(*levels))
+    roots = [top] if top else [root for root in (REGION, COMUNA) if root in levels]
+    walks = (hierarchy.leaves(hierarchy.listed(root), root, leaf) for root in roots)
+    paths = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), walks)
+    return paths.select(*TREE_KEY, *path_columns(levels[-1], levels[0]))
 
 
 def node_slugs(spark: SparkSession, data_dir: str) -> DataFrame:

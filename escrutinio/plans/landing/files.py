@@ -23,7 +23,7 @@ from escrutinio.sinks.quarantine import damaged_files, write_quarantine
 from escrutinio.sources.csv_files import parse_csv_files
 from escrutinio.sources.folders import read_csv_folder
 from escrutinio.sources.tables import read_documents
-from escrutinio.vocabulary import PRESIDENT, UNIT
+from escrutinio.vocabulary import PRESIDENT, REGION, UNIT
 
 
 def gather(files: DataFrame, output: str) -> DataFrame:
@@ -84,7 +84,7 @@ def landing_completeness(spark: SparkSession, data_dir: str, output: str | None
     A unit that failed leaves no trace of its own, so the files are compared with a walk. The names
     of the unusable and missing ones go to `<output>/outstanding_files`.
     """
-    paths = hierarchy_paths(spark, data_dir, UNIT)
+    paths = hierarchy_paths(spark, data_dir, UNIT, REGION)
     expected = paths.select(*TREE_KEY, "regiones_c", unit_file_name().alias("file_name")).distinct()
     state = F.when(F.size("records") > 0, "landed").otherwise("unusable")
     found = read_unit_files(spark, data_dir).select(*FILE_KEY, state.alias("state"))

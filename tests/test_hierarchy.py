@@ -14,7 +14,7 @@ from escrutinio.plans.hierarchy.nodes import (
     node_slugs,
 )
 from escrutinio.plans.inputs import of_election, read_hierarchy
-from escrutinio.vocabulary import LEVELS, PRESIDENT, UNIT, UNIT_LIST_COLUMNS
+from escrutinio.vocabulary import LEVELS, PRESIDENT, TURNOUT, UNIT, UNIT_LIST_COLUMNS
 from tests.builders import at
 from tests.compare import assert_rows, quarantined, rows_of
 
@@ -32,7 +32,8 @@ def test_a_node_under_two_parents_lies_on_two_paths(spark, tables):
     tables.unit("7", {"9": [("1", "1V")], "childless": []})
     tables.unit("8", {"9": []})
     data = tables.save()
-    assert rows_of(hierarchy_paths(spark, data), "circ_electoral_c", "mesas_c") == [("7", "1"), ("8", "1")]
+    paths = hierarchy_paths(spark, data).select("election", "circ_electoral_c", "mesas_c")
+    assert_rows(paths, [(PRESIDENT, "7", "1"), (PRESIDENT, "8", "1"), *((TURNOUT, unit, None) for unit in "778")])
     assert set(rows_of(hierarchy_conflicts(spark, data), "code", "parents")) == {("9", "7,8")}
     above_table = hierarchy_closure(spark, data).where("level = 'mesas' AND distance <= 3")
     assert rows_of(above_table, "ancestor_code", "n_chains") == [("0301", 2), ("7", 1), ("8", 1), ("9", 1)]

@@ -85,7 +85,7 @@ def test_parsed_texts_are_not_broadcast_however_small_their_files_are(spark, sam
 
 
 def test_one_broadcast_serves_all_small_levels_of_a_walk(spark, sample, plan_of):
-    paths = hierarchy_paths(spark, sample)
+    paths = hierarchy_paths(spark, sample, "mesas", "regiones")
     paths.collect()
     final_plan = plan_of(paths).partition("== Initial Plan ==")[0]
     assert final_plan.count("BroadcastHashJoin") == 6 and final_plan.count("ReusedExchange") == 5
