@@ -82,10 +82,7 @@ def _filter_bits() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int) -> tuple[DataFrame, list[int]]:
-    """The benchmark's windows and their distinct widths. An item shorter than a window is one window.
-
-    A template window that is mostly placeholders would match by chance, so only its words are looked for.
-    """
+    """The benchmark's windows and their distinct widths. An item shorter than a window is one window."""
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = with_templates(items.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text"))
     items = items.where(F.size("words") >= min_item_words)
@@ -107,7 +104,10 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
 
 
 def _hits(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The pairs of a document's and an item's window with equal words or templates, and their `slots`."""
+    """The pairs of a document's and an item's window with equal words or templates, and their `slots`.
+
+    A template window that is mostly placeholders would match by chance, so only its words are looked for.
+    """
     bloom = item_windows.groupBy(_filter_word().alias("address")).agg(F.bit_or(_filter_bits()).alias("bits"))
     may_match = (_filter_word() == F.col("address")) & (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
     windows = _windows(with_templates(docs.select(row_key().alias("row_key"), "text")), widths)
