@@ -16,7 +16,7 @@ from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.labelled import labelled_rows, position_of
 from escrutinio.sources.json_documents import RESULT, screen_json
-from escrutinio.vocabulary import PRESIDENT, TABLE
+from escrutinio.vocabulary import COUNTED_FIELDS, PLACE, PRESIDENT, TABLE, TURNOUT
 
 # The columns that hold a parsed document's contents.
 SHEET_COLUMNS = ("labels", "entries", "n_data", "n_lines")
@@ -95,6 +95,24 @@ def table_tallies(result_docs: DataFrame) -> DataFrame:
     return with_tally(result_fetches(result_docs).where(is_table_document()))
 
 
+def place_turnouts(result_docs: DataFrame) -> DataFrame:
+    """The screened fetches of polling places' turnout documents, with the place's code as `locales_c`.
+
+    Each is reduced to its `turnout`: the `mesa`, the two counts and the `participacion` of every line.
+    """
+    fields = ("mesa", "total_electores", "total_votantes", "participacion")
+    positions = {f"{name}_at": position_of(name) for name in fields}
+
+    def field(cells: Column, name: str) -> Column:
+        text = F.get(cells, f"{name}_at")
+        return (count_of(text) if name in COUNTED_FIELDS else text).alias(name)
+
+    turnout = F.transform(F.filter("entries", is_line), lambda cells: F.struct(*(field(cells, n) for n in fields)))
+    fetches = result_fetches(result_docs).where((F.col("election") == TURNOUT) & (F.col("level") == PLACE))
+    fetches = fetches.withColumns(positions).withColumn("turnout", turnout).drop(*SHEET_COLUMNS, *positions)
+    return fetches.withColumnRenamed("code", "locales_c")
+
+
 def candidate_lines() -> Column:
     """The part of a `tally` that names candidates."""
     return F.filter("tally", lambda line: is_candidate(line["opcion"]))

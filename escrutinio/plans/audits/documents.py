@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import materialize, together
 from escrutinio.functions.addresses import leaf_level
 from escrutinio.functions.numbers import array_total, total
-from escrutinio.operators.documents import candidate_lines, first_count, table_tallies, with_tally
+from escrutinio.operators.documents import candidate_lines, first_count, place_turnouts, table_tallies, with_tally
+from escrutinio.operators.groups import never_broadcast
 from escrutinio.operators.hierarchy import NODE_KEY
 from escrutinio.operators.landing import UNIT_KEY
 from escrutinio.operators.versions import current
@@ -17,13 +18,17 @@ from escrutinio.vocabulary import (
     COUNTRY,
     COUNTRY_CODE,
     LEVELS,
+    PLACE,
     PRESIDENT,
     REGION,
     SPOILT,
     TABLE,
     TOTAL,
+    TURNOUT,
+    TURNOUT_TOTAL,
     UNIT,
     VALID,
+    path_columns,
 )
 
 
@@ -123,3 +128,29 @@ def tally_arithmetic_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = current(fetches).withColumnRenamed("code", "mesas_c")
     tables = tables.select("ronda", "mesas_c", problem.alias("problem"), "candidate_sum", *figures)
     return tables.where("problem IS NOT NULL")
+
+
+def place_turnout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turnout published for each polling place, and say whether its tables add up to it.
+
+    The published figures are those of the document's first `TOTAL` line, which cleaning drops. `agrees`
+    is null if one of its two counts is missing. A place that is listed under two units comes under both.
+    """
+    totals = F.filter("turnout", lambda line: line["mesa"] == TURNOUT_TOTAL)
+    tables = F.filter("turnout", lambda line: ~line["mesa"].eqNullSafe(TURNOUT_TOTAL))
+    figures = {name: F.col("published")[name] for name in ("total_electores", "total_votantes", "participacion")} | {
+        "n_lines": F.size("tables").cast("bigint"),
+        "summed_electores": array_total("tables.total_electores"),
+        "summed_votantes": array_total("tables.total_votantes"),
+    }
+    place = ["locales_c", "ronda"]
+    fetches = place_turnouts(read_documents(spark, data_dir, "result_docs"))
+    fetches = fetches.withColumns({"published": F.get(totals, 0), "tables": tables}).withColumns(figures)
+    documents = current(fetches, place).select(*place, *figures)
+    agrees = F.when(
+        F.expr("total_electores IS NOT NULL AND total_votantes IS NOT NULL"),
+        F.expr("total_electores = summed_electores AND total_votantes = summed_votantes"),
+    )
+    paths = read_hierarchy(spark, data_dir, of_election(TURNOUT)).paths(PLACE)
+    checked = paths.join(never_broadcast(documents), place)
+    return checked.select("ronda", *path_columns(PLACE), *figures, agrees.alias("agrees"))

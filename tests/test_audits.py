@@ -7,14 +7,15 @@ import pytest
 from escrutinio.plans.audits.documents import (
     MixedHeaders,
     header_consensus,
+    place_turnout_check,
     published_totals_check,
     tally_arithmetic_check,
 )
 from escrutinio.plans.audits.tables import copied_tallies, last_digit_test, outlier_tables, turnout_vote_check
 from escrutinio.plans.crawl.screening import document_quarantine
 from escrutinio.plans.landing.files import stale_unit_files
-from escrutinio.vocabulary import BLANK, PRESIDENT, SPOILT, TOTAL, VALID
-from tests.builders import VOTE_LABELS, result_body
+from escrutinio.vocabulary import BLANK, PRESIDENT, SPOILT, TOTAL, TURNOUT, VALID
+from tests.builders import TURNOUT_LABELS, VOTE_LABELS, result_body
 from tests.compare import assert_rows, rows_of
 
 
@@ -109,3 +110,24 @@ def test_every_download_ends_on_one_side_of_the_quarantine(spark, tables, output
     for verdict, fetches in (("readable", readable), ("quarantined", broken.values())):
         written = spark.read.parquet(f"{output}/fetches/verdict={verdict}").select("fetch_id", "body")
         assert_rows(written, [(fetch["fetch_id"], fetch["body"]) for fetch in fetches])
+
+
+def test_a_place_is_held_to_its_first_total_line(spark, tables):
+    documents = {
+        "agrees": [("1", "1.000", "5"), ("1", "20", "-"), (None, "3", "1"), ("TOTAL", "1.023", "6"), ("TOTAL", "0")],
+        "differs": [("1", "9", "5"), ("2", "1", "1", "overlong"), ("TOTAL", "10", "6")],
+        "empty": [],
+        "half": [("total", "9", "5"), ("TOTAL", "10", "s/i")],
+    }
+    tables.unit("7", dict.fromkeys([*documents, "not fetched"], []))
+    tables.unit("8", {"differs": []})
+    for place, entries in documents.items():
+        tables.result(place, result_body(TURNOUT_LABELS, entries), "locales", TURNOUT)
+    figures = ("total_electores", "n_lines", "summed_electores", "summed_votantes", "agrees")
+    assert rows_of(place_turnout_check(spark, tables.save()), "circ_electoral_c", "locales_c", *figures) == [
+        ("7", "agrees", 1023, 3, 1023, 6, True),
+        ("7", "differs", 10, 1, 9, 5, False),
+        ("7", "empty", None, 0, 0, 0, None),
+        ("7", "half", 10, 1, 9, 5, None),
+        ("8", "differs", 10, 1, 9, 5, False),
+    ]
