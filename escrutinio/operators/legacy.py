@@ -11,9 +11,11 @@ from escrutinio.sources.json_documents import LEGACY_RESULT, screen_json
 from escrutinio.vocabulary import TABLE
 
 
-def legacy_fetches(legacy_docs: DataFrame, election: str) -> DataFrame:
-    """The screened table documents of one election, with the table's code as `mesas_c`."""
-    tables = with_result_address(legacy_docs).where((F.col("election") == election) & (F.col("level") == TABLE))
+def legacy_fetches(legacy_docs: DataFrame, election: str | None = None) -> DataFrame:
+    """The screened table documents of one election or of all, with the table's code as `mesas_c`."""
+    tables = with_result_address(legacy_docs).where(F.col("level") == TABLE)
+    if election is not None:
+        tables = tables.where(F.col("election") == election)
     return screen_json(tables.withColumnRenamed("code", "mesas_c"), LEGACY_RESULT)
 
 

@@ -3,8 +3,10 @@
 from escrutinio.plans.legacy.council import allot_seats, council_pact_check
 from escrutinio.plans.legacy.exports import export_legacy_election, legacy_council_export
 from escrutinio.plans.legacy.pages import dropdown_paths, page_list_check, page_results_export
-from escrutinio.vocabulary import COUNCIL, LEVELS
-from tests.compare import quarantined, rows_of
+from escrutinio.plans.results.combined import combined_results
+from escrutinio.vocabulary import BLANK, COUNCIL, LEVELS, PRESIDENT, SPOILT, TOTAL, VALID
+from tests.builders import VOTE_LABELS, result_body
+from tests.compare import assert_rows, quarantined, rows_of
 
 
 def test_pacts_and_subpacts_are_flattened_to_runners(spark, tables, output):
@@ -105,3 +107,32 @@ def test_a_list_name_is_carried_down_to_its_candidates(spark, tables, output):
     checked = page_list_check(spark, data).drop("page_id")
     assert rows_of(checked) == [(1, "Lista A", 15, 2, 10, False), (6, "Lista B", None, 0, 0, None)]
     assert rows_of(dropdown_paths(spark, data)) == [(("R",), 1, 1), (("S",), 1, 0)]
+
+
+def test_three_sources_are_combined_with_nothing_counted_twice(spark, tables, output):
+    tables.unit("7", {"9": [("1", "1V")], "10": [("1", "1V")]})
+    entries = [("Ana", "-"), ("Ana", "5"), (None, "1"), ("Eva", "2", "overlong"), (VALID, "5"), (SPOILT, "1")]
+    tables.result("1", result_body(VOTE_LABELS, entries))
+    tables.result("unlisted", {"Ana": "100"})
+    tables.votes("1", {"Ana": 3, TOTAL: 3})
+    tables.votes("1", {"Ana": 4}, minute=1)
+    runners = [{"a": "Sub", "sd": [{"a": "Luis", "c": "1.200"}]}, {"a": "Luis", "c": 1}]
+    pacts = [{"a": "A", "sd": runners}, {"a": "B", "sd": runners[1:]}]
+    data = one_table(tables, COUNCIL, {"resumen": [{"c": 9}, {"c": 2}], "data": pacts}, {"data": None})
+
+    for _ in range(2):
+        combined = combined_results(spark, data, output)
+        assert_rows(
+            combined.select("source", "election", "locales_c", "pacto", "opcion", "votos"),
+            [
+                ("archive", PRESIDENT, "1", None, "Ana", 4),
+                ("legacy", COUNCIL, "1", "A", "Luis", 1200),
+                ("legacy", COUNCIL, "1", "B", "Luis", 1),
+                ("legacy", COUNCIL, "1", None, SPOILT, 2),
+                ("legacy", COUNCIL, "1", None, BLANK, None),
+                ("site", PRESIDENT, "10", None, "Ana", None),
+                ("site", PRESIDENT, "10", None, SPOILT, 1),
+            ],
+        )
+    assert spark.read.parquet(f"{output}/combined/source=legacy/ronda=pv/election={COUNCIL}").count() == 4
+    assert quarantined(output, "source", "reason") == [("legacy_docs", "shape"), ("result_docs", "overlong")]
