@@ -22,6 +22,11 @@ _LIST = (
 _RESULT = rf"\A/data/([^/]+)/computo(?:(?={TABLE}/)|/(?!{TABLE}/))([^/]+)/([^/]+)\.json\z"
 _ANY_LIST = r"(?s)\A/data/([^/]+)/filters/([^/]+)/.*\.json\z"
 _ANY_RESULT = rf"\A/data/([^/]+)/computo(?:(?={TABLE}/)|/)([^/]+)/[^/]+\.json\z"
+# This one captures election and level and, unless the list is of the whole level, a parent's word and code.
+_LEVEL_LIST = (
+    rf"\A/data/([^/]+)/filters/({'|'.join(LEVELS)})/"
+    rf"(?:[^/]+|({'|'.join(PARENT_WORDS.values())})/([^/]+))\.json\z"
+)
 
 
 def address_of(url: ColumnOrName = "url") -> Column:
@@ -61,6 +66,21 @@ def list_address_parts(address: ColumnOrName = "address") -> dict[str, Column]:
     return _groups(address, _LIST, "election", "level", "parent_code")
 
 
+def list_scope(address: ColumnOrName = "address") -> dict[str, Column]:
+    """What a list claims to hold: the nodes of an `election` and `level` below `parent_level` and `parent_code`.
+
+    Its `form` is `whole` without a parent, `child` if the parent is of the level just above, and `skip`
+    if it is higher. For any other address the form is null.
+    """
+    parts = _groups(address, _LEVEL_LIST, "election", "level", "parent_word", "parent_code")
+    levels, word = F.lit(list(LEVELS)), parts.pop("parent_word")
+    parent_depth = F.array_position(F.lit([PARENT_WORDS[level] for level in LEVELS[:-1]]), word).cast("int")
+    distance = F.array_position(levels, parts["level"]) - parent_depth
+    is_whole = parts["level"].isNotNull() & word.isNull()
+    form = F.when(is_whole, "whole").when(distance == 1, "child").when(distance > 1, "skip")
+    return parts | {"parent_level": F.get(levels, parent_depth - 1), "form": form}
+
+
 def result_address_parts(address: ColumnOrName = "address") -> dict[str, Column]:
     """`election`, `level` and `code` of a result document; all null for other addresses."""
     return _groups(address, _RESULT, "election", "level", "code")

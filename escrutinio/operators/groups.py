@@ -41,7 +41,7 @@ def join_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str]) -> DataFr
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with a summary that has one row per key; null keys match each other.
+    """Join rows with a summary that has one row or a few per key; null keys match each other.
 
     Adaptive execution splits a hot key only when both sides come straight from a shuffle. Joining
     on the keys packed in a struct keeps Spark from fusing the summary's aggregation into the join.

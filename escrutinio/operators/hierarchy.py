@@ -120,11 +120,12 @@ class Hierarchy:
 
     @classmethod
     def of(cls, fetches: DataFrame) -> "Hierarchy":
-        """Parse `list_fetches` once; every step of every walk then reads the stored nodes of its level.
+        """Parse `list_fetches` once; every step of every walk then reads the stored nodes of its level."""
+        return cls.measured(*triage_lists(fetches, *NODE_KEY, "name", "parent_code"))
 
-        Each level is measured, since Spark cannot estimate what a parsed document grows into.
-        """
-        nodes, unreadable = triage_lists(fetches, *NODE_KEY, "name", "parent_code")
+    @classmethod
+    def measured(cls, nodes: DataFrame, unreadable: DataFrame) -> "Hierarchy":
+        """Measure each level of some stored nodes, since Spark cannot estimate what a parsed document grows into."""
         sizes = nodes.groupBy("level").agg(F.sum(_ROW_OVERHEAD + F.expr("octet_length(concat_ws('', *))")))
         return cls(nodes, unreadable, frozenset(level for level, size in sizes.collect() if size <= BROADCAST_BYTES))
 

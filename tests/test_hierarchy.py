@@ -6,6 +6,7 @@ from escrutinio.plans.crawl.catalog import election_catalog, election_coverage
 from escrutinio.plans.crawl.coverage import fetch_frontier
 from escrutinio.plans.hierarchy.levels import levels_refresh, levels_store, levels_table, read_levels
 from escrutinio.plans.hierarchy.linkage import fused_table_groups
+from escrutinio.plans.hierarchy.lists import walk_list_check
 from escrutinio.plans.hierarchy.nodes import (
     division_nodes,
     hierarchy_closure,
@@ -145,3 +146,41 @@ def test_tables_that_are_fused_in_a_long_chain_form_one_group(spark, tables):
     tables.votes("elsewhere", {"Ana": 1}, mesas_d="1", locales_c="2")
     groups = set(rows_of(fused_table_groups(spark, tables.save()), "group_id", "n_tables", "n_booths"))
     assert groups == {("pv:000", 200, 201), ("pv:unlabelled", 1, 0), ("pv:elsewhere", 1, 1)}
+
+
+def test_whole_and_skipping_lists_show_what_the_walk_misses(spark, tables, output):
+    tables.unit("7", {"9": [("1", "1V")], "10": [("1", "1V"), ("2", "2V")], "dead end": []})
+    tables.listing("comunas", None, [("older", "Comuna")])
+    tables.listing("circ_electoral", "older", [("8", "Unidad")])
+    folder = f"/data/{PRESIDENT}/filters"
+    pieces = [
+        ("circ_electoral/allchile", ["7", "07", None]),
+        ("circ_electoral/allchile", ["7", "8"]),
+        ("circ_electoral/byregion/3015", ["7", "8"]),
+        ("locales/all", []),
+        ("mesas/bycomuna/0301", [1]),
+        ("mesas/bycomuna/301", [1]),
+        ("comunas/bycomuna/0301", [1]),
+        ("comunas/bylocales/9", [1]),
+        ("provincias/all", [1]),
+    ]
+    for name, codes in pieces:
+        tables.download("list_docs", f"{folder}/{name}.json", [{"c": code} for code in codes])
+    tables.download("list_docs", f"{folder}/mesas/all.json", "[cut")
+
+    checked = walk_list_check(spark, tables.save(), output)
+    assert rows_of(checked.where("form != 'child'").drop("ronda", "election", "level")) == [
+        (f"{folder}/circ_electoral/allchile.json", "whole", 3, 1, 0),
+        (f"{folder}/circ_electoral/byregion/3015.json", "skip", 2, 1, 0),
+        (f"{folder}/comunas/all.json", "whole", 1, 0, 1),
+        (f"{folder}/locales/all.json", "whole", 0, 0, 3),
+        (f"{folder}/mesas/bycomuna/0301.json", "skip", 1, 0, 1),
+        (f"{folder}/mesas/bycomuna/301.json", "skip", 1, 1, 0),
+        (f"{folder}/regiones/all.json", "whole", 1, 0, 0),
+        (f"/data/{TURNOUT}/filters/regiones/all.json", "whole", 1, 0, 0),
+    ]
+    differences = spark.read.parquet(f"{output}/differences").where("level = 'mesas' OR form = 'child'")
+    assert rows_of(differences, "address", "code", "side") == [
+        (f"{folder}/mesas/bycomuna/0301.json", "2", "walk"),
+        (f"{folder}/mesas/bycomuna/301.json", "1", "list"),
+    ]
