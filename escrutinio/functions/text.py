@@ -1,4 +1,4 @@
-"""Expressions that read counts, table labels and names out of published text."""
+"""Expressions that read counts, times, table labels and names out of published text."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +9,8 @@ from pyspark.sql.types import StringType
 from escrutinio.functions.columns import ColumnOrName, as_column
 from escrutinio.vocabulary import BLANK, SPOILT, TOTAL, VALID
 
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def count_of(text: ColumnOrName) -> Column:
     """The number in a published figure: `1.204` is 1204, while `-`, `-1` and `12,5` are null."""
@@ -16,6 +18,11 @@ def count_of(text: ColumnOrName) -> Column:
     return F.when(digits.rlike(r"\A[0-9]{1,12}\z"), digits.cast("bigint"))
 
 
+def utc_time(text: ColumnOrName) -> Column:
+    """The UTC time in a text of exactly the form `2024-05-31T09:30:00`; null for others and for impossible dates."""
+    return F.when(as_column(text).rlike(_ISO_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def empty_as_null(text: ColumnOrName) -> Column:
     """Null in place of text without characters."""
     return F.nullif(text, F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from escrutinio.cluster import materialize, output_folder, together
 from escrutinio.functions.numbers import total
-from escrutinio.functions.text import count_of, display_name
+from escrutinio.functions.text import count_of, display_name, utc_time
 from escrutinio.operators.assembly import (
     ATTENDANCE,
     COMMITTEE_DOCUMENT_KEY,
@@ -28,7 +28,6 @@ from escrutinio.sources.xml_documents import flat_rows, screen_xml
 
 _DISPLAY_NAME = "Nombre"
 _WORKING_COLUMNS = (*FETCH_ORDER, "comision_id", "pos", "depth", "recency")
-_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _list_pages(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
@@ -56,10 +55,13 @@ def _write_flat(documents: DataFrame, kind: str, output: str, numbered: bool = F
     return write_csv(rows if numbered else rows.drop("pos"), f"{output}/{kind}")
 
 
-def _read_assembly(
-    spark: SparkSession, data_dir: str, lists: list[str], kinds: list[str]
+def read_assembly(
+    spark: SparkSession, data_dir: str, lists: list[str], kinds: list[str], list_tags: bool = True
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The screened pages of `lists`, the listed committees' current documents, and both tables' rejects."""
+    """The screened pages of `lists`, the listed committees' current documents, and both tables' rejects.
+
+    A job that needs only known tags can do without `list_tags`, and so without a tree of every download.
+    """
 
     def read_lists() -> tuple[DataFrame, DataFrame]:
         screened = _list_pages(spark, data_dir, *lists)
@@ -69,7 +71,7 @@ def _read_assembly(
     (pages, committees), fetches = together(
         spark,
         read_lists,
-        lambda: triage(screen_xml(downloads, list_tags=True), COMMITTEE_DOCUMENT_KEY, keep_bodies=True),
+        lambda: triage(screen_xml(downloads, list_tags), COMMITTEE_DOCUMENT_KEY, keep_bodies=True),
     )
     rejected = unreadable_fetches(pages, "assembly_lists").union(rejects(fetches.unreadable, "committee_docs"))
     return pages, fetches.current.join(committees, "comision_id", "left_semi"), rejected
@@ -85,7 +87,7 @@ def assembly_export(spark: SparkSession, data_dir: str, output: str | None = Non
     Returns a row per data set with its rows, distinct ids and non-null values, counted on reading it back.
     """
     output = output_folder(spark, output)
-    pages, documents, rejected = _read_assembly(spark, data_dir, [COMMITTEES, MEMBERS], [VOTES, ATTENDANCE])
+    pages, documents, rejected = read_assembly(spark, data_dir, [COMMITTEES, MEMBERS], [VOTES, ATTENDANCE])
     identifiers = {COMMITTEES: "ComisionID", MEMBERS: "ConvencionalId", VOTES: "comision_id", ATTENDANCE: "comision_id"}
 
     def export(kind: str) -> DataFrame:
@@ -121,13 +123,12 @@ def plenary_sessions(spark: SparkSession, data_dir: str, output: str | None = No
     """List the plenary sessions with a typed number and UTC time; an impossible date becomes null."""
     pages = _list_pages(spark, data_dir, SESSIONS)
     write_quarantine(output_folder(spark, output), unreadable_fetches(pages, "assembly_lists"))
-    time = F.when(F.col("fecha").rlike(_ISO_TIME), F.concat("fecha", F.lit("Z")).try_cast("timestamp"))
-    return listed(pages, SESSIONS).withColumns({"numero": count_of("numero"), "fecha": time})
+    return listed(pages, SESSIONS).withColumns({"numero": count_of("numero"), "fecha": utc_time("fecha")})
 
 
 def _committee_table(spark: SparkSession, data_dir: str, kind: str, output: str | None) -> DataFrame:
     output = output_folder(spark, output)
-    _, documents, rejected = _read_assembly(spark, data_dir, [COMMITTEES], [kind])
+    _, documents, rejected = read_assembly(spark, data_dir, [COMMITTEES], [kind])
     written, _ = together(
         spark, lambda: _write_flat(documents, kind, output, numbered=True), lambda: write_quarantine(output, rejected)
     )

@@ -169,14 +169,44 @@ def assembly_members(data_dir):
         yield identifier, *map(member.get, ("Nombres", "ApellidoPaterno", "ApellidoMaterno", "Nombre"))
 
 
+def time_of(text):
+    try:
+        time = datetime.strptime(text or "", "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+    return time.replace(tzinfo=timezone.utc) if time.isoformat() == text else None
+
+
 def plenary_sessions(data_dir):
     for identifier, session in listed(data_dir, "sessions", "SesionID").items():
-        try:
-            time = datetime.strptime(session.get("Fecha") or "", "%Y-%m-%dT%H:%M:%S")
-            time = time.replace(tzinfo=timezone.utc) if time.isoformat() == session["Fecha"] else None
-        except ValueError:
-            time = None
-        yield identifier, count_of(session.get("Numero")), time, session.get("Tipo")
+        yield identifier, count_of(session.get("Numero")), time_of(session.get("Fecha")), session.get("Tipo")
+
+
+def assembly_split(data_dir):
+    def by_session(records):
+        return grouped(((key[0], row.get("SesionID")), row) for key, row in records)
+
+    bearers = Counter(member["Nombre"] for member in members(data_dir).values())
+    votes, attendance = (
+        by_session((key, row) for *key, row in listed_rows(data_dir, kind) if row.get("SesionID"))
+        for kind in ("votes", "attendance")
+    )
+    cast = by_session(ballots(data_dir).items())
+    marks = by_session(last_rows(data_dir, "attendance", "SesionID").items())
+    for session in {*votes, *attendance}:
+        times = filter(None, (time_of(row.get("Fecha")) for row in votes[session] + attendance[session]))
+        names = [row["Convencional"] for row in cast[session] + marks[session]]
+        linked = [name for name in names if bearers[name] == 1]
+        yield (
+            *session,
+            min(times, default=None),
+            len({row.get("VotacionID") for row in votes[session]} - {None}),
+            len(cast[session]),
+            len(marks[session]),
+            sum(row.get("Estado") == "Presente" for row in marks[session]),
+            len(set(linked)),
+            len(names) - len(linked),
+        )
 
 
 def committee_votes(data_dir):
@@ -369,6 +399,7 @@ VERSIONS = {
         assembly_export,
         assembly_committees,
         assembly_members,
+        assembly_split,
         plenary_sessions,
         committee_votes,
         committee_attendance,

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from escrutinio.plans.assembly.committees import assembly_committees, attendance_rates, voted_while_absent
 from escrutinio.plans.assembly.exports import assembly_export, assembly_members, plenary_sessions
+from escrutinio.plans.assembly.linked_tables import assembly_split
 from escrutinio.plans.assembly.members import voter_name_repair
 from tests.compare import assert_rows, quarantined, rows_of
 
@@ -99,3 +100,35 @@ def test_a_later_mark_clears_an_absence_and_any_other_state_ends_a_run(spark, ta
     data = tables.save()
     assert rows_of(attendance_rates(spark, data)) == [("1", "Ana", 5, 1, 3, 0, 0.2, 2)]
     assert rows_of(voted_while_absent(spark, data), "sesion_id") == [("3",)]
+
+
+def test_records_are_split_into_tables_and_linked_to_sole_bearers_of_a_name(spark, tables, output):
+    ana, eva = "Soto Ríos, Ana", "Soto Ríos, Eva"
+    people = [member("1", "Ana"), member("2", "Eva"), member("3", "Eva")]
+    tables.add("assembly_lists", kind="members", body=element("L", *people))
+    tables.add("assembly_lists", kind="committees", body=element("L", element("C", ComisionID="c")))
+    cast = [element("Voto", Convencional=name, Opcion=opcion) for name, opcion in ((ana, "No"), (ana, "Si"), (eva, ""))]
+    roll_calls = [
+        element("Votacion", *cast, VotacionID="v", Fecha="2024-02-30T08:00:00", Materia="Faros", TotalSi="1"),
+        element("Votacion", VotacionID="w", Fecha="2024-05-31T09:30:00"),
+    ]
+    votes = element("R", element("Sesion", *roll_calls, SesionID="s"))
+    states = {"s": "Presente", "t": "Ausente"}
+    marks = (element("Sesion", SesionID=code, Convencional=ana, Estado=state) for code, state in states.items())
+    for code, kind, body in (("c", "votes", votes), ("x", "votes", votes), ("c", "attendance", element("R", *marks))):
+        tables.add("committee_docs", kind=kind, comision_id=code, body=body)
+    tables.add("committee_docs", 1, kind="votes", comision_id="c", body="<R><cut")
+    data = tables.save()
+
+    start = datetime(2024, 5, 31, 9, 30, tzinfo=timezone.utc)
+    expected = {
+        "sessions": [("c", "s", start, 2, 2, 1, 1, 1, 1), ("c", "t", None, 0, 0, 1, 0, 1, 0)],
+        "roll_calls": [("c", "v", "s", None, "Faros", 1, None, None), ("c", "w", "s", start, None, None, None, None)],
+        "ballots": [("c", "s", ana, "1", "v", "Si"), ("c", "s", eva, None, "v", None)],
+        "attendance_marks": [("c", "s", ana, "1", "Presente", None), ("c", "t", ana, "1", "Ausente", None)],
+    }
+    for _ in range(2):
+        assert_rows(assembly_split(spark, data, output), expected["sessions"])
+    for name, rows in expected.items():
+        assert_rows(spark.read.parquet(f"{output}/{name}"), rows)
+    assert quarantined(output, "content") == [("<R><cut",)]
