@@ -6,10 +6,13 @@ of the words and of the template are hashed and joined with the benchmark's. Tem
 up with an item count only if their slots are consistent: what is one value in the item must be one
 value in the document, and different names must stay different.
 
-Everything runs in the JVM, and no text is shuffled.
+The windows that a document shares with the benchmark are its *trace*. Documents with equal traces are
+matched once, so a passage that stands in many documents and in many items costs their sum and not
+their product. Everything runs in the JVM, and no whole text is shuffled.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from escrutinio.cluster import staged
 from escrutinio.functions.columns import computed_once
 from escrutinio.llm.rows import row_key, unused_name, with_findings
+from escrutinio.operators.groups import join_summary
 
 # Words that stand for a number, and the words and signs of units.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -40,6 +44,16 @@ _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
 _FILTER_ADDRESS_BITS = 20
 
 
+class Matches(NamedTuple):
+    """Leaks by classes of documents; joined on `trace`, the two tables give every pair of a document and an item.
+
+    `holders` has the `trace` of each document (`row_key`) with one, and `leaks` a row per trace and leaked item.
+    """
+
+    holders: DataFrame
+    leaks: DataFrame
+
+
 def _placeholder(token: Column, word: Column) -> Column:
     return (
         F.when(word.isin(_UNITS), _UNIT)
@@ -103,10 +117,10 @@ def _item_windows(benchmark: DataFrame, window_words: int, min_item_words: int)
     return staged(windows.distinct()), widths
 
 
-def _hits(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The pairs of a document's and an item's window with equal words or templates, and their `slots`.
+def _traces(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The `windows` of each document (`row_key`) whose hashes the benchmark has too, and their digest, `trace`.
 
-    A template window that is mostly placeholders would match by chance, so only its words are looked for.
+    They are placed relative to the first, so the trace does not depend on the text around them.
     """
     bloom = item_windows.groupBy(_filter_word().alias("address")).agg(F.bit_or(_filter_bits()).alias("bits"))
     may_match = (_filter_word() == F.col("address")) & (F.col("bits").bitwiseAND(_filter_bits()) == _filter_bits())
@@ -118,6 +132,19 @@ def _hits(docs: DataFrame, item_windows: DataFrame, widths: Sequence[int]) -> Da
         "slice(words, start + 1, width) AS found",
         "slice(template, start + 1, width) AS shape",
     )
+    shared = windows.join(item_windows, "hash", "left_semi").groupBy("row_key")
+    shared = shared.agg(F.sort_array(F.collect_set(F.struct("start", "hash", "found", "shape"))).alias("windows"))
+    first = F.col("windows")[0]["start"]
+    placed = F.transform("windows", lambda window: window.withField("start", window["start"] - first))
+    return shared.withColumn("windows", placed).withColumn("trace", F.unhex(F.sha2(F.to_json("windows"), 256)))
+
+
+def _hits(traces: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The pairs of a distinct trace's and an item's window with equal words or templates, and their `slots`.
+
+    A template window that is mostly placeholders would match by chance, so only its words are looked for.
+    """
+    windows = traces.select("trace", "windows").distinct().select("trace", F.inline("windows"))
     slots = F.filter(F.arrays_zip("kinds", "wanted", "found"), lambda slot: slot["kinds"] != slot["wanted"])
     hits = windows.join(item_windows, "hash").withColumns({"slots": slots, "verbatim": F.expr("found = wanted")})
     return hits.where("verbatim OR shape = kinds AND 2 * size(slots) <= size(kinds)")
@@ -142,8 +169,8 @@ def benchmark_matches(
     min_share: float = 0.7,
     min_item_words: int = 5,
     max_conflicts: int = 0,
-) -> DataFrame:
-    """A row for each document (`row_key`) and item of `benchmark` (item_id, text) that it leaks.
+) -> Matches:
+    """Find the items of `benchmark` (item_id, text) that each document leaks.
 
     The item's `matched_words` are those in windows of `window_words` that the document has word for
     word, or as a template with at most `max_conflicts` inconsistent slots in that occurrence. It is
@@ -151,21 +178,24 @@ def benchmark_matches(
     `changed_slots` counts the values that were replaced. Items of fewer than `min_item_words` words,
     such as null and empty ones, cannot be told from chance and match nothing.
     """
-    hits = _hits(docs, *_item_windows(benchmark, window_words, min_item_words))
+    item_windows, widths = _item_windows(benchmark, window_words, min_item_words)
+    traces = staged(_traces(docs, item_windows, widths))
+    hits = _hits(traces, item_windows)
     covered = F.sequence("item_start", F.col("item_start") + F.size("wanted") - 1)
-    occurrences = hits.groupBy("row_key", "item", "item_words", F.expr("start - item_start")).agg(
+    occurrences = hits.groupBy("trace", "item", "item_words", F.expr("start - item_start")).agg(
         _union(covered).alias("covered"),
         _union(F.when(F.col("verbatim"), covered)).alias("copied"),
         _union("slots").alias("slots"),
     )
     is_consistent = _conflicts(F.col("slots")) <= max_conflicts
     changed = F.filter("slots", lambda slot: slot["wanted"] != slot["found"])
-    matches = occurrences.groupBy("row_key", "item", "item_words").agg(
+    matches = occurrences.groupBy("trace", "item", "item_words").agg(
         F.size(_union(F.when(is_consistent, F.col("covered")).otherwise(F.col("copied")))).alias("matched_words"),
         F.size(_union(F.when(is_consistent, changed))).alias("changed_slots"),
     )
     leaks = matches.where(F.col("matched_words") >= F.least(F.lit(min_words), min_share * F.col("item_words")))
-    return leaks.select("row_key", "item.item_id", "item_words", "matched_words", "changed_slots")
+    leaks = leaks.select("trace", "item.item_id", "item_words", "matched_words", "changed_slots")
+    return Matches(traces.select("row_key", "trace"), leaks)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -176,12 +206,11 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     own text, also if it is repeated or its id is null; items with equal texts count once.
     """
     figures = F.struct("item_id", "matched_words", "changed_slots")
-    leaks = (
-        benchmark_matches(docs, benchmark, **settings)
-        .groupBy("row_key")
-        .agg(F.count("*").alias("n_items"), F.min_by(figures, F.struct(-F.col("matched_words"), figures)).alias("best"))
-    )
-    flagged = with_findings(docs, staged(leaks.select("row_key", "n_items", "best.*")))
+    best = F.min_by(figures, F.struct(-F.col("matched_words"), figures))
+    holders, leaks = benchmark_matches(docs, benchmark, **settings)
+    by_trace = leaks.groupBy("trace").agg(F.count("*").alias("n_items"), best.alias("best"))
+    findings = join_summary(holders, by_trace, ["trace"]).select("row_key", "n_items", "best.*")
+    flagged = with_findings(docs, staged(findings))
     counts = ["n_items", "matched_words", "changed_slots"]
     return flagged.fillna(0, counts).withColumn("contaminated", F.col("n_items") > 0)
 
@@ -189,5 +218,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with their own columns only."""
     leaked = unused_name(docs, "leaked")
-    keys = staged(benchmark_matches(docs, benchmark, **settings).select(F.col("row_key").alias(leaked)).distinct())
+    holders, leaks = benchmark_matches(docs, benchmark, **settings)
+    leaking = join_summary(holders, leaks.select("trace").distinct(), ["trace"])
+    keys = staged(leaking.select(F.col("row_key").alias(leaked)))
     return docs.join(keys, row_key() == F.col(leaked), "left_anti")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from escrutinio.cluster import staged
 from escrutinio.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated, with_templates
 from escrutinio.llm.jobs import benchmark_leaks
 from tests.compare import assert_rows, rows_of
@@ -70,8 +71,21 @@ def test_each_odd_row_is_judged_by_its_own_text(spark, benchmark):
     assert_rows(drop_contaminated(frame(spark, clean + leaking), benchmark), clean)
 
 
-def test_matching_stays_in_the_jvm(spark, benchmark):
-    assert not re.search("Python|Arrow|Pandas", plan_of(benchmark_matches(frame(spark, [(1, ASKED)]), benchmark)))
+def test_every_step_stays_in_the_jvm(spark, benchmark, monkeypatch):
+    steps = []
+    monkeypatch.setattr("escrutinio.llm.decontamination.staged", lambda rows: steps.append(rows) or staged(rows))
+    steps.append(flag_contaminated(frame(spark, [(1, ASKED)]), benchmark))
+    plans = "".join(map(plan_of, steps))
+    assert "regexp_extract_all" in plans and not re.search("Python|Arrow|Pandas", plans)
+
+
+def test_a_passage_in_many_documents_and_many_items_is_matched_once(spark):
+    items = [(number, f"{PASSAGE} then {prose(20, seed=1_000 + number)}") for number in range(200)]
+    docs = frame(spark, [(number, f"{prose(number % 40, number + 2)} so {PASSAGE} so") for number in range(300)])
+    benchmark = frame(spark, items, "item_id bigint, text string")
+    holders, leaks = benchmark_matches(docs, benchmark)
+    assert (holders.count(), leaks.count()) == (300, 200)
+    assert rows_of(flag_contaminated(docs, benchmark), "n_items", "item_id", "matched_words") == [(200, 0, 60)] * 300
 
 
 def test_exactly_the_sample_documents_that_hold_an_item_are_flagged(spark, sample):
