@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The classes of adverts that are set within a line of text, where they would be no block of their own.
+_INLINE_ADVERT = re.compile(r"(?<!\S)(?:ads?|adsbygoogle|advert|advertisement)(?![^\s_-])")
 
 
 @dataclass(eq=False, slots=True)
@@ -134,6 +136,8 @@ class Page:
             names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
             element = Element(tag, names, element, len(self.blocks))
             self.elements.append(element)
+        elif "class" in attributes and _INLINE_ADVERT.search(attributes["class"]):
+            is_hidden = True
         in_widget = in_widget or tag in _WIDGETS
         is_hidden = is_hidden or in_widget or bool(attributes) and _hides(attributes)
         self._push(_Open(tag, element, is_block, is_link or tag == "a" and "href" in attributes, is_hidden, in_widget))

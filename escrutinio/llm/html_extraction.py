@@ -27,12 +27,14 @@ from escrutinio.llm.rows import batched, with_batched
 from escrutinio.operators.batches import as_matrix, sum_over_batches
 
 # Tags, and words of class names, ids and roles, that mark a page's furniture.
+# The last line has compounds, and the Spanish, French and German words for adverts and comments.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead menu modal
     nav navbar navigation newsletter notice overlay pager pagination popup promo recommended related replies reply
-    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    adsbygoogle adsense commentlist publicidad comentarios publicite commentaires werbung kommentare""".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that arrange running text, as opposed to those that divide a page.
@@ -46,6 +48,13 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A class such as `has-comments` or `tag-social` describes an element without saying what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NOTICE = re.compile(r"©|all rights reserved|(?:uses?|accept) cookies|our newsletter|^(?:advertisement|sponsored)")
+# The whole wording of a label above an advert, and of a heading above comments or links to other pages.
+_ADVERT_LABEL = re.compile(r"(?:advertisement|sponsored(?: content| links)?):?", re.IGNORECASE)
+_BOX_HEADING = re.compile(
+    r"""(?:(?:\d+\ |readers?\ )?comments|\d+\ (?:comment|replies|responses)|leave\ a\ (?:comment|reply)
+      | related\ (?:articles|posts|stories)|you\ m(?:ay|ight)\ also\ like|most\ read|share\ this)(?:\ \(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _SENTENCE_ENDS = '.!?…。"”»'
 # Notices and bylines are shorter than this, and a headline stands at most so many blocks before its story.
 _NOTICE_CHARS, _BYLINE_CHARS, _HEADLINE_REACH = 300, 60, 3
@@ -114,13 +123,14 @@ class _Layout:
         self._prose = [0, *accumulate(len(block.text) - block.link_chars for block in page.blocks)]
         self._around_landmark = _around_landmarks(page)
         self.furniture, self.in_article, self.in_post, section = set(), set(), self._find_posts(page), {}
+        boxes = self._find_boxes(page)
         for element in page.elements:
             parent = element.parent
             section[element] = element
             if element.tag in _PROSE_TAGS:
                 # A cell with blocks inside belongs to a table that lays the page out.
                 section[element] = parent if parent.tag == "td" else section[parent]
-            if parent in self.furniture or self._is_furniture(element):
+            if parent in self.furniture or element in boxes or self._is_furniture(element):
                 self.furniture.add(element)
             elif parent in self.in_article or _is_article(element):
                 self.in_article.add(element)
@@ -136,6 +146,7 @@ class _Layout:
         headlines = [n for n in free if page.blocks[n].element.tag == "h1" and not page.blocks[n].link_chars]
         self.headline = min(headlines, key=lambda n: page.blocks[n].element not in self.in_article, default=None)
         self.body = self._find_body(sizes) if sizes else page.elements[0]
+        self.body_has_paragraphs = 2 * sizes[self.body] > self._size(self.body)
 
     def _size(self, element: Element) -> int:
         return self._prose[element.stop] - self._prose[element.first]
@@ -160,17 +171,50 @@ class _Layout:
         if has_landmark and (is_story or share > 0.5) and (not is_tagged or element.tag == "form"):
             return False
         if element.tag == "header" or "header" in words and not is_tagged:
-            return element.parent not in self.in_article and not is_story
+            return element.parent not in self.in_article and not is_story and not self._heads_story(element)
         return is_tagged or not words.isdisjoint(_FURNITURE_WORDS)
 
+    def _heads_story(self, header: Element) -> bool:
+        """Whether a header is just a headline, with paragraphs right after it in the same part of the page."""
+        if header.parent.tag in _PAGE_TAGS or header.stop != header.first + 1 or header.stop == len(self._blocks):
+            return False
+        (_, link_chars, own), (_, _, following) = self._blocks[header.first : header.stop + 1]
+        return own.tag == "h1" and not link_chars and following.tag == "p" and following.parent is header.parent
+
+    def _find_boxes(self, page: Page) -> set[Element]:
+        """The elements whose first words announce an advert, comments or other pages.
+
+        A section headed `Comments` among like sections with other headings is a chapter of the story.
+        """
+        boxes, headed, chapters = set(), {}, set()
+        for element in page.elements:
+            if element.tag in ("div", "section") and element.stop > element.first:
+                text, _, opener = self._blocks[element.first]
+                if element in self._around_landmark or element not in (opener, opener.parent):
+                    continue
+                kind = (element.parent, element.tag)
+                if _ADVERT_LABEL.fullmatch(text) and self._size(element) < _NOTICE_CHARS:
+                    boxes.add(element)
+                elif opener.tag in _HEADINGS and _BOX_HEADING.fullmatch(text):
+                    headed[element] = kind
+                elif opener.tag in _HEADINGS:
+                    chapters.add(kind)
+        return boxes | {element for element, kind in headed.items() if kind not in chapters}
+
     def _find_posts(self, page: Page) -> set[Element]:
-        """Like siblings that each open with a byline or a link, as unmarked comments and teasers do."""
-        alike = defaultdict(list)
+        """Like siblings that each open with a byline or a link, as unmarked comments and teasers do.
+
+        Articles without a heading count too if they lie inside the story's own, as HTML nests comments.
+        """
+        alike, in_story = defaultdict(list), set()
         for element in page.elements:
-            if element.stop - element.first > 1 and element not in self._around_landmark and element.tag in _POST_TAGS:
+            if element.parent in in_story or element.tag == "article" and element in self._around_landmark:
+                in_story.add(element)
+            if element.stop > element.first and element not in self._around_landmark and element.tag in _POST_TAGS:
                 text, link_chars, opener = self._blocks[element.first]
                 is_byline = len(text) < _BYLINE_CHARS and text[-1] not in _SENTENCE_ENDS and opener.tag not in _HEADINGS
-                if is_byline or link_chars == len(text):
+                is_nested = element.tag == "article" and element in in_story and opener.tag not in _HEADINGS
+                if is_nested or element.stop - element.first > 1 and (is_byline or link_chars == len(text)):
                     alike[element.parent, element.tag].append(element)
         return {element for siblings in alike.values() if len(siblings) > 1 for element in siblings}
 
@@ -199,7 +243,8 @@ def _features(page: Page, layout: _Layout) -> Iterator[Features]:
         reach = _HEADLINE_REACH if number == layout.headline else 0
         in_body = layout.body.first - reach <= number < layout.body.stop
         # Wording alone does not count against a paragraph that the page itself puts in its story.
-        is_story = in_body and element.tag in _PROSE_TAGS and layout.body.tag not in _PAGE_TAGS
+        is_boxed = layout.body_has_paragraphs and layout.sections[number] is not layout.body and not reach
+        is_story = in_body and not is_boxed and element.tag in _PROSE_TAGS and layout.body.tag not in _PAGE_TAGS
         yield Features(
             constant=1,
             log_length=math.log(len(text)),

@@ -53,6 +53,20 @@ LAYOUTS = {
     "line breaks": "<div>{menu}</div><div>{title}{lines}</div><div>© Nobody</div>",
     "long unmarked sidebar": "<div><div>{title}{story}</div><div>" + "{blurb}" * 20 + "</div></div>",
     "unclosed menu": "<nav>{menu}<article>{title}{story}</article><footer>Nobody</footer>",
+    "headed comments": "<article>{title}{story}<section><h2>8 Comments</h2>{readers}</section></article>",
+    "one headed comment": "<article>{title}{story}<div><h3>Comments (1)</h3>{blurb}</div></article>",
+    "nested articles": """<article>{title}{story}
+        <section><article>{blurb}</article><article>{blurb}</article></section></article>""",
+    "headed links": "<article>{title}{story}<div><h3>Related articles</h3>{menu}</div></article>",
+    "labelled advert": "<article>{title}{opening}<div><span>Advertisement</span>{blurb}</div>{ending}</article>",
+    "advert label above the story": "<div>{title}<div><div>Advertisement</div>{story}</div></div>",
+    "inline adverts": """<article>{title}{opening}<span class="x ad-slot">Buy this now.</span>{ending}
+        <ins class=adsbygoogle>Buy that now.</ins></article>""",
+    "Spanish classes": """<div>{title}{opening}<div class=publicidad>{blurb}</div>{ending}
+        <div id=comentarios>{blurb}</div></div>""",
+    "compound class": "<div>{title}{story}<ol class=commentlist><li>{blurb}</ol></div>",
+    "headline in a header": "<div>{menu}</div><div><header>{title}</header>{story}</div><footer>Nobody</footer>",
+    "boxed notice": "<article>{title}{story}<div><p>This site uses cookies.</p><button>OK</button></div></article>",
     "bare": "{menu}{title}{story}<p>© Nobody. All rights reserved.</p>",
 }
 
@@ -62,6 +76,24 @@ def test_the_article_is_all_that_is_left(layout):
     assert main_text(LAYOUTS[layout].format(**PARTS)).split("\n\n") == ["A made-up headline", *STORY]
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<section><h2>Strings</h2>{opening}</section><section><h2>Comments</h2>{ending}</section>",
+        "{opening}<h2>Comments</h2>{ending}",
+        "{opening}<section><h2>Comments on the plan</h2>{ending}</section>",
+        "{opening}<pre>x = 1 <span class=comment># one</span></pre><p><b class=address>Here</b>.</p>{ending}",
+        "{opening}<p>The bakery uses cookies as currency.</p>{ending}",
+        "{opening}<article>{ending}</article>",
+        "<article>{opening}</article><article>{ending}</article>",
+        "{blurb}<article><h2>Morning</h2>{opening}</article><article><h2>Evening</h2>{ending}</article>",
+    ],
+)
+def test_parts_of_a_story_that_resemble_furniture_stay(story):
+    source = f"<article>{{title}}{story}</article>".format(**PARTS)
+    assert main_text(source).split("\n\n") == [block.text for block in Page(source).blocks]
+
+
 def test_neighbours_save_a_block_that_the_classifier_alone_would_drop():
     page = "<div>{title}{opening}<p><a href=/s>The study</a>.</p>{ending}</div>".format(**PARTS)
     assert "The study." in main_text(page) and "The study." not in main_text(page, smoothness=0)
