@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 
 _SETTINGS_LOCK = threading.Lock()
 
+# The compressed bytes that one of the `small_tasks` reads from files, or from a shuffle.
+_FILE_BYTES_PER_TASK = 16 * 2**20
+_SHUFFLE_BYTES_PER_TASK = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -57,6 +61,26 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                 spark.conf.set(name, before)
 
 
+def _at_most(spark: SparkSession, name: str, n_bytes: int) -> tuple[str, str]:
+    """A setting for a size with the value `n_bytes`, or with the session's own if that is no larger."""
+    own = spark.conf.get(name)
+    own_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(own)
+    return name, own if own_bytes <= n_bytes else str(n_bytes)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Cut the actions run meanwhile into smaller tasks, for rows that are far larger in memory than stored.
+
+    Spark sizes tasks by compressed bytes. Lines that repeat a few names and codes take some twenty times that to sort.
+    """
+    with (
+        setting(spark, *_at_most(spark, "spark.sql.files.maxPartitionBytes", _FILE_BYTES_PER_TASK)),
+        setting(spark, *_at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_TASK)),
+    ):
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)

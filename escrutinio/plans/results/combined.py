@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escrutinio.cluster import output_folder, together
+from escrutinio.cluster import output_folder, small_tasks, together
 from escrutinio.functions.text import count_of
 from escrutinio.operators.documents import is_table_document, with_tally
 from escrutinio.operators.groups import never_broadcast
@@ -20,7 +20,8 @@ from escrutinio.vocabulary import BLANK, COMUNA, COUNCIL, PRESIDENT, SPOILT, TAB
 
 _TABLE = ["mesas_c", *TREE_KEY]
 _LOCATION = ["comunas_c", "circ_electoral_c", "locales_c"]
-_COLUMNS = [*TREE_KEY, *_LOCATION, "mesas_c", "pacto", "opcion", "votos"]
+_LINE_KEY = ["pacto", "opcion"]
+_COLUMNS = [*TREE_KEY, *_LOCATION, "mesas_c", *_LINE_KEY, "votos"]
 
 
 def _line(opcion: Column, votos: Column, pacto: Column | None = None) -> Column:
@@ -35,18 +36,27 @@ def _legacy_lines() -> Column:
     return F.concat(voted, F.array(*invalid))
 
 
+def _numbered(line: Column, pos: Column) -> Column:
+    """A line with its position, laid out so that sorting puts its repeats right behind it."""
+    return F.struct(*(line[name].alias(name) for name in _LINE_KEY), pos.alias("pos"), line["votos"].alias("votos"))
+
+
+def _is_first(line: Column, index: Column) -> Column:
+    """Whether one of a document's sorted `lines` differs in pact or opcion from the one before it."""
+    same_pact, same_opcion = (line[name].eqNullSafe(F.get("lines", index - 1)[name]) for name in _LINE_KEY)
+    return (index == 0) | ~(same_pact & same_opcion)
+
+
 def _located_lines(paths: DataFrame, documents: DataFrame, lines: Column) -> DataFrame:
     """The first of the `lines` for each pact and opcion of every table on the paths, at its smallest location.
 
-    Documents are joined whole. Both groupings use the join's partitioning, so no line is shuffled.
+    A table has one current document, which is joined whole. Repeats are dropped within it, since grouping
+    the lines would make a task hold those of all its tables at once.
     """
     tables = paths.groupBy(*_TABLE).agg(F.min(F.struct(*_LOCATION)).alias("location"))
-    return (
-        tables.join(never_broadcast(documents.select(*_TABLE, lines.alias("lines"))), _TABLE)
-        .select(*_TABLE, "location.*", F.posexplode("lines"))
-        .groupBy(*_TABLE, *_LOCATION, "col.pacto", "col.opcion")
-        .agg(F.min_by("col.votos", "pos").alias("votos"))
-    )
+    ordered = documents.select(*_TABLE, F.sort_array(F.transform(lines, _numbered)).alias("lines"))
+    located = tables.join(never_broadcast(ordered), _TABLE)
+    return located.select(*_TABLE, "location.*", F.inline(F.filter("lines", _is_first))).drop("pos")
 
 
 def combined_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,27 +68,28 @@ def combined_results(spark: SparkSession, data_dir: str, output: str | None = No
     `<output>/quarantine` the unreadable downloads and overlong entries. A rerun replaces both.
     """
     output = output_folder(spark, output)
-    fetches = legacy_fetches(read_documents(spark, data_dir, "legacy_docs"))
-    hierarchy, (documents, rejected), older = together(
-        spark,
-        lambda: read_hierarchy(spark, data_dir),
-        lambda: sort_out_documents(read_results(spark, data_dir, is_table_document())),
-        lambda: triage(fetches.withColumn("lines", _legacy_lines()).drop("doc")),
-    )
-    tallies = with_tally(documents).withColumnRenamed("code", "mesas_c")
-    site_lines = F.transform("tally", lambda line: _line(line["opcion"], line["votos"]))
-    archive = read_votes(spark, data_dir)
-    sources = {
-        "site": _located_lines(hierarchy.paths(TABLE), tallies, site_lines),
-        "legacy": _located_lines(hierarchy.paths(TABLE, top=COMUNA), older.current, F.col("lines")),
-        "archive": archive.withColumns({"election": F.lit(PRESIDENT), "pacto": F.lit(None).cast("string")}),
-    }
-    named = (rows.select(F.lit(source).alias("source"), *_COLUMNS) for source, rows in sources.items())
-    combined = reduce(DataFrame.union, named).where(~F.col("opcion").isin(VALID, TOTAL))
-    unusable = rejects(hierarchy.unreadable, "list_docs"), rejected, rejects(older.unreadable, "legacy_docs")
-    written, _ = together(
-        spark,
-        lambda: write_table(combined, f"{output}/combined", ["source", *TREE_KEY]),
-        lambda: write_quarantine(output, *unusable),
-    )
+    with small_tasks(spark):
+        fetches = legacy_fetches(read_documents(spark, data_dir, "legacy_docs"))
+        hierarchy, (documents, rejected), older = together(
+            spark,
+            lambda: read_hierarchy(spark, data_dir),
+            lambda: sort_out_documents(read_results(spark, data_dir, is_table_document())),
+            lambda: triage(fetches.withColumn("lines", _legacy_lines()).drop("doc")),
+        )
+        tallies = with_tally(documents).withColumnRenamed("code", "mesas_c")
+        site_lines = F.transform("tally", lambda line: _line(line["opcion"], line["votos"]))
+        archive = read_votes(spark, data_dir)
+        sources = {
+            "site": _located_lines(hierarchy.paths(TABLE), tallies, site_lines),
+            "legacy": _located_lines(hierarchy.paths(TABLE, top=COMUNA), older.current, F.col("lines")),
+            "archive": archive.withColumns({"election": F.lit(PRESIDENT), "pacto": F.lit(None).cast("string")}),
+        }
+        named = (rows.select(F.lit(source).alias("source"), *_COLUMNS) for source, rows in sources.items())
+        combined = reduce(DataFrame.union, named).where(~F.col("opcion").isin(VALID, TOTAL))
+        unusable = rejects(hierarchy.unreadable, "list_docs"), rejected, rejects(older.unreadable, "legacy_docs")
+        written, _ = together(
+            spark,
+            lambda: write_table(combined, f"{output}/combined", ["source", *TREE_KEY]),
+            lambda: write_quarantine(output, *unusable),
+        )
     return written

@@ -6,6 +6,7 @@ import pytest
 
 from escrutinio.functions.numbers import total
 from escrutinio.operators.groups import broadcast_if_few, with_group_totals
+from escrutinio.operators.hierarchy import TREE_KEY
 from escrutinio.operators.landing import unit_sheets
 from escrutinio.plans.assembly.committees import attendance_rates
 from escrutinio.plans.audits.documents import published_totals_check, tally_arithmetic_check
@@ -13,6 +14,7 @@ from escrutinio.plans.hierarchy.nodes import hierarchy_closure, hierarchy_paths
 from escrutinio.plans.inputs import of_election, read_site
 from escrutinio.plans.landing.files import stale_unit_files
 from escrutinio.plans.legacy.pages import page_list_check
+from escrutinio.plans.results.combined import combined_results
 from escrutinio.plans.stacked.rankings import comuna_winners, round_swing
 from escrutinio.plans.stacked.totals import level_totals
 from escrutinio.sinks.landing import land, landing_store
@@ -113,6 +115,28 @@ def test_totals_fan_out_only_after_they_are_summed_by_place(spark, sample, plan_
         assert "partial_sum(votos" in plan[plan.index(fan_out) :]
 
 
+def test_combined_lines_are_not_grouped_once_they_leave_their_documents(spark, sample, plan_of, monkeypatch):
+    monkeypatch.setattr("escrutinio.plans.results.combined.write_table", lambda rows, *_: rows)
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(combined_results(spark, sample)))
+    assert {frozenset(re.findall(r"(\w+)#", keys)) for keys in groupings} == {frozenset(["mesas_c", *TREE_KEY])}
+
+
+@pytest.mark.parametrize(("own", "used"), [("1g", [str(16 * 2**20), str(8 * 2**20)]), ("1m", ["1m", "1m"])])
+def test_results_are_combined_in_small_tasks_and_the_session_keeps_its_sizes(spark, sample, monkeypatch, own, used):
+    session, seen = spark.newSession(), []
+    sizes = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for name in sizes:
+        session.conf.set(name, own)
+
+    def note_sizes(*_):
+        seen.extend(map(session.conf.get, sizes))
+
+    monkeypatch.setattr("escrutinio.plans.results.combined.write_table", note_sizes)
+    combined_results(session, sample)
+    assert seen == used
+    assert list(map(session.conf.get, sizes)) == [own, own]
+
+
 def test_documents_are_dealt_out_only_if_they_lie_in_too_few_files(spark, data_root, plan_of, output):
     one_file, cores = str(data_root / "sf0.1"), spark.sparkContext.defaultParallelism
     assert ("Exchange" in plan_of(read_documents(spark, one_file, "result_docs"))) == (cores > 1)
