@@ -81,6 +81,14 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
+    """Have Spark end a batch for Python with the row that brings it to `n_bytes`. A longer row still travels whole.
+
+    The limit stays with the session, because Spark reads it only when a result is finally computed.
+    """
+    spark.conf.set(*_at_most(spark, "spark.sql.execution.arrow.maxBytesPerBatch", n_bytes))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructField, StructType
 
+from escrutinio.cluster import limit_arrow_batches
 from escrutinio.functions.columns import computed_once
 from escrutinio.functions.text import null_as_empty
 
 _ROWS_PER_BATCH = 10_000
+# By default every Python worker would be sent 64 MB of documents at a time, and hold two such batches.
+_BYTES_PER_BATCH = 4 * 2**20
 
 Scalars = dict[str, str | None]
 
@@ -67,6 +70,7 @@ def screen_xml(fetches: DataFrame, list_tags: bool = False) -> DataFrame:
     def check(bodies: pa.Array) -> pa.Array:
         return pa.array([_scalar_tags(body.as_py(), list_tags) for body in bodies], pa.list_(pa.string()))
 
+    limit_arrow_batches(fetches.sparkSession, _BYTES_PER_BATCH)
     tags = F.array_distinct(F.arrow_udf(check, ArrayType(StringType()))("body"))
     readable = F.col("labels").isNotNull()
     reason = F.when(readable, None).when(null_as_empty("body") == "", "empty").otherwise("malformed")
@@ -92,6 +96,7 @@ def _expand(
                 carried = batch.select(list(keys)).take(pa.array(origins)).columns
                 yield pa.RecordBatch.from_arrays([*carried, *columns], schema=arrow_schema)
 
+    limit_arrow_batches(documents.sparkSession, _BYTES_PER_BATCH)
     return documents.select(*keys, "body").mapInArrow(expand, schema)
 
 

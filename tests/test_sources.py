@@ -4,6 +4,7 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -145,6 +146,18 @@ def test_xml_that_is_not_well_formed_is_screened_out(spark, list_tags):
     assert reasons == [None, "empty", "empty", *["malformed"] * 5]
 
 
+@pytest.mark.parametrize("read", [screen_xml, lambda documents: flat_rows(documents, ["n"], {"a": "a"})])
+def test_xml_reaches_python_in_small_batches_of_whole_documents(spark, read):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.nbytes]], ["n_bytes"])
+
+    body = "concat('<r><a>', repeat('x', if(id = 0, 5000000, 100000)), '</a></r>') AS body"
+    documents = spark.newSession().range(0, 300, 1, 1).selectExpr("id AS n", body)
+    assert read(documents).where("readable" if read is screen_xml else "length(a) IN (5000000, 100000)").count() == 300
+    assert max(documents.mapInArrow(sizes, "n_bytes bigint").collect()).n_bytes < 5 * 2**20
+
+
 def test_html_tables_are_found_among_decoys(spark):
     decoy = "<tbody><tr><td>decoy</td></tr></tbody>"
     pages = {
